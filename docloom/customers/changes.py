@@ -19,11 +19,9 @@ from docloom.customers.contacts import (
 )
 from docloom.customers.model import CARD_FEED, CUSTOMERS, EMAIL_FEED, NOTE_FEED, PHONE_FEED
 from docloom.operators.joins import salted_join
-from docloom.operators.merge import Keep, first_offers, missing_rows
+from docloom.operators.merge import missing_rows, new_rows
 from docloom.operators.reshape import union_all
 from docloom.operators.sequences import Sequences, max_before, min_after
-from docloom.operators.skew import find_hot_keys
-from docloom.plans.tables import default_value
 from docloom.plans.writes import merge_into
 from docloom.runtime.scratch import materialize
 from docloom.sources.warehouse import Warehouse
@@ -52,7 +50,7 @@ def upsert_names(
             for part in t.NAME_PARTS
         )
     )
-    stamp = {"modified_date": default_value(t.PERSON["modified_date"], load_time)}
+    stamp = {"modified_date": F.expr(t.PERSON["modified_date"].default_sql(load_time))}
     return merge_into(warehouse.open(t.PERSON), latest, on_insert=stamp, on_update=stamp)
 
 
@@ -159,7 +157,7 @@ def ignored_periods(collections: DataFrame, tables: Mapping[str, DataFrame]) ->
     )
     known = salted_join(offered, stored.select(*_CONTACT).distinct(), _CONTACT, "left_semi")
     first = known.groupBy(*_CONTACT, *period).agg(F.min("collection_id").alias("first_collection_id"))
-    ignored = missing_rows(first, stored, [*_CONTACT, *period], nulls_match=period)
+    ignored = missing_rows(first, stored, [*_CONTACT, *period])
     return ignored.select("kind", "person_id", "contact", *period, "first_collection_id")
 
 
@@ -175,10 +173,9 @@ def lost_notes(collections: DataFrame, note: DataFrame) -> DataFrame:
     stored = note.where(is_long).select("note", "note_start")
 
     offers = t.NOTE.with_computed(entries.where(F.col("reason").isNull()).select(*order, "note"))
-    first = first_offers(offers, ["note_start"], "collection_id", NOTE_FEED.positions, Keep.FIRST_ROW)
-    notes = stored.unionByName(missing_rows(first, stored, ["note_start"]))
+    notes = stored.unionByName(new_rows(offers, stored, ["note_start"], order))
     pairs = entries.groupBy("person_id", "note", "reason").agg(
         F.min("collection_id").alias("first_collection_id"), F.count("*").alias("occurrences")
     )
-    lost = salted_join(pairs, notes, ["note"], "left_anti", hot=find_hot_keys(entries, ["note"]))
+    lost = salted_join(pairs, notes, ["note"], "left_anti", like=entries)
     return lost.select(*pairs.columns).fillna("start_taken", ["reason"])

@@ -19,7 +19,7 @@ _SCHEMA = (
 def write_directory(person: DataFrame, folder: str) -> None:
     """Write people to a new folder in code point order of their names, ranked from 1."""
     names = person.select("person_id", "last_name", "first_name", "full_name")
-    ranked = number_rows(names, "name_rank", order_by=_ORDER)
+    ranked = number_rows(names, "name_rank", _ORDER)
     filed = ranked.withColumn("initial", _initial(F.col("last_name")))
     filed.sortWithinPartitions("initial", "name_rank").write.partitionBy("initial").parquet(folder)
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from docloom.customers import tables as t
 from docloom.customers.documents import ADDRESS_CONTACT
 from docloom.customers.model import CUSTOMERS
-from docloom.operators.constraints import enforce, key_violations
-from docloom.operators.numbering import next_id, number_rows, running_offsets
+from docloom.operators.constraints import enforce, violations
+from docloom.operators.numbering import next_ids, number_rows, running_offsets
 from docloom.operators.reshape import union_all
 from docloom.plans.loader import import_collections
-from docloom.plans.tables import Table
+from docloom.plans.tables import BIGINT, Field, Table
 from docloom.runtime.parallel import map_together
 from docloom.runtime.scratch import materialize
 from docloom.sources.datasets import read_table, table_path
@@ -30,6 +30,13 @@ _DETAIL_TABLES = {
     "phones": t.PHONE,
 }
 
+_FILE_POSITIONS = Table(
+    "customer_file_positions",
+    (Field("file_id", BIGINT), Field("document_count", BIGINT), Field("first_person_id", BIGINT)),
+    "The person ids that each file of the last file import covers.",
+    key=("file_id",),
+)
+
 
 def read_customer_table(
     spark: SparkSession, data_dir: str, table: Table, load_time: datetime | None = None
@@ -77,8 +84,8 @@ def address_keys(collections: DataFrame, address: DataFrame, abode: DataFrame) -
     known = address.groupBy("full_address").agg(F.min("address_id").alias("address_id"))
     resolved = materialize(incoming.distinct().join(known, "full_address", "left"))
     resolved = resolved.withColumn("is_new", F.col("address_id").isNull())
-    first_id = next_id(address.select("address_id"), abode.select("address_id"))
-    new = number_rows(resolved.where("is_new"), "address_id", first_id, order_by=["full_address"])
+    free = next_ids({"address": [address.select("address_id"), abode.select("address_id")]})
+    new = number_rows(resolved.where("is_new"), "address_id", ["full_address"], free["address"])
     return resolved.where("NOT is_new").unionByName(new)
 
 
@@ -93,9 +100,9 @@ def import_files(
     """
     files = read_json_files(warehouse.spark, folder)
     counts = scan_files(files, warehouse).where("readable").select("file_id", "document_count")
-    enforce(key_violations(Table.like("files", counts), counts, ["file_id"]))
+    enforce(violations([_FILE_POSITIONS], {_FILE_POSITIONS.name: counts}))
     starts = running_offsets(counts, "first_person_id", "document_count", ["file_id"])
-    starts = warehouse.save("customer_file_positions", starts)
+    starts = warehouse.open(_FILE_POSITIONS).replace(starts)
     collections = files.join(starts, "file_id").withColumnRenamed("file_id", "collection_id")
     return import_collections(CUSTOMERS, collections, warehouse, load_time)
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from docloom.customers.contacts import stored_contacts
 from docloom.customers.documents import PERSONAL_CONTACTS
 from docloom.operators.components import connected_components
-from docloom.operators.joins import salted_join
+from docloom.operators.joins import salted_join, tiled_join
 from docloom.operators.near_matches import one_edit_apart
-from docloom.operators.skew import find_hot_keys
 from docloom.runtime.scratch import materialize
 
 # Namesakes at one address all match each other, so even a few hundred make much output.
@@ -34,7 +33,7 @@ def contact_clusters(tables: Mapping[str, DataFrame], placeholder_above: int = 5
         .agg(F.min("person_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders").between(2, placeholder_above))
     )
-    links = salted_join(holders, shared, value, hot=find_hot_keys(held, value))
+    links = salted_join(holders, shared, value, like=held)
 
     members = connected_components(links.select("person_id", "first_holder"))
     members = materialize(members.withColumnRenamed("node", "person_id"))
@@ -59,23 +58,20 @@ def similar_people(person: DataFrame, abode: DataFrame) -> DataFrame:
         "person_id", F.lower("first_name").alias("first_name"), F.lower("last_name").alias("last_name")
     )
     stays = abode.select("person_id", "address_id").dropna()
-    residents = materialize(
-        salted_join(stays.distinct(), names, ["person_id"], hot=find_hot_keys(stays, ["person_id"]))
-    )
+    residents = materialize(salted_join(stays.distinct(), names, ["person_id"], like=stays))
     block = ["address_id", "first_name"]
     spelling = [*block, "last_name"]
     spellings = residents.groupBy(*spelling).count()
     same = spellings.where("count > 1").selectExpr(*spelling, "last_name AS other_last_name")
     matches = same.unionByName(one_edit_apart(spellings.drop("count"), block, "last_name"))
 
-    crowded = find_hot_keys(residents, spelling, piece_rows=_NAMESAKES_PER_TASK)
-    seekers = salted_join(residents, matches, spelling, hot=crowded).select(
+    seekers = salted_join(residents, matches, spelling).select(
         *block,
         F.col("other_last_name").alias("last_name"),
         F.col("person_id").alias("seeker_id"),
         (F.col("last_name") != F.col("other_last_name")).cast("int").alias("distance"),
     )
-    pairs = salted_join(residents, seekers, spelling, hot=crowded)
+    pairs = tiled_join(residents, seekers, spelling, _NAMESAKES_PER_TASK)
     return (
         pairs.where("distance = 1 OR person_id < seeker_id")
         .select(

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from docloom.customers import tables as t
 from docloom.operators.joins import salted_join
-from docloom.operators.skew import find_hot_keys
-from docloom.plans.tables import Table, timestamp_literal
+from docloom.plans.tables import Table, timestamp_sql
 
 
 def contact_sheet(tables: Mapping[str, DataFrame], moment: datetime) -> DataFrame:
@@ -17,7 +16,7 @@ def contact_sheet(tables: Mapping[str, DataFrame], moment: datetime) -> DataFram
 
     Of several periods that cover the moment, the latest to start counts, and then the highest id.
     """
-    now = timestamp_literal(moment)
+    now = F.expr(timestamp_sql(moment))
     covers = (F.col("start_date") <= now) & (F.col("end_date").isNull() | (F.col("end_date") > now))
 
     def current(table: Table, value: str) -> DataFrame:
@@ -29,7 +28,7 @@ def contact_sheet(tables: Mapping[str, DataFrame], moment: datetime) -> DataFram
         current(t.ABODE, "address_id"),
         tables["address"].select("address_id", "full_address"),
         ["address_id"],
-        hot=find_hot_keys(tables["abode"].where(covers), ["address_id"]),
+        like=tables["abode"].where(covers),
     )
     cards = (
         tables["credit_card"]

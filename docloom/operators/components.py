@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import salted_join
-from docloom.operators.skew import find_hot_keys
 from docloom.runtime.scratch import materialize
 
 
@@ -56,9 +55,8 @@ def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
 
 def _between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """Rename one end of each edge, turn it, and rename the other. A hub is hot at both ends."""
-    hot = find_hot_keys(edges, ["node"])
+    renamed = edges
     for _ in range(2):
-        edges = salted_join(edges, groups, ["node"], hot=hot).select(
-            F.col("neighbour").alias("node"), F.col("component").alias("neighbour")
-        )
-    return edges.where(F.col("node") != F.col("neighbour")).distinct()
+        renamed = salted_join(renamed, groups, ["node"], like=edges)
+        renamed = renamed.selectExpr("neighbour AS node", "component AS neighbour")
+    return renamed.where("node <> neighbour").distinct()

@@ -1,116 +1,125 @@
-"""Table constraints as data-quality queries, since Parquet enforces none.
+"""Table constraints as a data-quality query, since Parquet enforces none.
 
-Every check gives rows of the same form: `table_name`, the `rule` that is broken, the offending
-key as JSON in `offender`, and the `row_count` that has it.
+A row *holds* its primary and unique keys, and *needs* the key behind each of its foreign keys.
+Every key that is mentioned must have exactly one holder. A row that breaks a rule of its own needs
+a key that nobody holds. Put that way, all constraints of any number of tables are checked by one
+aggregate, which Spark computes partly before its shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from docloom.operators.joins import join_on
 from docloom.operators.reshape import union_all
 from docloom.plans.tables import Table
 
+_EXAMPLES_IN_ERROR = 20
 
-class ConstraintError(ValueError):
-    """Rows break constraints. `broken` has one row per rule, with a count and an example."""
-
-    def __init__(self, broken: Sequence[Row]):
-        self.broken = broken
-        super().__init__(
-            "; ".join(
-                f"{each.table_name} breaks {each.rule} in {each.row_count} rows, as {each.example}"
-                for each in broken
-            )
-        )
-
-
-def required_rules(table: Table) -> dict[str, str]:
-    """The SQL condition of each not-null rule, by name."""
-    return {
-        f"not_null({each.name})": f"`{each.name}` IS NOT NULL"
-        for each in table.fields
-        if each.required
-    }
 
+class ConstraintError(ValueError):
+    """Rows break constraints. `examples` has the first few rows of `violations`."""
 
-def width_rules(table: Table) -> dict[str, str]:
-    """The SQL condition of each width rule, by name."""
-    return {
-        f"width({each.name})": f"length(`{each.name}`) <= {each.width}"
-        for each in table.fields
-        if each.width
-    }
+    def __init__(self, examples: Sequence[Row]):
+        self.examples = examples
+        super().__init__("; ".join(f"{each.rule} is broken at {each.key}" for each in examples))
 
 
-def row_violations(table: Table, rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Rows for which a rule's condition is false, in one pass. As in SQL, null passes."""
-    broken = F.array(*(F.when(~F.expr(holds), rule) for rule, holds in rules.items()))
-    offending = rows.withColumn("_rule", F.explode(F.array_compact(broken.cast("array<string>"))))
-    return _report(table, offending, F.col("_rule"), table.key or rows.columns, F.lit(1))
+def row_rules(table: Table) -> dict[str, str]:
+    """The SQL condition of each rule about a single row. As in SQL, only false breaks one."""
+    rules = {}
+    for column in table.fields:
+        if column.required:
+            rules[f"not_null({column.name})"] = f"`{column.name}` IS NOT NULL"
+        if column.width:
+            rules[f"width({column.name})"] = f"length(`{column.name}`) <= {column.width}"
+    return {**rules, **table.checks}
 
 
-def key_violations(
-    table: Table, rows: DataFrame, key: Sequence[str], stored: DataFrame | None = None
+def violations(
+    tables: Iterable[Table],
+    new: Mapping[str, DataFrame],
+    stored: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Keys that repeat among the rows or are `stored` already. Nulls are equal."""
-    keys = rows.select(*key)
-    if stored is not None:
-        taken = join_on(stored.select(*key), keys, key, "left_semi", table.optional(key))
-        keys = keys.unionByName(taken)
-    repeated = keys.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    return _report(table, repeated, F.lit(f"unique({', '.join(key)})"), key, F.col("_rows"))
+    """What adding the `new` rows to the `stored` ones would break. Both are by table name.
+
+    Each result row has the `rule`, such as `abode.foreign_key(person_id)`, the offending `key` as
+    text, and the `row_count` that has it. In unique keys, nulls are equal. A missing parent is
+    reported once, under the first foreign key that needs it. Foreign keys to other tables than
+    `tables` aren't checked, and neither are the stored rows among themselves.
+    """
+    claims = _Claims(tables)
+    made = union_all(claims.of_new_rows(name, rows) for name, rows in new.items())
+    tallies = made.groupBy("scope", "key").agg(
+        F.expr("count_if(holds) AS holders"),
+        F.expr("count(*) AS claims"),
+        F.expr("min(rule) AS rule"),
+    )
+    if stored:
+        held = union_all(claims.of_stored_rows(name, rows) for name, rows in stored.items())
+        tallies = tallies.join(held.selectExpr("scope", "key", "1 AS known"), ["scope", "key"], "left")
+    total = "holders + coalesce(known, 0)" if stored else "holders"
+    return tallies.where(f"{total} <> 1").select(
+        F.get(F.lit(claims.rules), F.expr("if(holders > 0, scope, rule)")).alias("rule"),
+        "key",
+        F.expr(f"if(holders > 0, {total}, claims) AS row_count"),
+    )
 
 
-def parent_violations(table: Table, rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Non-null values of a foreign key that the one-column frame `parents` lacks."""
-    used = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_rows"))
-    dangling = used.join(parents.toDF(column), column, "left_anti")
-    return _report(table, dangling, F.lit(f"foreign_key({column})"), [column], F.col("_rows"))
+def enforce(found: DataFrame) -> None:
+    """Raise `ConstraintError` if there are any violations."""
+    examples = found.orderBy("rule", "key").take(_EXAMPLES_IN_ERROR)
+    if examples:
+        raise ConstraintError(examples)
 
 
-def violations(
-    table: Table,
-    rows: DataFrame,
-    stored: DataFrame | None = None,
-    parent_keys: Mapping[str, DataFrame] | None = None,
-) -> DataFrame:
-    """Everything that adding `rows` to the `stored` ones would break.
+class _Claims:
+    """Turns rows into claims: a `key` within a `scope`, held or needed on account of a `rule`.
 
-    `parent_keys` holds the key column of parent tables, by table name. Foreign keys to other
-    tables aren't checked, and neither are the stored rows themselves.
+    Scopes and rules are positions in `rules`, which keeps the shuffled rows narrow.
     """
-    rules = {**required_rules(table), **width_rules(table), **table.checks}
-    found = [row_violations(table, rows, rules)]
-    found += [key_violations(table, rows, key, stored) for key in table.all_keys]
-    found += [
-        parent_violations(table, rows, each.name, parent_keys[each.parent])
-        for each in table.foreign_keys
-        if each.parent in (parent_keys or {})
-    ]
-    return union_all(found)
-
-
-def enforce(*found: DataFrame) -> None:
-    """Raise `ConstraintError` unless the checks found nothing."""
-    broken = (
-        union_all(found)
-        .groupBy("table_name", "rule")
-        .agg(F.sum("row_count").alias("row_count"), F.min("offender").alias("example"))
-        .collect()
-    )
-    if broken:
-        raise ConstraintError(sorted(broken))
-
 
-def _report(
-    table: Table, offending: DataFrame, rule: Column, key: Sequence[str], row_count: Column
-) -> DataFrame:
-    return offending.select(
-        F.lit(table.name).alias("table_name"),
-        rule.alias("rule"),
-        F.to_json(F.struct(*key), {"ignoreNullFields": "false"}).alias("offender"),
-        row_count.cast("bigint").alias("row_count"),
-    )
+    def __init__(self, tables: Iterable[Table]):
+        self._tables = {table.name: table for table in tables}
+        self.rules: list[str] = []
+
+    def of_new_rows(self, name: str, rows: DataFrame) -> DataFrame:
+        table = self._tables[name]
+        claims = self._held(table)
+        for rule, holds in row_rules(table).items():
+            number = self._number(table, rule)
+            claims.append(_claim(number, number, table.key or table.columns, f"NOT ({holds})"))
+        for column in table.foreign_keys:
+            if parent := self._tables.get(column.parent):
+                scope = self._key_number(parent, parent.key)
+                number = self._number(table, f"foreign_key({column.name})")
+                claims.append(_claim(scope, number, [column.name], f"`{column.name}` IS NOT NULL"))
+        return _explode(rows, claims)
+
+    def of_stored_rows(self, name: str, rows: DataFrame) -> DataFrame:
+        return _explode(rows, self._held(self._tables[name]))
+
+    def _held(self, table: Table) -> list[str]:
+        numbers = {key: self._key_number(table, key) for key in table.all_keys}
+        return [_claim(number, number, key) for key, number in numbers.items()]
+
+    def _key_number(self, table: Table, key: Sequence[str]) -> int:
+        return self._number(table, f"unique({', '.join(key)})")
+
+    def _number(self, table: Table, rule: str) -> int:
+        name = f"{table.name}.{rule}"
+        if name not in self.rules:
+            self.rules.append(name)
+        return self.rules.index(name)
+
+
+def _claim(scope: int, rule: int, key: Sequence[str], needed_if: str | None = None) -> str:
+    text = ", ".join(f"CAST(`{column}` AS STRING)" for column in key)
+    fields = f"'scope', {scope}, 'rule', {rule}, 'key', array({text}), 'holds', {needed_if is None}"
+    return f"if({needed_if or 'true'}, named_struct({fields}), NULL)"
+
+
+def _explode(rows: DataFrame, claims: Sequence[str]) -> DataFrame:
+    array_type = "ARRAY<STRUCT<scope: INT, rule: INT, key: ARRAY<STRING>, holds: BOOLEAN>>"
+    exploded = rows.selectExpr(f"inline(CAST(array({', '.join(claims)}) AS {array_type}))")
+    return exploded.where("scope IS NOT NULL")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.operators.skew import HotKeys, find_hot_keys
+from docloom.runtime.sizes import fits_broadcast, shuffle_partitions
 
-_SPREADABLE = ("inner", "left", "left_semi", "left_anti")
+_SALTABLE = ("inner", "left", "left_semi", "left_anti")
 
 
 def join_on(
@@ -21,11 +22,10 @@ def join_on(
     if not nulls_match:
         return left.join(right, list(keys), how)
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = [
-        F.col(key).eqNullSafe(F.col(other)) if key in nulls_match else F.col(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
-    joined = left.join(right.withColumnsRenamed(renamed), equal, how)
+    equal = " AND ".join(
+        f"`{key}` {'<=>' if key in nulls_match else '='} `{other}`" for key, other in renamed.items()
+    )
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(equal), how)
     if how in ("right", "full"):
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
     return joined.drop(*renamed.values())
@@ -37,31 +37,48 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     nulls_match: Collection[str] = (),
-    hot: HotKeys | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """`join_on` for a left side in which one key may hold a large share of the rows.
 
-    The left rows of a hot key are cut into pieces, and its right rows are copied to each piece;
-    other keys are joined as usual. The salt is a hash of the whole row, so a retried task makes
-    the same choice, and left rows should carry an id or a position that tells copies apart.
+    If Spark will broadcast the right side, that does no harm. Otherwise the left rows of each hot
+    key are cut into pieces and its right rows are copied to every piece; other keys join as usual.
 
-    Finding the hot keys evaluates `left`. Where that is costly, pass `hot` as found in a cheaper
-    table with the same keys.
+    Finding the hot keys evaluates `left`. Where that is costly, `like` can be a cheaper frame with
+    a similar spread of keys.
     """
-    if how not in _SPREADABLE:
-        raise ValueError(f"a salted join is one of {_SPREADABLE}, not {how!r}")
-    hot = find_hot_keys(left, keys) if hot is None else hot
+    if how not in _SALTABLE:
+        raise ValueError(f"a salted join is one of {_SALTABLE}, not {how!r}")
+    hot = None if fits_broadcast(right) else find_hot_keys(left if like is None else like, keys)
     if not hot:
         return join_on(left, right, keys, how, nulls_match)
-    if left.select(*keys).dtypes != right.select(*keys).dtypes:
-        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+    left, right = _salt(left, right, hot)
+    return join_on(left, right, [*keys, "_salt"], how, nulls_match).drop("_salt")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+    """An inner join for keys with many rows on both sides, whose output dwarfs their input.
+
+    Such a key's left rows are cut into tiles of about `tile_rows`. The number of partitions is
+    fixed, since adaptive execution would merge the small inputs back into one task.
+    """
+    crowded = find_hot_keys(left, keys, tile_rows)
+    if not crowded:
+        return join_on(left, right, keys)
+    tile = [*keys, "_salt"]
+    left, right = _salt(left, right, crowded)
+    tiles = left.repartition(shuffle_partitions(left.sparkSession), *tile)
+    return tiles.join(right.hint("merge"), tile).drop("_salt")
+
+
+def _salt(left: DataFrame, right: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The salt is a hash of the whole left row, so a retried task makes the same choice.
+
+    Left rows should therefore carry an id or a position that tells copies apart.
+    """
+    if left.select(*hot.keys).dtypes != right.select(*hot.keys).dtypes:
+        raise TypeError(f"the keys {list(hot.keys)} must have the same types on both sides")
     pieces = hot.piece_count()
     salt = F.when(hot.contains_row(), F.pmod(F.xxhash64("*"), pieces)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))
-    return join_on(
-        left.withColumn("_salt", salt),
-        right.withColumn("_salt", every_salt),
-        [*keys, "_salt"],
-        how,
-        nulls_match,
-    ).drop("_salt")
+    return left.withColumn("_salt", salt), right.withColumn("_salt", every_salt)

@@ -17,35 +17,51 @@ class Keep(Enum):
     FIRST_BATCH_DISTINCT = "the different rows of the first batch"
 
 
-def first_offers(
-    offers: DataFrame, keys: Sequence[str], batch: str, positions: Sequence[str], keep: Keep
+def new_rows(
+    offers: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    keep: Keep = Keep.FIRST_ROW,
 ) -> DataFrame:
-    """What inserting the batches one after another would store, where a known key is ignored.
+    """What inserting batches one after another adds, where a known key is ignored. Nulls match.
 
-    `batch` and then `positions` order the offers and are dropped from the result. Spark turns a
-    filter on rank 1 into a group limit on both sides of the shuffle, so each task sends on only
-    its own first offer per key, however hot the key is.
+    `order` is the batch id and then the positions within a batch; it is dropped from the result.
+    The stored keys compete as offers that precede every batch, so one shuffle both removes known
+    keys and picks the first offers. Spark turns the filter on rank 1 into a group limit before
+    that shuffle too: a task sends on only its own first offer per key, however hot the key is.
     """
-    order = [batch, *positions]
     kept = [name for name in offers.columns if name in keys or name not in order]
-    if keep is not Keep.FIRST_BATCH and set(kept) == set(keys):
-        return offers.select(*kept).distinct()
-    if keep is Keep.FIRST_BATCH_DISTINCT:
-        offers = offers.select(*kept, batch).distinct()
-    by_key = Window.partitionBy(*keys)
-    if keep is Keep.FIRST_ROW:
-        values = [name for name in kept if name not in keys]
-        rank = F.row_number().over(by_key.orderBy(*order, *values))
+    values = [name for name in kept if name not in keys]
+    # Distinct numbers keep the stored rows of one key from all tying for rank 1.
+    known = stored.select(*keys, F.monotonically_increasing_id().alias("_stored"))
+    contest = offers.unionByName(known, allowMissingColumns=True)
+    if not values and keep is not Keep.FIRST_BATCH:
+        winners = contest.groupBy(*keys).agg(F.max("_stored").alias("_stored"))
     else:
-        rank = F.rank().over(by_key.orderBy(batch))
-    return offers.withColumn("_rank", rank).where(F.col("_rank") == 1).select(*kept)
+        rank, ranked_by = (F.row_number, [*order, *values])
+        if keep is not Keep.FIRST_ROW:
+            rank, ranked_by = (F.rank, order[:1])
+        window = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_stored"), *ranked_by)
+        winners = contest.withColumn("_rank", rank().over(window)).where("_rank = 1")
+    new = winners.where("_stored IS NULL").select(*kept)
+    return new.distinct() if keep is Keep.FIRST_BATCH_DISTINCT else new
 
 
-def missing_rows(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], nulls_match: Collection[str] = ()
-) -> DataFrame:
-    """The source rows whose key the target lacks. Repeats in the source all stay."""
-    return join_on(source, target.select(*keys).distinct(), keys, "left_anti", nulls_match)
+def missing_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source rows whose key the target lacks. Nulls match, and repeats in the source stay."""
+    key = F.struct(*keys)
+    known = target.select(key.alias("_known")).distinct()
+    return source.join(known, key == F.col("_known"), "left_anti")
+
+
+def possibly_matching(target: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target rows that may share a key with `few`, found without shuffling the target.
+
+    The hashes of those keys are broadcast, so the caller must have checked the size of `few`.
+    """
+    hashes = F.broadcast(few.select(F.xxhash64(*keys).alias("_hash")).distinct())
+    return target.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
 def resolve_keys(rows: DataFrame, lookup: DataFrame, on: str, id_column: str) -> DataFrame:

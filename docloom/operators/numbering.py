@@ -1,10 +1,6 @@
-"""Consecutive numbers for surrogate keys and ranks, without a single-partition window.
+"""Numbers for surrogate keys and ranks, without a single-partition window."""
 
-Rows are numbered within their partitions and stored. One total per partition then tells each
-where its range starts. Because the rows are stored first, losing an executor changes no number.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,37 +9,47 @@ from pyspark.sql import functions as F
 from docloom.functions.arrays import bigint_array
 from docloom.operators.reshape import union_all
 from docloom.runtime.scratch import checkpoint
+from docloom.runtime.sizes import shuffle_partitions
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
-_ROW_IN_PARTITION = 2**33 - 1
+_ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
-def next_id(*id_columns: DataFrame) -> int:
-    """One above the highest id in the one-column frames, or 1 if they hold none.
+def next_ids(id_columns: Mapping[str, Iterable[DataFrame]]) -> dict[str, int]:
+    """For each name, one above the highest id in its one-column frames, or 1 if they hold none.
 
     Pass the columns that refer to a table along with its own, so that a new row never becomes the
     parent of a dangling foreign key.
     """
-    highest = union_all(ids.toDF("id") for ids in id_columns).agg(F.max("id")).first()[0]
-    return 1 if highest is None else highest + 1
+    tagged = [
+        ids.selectExpr(f"{index} AS owner", f"`{ids.columns[0]}` AS id")
+        for index, frames in enumerate(id_columns.values())
+        for ids in frames
+    ]
+    highest = dict(union_all(tagged).dropna().groupBy("owner").max("id").collect()) if tagged else {}
+    return {name: highest.get(index, 0) + 1 for index, name in enumerate(id_columns)}
+
+
+def with_unique_ids(rows: DataFrame, column: str, start: int) -> DataFrame:
+    """Give the rows different ids from `start` on, with no shuffle and no pass to count them.
+
+    Of n partitions, each takes every n-th id, so there are gaps where their sizes differ. The ids
+    are only fixed once the result is written; use it as read back.
+    """
+    stride = shuffle_partitions(rows.sparkSession)
+    new_id = F.expr(f"{start:d}L + ({_ROW_IN_PARTITION}) * {stride} + spark_partition_id()")
+    return rows.coalesce(stride).withColumn(column, new_id)
 
 
-def number_rows(
-    rows: DataFrame,
-    column: str,
-    start: int = 1,
-    order_by: Sequence[str] = (),
-    store: Callable[[DataFrame], DataFrame] = checkpoint,
-) -> DataFrame:
-    """Number the rows from `start` without gaps.
+def number_rows(rows: DataFrame, column: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
+    """Number the rows without gaps in a total order, however the input is divided.
 
-    With a total `order_by`, the numbers don't depend on how the input is divided. Without one
-    they follow no order, which saves the range shuffle.
+    The sorted rows are numbered within their partitions and checkpointed. One count per partition
+    then tells each where its range starts.
     """
-    if order_by:
-        rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    placed = store(rows.withColumns({"_partition": F.spark_partition_id(), column: place}))
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    places = {"_partition": F.spark_partition_id(), column: F.expr(_ROW_IN_PARTITION)}
+    placed = checkpoint(ordered.withColumns(places))
     offset = _partition_offset(placed, F.lit(1), start)
     return placed.withColumn(column, offset + F.col(column)).drop("_partition")
 

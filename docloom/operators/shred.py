@@ -30,8 +30,9 @@ def explode_with_position(
     The plain `posexplode` makes Catalyst infer a filter on the array, which evaluates a computed
     array three times. Filtering the outer form by position evaluates it once.
     """
-    exploded = rows.select("*", F.posexplode_outer(array).alias(position, item)).drop(array)
-    return exploded if outer else exploded.where(F.col(position).isNotNull())
+    exploded = rows.selectExpr("*", f"posexplode_outer(`{array}`) AS (`{position}`, `{item}`)")
+    exploded = exploded.drop(array)
+    return exploded if outer else exploded.where(f"`{position}` IS NOT NULL")
 
 
 def split(
@@ -94,12 +95,9 @@ def inspect_scalars(shape: Shape, value: Json, inspect: Callable[[Scalar, Json],
 
 def first_missing(*shapes: Shape) -> Column:
     """'no_<column>' for the first required column that is null; null for a complete row."""
-    lacking = [
-        F.when(F.col(scalar.column).isNull(), f"no_{scalar.column}")
-        for shape in shapes
-        for scalar in required_scalars(shape)
-    ]
-    return F.coalesce(*lacking, F.lit(None).cast("string"))
+    columns = [scalar.column for shape in shapes for scalar in required_scalars(shape)]
+    lacking = "".join(f"if(`{column}` IS NULL, 'no_{column}', NULL), " for column in columns)
+    return F.expr(f"coalesce({lacking}CAST(NULL AS STRING))")
 
 
 @cache

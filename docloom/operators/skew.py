@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.functions.arrays import bigint_array
+from docloom.runtime.sizes import shuffle_partitions
 
 MIN_ROWS_SETTING = "spark.docloom.hotKey.minRows"
 _DEFAULT_MIN_ROWS = 5_000
@@ -47,8 +48,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int | None =
     By default a piece is a quarter of an average shuffle partition, so a key is cut finer as the
     cluster grows, but never below `spark.docloom.hotKey.minRows`.
     """
-    conf = rows.sparkSession.conf
-    min_rows = piece_rows or int(conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+    spark = rows.sparkSession
+    min_rows = piece_rows or int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / min_rows)
     heaviest = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
@@ -63,7 +64,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int | None =
     sampled_total = counts.pop(None, 0)
     piece = min_rows * fraction
     if piece_rows is None:
-        partitions = int(conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(spark)
         piece = max(piece, sampled_total / (partitions * _PIECES_PER_PARTITION))
     pieces = {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
     return HotKeys(keys, pieces, fraction)

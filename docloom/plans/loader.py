@@ -2,9 +2,9 @@
 
 1. Collections are parsed once into a staging table of typed, nested columns. Each load then reads
    only its own columns of it.
-2. Every load works out its new rows and numbers them. All collections are handled at once, with
-   the result that loading them one by one in `collection_id` order would have.
-3. The new rows of all tables are checked against the constraints.
+2. Every load drafts its new rows, with their ids. All collections are handled at once, with the
+   result that loading them one by one in `collection_id` order would have.
+3. The drafts are checked against all constraints, while no table has changed yet.
 4. They are appended, parents before children. Stored files are never rewritten.
 
 A stop at any point leaves every table readable and every inserted row with its parents. Running
@@ -15,17 +15,15 @@ from datetime import datetime
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docloom.operators.constraints import enforce, violations
-from docloom.operators.merge import first_offers, missing_rows, resolve_keys
-from docloom.operators.numbering import next_id, number_rows
+from docloom.operators.merge import new_rows, possibly_matching, resolve_keys
+from docloom.operators.numbering import next_ids, with_unique_ids
 from docloom.operators.reshape import union_all
 from docloom.plans import quarantine
-from docloom.plans.models import DocumentModel, Load
-from docloom.plans.tables import Table
+from docloom.plans.models import DocumentModel, Feed, Load
 from docloom.runtime.parallel import map_together, run_together
-from docloom.runtime.scratch import Scratch
+from docloom.runtime.sizes import fits_broadcast
 from docloom.sources.warehouse import Warehouse
 
 
@@ -42,13 +40,10 @@ def import_collections(
     tables and leaves the rest to the next run. Foreign keys are checked where the model loads the
     parent too. On a `ConstraintError`, none of the model's tables has changed.
     """
-    spark = warehouse.spark
-    staged = stage(model, collections, warehouse)
-    with Scratch(spark) as scratch:
-        run = _Import(model, staged, warehouse, scratch, load_time or datetime.now())
-        run.find_new_rows()
-        run_together(spark, run.check_new_rows, run.quarantine_rejects)
-        return run.append_new_rows(model.loads[:stop_after])
+    run = _Import(model, collections, warehouse, load_time or datetime.now())
+    run.draft_new_rows()
+    run_together(warehouse.spark, run.check_drafts, run.quarantine_rejects)
+    return {load.table.name: run.append(load) for load in model.loads[:stop_after]}
 
 
 def stage(model: DocumentModel, collections: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -58,27 +53,25 @@ def stage(model: DocumentModel, collections: DataFrame, warehouse: Warehouse) ->
 
 
 class _Import:
-    """One run over staged documents, against the table versions that it found at its start."""
+    """One run, against the table versions that it found at its start."""
 
     def __init__(
-        self,
-        model: DocumentModel,
-        staged: DataFrame,
-        warehouse: Warehouse,
-        scratch: Scratch,
-        load_time: datetime,
+        self, model: DocumentModel, collections: DataFrame, warehouse: Warehouse, load_time: datetime
     ):
         self._model = model
-        self._staged = staged
-        self._documents = staged.where(F.col("reason").isNull()).drop("reason", "raw")
         self._warehouse = warehouse
-        self._scratch = scratch
         self._load_time = load_time
-        self._tables = {table.name: warehouse.open(table) for table in model.tables}
-        self._stored: dict[str, DataFrame] = {}
+        self._loaded = {load.table.name: load.table for load in model.loads}
+        self._tables = {table.name: warehouse.open(table) for table in model.tables_in_use()}
+        self._stored = {name: table.read() for name, table in self._tables.items()}
+        self._drafts: dict[str, list[str]] = {}
         self._new: dict[str, DataFrame] = {}
+        self._staged, self._free_ids = run_together(
+            warehouse.spark, lambda: stage(model, collections, warehouse), self._find_free_ids
+        )
+        self._documents = self._staged.where("reason IS NULL").drop("reason", "raw")
 
-    def find_new_rows(self) -> None:
+    def draft_new_rows(self) -> None:
         """Run the loads side by side, each after the loads of the tables that it looks up."""
         loads = {load.table.name: load for load in self._model.loads}
         order = TopologicalSorter(
@@ -86,29 +79,23 @@ class _Import:
         )
         order.prepare()
         while ready := order.get_ready():
-            self._for_each(self._find_new_rows, [loads[name] for name in ready if name in loads])
+            wave = [loads[name] for name in ready if name in loads]
+            map_together(self._warehouse.spark, self._draft, wave)
             order.done(*ready)
 
-    def check_new_rows(self) -> None:
-        loaded = {load.table.name: load.table for load in self._model.loads}
-
-        def check(table: Table) -> None:
-            parent_keys = {
-                each.parent: self._after(each.parent).select(loaded[each.parent].id_column)
-                for each in table.foreign_keys
-                if each.parent in loaded
-            }
-            enforce(violations(table, self._new[table.name], self._before(table.name), parent_keys))
-
-        self._for_each(check, [loaded[name] for name in self._new])
+    def check_drafts(self) -> None:
+        if self._new:
+            new = {name: self._new[name] for name in self._loaded if name in self._new}
+            stored = {name: self._stored[name] for name in self._loaded}
+            enforce(violations(self._loaded.values(), new, stored))
 
     def quarantine_rejects(self) -> None:
         model = self._model
         rejected = [quarantine.rejected_documents(model, self._staged)]
-        feeds = []
+        covered = [Feed()]
         for load in model.loads:
-            if load.feed not in feeds:
-                feeds.append(load.feed)
+            if load.feed not in covered:
+                covered.append(load.feed)
                 rows = load.feed.rows(self._documents)
                 rejected.append(quarantine.rejected_entries(model, load.feed, rows))
             if load.passed_over:
@@ -117,68 +104,58 @@ class _Import:
                 rejected.append(quarantine.rejected_entries(model, load.feed, rows))
         quarantine.record(model, self._warehouse, union_all(rejected))
 
-    def append_new_rows(self, loads: tuple[Load, ...]) -> dict[str, DataFrame]:
-        def draft(name: str) -> list[str]:
-            return self._tables[name].draft(self._new[name]) if name in self._new else []
+    def append(self, load: Load) -> DataFrame:
+        """Publish a load's draft, and return its rows."""
+        name = load.table.name
+        stored, draft = self._tables[name], self._drafts.get(name, [])
+        if draft or not stored.version:
+            stored.publish(stored.paths + draft)
+        return self._new[name] if draft else stored.scan([])
 
-        names = [load.table.name for load in loads]
-        drafts = dict(zip(names, self._for_each(draft, names), strict=True))
-        for name, paths in drafts.items():
-            stored = self._tables[name]
-            if paths or not stored.version:
-                stored.publish(stored.paths + paths)
-        return {name: self._tables[name].scan(paths) for name, paths in drafts.items()}
-
-    def _find_new_rows(self, load: Load) -> None:
+    def _draft(self, load: Load) -> None:
         table = load.table
-        offers = first_offers(
-            self._offers(load), load.match_on, "collection_id", load.feed.positions, load.keep
-        )
-        new = missing_rows(
-            offers, self._before(table.name), load.match_on, table.optional(load.match_on)
-        )
+        order = ["collection_id", *load.feed.positions]
+        offers, stored = self._offers(load, order), self._stored[table.name]
+        if fits_broadcast(self._staged) and not fits_broadcast(stored):
+            stored = possibly_matching(stored, offers, load.match_on)
+        new = new_rows(offers, stored, load.match_on, order, load.keep)
         if table.generated_key and table.id_column not in new.columns:
-            first_id = self._next_id(table)
-            new = number_rows(new, table.id_column, first_id, store=self._scratch.materialize)
-        else:
-            new = self._scratch.materialize(new)
-        if not new.isEmpty():
-            self._new[table.name] = table.complete(new, self._load_time)
-
-    def _offers(self, load: Load) -> DataFrame:
+            new = with_unique_ids(new, table.id_column, self._free_ids[table.name])
+        target = self._tables[table.name]
+        draft = target.draft(table.complete(new, self._load_time))
+        written = target.scan(draft)
+        if not written.isEmpty():
+            self._drafts[table.name], self._new[table.name] = draft, written
+
+    def _offers(self, load: Load, order: list[str]) -> DataFrame:
         """The feed's accepted rows, cut down to their order and the columns of the table."""
         rows = load.feed.accepted(self._documents)
         given = set(rows.columns)
         values = {
-            each.name: F.expr(each.computed or f"`{each.name}`").cast(each.data_type)
+            each.name: each.typed_sql(each.computed or f"`{each.name}`")
             for each in load.table.fields
             if each.name in (load.match_on if each.computed else given)
         }
-        kept = list(dict.fromkeys(["collection_id", *load.feed.positions, *values]))
-        natural = [lookup.on for lookup in load.lookups if lookup.on not in kept]
-        rows = rows.withColumns(values).select(*kept, *natural)
+        natural = [lookup.on for lookup in load.lookups if lookup.on not in values]
+        others = {name: f"`{name}`" for name in order + natural}
+        rows = rows.selectExpr(*(others | values).values())
         for lookup in load.lookups:
             known = self._after(lookup.table.name)
             rows = resolve_keys(rows, known, lookup.on, lookup.table.id_column)
         return rows.drop(*natural)
 
-    def _next_id(self, table: Table) -> int:
-        referring = [
-            self._before(other.name).select(each.name)
-            for other in self._model.tables
-            for each in other.foreign_keys
-            if each.parent == table.name
-        ]
-        return next_id(self._before(table.name).select(table.id_column), *referring)
-
-    def _before(self, name: str) -> DataFrame:
-        if name not in self._stored:
-            self._stored[name] = self._tables[name].read()
-        return self._stored[name]
+    def _find_free_ids(self) -> dict[str, int]:
+        used = {
+            name: [self._stored[name].select(table.id_column)]
+            for name, table in self._loaded.items()
+            if table.generated_key and table.id_column != self._model.document_id
+        }
+        for name, stored in self._tables.items():
+            for column in stored.table.foreign_keys:
+                if column.parent in used:
+                    used[column.parent].append(self._stored[name].select(column.name))
+        return next_ids(used)
 
     def _after(self, name: str) -> DataFrame:
-        stored = self._before(name)
+        stored = self._stored[name]
         return stored.unionByName(self._new[name]) if name in self._new else stored
-
-    def _for_each(self, action, items) -> list:
-        return map_together(self._warehouse.spark, action, items)

@@ -97,6 +97,16 @@ class DocumentModel:
         values = (member.column for member in row_members(self.shape))
         return list(dict.fromkeys(["collection_id", "doc_position", self.document_id, *values]))
 
+    def tables_in_use(self) -> list[Table]:
+        """The tables that the loads fill or look up, and those that refer to a filled one."""
+        filled = {load.table.name for load in self.loads}
+        read = filled | {each.table.name for load in self.loads for each in load.lookups}
+        return [
+            table
+            for table in self.tables
+            if table.name in read or any(each.parent in filled for each in table.foreign_keys)
+        ]
+
     def only(self, *tables: Table) -> "DocumentModel":
         """The model cut down to the loads of these tables, and to the arrays that they read."""
         loads = tuple(load for load in self.loads if load.table in tables)

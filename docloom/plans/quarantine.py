@@ -1,9 +1,7 @@
 """The record of everything that an import could not use."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from docloom.operators.reshape import to_json
 from docloom.plans.models import DocumentModel, Feed
 from docloom.plans.shapes import Scalar, row_members
 from docloom.plans.tables import BIGINT, STRING, Field, Table
@@ -17,7 +15,7 @@ def quarantine_table(model: DocumentModel) -> Table:
         (
             Field("collection_id", BIGINT, "The collection it came in.", required=True),
             Field("document_id", STRING, "Its document's id; null for a whole collection."),
-            Field("location", STRING, "Its place there, as in /3/Phones/0/Dates/1.", required=True),
+            Field("location", STRING, "Its place there, as in /3/cards/0.", required=True),
             Field("reason", STRING, "The first rule that it breaks.", required=True),
             Field("raw", STRING, "The payload, the document, or an entry's values as read."),
         ),
@@ -33,24 +31,23 @@ def record(model: DocumentModel, warehouse: Warehouse, rejected: DataFrame) -> N
 
 def rejected_documents(model: DocumentModel, screened: DataFrame) -> DataFrame:
     """Quarantine rows for the unusable collections and documents of `DocumentModel.screen`."""
-    return _quarantined(model, Feed(), screened, F.col("raw"))
+    return _quarantined(model, Feed(), screened, "raw")
 
 
 def rejected_entries(model: DocumentModel, feed: Feed, rows: DataFrame) -> DataFrame:
     """Quarantine rows for those rows of a feed that have a `reason`."""
     shapes = [array.members for array in feed.path] or [model.shape]
-    values = [m.column for shape in shapes for m in row_members(shape) if isinstance(m, Scalar)]
-    return _quarantined(model, feed, rows, to_json(F.struct(*values)))
+    members = [member for shape in shapes for member in row_members(shape)]
+    values = ", ".join(f"`{each.column}`" for each in members if isinstance(each, Scalar))
+    return _quarantined(model, feed, rows, f"to_json(struct({values}))")
 
 
-def _quarantined(model: DocumentModel, feed: Feed, rows: DataFrame, raw: Column) -> DataFrame:
-    steps = [F.lit(""), F.col("doc_position")]
-    for array in feed.path:
-        steps += [F.lit(array.name), F.col(array.position)]
-    return rows.where(F.col("reason").isNotNull()).select(
+def _quarantined(model: DocumentModel, feed: Feed, rows: DataFrame, raw: str) -> DataFrame:
+    steps = "".join(f", '{array.column}', `{array.position}`" for array in feed.path)
+    return rows.where("reason IS NOT NULL").selectExpr(
         "collection_id",
-        F.col(model.document_id).cast("string").alias("document_id"),
-        F.concat_ws("/", *steps).alias("location"),
+        f"CAST(`{model.document_id}` AS STRING) AS document_id",
+        f"concat_ws('/', '', doc_position{steps}) AS location",
         "reason",
-        raw.alias("raw"),
+        f"{raw} AS raw",
     )

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,9 +17,9 @@ STRING = T.StringType()
 TIMESTAMP = T.TimestampNTZType()
 
 
-def timestamp_literal(moment: datetime) -> Column:
-    """A wall-clock time that no session or machine time zone shifts."""
-    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+def timestamp_sql(moment: datetime) -> str:
+    """A wall-clock time as an SQL literal that no session or machine time zone shifts."""
+    return f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat()}'"
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,16 @@ class Field:
     computed: str | None = None
     parent: str | None = None
 
+    def default_sql(self, load_time: datetime | None = None) -> str:
+        """What an insert that leaves the column out puts there. The load time defaults to now."""
+        if self.stamped:
+            return timestamp_sql(load_time) if load_time else "localtimestamp()"
+        return self.default or "NULL"
+
+    def typed_sql(self, value: str) -> str:
+        """The SQL expression `value`, with this column's type and name."""
+        return f"CAST({value} AS {self.data_type.simpleString()}) AS `{self.name}`"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -102,6 +112,10 @@ class Table:
         """The same table with more columns. Files written without them read them as null."""
         return replace(self, fields=self.fields + fields)
 
+    def with_each_field(self, **changes) -> "Table":
+        """The same table with a setting of all its fields changed, such as `required=False`."""
+        return replace(self, fields=tuple(replace(each, **changes) for each in self.fields))
+
     def with_computed(self, rows: DataFrame) -> DataFrame:
         """Derive the computed columns."""
         computed = {each.name: F.expr(each.computed) for each in self.fields if each.computed}
@@ -113,17 +127,8 @@ class Table:
         As in an SQL insert, only a column that is left out takes its default; a null stays null.
         """
         given = set(rows.columns)
-        columns = [
-            (F.col(each.name) if each.name in given else default_value(each, load_time))
-            .cast(each.data_type.simpleString())
-            .alias(each.name)
-            for each in self.fields
-        ]
-        return self.with_computed(rows.select(*columns))
-
-
-def default_value(column: Field, load_time: datetime | None) -> Column:
-    """What an insert that leaves the column out puts there. The load time defaults to now."""
-    if column.stamped:
-        return timestamp_literal(load_time) if load_time else F.localtimestamp()
-    return F.expr(column.default or "NULL")
+        columns = []
+        for each in self.fields:
+            value = f"`{each.name}`" if each.name in given else each.default_sql(load_time)
+            columns.append(each.typed_sql(value))
+        return self.with_computed(rows.selectExpr(*columns))

@@ -1,14 +1,16 @@
 """Insert, merge and delete on stored tables. Each is atomic, and repeating it changes nothing."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docloom.operators import constraints
+from docloom.operators.constraints import enforce, row_rules, violations
 from docloom.operators.merge import missing_rows, upsert
+from docloom.plans.tables import Table
 from docloom.runtime.parallel import run_together
 from docloom.runtime.scratch import Scratch
 from docloom.sources.warehouse import Marks, StoredTable
@@ -21,9 +23,7 @@ def insert_missing(
 ) -> None:
     """Append the rows that the table lacks, by its key or `match_on`. Stored rows always win."""
     table = stored.table
-    match_on = match_on or table.key
-    new = missing_rows(table.complete(rows), stored.read(), match_on, table.optional(match_on))
-    stored.append(new)
+    stored.append(missing_rows(table.complete(rows), stored.read(), match_on or table.key))
 
 
 def merge_into(
@@ -42,15 +42,13 @@ def merge_into(
     with Scratch(stored.spark) as scratch:
         source = scratch.materialize(source)
         _, (touched, untouched) = run_together(
-            stored.spark, lambda: _check_source(stored, source), lambda: _sort_files(stored, source)
+            stored.spark, lambda: _check_source(table, source), lambda: _sort_files(stored, source)
         )
         nulls_match = table.optional(table.key)
         merged = upsert(stored.scan(touched), source, table.key, nulls_match=nulls_match, **rules)
         draft = stored.draft(table.with_computed(merged))
     written = stored.scan(draft, _ACTION)
-    whole_row_rules = {**constraints.required_rules(table), **table.checks}
-    changed = written.where(F.col("action") != "unchanged")
-    constraints.enforce(constraints.row_violations(table, changed, whole_row_rules))
+    _check_changed_rows(table, written.where("action <> 'unchanged'"))
     stored.publish(untouched + draft, marks)
     return written.unionByName(_unchanged(stored.scan(untouched)))
 
@@ -60,7 +58,7 @@ def delete_rows(stored: StoredTable, keys: DataFrame) -> None:
     table = stored.table
     touched, untouched = _sort_files(stored, keys)
     if touched:
-        kept = missing_rows(stored.scan(touched), keys, table.key, table.optional(table.key))
+        kept = missing_rows(stored.scan(touched), keys, table.key)
         stored.publish(untouched + stored.draft(kept))
 
 
@@ -68,12 +66,19 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows.withColumn("action", F.lit("unchanged"))
 
 
-def _check_source(stored: StoredTable, source: DataFrame) -> None:
-    table = stored.table
-    constraints.enforce(
-        constraints.key_violations(table, source, table.key),
-        constraints.row_violations(table, table.complete(source), constraints.width_rules(table)),
-    )
+def _check_source(table: Table, source: DataFrame) -> None:
+    """A source row may be partial, so only its key and its widths can be judged on their own."""
+    partial = replace(table.with_each_field(required=False, parent=None), unique=(), checks={})
+    enforce(violations([partial], {table.name: table.complete(source)}))
+
+
+def _check_changed_rows(table: Table, changed: DataFrame) -> None:
+    """The rules about whole rows. A scan settles the usual case, in which none is broken."""
+    whole = table.with_each_field(width=None, parent=None)
+    all_hold = " AND ".join(f"({holds})" for holds in ["true", *row_rules(whole).values()])
+    suspects = changed.where(f"NOT ({all_hold})")
+    if not suspects.isEmpty():
+        enforce(violations([whole], {table.name: suspects}))
 
 
 def _sort_files(stored: StoredTable, keys: DataFrame) -> tuple[list[str], list[str]]:

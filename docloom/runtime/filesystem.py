@@ -19,10 +19,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -72,7 +72,7 @@ def _described(column: Field) -> T.StructField:
         "comment": column.description,
         "required": column.required,
         "width": column.width,
-        "insert_default": "localtimestamp()" if column.stamped else column.default,
+        "insert_default": column.default_sql(),
         "computed": column.computed,
         "parent": column.parent,
     }

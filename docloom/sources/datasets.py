@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docloom.plans.tables import Table
-from docloom.runtime.filesystem import FileSystem
 from docloom.runtime.parallel import map_together
 from docloom.runtime.scratch import new_folder
+from docloom.runtime.sizes import estimated_bytes
 from docloom.sources.warehouse import Warehouse
 
 _SMALL_INPUT_BYTES_PER_CORE = 16 * 2**20
@@ -32,7 +32,7 @@ def read_payloads(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """
     rows = spark.read.schema(table.schema).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    is_small = FileSystem(spark, path).size(path) < cores * _SMALL_INPUT_BYTES_PER_CORE
+    is_small = estimated_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE
     return rows.repartition(cores) if is_small else rows
 
 

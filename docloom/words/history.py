@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from docloom.operators.joins import salted_join
 from docloom.operators.sequences import Sequences, max_before, min_after, sum_before
-from docloom.operators.skew import find_hot_keys
 from docloom.plans.writes import merge_into
 from docloom.runtime.parallel import run_together
 from docloom.runtime.scratch import materialize
@@ -92,10 +91,9 @@ def _failing_batches(entries: DataFrame, words: DataFrame) -> DataFrame:
     haven't failed so far. A failure is therefore final. Each pass settles at least one more range,
     and a chain of failures needs a further pass only where it crosses into another range.
     """
-    hot = find_hot_keys(entries, _KEY)
     entries = entries.select("batch_id", *_KEY, F.col("word").isNotNull().alias("gives"))
     needed = entries.where("NOT gives").select(*_KEY).distinct().join(words, _KEY, "left_anti")
-    ranged = salted_join(entries, needed, _KEY, "left_semi", hot=hot).repartitionByRange("batch_id")
+    ranged = salted_join(entries, needed, _KEY, "left_semi").repartitionByRange("batch_id")
     events = materialize(ranged.withColumn("range", F.spark_partition_id()))
     range_count = events.agg(F.count_distinct("range")).first()[0]
 
@@ -117,7 +115,7 @@ def _failing_batches(entries: DataFrame, words: DataFrame) -> DataFrame:
     for _ in range(range_count):
         alive = events.join(failed, "batch_id", "left_anti")
         first = alive.where("gives").groupBy(*_KEY).agg(F.min("range").alias("first_range"))
-        unsettled = salted_join(alive, first, _KEY, "left", hot=hot).where(
+        unsettled = salted_join(alive, first, _KEY, "left", like=events).where(
             "first_range IS NULL OR first_range >= range"
         )
         found = unsettled.groupBy("range").applyInArrow(walk, "batch_id bigint")

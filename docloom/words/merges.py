@@ -88,7 +88,7 @@ def merge_ignoring_case(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
         )
         draft = stored.draft(merged)
     written = warehouse.spark.read.schema(merged.schema).parquet(*draft)
-    enforce(violations(WORDS, written.where(F.col("action") == "inserted")))
+    enforce(violations([WORDS], {WORDS.name: written.where("action <> 'unchanged'")}))
     stored.publish(draft)
     word_key = fold(F.col("word")).alias("word_key")
     return written.select(*key, word_key, "region", "word", "action")
