@@ -19,7 +19,7 @@ from docloom.runtime.scratch import materialize
 from docloom.sources.datasets import read_table, table_path
 from docloom.sources.json_files import read_json_files, scan_files
 from docloom.sources.literals import literal_rows
-from docloom.sources.warehouse import Warehouse
+from docloom.sources.warehouse import StoredTable, Warehouse
 
 # The tables that hold a person's details, by the name of their count in reports.
 _DETAIL_TABLES = {
@@ -69,11 +69,6 @@ def adopt_tables(
     map_together(warehouse.spark, adopt, tables)
 
 
-def read_all(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The ten tables as they are now, by name. Later loads don't change these frames."""
-    return {table.name: warehouse.read(table) for table in t.TABLES}
-
-
 def address_keys(collections: DataFrame, address: DataFrame, abode: DataFrame) -> DataFrame:
     """The key of each incoming address: its lowest stored id, or a new one.
 
@@ -120,15 +115,29 @@ def rows_per_person(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def count_rows(**table_sets: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per `table_name`, with its row count in each named set; null if a set lacks it."""
-    cells = [(name, label, rows) for label, each in table_sets.items() for name, rows in each.items()]
-    ones = [
-        rows.selectExpr(f"'{name}' AS table_name", f"'{label}' AS label", "1 AS weight")
-        for name, label, rows in cells
-    ]
-    zeros = literal_rows(
-        ones[0].sparkSession, [(name, label, 0) for name, label, _ in cells], ones[0].schema
+def table_counts(tables: Mapping[str, DataFrame], **counts: str) -> DataFrame:
+    """SQL aggregates by `table_name` over frames with the same columns, empty ones included."""
+    rows = union_all(each.selectExpr(f"'{name}' AS table_name", "*") for name, each in tables.items())
+    names = literal_rows(rows.sparkSession, [(name,) for name in tables], "table_name string")
+    groups = rows.unionByName(names, allowMissingColumns=True).groupBy("table_name")
+    return groups.agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
+
+
+def growth(before: Iterable[StoredTable], warehouse: Warehouse) -> DataFrame:
+    """For each table: its rows before and now, and how many people the inserted ones concern."""
+    tables, without_people = {}, []
+    for old in before:
+        rows = warehouse.read_since(old)
+        if "person_id" not in old.table.columns:
+            without_people.append(old.table.name)
+            rows = rows.withColumn("person_id", F.lit(None))
+        tables[old.table.name] = rows.select("is_new", "person_id")
+    counts = table_counts(
+        tables,
+        rows_before="count_if(NOT is_new)",
+        inserted="count_if(is_new)",
+        rows_after="count(is_new)",
+        people="count(DISTINCT if(is_new, person_id, NULL))",
     )
-    counts = (F.expr(f"sum(weight) FILTER (WHERE label = '{each}') AS {each}") for each in table_sets)
-    return union_all([zeros, *ones]).groupBy("table_name").agg(*counts)
+    has_people = ~F.col("table_name").isin(without_people)
+    return counts.withColumn("people", F.when(has_people, F.col("people")))

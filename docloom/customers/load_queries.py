@@ -20,7 +20,7 @@ from docloom.runtime.scratch import new_folder
 from docloom.sources import catalog
 from docloom.sources.archive import read_archive, unpack_to_new_folder
 from docloom.sources.datasets import read_tables, trial_warehouse
-from docloom.sources.warehouse import Warehouse
+from docloom.sources.warehouse import StoredTable, Warehouse
 
 LOAD_TIME = datetime(2025, 1, 1)
 NAMESPACE = "docloom_customer"
@@ -55,12 +55,10 @@ def load_note(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_note_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserted links between people and notes, each with its note's text."""
     warehouse = customer_warehouse(spark, data_dir, t.NOTE, t.NOTE_PERSON)
-    notes_before = warehouse.read(t.NOTE)
-    inserted = _load(warehouse, data_dir, t.NOTE, t.NOTE_PERSON)
-    notes = _old_and_new(notes_before, inserted["note"], "note_is_new")
-    links = salted_join(
-        inserted["note_person"], notes.select("note_id", "note", "note_is_new"), ["note_id"]
-    )
+    before = warehouse.open(t.NOTE)
+    inserted = _load(warehouse, data_dir, t.NOTE, t.NOTE_PERSON)["note_person"]
+    notes = warehouse.read_since(before).selectExpr("note_id", "note", "is_new AS note_is_new")
+    links = salted_join(inserted, notes, ["note_id"])
     return links.select(
         "note_customer_id", "person_id", "note_id", "note", "note_is_new", "insertion_date"
     )
@@ -121,33 +119,37 @@ def assign_address_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole incremental import: each table's rows before and after, and whom it added to."""
     warehouse = customer_warehouse(spark, data_dir, *t.TABLES)
-    before = imports.read_all(warehouse)
-    inserted = _load(warehouse, data_dir, *t.TABLES)
-    people = {
-        name: rows.select("person_id").distinct()
-        for name, rows in inserted.items()
-        if "person_id" in rows.columns
-    }
-    return imports.count_rows(
-        rows_before=before, inserted=inserted, rows_after=imports.read_all(warehouse), people=people
-    )
+    before = [warehouse.open(table) for table in t.TABLES]
+    _load(warehouse, data_dir, *t.TABLES)
+    return imports.growth(before, warehouse)
 
 
 def import_customers_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """An import that stops halfway and is run again, and what a third run then adds: nothing."""
     warehouse = customer_warehouse(spark, data_dir, *t.TABLES)
-    before = imports.read_all(warehouse)
 
-    def run(stop_after: int | None = None) -> dict[str, DataFrame]:
+    def run(stop_after: int | None = None) -> list[StoredTable]:
         collections, reopened = read_collections(spark, data_dir), Warehouse(spark, warehouse.root)
-        return import_collections(CUSTOMERS, collections, reopened, LOAD_TIME, stop_after)
+        import_collections(CUSTOMERS, collections, reopened, LOAD_TIME, stop_after)
+        return [reopened.open(table) for table in t.TABLES]
 
+    at_start = [warehouse.open(table) for table in t.TABLES]
     run(stop_after=len(t.TABLES) // 2)
-    run()
-    after = imports.read_all(warehouse)
-    ids = {table.name: after[table.name].select(table.id_column).distinct() for table in t.TABLES}
-    return imports.count_rows(
-        rows_before=before, rows_after=after, distinct_ids=ids, added_by_rerun=run()
+    recovered, rerun = run(), run()
+    tables = {
+        last.table.name: last.read().select(
+            F.col(last.table.id_column).cast("string").alias("id"),
+            last.appended_since(first).alias("is_new"),
+            last.appended_since(second).alias("is_from_rerun"),
+        )
+        for first, second, last in zip(at_start, recovered, rerun, strict=True)
+    }
+    return imports.table_counts(
+        tables,
+        rows_before="count_if(NOT is_new)",
+        rows_after="count_if(NOT is_from_rerun)",
+        distinct_ids="count(DISTINCT if(is_from_rerun, NULL, id))",
+        added_by_rerun="count_if(is_from_rerun)",
     )
 
 
@@ -176,10 +178,6 @@ def _load(warehouse: Warehouse, data_dir: str, *tables: Table) -> dict[str, Data
 
 def _extend_type_list(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     warehouse = customer_warehouse(spark, data_dir, table)
-    before = warehouse.read(table)
-    inserted = _load(warehouse, data_dir, table)[table.name]
-    return _old_and_new(before, inserted, "is_new").select(table.id_column, "is_new")
-
-
-def _old_and_new(before: DataFrame, inserted: DataFrame, flag: str) -> DataFrame:
-    return before.withColumn(flag, F.lit(False)).unionByName(inserted.withColumn(flag, F.lit(True)))
+    before = warehouse.open(table)
+    _load(warehouse, data_dir, table)
+    return warehouse.read_since(before).select(table.id_column, "is_new")

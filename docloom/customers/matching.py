@@ -63,7 +63,9 @@ def similar_people(person: DataFrame, abode: DataFrame) -> DataFrame:
     spelling = [*block, "last_name"]
     spellings = residents.groupBy(*spelling).count()
     same = spellings.where("count > 1").selectExpr(*spelling, "last_name AS other_last_name")
-    matches = same.unionByName(one_edit_apart(spellings.drop("count"), block, "last_name"))
+    mixed_blocks = spellings.groupBy(*block).count().where("count > 1")
+    rivals = materialize(salted_join(spellings, mixed_blocks, block, "left_semi", like=residents))
+    matches = same.unionByName(one_edit_apart(rivals, block, "last_name"))
 
     seekers = salted_join(residents, matches, spelling).select(
         *block,

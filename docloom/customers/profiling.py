@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docloom.customers import documents as doc
 from docloom.customers.model import CUSTOMERS
 from docloom.customers.tables import NOTE_START_LENGTH
+from docloom.functions.arrays import let
 from docloom.functions.json_values import Json
 from docloom.operators import shred, tree
 from docloom.plans.shapes import Array, Scalar, Text, all_scalars, narrowed
@@ -53,10 +54,13 @@ def coercion_audit(collections: DataFrame) -> DataFrame:
     """For each declared property, how many values shredding keeps, cuts or turns into null."""
 
     def outcome(scalar: Scalar, value: Json) -> Column:
-        result = F.when(~value.is_present(), None).when(scalar.read(value).isNull(), "lost")
-        if isinstance(scalar, Text) and scalar.width:
-            result = result.when(F.length(value.text()) > scalar.width, "cut")
-        return F.struct(F.lit(scalar.name).alias("property"), result.otherwise("kept").alias("outcome"))
+        width = scalar.width if isinstance(scalar, Text) else None
+        if width:
+            usable = let(F.length(value.text()) > width, lambda cut: F.when(cut, "cut").when(~cut, "kept"))
+        else:
+            usable = F.when(scalar.read(value).isNotNull(), "kept")
+        result = F.coalesce(usable, F.when(value.is_present(), "lost"))
+        return F.struct(F.lit(scalar.name).alias("property"), result.alias("outcome"))
 
     found = shred.inspect_scalars(doc.CUSTOMER, Json(F.col("element")), outcome)
     values = shred.split(collections).select(F.inline(found))

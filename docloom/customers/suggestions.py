@@ -7,42 +7,51 @@ comparing their labels with the suggestions tells how far to trust those for 'un
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.functions.arrays import let
-from docloom.operators.decision_list import clues, predict
+from docloom.operators.decision_list import Clues, learn_rules, predict
 
 _ONE_TEST_ROW_IN = 5
+# Country and network codes take up to this many digits. The rest only identifies the subscriber.
+_ROUTING_DIGITS = 7
 
 
 def phone_types(phone: DataFrame) -> DataFrame:
-    """Suggest a type for each number, from its leading digits of every length.
+    """Suggest a type for each number, from its country and network code of whatever length.
 
     Test rows are chosen by person, because a person's periods repeat the same number.
     """
 
-    def leading_digits(digits: Column) -> Column:
-        return F.transform(F.array_repeat(digits, F.length(digits)), lambda _, i: F.left(digits, i + 1))
+    def codes(digits: Column) -> Column:
+        return F.array(*(digits.substr(1, length + 1) for length in range(_ROUTING_DIGITS)))
 
-    numbers = phone.where(F.col("dialling_number").isNotNull())
-    found = clues(let(F.regexp_replace("dialling_number", r"\D", ""), leading_digits))
-    return _suggest(numbers, "phone_id", "type_of_phone", "person_id", found, "predicted_type")
+    routing = F.regexp_replace("dialling_number", r"\D", "").substr(1, _ROUTING_DIGITS)
+    numbers = phone.where(F.col("dialling_number").isNotNull()).select(
+        "phone_id", "type_of_phone", _role("type_of_phone", "person_id"), routing.alias("text")
+    )
+    return _suggest(numbers, "type_of_phone", codes, "predicted_type")
 
 
 def address_counties(address: DataFrame) -> DataFrame:
-    """Suggest a county for each address, from its words as counted from the end."""
-    texts = address.where(F.col("full_address").isNotNull())
-    words = F.regexp_extract_all(F.lower("full_address"), F.lit("[^ ]+"), 0)
-    found = clues(F.reverse(words))
-    return _suggest(texts, "address_id", "county", "address_id", found, "predicted_county")
+    """Suggest a county for each address, from all its words as counted from the end."""
+
+    def words_from_end(text: Column) -> Column:
+        return F.reverse(F.array_remove(F.split(text, " "), ""))
+
+    texts = address.where(F.col("full_address").isNotNull()).select(
+        "address_id", "county", _role("county", "address_id"), F.lower("full_address").alias("text")
+    )
+    return _suggest(texts, "county", words_from_end, "predicted_county")
 
 
-def _suggest(
-    rows: DataFrame, id_column: str, label: str, split_by: str, found: Column, prediction: str
-) -> DataFrame:
-    role = (
+def _role(label: str, split_by: str) -> Column:
+    return (
         F.when(F.col(label).isNull(), "unlabelled")
         .when(F.col(split_by) % _ONE_TEST_ROW_IN == 0, "test")
         .otherwise("train")
+        .alias("role")
     )
-    cases = rows.select(id_column, label, role.alias("role"), found.alias("clues"))
-    examples = cases.where(F.col("role") == "train").select("clues", F.col(label).alias("label"))
-    return predict(cases, examples, prediction)
+
+
+def _suggest(cases: DataFrame, label: str, clues: Clues, suggestion: str) -> DataFrame:
+    examples = cases.where(F.col("role") == "train").select("text", F.col(label).alias("label"))
+    predicted = predict(cases, learn_rules(examples, clues), clues)
+    return predicted.drop("text").withColumnRenamed("prediction", suggestion)

@@ -4,6 +4,7 @@ Rules that concern a single document or collection are decided here, without a s
 are found by sorting, because `array_distinct` takes quadratic time on structs.
 """
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -62,3 +63,8 @@ def repeats(items: Column) -> Column:
 def bigint_array(values: Iterable[int]) -> Column:
     """A literal array, built in one call to the JVM rather than one per value."""
     return F.expr(f"array({', '.join(f'{value:d}L' for value in values)})").cast("array<bigint>")
+
+
+def string_array(values: Iterable[str]) -> Column:
+    """A literal array of text, built like `bigint_array`."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

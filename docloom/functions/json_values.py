@@ -18,19 +18,19 @@ _STRICT_PARSER = {
 }
 _WHITE_SPACE = " \t\r\n"
 
-# The text of an integer, and of a day with an optional time.
+# The text of an integer, of an integer or a boolean, and of a day with an optional time.
 _INTEGER = r"\A-?(0|[1-9]\d*)\z"
+_BARE_WORD = r"\A(-?\d+|true|false)\z"
 _MOMENT = r"\A(?!0000)\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d+)?)?\z"
 
 # VARIANT stores a number's value, so 1.50 would come back as 1.5 and 1e400 as infinity. Numbers
 # other than short integers therefore travel as strings that start with a Unicode noncharacter.
 _NUMBER_TAG = "\ufdd0number:"
-_VALUE_END = r"\s*+[,\]}]"
-_MAY_NEED_TAGS = rf"[:,\[]\s*+(?=[-\d])(?:-0|-?\d{{19}}|-?\d++[.eE])[-+.\deE]*+{_VALUE_END}"
+_MAY_NEED_TAGS = r"[0-9][\s,\]}](?<=\d[.eE][-+]?\d{1,18}[\s\S]|\d{19}[\s\S]|-0[\s\S])"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _SHORT_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
-_NEXT_TO_TAG = rf'\G((?:[^"\d-]++|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})(?={_VALUE_END})'
+_NEXT_TO_TAG = rf'\G((?:[^"\d-]++|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 
 def allow_repeated_names(spark: SparkSession) -> None:
@@ -105,19 +105,22 @@ class Json:
     def json_type(self) -> Column:
         """'object', 'array', 'string', 'number', 'boolean' or 'null'; null if it is missing."""
 
-        def scalar_type(variant_type: Column) -> Column:
-            is_string = (variant_type == "STRING") & ~self._as("string").startswith(_NUMBER_TAG)
+        def scalar_type(text: Column) -> Column:
+            # Asking for a variant's type is slow, and most text can only be a string.
+            is_string = ~text.rlike(_BARE_WORD) | (F.schema_of_variant(variant) == "STRING")
             return (
-                F.when(is_string, "string")
-                .when(variant_type == "BOOLEAN", "boolean")
-                .when(variant_type == "VOID", "null")
-                .when(variant_type.isNotNull(), "number")
+                F.when(text.startswith(_NUMBER_TAG), "number")
+                .when(is_string, "string")
+                .when(text.isin("true", "false"), "boolean")
+                .when(text.isNotNull(), "number")
+                .when(variant.isNotNull(), "null")
             )
 
+        variant = self._as("variant")
         return (
             F.when(self.is_object(), "object")
             .when(self.is_array(), "array")
-            .otherwise(let(F.schema_of_variant(self._as("variant")), scalar_type))
+            .otherwise(let(self._as("string"), scalar_type))
         )
 
     def text(self) -> Column:

@@ -16,9 +16,10 @@ def plain_words(text: Column) -> Column:
 
 def iso_timestamp(moment: Column) -> Column:
     """`YYYY-MM-DDThh:mm:ss`, with a fraction only where there is one."""
-    return F.translate(moment.cast("string"), " ", "T")
+    return F.replace(moment.cast("string"), F.lit(" "), F.lit("T"))
 
 
 def iso_day(moment: Column) -> Column:
     """`YYYY-MM-DD` for a timestamp at midnight. Any other keeps its time, so nothing is lost."""
-    return F.regexp_replace(iso_timestamp(moment), "T00:00:00$", "")
+    day = moment.cast("date")
+    return F.when(moment == day, day.cast("string")).otherwise(iso_timestamp(moment))

@@ -6,13 +6,16 @@ a key that nobody holds. Put that way, all constraints of any number of tables a
 aggregate, which Spark computes partly before its shuffle.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from docloom.functions.arrays import string_array
+from docloom.operators.merge import possibly_matching
 from docloom.operators.reshape import union_all
 from docloom.plans.tables import Table
+from docloom.runtime.sizes import fits_broadcast
 
 _EXAMPLES_IN_ERROR = 20
 
@@ -40,6 +43,7 @@ def violations(
     tables: Iterable[Table],
     new: Mapping[str, DataFrame],
     stored: Mapping[str, DataFrame] | None = None,
+    unstored_keys: Collection[tuple[str, tuple[str, ...]]] = (),
 ) -> DataFrame:
     """What adding the `new` rows to the `stored` ones would break. Both are by table name.
 
@@ -47,22 +51,31 @@ def violations(
     text, and the `row_count` that has it. In unique keys, nulls are equal. A missing parent is
     reported once, under the first foreign key that needs it. Foreign keys to other tables than
     `tables` aren't checked, and neither are the stored rows among themselves.
+
+    `unstored_keys` are pairs of a table's name and a key whose new values the caller has already
+    compared with the stored ones, so that those needn't be read again.
     """
-    claims = _Claims(tables)
-    made = union_all(claims.of_new_rows(name, rows) for name, rows in new.items())
-    tallies = made.groupBy("scope", "key").agg(
+    claims = _Claims(tables, unstored_keys)
+    made = union_all([claims.of_new_rows(name, rows) for name, rows in new.items()])
+    held = [claims.of_stored_rows(name, rows) for name, rows in (stored or {}).items()]
+    held = [rows for rows in held if rows is not None]
+    key = [F.xxhash64("scope", "key").alias("key_hash"), "scope", "key"]
+    tallies = made.groupBy(*key).agg(
         F.expr("count_if(holds) AS holders"),
         F.expr("count(*) AS claims"),
         F.expr("min(rule) AS rule"),
     )
-    if stored:
-        held = union_all(claims.of_stored_rows(name, rows) for name, rows in stored.items())
-        tallies = tallies.join(held.selectExpr("scope", "key", "1 AS known"), ["scope", "key"], "left")
-    total = "holders + coalesce(known, 0)" if stored else "holders"
-    return tallies.where(f"{total} <> 1").select(
-        F.get(F.lit(claims.rules), F.expr("if(holders > 0, scope, rule)")).alias("rule"),
+    if held:
+        known = union_all(held)
+        if all(map(fits_broadcast, new.values())) and not all(map(fits_broadcast, stored.values())):
+            known = possibly_matching(known, made, ["scope", "key"])
+        known = known.select(*key).distinct().withColumn("known", F.lit(1))
+        tallies = tallies.join(known, ["key_hash", "scope", "key"], "left")
+        tallies = tallies.withColumn("holders", F.expr("holders + coalesce(known, 0)"))
+    return tallies.where("holders <> 1").select(
+        F.get(string_array(claims.rules), F.expr("if(holders > 0, scope, rule)")).alias("rule"),
         "key",
-        F.expr(f"if(holders > 0, {total}, claims) AS row_count"),
+        F.expr("if(holders > 0, holders, claims) AS row_count"),
     )
 
 
@@ -79,29 +92,36 @@ class _Claims:
     Scopes and rules are positions in `rules`, which keeps the shuffled rows narrow.
     """
 
-    def __init__(self, tables: Iterable[Table]):
+    def __init__(self, tables: Iterable[Table], unstored_keys: Collection):
         self._tables = {table.name: table for table in tables}
+        self._unstored_keys = unstored_keys
+        self._keys_to_look_up: set[tuple[str, tuple[str, ...]]] = set()
         self.rules: list[str] = []
 
     def of_new_rows(self, name: str, rows: DataFrame) -> DataFrame:
         table = self._tables[name]
-        claims = self._held(table)
+        claims = [self._holds(table, key) for key in table.all_keys]
+        self._keys_to_look_up |= {(name, key) for key in table.all_keys} - set(self._unstored_keys)
         for rule, holds in row_rules(table).items():
             number = self._number(table, rule)
             claims.append(_claim(number, number, table.key or table.columns, f"NOT ({holds})"))
         for column in table.foreign_keys:
             if parent := self._tables.get(column.parent):
+                self._keys_to_look_up.add((parent.name, parent.key))
                 scope = self._key_number(parent, parent.key)
                 number = self._number(table, f"foreign_key({column.name})")
                 claims.append(_claim(scope, number, [column.name], f"`{column.name}` IS NOT NULL"))
         return _explode(rows, claims)
 
-    def of_stored_rows(self, name: str, rows: DataFrame) -> DataFrame:
-        return _explode(rows, self._held(self._tables[name]))
+    def of_stored_rows(self, name: str, rows: DataFrame) -> DataFrame | None:
+        """The stored keys that the new rows seen so far could clash with or need, if any."""
+        table = self._tables[name]
+        keys = [key for key in table.all_keys if (name, key) in self._keys_to_look_up]
+        return _explode(rows, [self._holds(table, key) for key in keys]) if keys else None
 
-    def _held(self, table: Table) -> list[str]:
-        numbers = {key: self._key_number(table, key) for key in table.all_keys}
-        return [_claim(number, number, key) for key, number in numbers.items()]
+    def _holds(self, table: Table, key: Sequence[str]) -> str:
+        number = self._key_number(table, key)
+        return _claim(number, number, key)
 
     def _key_number(self, table: Table, key: Sequence[str]) -> int:
         return self._number(table, f"unique({', '.join(key)})")

@@ -1,65 +1,62 @@
 """A decision-list classifier whose model is a DataFrame, so that it can grow with the data.
 
-A row has an array of `clues`: structs of a `slot`, such as "the last word but one", and the
-`value` found there. Each clue seen in training becomes a rule that predicts its commonest label,
-and the most trusted rule that matches decides. A rule with few examples is trusted about as much
-as the other rules of its slot have proved to deserve.
+A text gives an array of clues. A clue's position is its slot, such as "the last word but one".
+Each clue seen in training becomes a rule that predicts its commonest label, and the most trusted
+rule that matches decides. A rule with few examples is trusted about as much as the other rules of
+its slot have proved to deserve.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import salted_join
+from docloom.runtime.scratch import materialize
+
+Clues = Callable[[Column], Column]
 
-# Slots beyond the last share it, which bounds the table of slots.
+# Later clues share the last slot, which bounds the table of slots.
 _LAST_SLOT = 31
 # The record of a rule's slot weighs as much as this many examples of the rule itself.
 _SLOT_WEIGHT = 20.0
-_CLUE = ["slot", "value"]
-
-
-def clues(values: Column) -> Column:
-    """Clues from an array of strings, whose positions are the slots."""
-    return F.transform(
-        values,
-        lambda value, i: F.struct(
-            F.least(i, F.lit(_LAST_SLOT)).alias("slot"), value.alias("value")
-        ),
-    )
+_CLUE = ["clue", "slot"]
 
 
-def learn_rules(examples: DataFrame) -> DataFrame:
-    """From rows with `clues` and a `label`, rules: `slot`, `value`, `prediction` and `trust`.
+def learn_rules(examples: DataFrame, clues: Clues) -> DataFrame:
+    """From rows of `text` and `label`, rules: `clue`, `slot`, `prediction` and `trust`.
 
     One example is set aside from each rule's counts, as it would agree with the rule anyway.
+    Trust is the estimated accuracy less its standard error.
     """
-    votes = examples.select(F.inline("clues"), "label").groupBy(*_CLUE, "label").count()
-    rules = votes.groupBy(*_CLUE).agg(
-        _commonest_label().alias("prediction"),
-        (F.max("count") - 1).alias("hits"),
-        (F.sum("count") - 1).alias("trials"),
+    weighted = examples.groupBy("text", "label").agg(F.count("*").alias("votes"))
+    votes = _each_clue(weighted, clues).groupBy(*_CLUE, "label").agg(F.sum("votes").alias("votes"))
+    rules = materialize(
+        votes.groupBy(*_CLUE).agg(
+            F.expr("min_by(label, (-votes, label)) AS prediction"),
+            F.expr("max(votes) - 1 AS hits"),
+            F.expr("sum(votes) - 1 AS trials"),
+        )
     )
-    slots = rules.groupBy("slot").agg((F.sum("hits") / (F.sum("trials") + 2)).alias("record"))
+    slots = rules.groupBy("slot").agg(F.expr("sum(hits) / (sum(trials) + 2) AS record"))
     weight = F.col("trials") + _SLOT_WEIGHT
     accuracy = (F.col("hits") + _SLOT_WEIGHT * F.col("record")) / weight
     trust = accuracy - F.sqrt(accuracy * (1 - accuracy) / weight)
     return rules.join(F.broadcast(slots), "slot").select(*_CLUE, "prediction", trust.alias("trust"))
 
 
-def predict(rows: DataFrame, examples: DataFrame, column: str) -> DataFrame:
-    """Replace the `clues` of distinct rows by the label that the examples suggest, in `column`.
-
-    Where no rule matches, that is the commonest label. It is null only without any examples.
-    """
-    others = [name for name in rows.columns if name != "clues"]
-    each_clue = rows.select(*others, F.inline_outer("clues"))
-    matched = salted_join(each_clue, learn_rules(examples), _CLUE, "left")
-    preference = F.struct(-F.col("trust"), "prediction")
-    best = F.min_by("prediction", F.when(F.col("trust").isNotNull(), preference))
-    commonest = examples.groupBy("label").count().agg(_commonest_label()).scalar()
-    decided = matched.groupBy(*others).agg(best.alias(column))
-    return decided.withColumn(column, F.coalesce(column, commonest))
+def predict(rows: DataFrame, rules: DataFrame, clues: Clues) -> DataFrame:
+    """Add the `prediction` for each row's `text`. It is null only if there are no rules."""
+    matched = salted_join(
+        _each_clue(rows.select("text").distinct(), clues), rules, _CLUE, like=_each_clue(rows, clues)
+    )
+    decided = matched.groupBy("text").agg(
+        F.expr("min_by(prediction, (-trust, prediction)) AS prediction")
+    )
+    return salted_join(rows, decided, ["text"], "left")
 
 
-def _commonest_label() -> Column:
-    return F.min_by("label", F.struct(-F.col("count"), "label"))
+def _each_clue(rows: DataFrame, clues: Clues) -> DataFrame:
+    """Slot 0 is the same for all texts, so its rule is the commonest label and always matches."""
+    found = F.posexplode(F.array_prepend(clues(F.col("text")), "")).alias("slot", "clue")
+    return rows.select("*", found).withColumn("slot", F.least("slot", F.lit(_LAST_SLOT)))

@@ -49,10 +49,14 @@ def new_rows(
 
 
 def missing_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source rows whose key the target lacks. Nulls match, and repeats in the source stay."""
-    key = F.struct(*keys)
-    known = target.select(key.alias("_known")).distinct()
-    return source.join(known, key == F.col("_known"), "left_anti")
+    """The source rows whose key, of the same types, the target lacks.
+
+    Nulls match, and repeats in the source stay.
+    """
+    # Structs with nulls can be equal. Joining on the hash as well lets Spark sort by a number.
+    key_hash, key = F.xxhash64(*keys), F.struct(*keys)
+    known = target.select(key_hash.alias("_hash"), key.alias("_key")).distinct()
+    return source.join(known, [key_hash == F.col("_hash"), key == F.col("_key")], "left_anti")
 
 
 def possibly_matching(target: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,24 +8,33 @@ from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of one or more frames with the same column names.
+
+    They are combined in halves, because Spark analyses the whole plan again at each step.
+    """
+    frames = list(frames)
+    if len(frames) <= 2:
+        return reduce(lambda one, other: one.unionByName(other), frames)
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]))
 
 
 def pivot(
     rows: DataFrame, index: str, column: str, value: str, headings: Mapping[str, str], fill=""
 ) -> DataFrame:
-    """One row per `index`, and one column per heading with the greatest `value` or else `fill`.
+    """One row per `index`, and one column per heading with its `value` or else `fill`.
 
-    `headings` maps each output column to the value of `column` that it stands for. Rows with
-    other values add no column, but their index still gets its row. It takes one shuffle, after
-    a partial aggregate.
+    `index` and `column` must be a key of the rows. `headings` maps each output column to the
+    value of `column` that it stands for. Rows with other values add no column, but their index
+    still gets its row. Only the filled cells are gathered, at most one per heading, which is far
+    cheaper than testing every row against every heading.
     """
-    cells = [
-        F.coalesce(F.max(F.when(F.col(column) == match, F.col(value))), F.lit(fill)).alias(heading)
-        for heading, match in headings.items()
-    ]
-    return rows.groupBy(index).agg(*cells) if cells else rows.select(index).distinct()
+    cell = F.when(F.col(column).isin(list(headings.values())), F.struct(column, value))
+    gathered = rows.groupBy(index).agg(F.map_from_entries(F.collect_list(cell)).alias("_cells"))
+    cells, filler = F.col("_cells"), F.lit(fill)
+    return gathered.select(
+        index, *(F.coalesce(cells[match], filler).alias(name) for name, match in headings.items())
+    )
 
 
 def nest(entry: Column, order_by: Column | str) -> Column:

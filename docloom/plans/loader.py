@@ -66,6 +66,7 @@ class _Import:
         self._stored = {name: table.read() for name, table in self._tables.items()}
         self._drafts: dict[str, list[str]] = {}
         self._new: dict[str, DataFrame] = {}
+        self._unstored_keys: set[tuple[str, tuple[str, ...]]] = set()
         self._staged, self._free_ids = run_together(
             warehouse.spark, lambda: stage(model, collections, warehouse), self._find_free_ids
         )
@@ -87,7 +88,7 @@ class _Import:
         if self._new:
             new = {name: self._new[name] for name in self._loaded if name in self._new}
             stored = {name: self._stored[name] for name in self._loaded}
-            enforce(violations(self._loaded.values(), new, stored))
+            enforce(violations(self._loaded.values(), new, stored, self._unstored_keys))
 
     def quarantine_rejects(self) -> None:
         model = self._model
@@ -119,8 +120,11 @@ class _Import:
         if fits_broadcast(self._staged) and not fits_broadcast(stored):
             stored = possibly_matching(stored, offers, load.match_on)
         new = new_rows(offers, stored, load.match_on, order, load.keep)
+        unstored = [key for key in table.all_keys if set(load.match_on) <= set(key)]
         if table.generated_key and table.id_column not in new.columns:
             new = with_unique_ids(new, table.id_column, self._free_ids[table.name])
+            unstored.append(table.key)
+        self._unstored_keys.update([(table.name, key) for key in unstored])
         target = self._tables[table.name]
         draft = target.draft(table.complete(new, self._load_time))
         written = target.scan(draft)

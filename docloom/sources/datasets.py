@@ -8,7 +8,7 @@ from docloom.runtime.scratch import new_folder
 from docloom.runtime.sizes import estimated_bytes
 from docloom.sources.warehouse import Warehouse
 
-_SMALL_INPUT_BYTES_PER_CORE = 16 * 2**20
+_SMALL_INPUT_BYTES_PER_CORE = 8 * 2**20
 
 
 def table_path(data_dir: str, table: Table) -> str:

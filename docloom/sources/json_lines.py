@@ -18,9 +18,11 @@ def write_json_lines(rows: DataFrame, document: str, folder: str) -> DataFrame:
 
     lines = rows.sparkSession.read.text(folder, lineSep="\n")
     lines = lines.withColumn("head", F.substring_index("value", separator, 1))
-    start = F.length("head") + len(separator) + 1
+    # Counting bytes takes constant time, where counting characters would scan the document.
+    start = F.octet_length("head") + len(separator.encode()) + 1
+    body = F.substr(F.col("value").cast("binary"), start, F.octet_length("value") - start)
     written = lines.select(
         F.from_json(F.concat("head", F.lit("}")), envelope).alias("envelope"),
-        F.substr("value", start, F.length("value") - start).alias(document),
+        body.cast("string").alias(document),
     )
     return written.select("envelope.*", document).select(*rows.columns)

@@ -11,11 +11,13 @@ Nothing is overwritten or deleted, and readers see a whole version or the one be
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docloom.plans.tables import Table
@@ -44,6 +46,11 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.open(table).read()
 
+    def read_since(self, earlier: "StoredTable") -> DataFrame:
+        """A table as it is now, with `is_new` for the rows appended after an earlier version."""
+        current = self.open(earlier.table)
+        return current.read().withColumn("is_new", current.appended_since(earlier))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that has no rules of its own by `rows`, and return them as read back."""
         return self.open(Table.like(name, rows)).replace(rows)
@@ -78,10 +85,16 @@ class StoredTable:
             return no_rows(self.spark, schema)
         return self.table.with_computed(self.spark.read.schema(schema).parquet(*paths))
 
-    def appended_since(self, earlier: "StoredTable") -> DataFrame:
-        """What was appended after an earlier version, found without reading that version."""
+    def appended_since(self, earlier: "StoredTable") -> Column:
+        """Whether a row of `read()` was appended after an earlier version, told by its file.
+
+        As a filter, it skips the older files altogether.
+        """
         known = set(earlier.paths)
-        return self.scan([path for path in self.paths if path not in known])
+        folders = [path.removeprefix(self._folder) for path in self.paths if path not in known]
+        if not folders:
+            return F.lit(False)
+        return F.col("_metadata.file_path").rlike("|".join(map(re.escape, folders)))
 
     def draft(self, rows: DataFrame) -> list[str]:
         """Write rows without publishing them, and return their paths."""

@@ -39,7 +39,7 @@ def stream_import_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda stream: customers.start_import(stream, warehouse, LOAD_TIME),
         count=3,
     )
-    inserted = {old.table.name: warehouse.open(old.table).appended_since(old) for old in at_start}
+    inserted = {old.table.name: warehouse.read_since(old).where("is_new") for old in at_start}
     return imports.rows_per_person(inserted).withColumnRenamed("in_person", "is_new")
 
 

@@ -14,6 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from docloom.runtime.scratch import new_folder
 from docloom.sources.archive import unpack
 
+# Small row groups let many tasks share the parsing of one landed file.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     """Cut the rows into at most `count` consecutive ranges of `order`, of about equal size."""
@@ -33,7 +36,7 @@ def replay_rows(
     spark = rows.sparkSession
     folder = new_folder(spark, "landing")
     for part in instalments(rows, order, count):
-        part.write.mode("append").parquet(folder)
+        part.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
         start_job(spark.readStream.schema(rows.schema).parquet(folder)).awaitTermination()
 
 
