@@ -15,8 +15,6 @@ from docloom.runtime.parallel import map_together
 from docloom.runtime.scratch import materialize
 from docloom.sources.warehouse import Warehouse
 
-PERIOD_TABLES = (t.ABODE, t.PHONE, t.EMAIL_ADDRESS)
-
 
 def merge_addresses(warehouse: Warehouse) -> DataFrame:
     """Keep one row of each place, whatever its county, case, commas and spacing.
@@ -46,7 +44,7 @@ def merge_addresses(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def remove_repeats(warehouse: Warehouse, tables: Sequence[Table] = PERIOD_TABLES) -> DataFrame:
+def remove_repeats(warehouse: Warehouse, tables: Sequence[Table] = t.PERIOD_TABLES) -> DataFrame:
     """Remove a person's rows that repeat an earlier one in all but id and modified date.
 
     Returns each removed row with the id that stays for it.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.customers import tables as t
+from docloom.operators.constraints import violations
 from docloom.operators.joins import salted_join
 from docloom.operators.reshape import union_all
 
@@ -48,3 +49,26 @@ def addresses_without_location(address: DataFrame, abode: DataFrame) -> DataFram
     )
     report = unlocated.select("address_id", "county").join(usage, "address_id", "left")
     return report.fillna(0, ["abodes", "people"])
+
+
+def broken_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every declared rule that the ten tables break, once per offending key or missing parent."""
+    found = violations(t.TABLES, tables)
+    return found.withColumn("key", F.array_join("key", ", ", "null"))
+
+
+def odd_periods(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The abode, phone and email rows that are never current, and why."""
+    periods = union_all(
+        tables[table.name].selectExpr(
+            f"'{table.name}' AS table_name", f"{table.id_column} AS row_id", "start_date", "end_date"
+        )
+        for table in t.PERIOD_TABLES
+    )
+    start, end = F.col("start_date"), F.col("end_date")
+    fault = (
+        F.when(start.isNull(), "no_start")
+        .when(end < start, "ends_before_start")
+        .when(end == start, "no_duration")
+    )
+    return periods.select("table_name", "row_id", fault.alias("fault")).where("fault IS NOT NULL")

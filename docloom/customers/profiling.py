@@ -50,19 +50,30 @@ def path_profile(collections: DataFrame) -> DataFrame:
     )
 
 
+def altered_values(collections: DataFrame) -> DataFrame:
+    """Each value that shredding cuts or turns into null, with its JSON as it was delivered."""
+
+    def describe(scalar: Scalar, value: Json) -> Column:
+        def if_altered(outcome: Column) -> Column:
+            name, delivered = F.lit(scalar.name).alias("property"), value.serialized()
+            row = F.struct(name, outcome.alias("outcome"), delivered.alias("delivered"))
+            return F.when(outcome != "kept", row)
+
+        return let(_outcome(scalar, value), if_altered)
+
+    found = shred.inspect_scalars(doc.CUSTOMER, Json(F.col("element")), describe)
+    altered = F.inline(F.array_compact(found))
+    return shred.split(collections).select("collection_id", "doc_position", altered)
+
+
 def coercion_audit(collections: DataFrame) -> DataFrame:
     """For each declared property, how many values shredding keeps, cuts or turns into null."""
 
-    def outcome(scalar: Scalar, value: Json) -> Column:
-        width = scalar.width if isinstance(scalar, Text) else None
-        if width:
-            usable = let(F.length(value.text()) > width, lambda cut: F.when(cut, "cut").when(~cut, "kept"))
-        else:
-            usable = F.when(scalar.read(value).isNotNull(), "kept")
-        result = F.coalesce(usable, F.when(value.is_present(), "lost"))
-        return F.struct(F.lit(scalar.name).alias("property"), result.alias("outcome"))
+    def describe(scalar: Scalar, value: Json) -> Column:
+        outcome = _outcome(scalar, value).alias("outcome")
+        return F.struct(F.lit(scalar.name).alias("property"), outcome)
 
-    found = shred.inspect_scalars(doc.CUSTOMER, Json(F.col("element")), outcome)
+    found = shred.inspect_scalars(doc.CUSTOMER, Json(F.col("element")), describe)
     values = shred.split(collections).select(F.inline(found))
     declared = [(scalar.name, None) for scalar in all_scalars(doc.CUSTOMER)]
     every_property = literal_rows(collections.sparkSession, declared, "property string, outcome string")
@@ -160,3 +171,13 @@ def standard_notes(collections: DataFrame, min_share: float = 0.0075) -> DataFra
     return merged.select(F.inline(frequent).alias("note", "estimated_count"), "total_notes").where(
         F.col("estimated_count") >= min_share * F.col("total_notes")
     )
+
+
+def _outcome(scalar: Scalar, value: Json) -> Column:
+    """'kept', 'cut' or 'lost'; null for a value that is missing or JSON null."""
+    if isinstance(scalar, Text) and scalar.width:
+        is_cut = F.length(value.text()) > scalar.width
+        usable = F.get(F.lit(["kept", "cut"]), is_cut.cast("int"))
+    else:
+        usable = F.when(scalar.read(value).isNotNull(), "kept")
+    return F.coalesce(usable, F.when(value.is_present(), "lost"))

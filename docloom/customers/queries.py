@@ -12,6 +12,7 @@ from docloom.customers import (
     cleanup,
     directory,
     export,
+    imports,
     integrity,
     matching,
     profiling,
@@ -48,12 +49,35 @@ def split_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_json_lines(elements, "document", new_folder(spark, "elements"))
 
 
+def document_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's own properties as rows of name and JSON value."""
+    return staging.document_properties(read_collections(spark, data_dir))
+
+
 def stage_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table of documents with their six JSON fragments."""
     warehouse = trial_warehouse(spark, data_dir)
     return staging.stage_fragments(read_collections(spark, data_dir), warehouse)
 
 
+def stage_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table of typed names."""
+    names = staging.delivered_names(read_collections(spark, data_dir))
+    return trial_warehouse(spark, data_dir).save("staged_names", names)
+
+
+def stage_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table of typed cards."""
+    cards = staging.card_entries(read_collections(spark, data_dir))
+    return trial_warehouse(spark, data_dir).save("staged_cards", cards)
+
+
+def stage_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table of typed email addresses."""
+    emails = staging.email_entries(read_collections(spark, data_dir))
+    return trial_warehouse(spark, data_dir).save("staged_emails", emails)
+
+
 def stage_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table of typed notes."""
     notes = staging.note_entries(read_collections(spark, data_dir))
@@ -72,6 +96,18 @@ def stage_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial_warehouse(spark, data_dir).save("staged_phones", periods)
 
 
+def phone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered phone periods, with the phones and people that have none."""
+    return staging.phone_coverage(read_collections(spark, data_dir))
+
+
+def untyped_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered phone periods that have a number but are dropped for lack of a type."""
+    periods = staging.phone_periods(read_collections(spark, data_dir))
+    untyped = periods.where("type_of_phone IS NULL AND dialling_number IS NOT NULL")
+    return untyped.drop("type_of_phone")
+
+
 def quarantine_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of collections and documents that the import can't use, by sender."""
     unusable = staging.unusable_documents(read_collections(spark, data_dir))
@@ -93,6 +129,11 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.repeated_keys(read_collections(spark, data_dir))
 
 
+def inconsistent_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents whose full name doesn't agree with its parts."""
+    return validation.inconsistent_names(read_collections(spark, data_dir))
+
+
 def gate_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each collection passes all checks. Ready and refused ones are written apart."""
     return validation.gate(read_collections(spark, data_dir), trial_warehouse(spark, data_dir))
@@ -108,6 +149,17 @@ def check_address_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.addresses_without_location(**read_tables(spark, data_dir, t.ADDRESS, t.ABODE))
 
 
+def broken_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared rule that the stored tables break, by offending key."""
+    tables = {each.name: imports.read_customer_table(spark, data_dir, each) for each in t.TABLES}
+    return integrity.broken_constraints(tables)
+
+
+def odd_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored periods that lack a start or don't end after it."""
+    return integrity.odd_periods(read_tables(spark, data_dir, *t.PERIOD_TABLES))
+
+
 def flatten_json_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per JSON value in every document, at any depth."""
     collections = read_collections(spark, data_dir).select("collection_id", "payload")
@@ -124,6 +176,11 @@ def audit_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.coercion_audit(read_collections(spark, data_dir))
 
 
+def altered_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single values behind the audit's counts of cut and lost ones."""
+    return profiling.altered_values(read_collections(spark, data_dir))
+
+
 def approx_value_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length percentiles of incoming text before it is cut."""
     return profiling.length_percentiles(read_collections(spark, data_dir))
@@ -175,7 +232,7 @@ def merge_duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_repeated_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated abode, phone and email rows, once they have been removed."""
-    return cleanup.remove_repeats(trial_warehouse(spark, data_dir, *cleanup.PERIOD_TABLES))
+    return cleanup.remove_repeats(trial_warehouse(spark, data_dir, *t.PERIOD_TABLES))
 
 
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +261,11 @@ def customer_contact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.contact_sheet(tables, CONTACT_SHEET_MOMENT)
 
 
+def address_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One text for each stored place, whichever of its columns are filled."""
+    return reports.address_labels(read_table(spark, data_dir, t.ADDRESS))
+
+
 def note_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each stored note is shared."""
     return reports.note_sharing(**read_tables(spark, data_dir, t.NOTE, t.NOTE_PERSON))

@@ -1,11 +1,5 @@
 -- How many values of each declared property are lost, cut and kept.
-SELECT *, occurrences - lost - cut AS kept
-FROM (
-    SELECT property, count(json_type) AS occurrences,
-        count(json_type) FILTER (json_type IN ('object', 'array') OR is_moment AND TRY_CAST(
-            regexp_extract(text, '^\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d+)?)?$') AS TIMESTAMP
-        ) IS NULL) AS lost,
-        count(*) FILTER (json_type NOT IN ('object', 'array') AND length(text) > width) AS cut
-    FROM declared_values
-    GROUP BY property
-)
+SELECT property, count(outcome) AS occurrences, count(*) FILTER (outcome = 'lost') AS lost,
+    count(*) FILTER (outcome = 'cut') AS cut, count(*) FILTER (outcome = 'kept') AS kept
+FROM declared_values
+GROUP BY property

@@ -1,5 +1,13 @@
 -- Each declared scalar property with its non-null values, or once without a value if it has none.
-SELECT property, width, is_moment, json_type, node ->> '$' AS text
+SELECT collection_id, doc_position, property, json_type, node, node ->> '$' AS text,
+    CASE
+        WHEN json_type IN ('object', 'array') THEN 'lost'
+        WHEN length(text) > width THEN 'cut'
+        WHEN is_moment AND text IS NOT NULL AND TRY_CAST(
+            regexp_extract(text, '^\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d+)?)?$') AS TIMESTAMP
+        ) IS NULL THEN 'lost'
+        WHEN text IS NOT NULL THEN 'kept'
+    END AS outcome
 FROM (
     VALUES
         ('$', 'Full Name', 30, false),

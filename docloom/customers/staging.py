@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.customers import documents as doc
-from docloom.customers.model import ADDRESS_FEED, CUSTOMERS, NOTE_FEED, PHONE_FEED
+from docloom.customers.model import (
+    ADDRESS_FEED,
+    CARD_FEED,
+    CUSTOMERS,
+    EMAIL_FEED,
+    NOTE_FEED,
+    PHONE_FEED,
+)
+from docloom.customers.tables import NAME_PARTS
 from docloom.functions.json_values import Json
 from docloom.operators import shred
+from docloom.plans.models import Feed
 from docloom.plans.shapes import EntryCount, Fragment
 from docloom.plans.staging import stage_and_quarantine
 from docloom.sources.warehouse import Warehouse
@@ -23,7 +32,6 @@ _FRAGMENTS = (
 )
 _ENTRY_COUNTS = tuple(EntryCount(array.name, f"{array.column}_count") for array in doc.ARRAYS)
 _FRAGMENT_MODEL = replace(CUSTOMERS, shape=(doc.FULL_NAME, *_FRAGMENTS, *_ENTRY_COUNTS), loads=())
-_ENTRY = ("collection_id", "person_id", "entry_position")
 
 
 def split_elements(collections: DataFrame) -> DataFrame:
@@ -38,6 +46,19 @@ def split_elements(collections: DataFrame) -> DataFrame:
     )
 
 
+def document_properties(collections: DataFrame) -> DataFrame:
+    """Each document's own properties as untyped rows of name and JSON value."""
+    place = ["collection_id", "doc_position"]
+    members = F.explode(Json(F.col("element")).properties()).alias("key", "member")
+    member = Json(F.col("member"))
+    return (
+        shred.split(collections)
+        .select(*place, members)
+        .withColumns({"value": member.serialized(), "json_type": member.json_type()})
+        .drop("member")
+    )
+
+
 def stage_fragments(collections: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace `customer_fragments`: a row per document, with its six parts still as JSON text.
 
@@ -65,28 +86,48 @@ def unusable_documents(collections: DataFrame) -> DataFrame:
 
 def note_entries(collections: DataFrame) -> DataFrame:
     """The notes of complete documents that have a text, however long."""
-    notes = NOTE_FEED.rows(CUSTOMERS.reading("notes").complete_documents(collections))
-    return notes.where(F.col("note").isNotNull()).select(*_ENTRY, "note", "note_date")
+    return _typed_entries(collections, NOTE_FEED).where("note IS NOT NULL").drop("loadable")
+
+
+def delivered_names(collections: DataFrame) -> DataFrame:
+    """The parts of the embedded name of each complete document."""
+    documents = CUSTOMERS.reading(*NAME_PARTS).complete_documents(collections)
+    return documents.select("collection_id", "person_id", *NAME_PARTS)
+
+
+def card_entries(collections: DataFrame) -> DataFrame:
+    """The cards of complete documents, marked `loadable` if an import would take them."""
+    return _typed_entries(collections, CARD_FEED)
+
+
+def email_entries(collections: DataFrame) -> DataFrame:
+    """The email addresses of complete documents, marked `loadable` likewise."""
+    return _typed_entries(collections, EMAIL_FEED)
 
 
 def address_periods(collections: DataFrame) -> DataFrame:
-    """The address periods of complete documents, marked `loadable` if an import would take them."""
-    periods = ADDRESS_FEED.rows(CUSTOMERS.reading("addresses").complete_documents(collections))
-    return periods.select(
-        *_ENTRY,
-        "period_position",
-        "type_of_address",
-        "full_address",
-        "county",
-        "start_date",
-        "end_date",
-        F.col("reason").isNull().alias("loadable"),
-    )
+    """The address periods of complete documents, marked `loadable` likewise."""
+    return _typed_entries(collections, ADDRESS_FEED)
 
 
 def phone_periods(collections: DataFrame) -> DataFrame:
     """The phone periods of complete documents, with or without a type and a number."""
-    periods = PHONE_FEED.rows(CUSTOMERS.reading("phones").complete_documents(collections))
-    return periods.select(
-        *_ENTRY, "period_position", "type_of_phone", "dialling_number", "start_date", "end_date"
-    )
+    return _typed_entries(collections, PHONE_FEED).drop("loadable")
+
+
+def phone_coverage(collections: DataFrame) -> DataFrame:
+    """`phone_periods` with a row of nulls for each phone without dates and person without phones.
+
+    An import passes over both without a trace, since neither has a period to load or to reject.
+    """
+    documents = CUSTOMERS.reading(doc.PHONES.column).complete_documents(collections)
+    return shred.unnest(documents, *PHONE_FEED.path, outer=True).select(*_columns(PHONE_FEED))
+
+
+def _typed_entries(collections: DataFrame, feed: Feed) -> DataFrame:
+    documents = CUSTOMERS.reading(feed.path[0].column).complete_documents(collections)
+    return feed.rows(documents).selectExpr(*_columns(feed), "reason IS NULL AS loadable")
+
+
+def _columns(feed: Feed) -> list[str]:
+    return ["collection_id", "person_id", *(array.position for array in feed.path), *feed.values]

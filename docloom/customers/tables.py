@@ -188,6 +188,7 @@ TABLES = (
     PHONE_TYPE,
     PHONE,
 )
+PERIOD_TABLES = (ABODE, PHONE, EMAIL_ADDRESS)
 
 # A data folder lacks the type lists; each is derived from the table that uses it.
 TYPE_LISTS = ((ADDRESS_TYPE, ABODE), (PHONE_TYPE, PHONE))

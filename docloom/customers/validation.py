@@ -13,7 +13,7 @@ from docloom.customers.model import CUSTOMERS
 from docloom.functions.arrays import flat_map, repeats, sum_over, tally
 from docloom.operators import shred
 from docloom.plans.shapes import Array, Shape, required_scalars
-from docloom.plans.tables import Table
+from docloom.plans.tables import Field, Table
 from docloom.sources.warehouse import Warehouse
 
 # Text that is read wider than it is stored: its property, its array and its table column.
@@ -41,6 +41,17 @@ def repeated_keys(collections: DataFrame) -> DataFrame:
     return typed.select("collection_id", F.inline(_repeated(F.col("typed"))))
 
 
+def inconsistent_names(collections: DataFrame) -> DataFrame:
+    """The documents whose `Full Name` isn't the one that the person table will compute.
+
+    Imports discard the delivered full name, so a difference means that something is being lost.
+    """
+    documents = CUSTOMERS.reading(*t.NAME_PARTS).complete_documents(collections)
+    names = t.PERSON.with_computed(documents.withColumnRenamed("full_name", "delivered_name"))
+    differing = names.where(f"delivered_name <> left(full_name, {doc.FULL_NAME.width})")
+    return differing.select("collection_id", "person_id", "delivered_name", "full_name")
+
+
 def gate(collections: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Pass on only the collections that break no rule at all, and return every verdict.
 
@@ -103,7 +114,7 @@ def _lacking(document: Column) -> Column:
 
 
 def _too_wide(document: Column) -> Column:
-    def measured(name: str, array: Array, column) -> Column:
+    def measured(name: str, array: Array, column: Field) -> Column:
         return F.transform(
             document[array.column][column.name],
             lambda text, position: F.struct(

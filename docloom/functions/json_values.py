@@ -147,6 +147,10 @@ class Json:
         """An object's own properties; null for any other value."""
         return F.array_size(F.map_keys(self._as("map<string,struct<>>")))
 
+    def properties(self) -> Column:
+        """An object as a map from its names to variants; null for any other value."""
+        return self._as("map<string,variant>")
+
     def entries(self, names: Iterable[str]) -> Column:
         """An array's entries, each a struct with one variant per name.
 

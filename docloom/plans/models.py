@@ -30,6 +30,12 @@ class Feed:
     def positions(self) -> list[str]:
         return ["doc_position", *(array.position for array in self.path)]
 
+    @property
+    def values(self) -> list[str]:
+        """The scalar columns of the entries along the path."""
+        members = (member for array in self.path for member in row_members(array.members))
+        return [member.column for member in members if not isinstance(member, Array)]
+
     def rows(self, documents: DataFrame) -> DataFrame:
         """All rows of the feed, with a `reason` that is null for those fit to load."""
         reason = F.coalesce(

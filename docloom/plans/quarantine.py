@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from docloom.plans.models import DocumentModel, Feed
-from docloom.plans.shapes import Scalar, row_members
 from docloom.plans.tables import BIGINT, STRING, Field, Table
 from docloom.plans.writes import insert_missing
 from docloom.sources.warehouse import Warehouse
@@ -36,9 +35,7 @@ def rejected_documents(model: DocumentModel, screened: DataFrame) -> DataFrame:
 
 def rejected_entries(model: DocumentModel, feed: Feed, rows: DataFrame) -> DataFrame:
     """Quarantine rows for those rows of a feed that have a `reason`."""
-    shapes = [array.members for array in feed.path] or [model.shape]
-    members = [member for shape in shapes for member in row_members(shape)]
-    values = ", ".join(f"`{each.column}`" for each in members if isinstance(each, Scalar))
+    values = ", ".join(f"`{column}`" for column in feed.values or model.document_columns)
     return _quarantined(model, feed, rows, f"to_json(struct({values}))")
 
 

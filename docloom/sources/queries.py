@@ -1,8 +1,10 @@
-"""The file scan, run on the archived files of a data folder."""
+"""The file scans, run on the archived files of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docloom.functions.json_values import Json
+from docloom.operators.shred import split
 from docloom.sources.archive import read_archive, unpack_to_new_folder, unpacked_kind
 from docloom.sources.datasets import trial_warehouse
 from docloom.sources.json_files import read_json_files, scan_files
@@ -19,3 +21,10 @@ def scan_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "readable",
         "document_count",
     )
+
+
+def file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document of the readable files as JSON text, with its file and position."""
+    files = read_json_files(spark, unpack_to_new_folder(read_archive(spark, data_dir)))
+    document = Json(F.col("element")).serialized().alias("document")
+    return split(files).select("file_id", "doc_position", document)

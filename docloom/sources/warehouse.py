@@ -129,8 +129,11 @@ class StoredTable:
             name in self.marks and self.marks[name] >= value for name, value in marks.items()
         )
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self.publish(self.paths + self.draft(rows), marks)
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as read back."""
+        added = self.draft(rows)
+        self.publish(self.paths + added)
+        return self.scan(added)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace all rows, and return them as read back."""

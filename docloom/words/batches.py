@@ -75,6 +75,11 @@ def accepted_entries(verdicts: DataFrame, *carried: str) -> DataFrame:
     return accepted.select("batch_id", *carried, F.inline("entries"))
 
 
+def accepted_words(verdicts: DataFrame, *carried: str) -> DataFrame:
+    """The accepted entries that have a word. A null one neither inserts nor overwrites."""
+    return accepted_entries(verdicts, *carried).where(F.col("word").isNotNull())
+
+
 def quarantine_refused(verdicts: DataFrame, warehouse: Warehouse) -> None:
     """Record the batches that weren't accepted, unless they are recorded already."""
     refused = verdicts.where(F.col("verdict") != "accepted").select(*REFUSED_BATCHES.columns)
@@ -103,7 +108,7 @@ def offered_words(
     with Scratch(warehouse.spark) as scratch:
         verdicts = scratch.materialize(verdicts)
         quarantine_refused(verdicts, warehouse)
-        yield accepted_entries(verdicts, *carried).where(F.col("word").isNotNull())
+        yield accepted_words(verdicts, *carried)
 
 
 def _without_accepted_payloads(verdicts: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from docloom.runtime.scratch import materialize
 from docloom.sources.warehouse import Warehouse
 from docloom.words.batches import (
     accepted_entries,
+    accepted_words,
     offered_words,
     once_each,
     quarantine_refused,
@@ -66,7 +67,7 @@ def replay(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
     failed = _failing_batches(accepted_entries(verdicts), words_before)
     verdicts = verdicts.join(failed.withColumn("failure", F.lit("null_word")), "batch_id", "left")
     verdicts = verdicts.withColumn("verdict", F.coalesce("failure", "verdict"))
-    offers = materialize(accepted_entries(verdicts).where(F.col("word").isNotNull()))
+    offers = materialize(accepted_words(verdicts))
     log, *_ = run_together(
         warehouse.spark,
         lambda: changes(offers, words_before),

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from docloom.functions.text import fold
 from docloom.operators.constraints import enforce, violations
-from docloom.operators.merge import upsert
+from docloom.operators.merge import new_rows, upsert
 from docloom.plans.tables import BIGINT, Field
 from docloom.plans.writes import merge_into
 from docloom.sources.json_files import read_json_files
 from docloom.sources.warehouse import Warehouse
-from docloom.words.batches import files_as_batches, offered_words
+from docloom.words.batches import accepted_words, files_as_batches, offered_words, with_verdicts
 from docloom.words.export import flat_collections
 from docloom.words.model import WORDS
 
@@ -37,6 +37,21 @@ def merge_batches(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
         return merge_into(warehouse.open(WORDS), last_words(offers))
 
 
+def preview_merge(batches: DataFrame, words: DataFrame) -> DataFrame:
+    """The result that `merge_batches` would have, without writing anything."""
+    return upsert(words, last_words(accepted_words(with_verdicts(batches))), WORDS.key)
+
+
+def insert_new_words(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the keys that the table lacks, each with its first word, and return the added rows.
+
+    Where corrections aren't wanted this is the quickest load, as no stored file is rewritten.
+    """
+    stored = warehouse.open(WORDS)
+    with offered_words(batches, warehouse) as offers:
+        return stored.append(new_rows(offers, stored.read(), WORDS.key, ["batch_id"]))
+
+
 def merge_rows(rows: DataFrame, region: str, warehouse: Warehouse) -> DataFrame:
     """Upsert rows of `number` and `word` under a region, by sending them as flat JSON batches."""
     collections = flat_collections(rows.withColumn("region", F.lit(region)))

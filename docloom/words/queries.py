@@ -6,7 +6,7 @@ A job that writes does so in a new warehouse in the shared folder; the data fold
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.runtime.scratch import new_folder
+from docloom.runtime.scratch import materialize, new_folder
 from docloom.sources.archive import read_archive, unpack_to_new_folder
 from docloom.sources.datasets import read_payloads, read_table, table_path, trial_warehouse
 from docloom.sources.json_lines import write_json_lines
@@ -37,6 +37,25 @@ def batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.report_verdicts(read_batches(spark, data_dir), trial_warehouse(spark, data_dir))
 
 
+def disputed_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted offers that contradict a stored word."""
+    verdicts = batches.with_verdicts(batches.once_each(read_batches(spark, data_dir)))
+    offers = batches.accepted_words(materialize(verdicts.drop("payload")))
+    return reports.disputed(offers, read_table(spark, data_dir, WORDS))
+
+
+def preview_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word table as all batches would leave it. Nothing is written."""
+    words = read_table(spark, data_dir, WORDS)
+    return merges.preview_merge(read_batches(spark, data_dir), words).select(*MERGE_COLUMNS)
+
+
+def insert_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that an insert-only load of all batches adds."""
+    warehouse = trial_warehouse(spark, data_dir, WORDS)
+    return merges.insert_new_words(read_batches(spark, data_dir), warehouse)
+
+
 def merge_flat_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word table after the flat batches, with what happened to each row."""
     warehouse = trial_warehouse(spark, data_dir, WORDS)
@@ -97,6 +116,16 @@ def pivot_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cross_tab(read_table(spark, data_dir, WORDS))
 
 
+def pivot_words_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard cross-tab, with regions matched whatever their case and trailing spaces."""
+    return reports.cross_tab_ignoring_case(read_table(spark, data_dir, WORDS))
+
+
+def region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the standard cross-tab are blank, and which regions have none."""
+    return reports.coverage(read_table(spark, data_dir, WORDS))
+
+
 def pivot_discovered_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-tab with a column for each large region that the table has."""
     words = read_table(spark, data_dir, WORDS)

@@ -7,8 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docloom.functions.text import fold
+from docloom.operators.joins import salted_join
 from docloom.operators.reshape import pivot
 from docloom.operators.sequences import Sequences, max_before
+from docloom.sources.literals import literal_rows
 from docloom.words.model import WORDS
 
 # The regions of the standard report, in the order of its columns.
@@ -54,6 +57,30 @@ def cross_tab(words: DataFrame, regions: Iterable[str] = LISTED_REGIONS) -> Data
     return pivot(words, "number", "region", "word", headings(regions)).orderBy("number")
 
 
+def cross_tab_ignoring_case(words: DataFrame, regions: Iterable[str] = LISTED_REGIONS) -> DataFrame:
+    """`cross_tab` in which all spellings of a region share its column. The greatest word shows."""
+    folded = words.groupBy("number", fold(F.col("region")).alias("region"))
+    greatest = folded.agg(F.max("word").alias("word"))
+    return cross_tab(greatest, (region.lower().rstrip(" ") for region in regions))
+
+
+def coverage(words: DataFrame, regions: Iterable[str] = LISTED_REGIONS) -> DataFrame:
+    """Each stored or listed region with its words and its column in the cross-tab, if it has one.
+
+    This shows the columns that will be blank, and the regions that the report leaves out.
+    """
+    listed = literal_rows(words.sparkSession, headings(regions).items(), "heading string, region string")
+    sizes = words.groupBy("region").agg(F.count("*").alias("words"))
+    return listed.join(sizes, "region", "full").fillna(0, ["words"])
+
+
+def disputed(offers: DataFrame, words: DataFrame) -> DataFrame:
+    """The offers that differ from the stored word of their key, for a person to look over."""
+    stored = words.withColumnRenamed("word", "stored_word")
+    differing = salted_join(offers, stored, WORDS.key).where("word <> stored_word")
+    return differing.select("batch_id", *WORDS.key, "stored_word", F.col("word").alias("offered_word"))
+
+
 def headings(regions: Iterable[str]) -> dict[str, str]:
     """A plain, unique column name for each region, such as `ne_thessock` for 'N.E. Thessock'."""
     named = {"number": ""}
