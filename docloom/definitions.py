@@ -9,6 +9,7 @@ import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+DEFINED = frozenset(_FILES)
 
 
 def definition(name: str) -> str:

@@ -1,7 +1,8 @@
 """Strict JSON parsing and lenient typed reading, on Spark's VARIANT type.
 
 Text is either valid JSON (RFC 8259) or unreadable as a whole. Within valid JSON nothing fails: a
-value that isn't what the reader asks for is null.
+value that isn't what the reader asks for is null. Where the RFC leaves a choice, nesting beyond 998
+levels is unreadable, and an escaped half of a surrogate pair, which UTF-8 can't hold, reads as '?'.
 """
 
 from collections.abc import Iterable

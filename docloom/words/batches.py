@@ -71,8 +71,9 @@ def with_verdicts(batches: DataFrame, ignore_case: bool = False) -> DataFrame:
 
 def accepted_entries(verdicts: DataFrame, *carried: str) -> DataFrame:
     """One row per distinct entry of each accepted batch, null words included."""
-    accepted = verdicts.where(F.col("verdict") == "accepted")
-    return accepted.select("batch_id", *carried, F.inline("entries"))
+    # A filter on the verdict would be pushed below the parse, and repeat it for each of its uses.
+    entries = F.when(F.col("verdict") == "accepted", F.col("entries"))
+    return verdicts.select("batch_id", *carried, F.inline(entries))
 
 
 def accepted_words(verdicts: DataFrame, *carried: str) -> DataFrame:
