@@ -81,8 +81,10 @@ def _nearest_namesakes(wanted: DataFrame, person: DataFrame) -> DataFrame:
     around = Sequences(together, _NAME, "person_id").annotate(
         together, lower=max_before(F.col("candidate")), higher=min_after(F.col("candidate"))
     )
-    nearest = F.expr("if(lower IS NULL OR higher - person_id < person_id - lower, higher, lower)")
-    return around.where("candidate IS NULL").select(*wanted.columns, nearest.alias("likely_person_id"))
+    higher_is_nearer = "lower IS NULL OR higher - person_id < person_id - lower"
+    return around.where("candidate IS NULL").selectExpr(
+        *wanted.columns, f"if({higher_is_nearer}, higher, lower) AS likely_person_id"
+    )
 
 
 def redelivery_changes(collections: DataFrame) -> DataFrame:
@@ -138,12 +140,12 @@ def one_sided_contacts(collections: DataFrame, tables: Mapping[str, DataFrame])
 
 def ignored_periods(collections: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """New dates on cards, emails and phones that are known already, which no import will store."""
-    model = CUSTOMERS.reading("cards", "emails", "phones")
-    documents = model.complete_documents(collections)
-    documents = materialize(documents.select("collection_id", "person_id", "cards", "emails", "phones"))
+    arrays = [kind.array.column for kind, _, _ in _DATED_CONTACTS]
+    documents = CUSTOMERS.reading(*arrays).complete_documents(collections)
+    documents = materialize(documents.select("collection_id", "person_id", *arrays))
     period = ["start_date", "end_date"]
 
-    def periods(rows: DataFrame, kind: doc.ContactKind, ends: tuple[str, str], *more: str):
+    def periods(rows: DataFrame, kind: doc.ContactKind, ends: tuple, *more: str) -> DataFrame:
         days = (F.col(end).cast("date").alias(name) for end, name in zip(ends, period, strict=True))
         contact = F.col(kind.column).alias("contact")
         return rows.select(F.lit(kind.name).alias("kind"), "person_id", contact, *days, *more)
@@ -156,7 +158,9 @@ def ignored_periods(collections: DataFrame, tables: Mapping[str, DataFrame]) ->
         periods(stored_rows(tables, kind), kind, ends) for kind, _, ends in _DATED_CONTACTS
     )
     known = salted_join(offered, stored.select(*_CONTACT).distinct(), _CONTACT, "left_semi")
-    first = known.groupBy(*_CONTACT, *period).agg(F.min("collection_id").alias("first_collection_id"))
+    first = known.groupBy(*_CONTACT, *period).agg(
+        F.min("collection_id").alias("first_collection_id")
+    )
     ignored = missing_rows(first, stored, [*_CONTACT, *period])
     return ignored.select("kind", "person_id", "contact", *period, "first_collection_id")
 

@@ -30,7 +30,7 @@ def each_contact(contacts: Column, kinds: Sequence[ContactKind]) -> Column:
 
     def labelled(kind: ContactKind) -> Column:
         name = F.lit(kind.name).alias("kind")
-        return F.transform(contacts[kind.name], lambda value: F.struct(name, value.alias("contact")))
+        return F.transform(contacts[kind.name], lambda text: F.struct(name, text.alias("contact")))
 
     return F.inline(F.concat(*map(labelled, kinds)))
 

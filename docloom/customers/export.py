@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.customers import documents as doc
+from docloom.customers.tables import DETAIL_TABLES
 from docloom.functions.arrays import sum_over
 from docloom.operators.joins import salted_join
 from docloom.operators.render import render
-from docloom.operators.reshape import nest
-from docloom.plans.shapes import Array
+from docloom.operators.reshape import nest, union_all
+from docloom.operators.skew import find_hot_keys
 
 
 def customer_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -23,23 +24,27 @@ def customer_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     period = F.struct("start_date", "end_date")
     places = tables["address"].select("address_id", "full_address", "county")
-    abodes = salted_join(tables["abode"], places, ["address_id"]).withColumn("periods", F.array(period))
-    notes = salted_join(tables["note_person"], tables["note"].select("note_id", "note"), ["note_id"])
+    abodes = salted_join(tables["abode"], places, ["address_id"])
+    links = tables["note_person"].withColumnRenamed("insertion_date", "note_date")
+    notes = salted_join(links, tables["note"].select("note_id", "note"), ["note_id"])
+    worth_gathering = _may_have_a_person(tables)
     phones = (
         tables["phone"]
+        .where(worth_gathering)
         .groupBy("person_id", "type_of_phone", "dialling_number")
         .agg(F.min("phone_id").alias("phone_id"), nest(period, "phone_id").alias("periods"))
     )
-    arrays = [
-        _gather(abodes, doc.ADDRESSES, "abode_id"),
-        _gather(tables["credit_card"], doc.CARDS, "credit_card_id"),
-        _gather(tables["email_address"], doc.EMAILS, "email_id"),
-        _gather(notes.withColumnRenamed("insertion_date", "note_date"), doc.NOTES, "note_customer_id"),
-        _gather(phones, doc.PHONES, "phone_id"),
-    ]
     nested = tables["person"]
-    for entries in arrays:
-        nested = nested.join(entries, "person_id", "left")
+    for array, rows, order_by in (
+        (doc.ADDRESSES, abodes.withColumn("periods", F.array(period)), "abode_id"),
+        (doc.CARDS, tables["credit_card"], "credit_card_id"),
+        (doc.EMAILS, tables["email_address"], "email_id"),
+        (doc.NOTES, notes, "note_customer_id"),
+        (doc.PHONES, phones, "phone_id"),
+    ):
+        entries = nest(F.struct(*(member.column for member in array.members)), order_by)
+        gathered = rows.where(worth_gathering).groupBy("person_id").agg(entries.alias(array.column))
+        nested = nested.join(gathered, "person_id", "left")
     columns = [array.column for array in doc.ARRAYS]
     return nested.withColumns({name: F.coalesce(name, F.array()) for name in columns}).select(
         "person_id",
@@ -49,7 +54,8 @@ def customer_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _gather(rows: DataFrame, array: Array, order_by: str) -> DataFrame:
-    entry = F.struct(*(member.column for member in array.members))
-    owned = rows.where(F.col("person_id").isNotNull())
-    return owned.groupBy("person_id").agg(nest(entry, order_by).alias(array.column))
+def _may_have_a_person(tables: Mapping[str, DataFrame]) -> Column:
+    """False for null ids and for hot dangling ones, whose huge groups would only be discarded."""
+    used = union_all(tables[table.name].select("person_id") for table in DETAIL_TABLES.values())
+    placeholders = find_hot_keys(used, ["person_id"]).without(tables["person"])
+    return F.col("person_id").isNotNull() & ~placeholders.contains_row()

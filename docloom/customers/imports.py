@@ -11,25 +11,15 @@ from docloom.customers.documents import ADDRESS_CONTACT
 from docloom.customers.model import CUSTOMERS
 from docloom.operators.constraints import enforce, violations
 from docloom.operators.numbering import next_ids, number_rows, running_offsets
-from docloom.operators.reshape import union_all
+from docloom.operators.reshape import group_by_each, union_all
 from docloom.plans.loader import import_collections
 from docloom.plans.tables import BIGINT, Field, Table
 from docloom.runtime.parallel import map_together
 from docloom.runtime.scratch import materialize
 from docloom.sources.datasets import read_table, table_path
 from docloom.sources.json_files import read_json_files, scan_files
-from docloom.sources.literals import literal_rows
 from docloom.sources.warehouse import StoredTable, Warehouse
 
-# The tables that hold a person's details, by the name of their count in reports.
-_DETAIL_TABLES = {
-    "notes": t.NOTE_PERSON,
-    "abodes": t.ABODE,
-    "cards": t.CREDIT_CARD,
-    "emails": t.EMAIL_ADDRESS,
-    "phones": t.PHONE,
-}
-
 _FILE_POSITIONS = Table(
     "customer_file_positions",
     (Field("file_id", BIGINT), Field("document_count", BIGINT), Field("first_person_id", BIGINT)),
@@ -93,6 +83,7 @@ def import_files(
     order of the numbers in their names. A first pass counts each file's documents to find where
     its ids start. Tables that don't exist yet are created empty.
     """
+    warehouse.create(t.TABLES)
     files = read_json_files(warehouse.spark, folder)
     counts = scan_files(files, warehouse).where("readable").select("file_id", "document_count")
     enforce(violations([_FILE_POSITIONS], {_FILE_POSITIONS.name: counts}))
@@ -106,20 +97,19 @@ def rows_per_person(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each person in any of the tables: `in_person`, and their rows in each detail table."""
     tagged = union_all(
         tables[table.name].select("person_id", F.lit(table.name).alias("table_name"))
-        for table in (t.PERSON, *_DETAIL_TABLES.values())
+        for table in (t.PERSON, *t.DETAIL_TABLES.values())
     )
     source = F.col("table_name")
     return tagged.groupBy("person_id").agg(
         F.bool_or(source == t.PERSON.name).alias("in_person"),
-        *(F.count_if(source == table.name).alias(name) for name, table in _DETAIL_TABLES.items()),
+        *(F.count_if(source == table.name).alias(name) for name, table in t.DETAIL_TABLES.items()),
     )
 
 
 def table_counts(tables: Mapping[str, DataFrame], **counts: str) -> DataFrame:
     """SQL aggregates by `table_name` over frames with the same columns, empty ones included."""
-    rows = union_all(each.selectExpr(f"'{name}' AS table_name", "*") for name, each in tables.items())
-    names = literal_rows(rows.sparkSession, [(name,) for name in tables], "table_name string")
-    groups = rows.unionByName(names, allowMissingColumns=True).groupBy("table_name")
+    rows = union_all(tables[name].withColumn("table_name", F.lit(name)) for name in tables)
+    groups = group_by_each(rows, "table_name", tables)
     return groups.agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
 
 

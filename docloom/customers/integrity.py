@@ -22,7 +22,7 @@ def dangling_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
         foreign_keys = [each for each in table.foreign_keys if each.parent in delivered]
         parents |= {each.parent: delivered[each.parent].id_column for each in foreign_keys}
         if foreign_keys:
-            cases = ", ".join(f"'{each.name}', '{each.parent}', {each.name}" for each in foreign_keys)
+            cases = ", ".join(f"'{key.name}', '{key.parent}', {key.name}" for key in foreign_keys)
             pointers.append(
                 tables[table.name].selectExpr(
                     f"'{table.name}' AS table_name",
@@ -61,7 +61,10 @@ def odd_periods(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The abode, phone and email rows that are never current, and why."""
     periods = union_all(
         tables[table.name].selectExpr(
-            f"'{table.name}' AS table_name", f"{table.id_column} AS row_id", "start_date", "end_date"
+            f"'{table.name}' AS table_name",
+            f"{table.id_column} AS row_id",
+            "start_date",
+            "end_date",
         )
         for table in t.PERIOD_TABLES
     )

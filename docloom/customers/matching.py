@@ -54,8 +54,8 @@ def similar_people(person: DataFrame, abode: DataFrame) -> DataFrame:
     Case is ignored. Distinct spellings are matched first and people are joined to them afterwards,
     so every pair that is formed is a match, even at an address that very many people share.
     """
-    names = person.select(
-        "person_id", F.lower("first_name").alias("first_name"), F.lower("last_name").alias("last_name")
+    names = person.selectExpr(
+        "person_id", "lower(first_name) AS first_name", "lower(last_name) AS last_name"
     )
     stays = abode.select("person_id", "address_id").dropna()
     residents = materialize(salted_join(stays.distinct(), names, ["person_id"], like=stays))

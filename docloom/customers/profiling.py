@@ -3,6 +3,8 @@
 Each takes one pass over the JSON and shuffles only partial aggregates or sketches.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from docloom.customers.tables import NOTE_START_LENGTH
 from docloom.functions.arrays import let
 from docloom.functions.json_values import Json
 from docloom.operators import shred, tree
+from docloom.operators.reshape import group_by_each
 from docloom.plans.shapes import Array, Scalar, Text, all_scalars, narrowed
-from docloom.sources.literals import literal_rows
 
 # The free text among the declared properties, whose lengths decide the column widths.
 MEASURED_COLUMNS = (
@@ -75,15 +77,10 @@ def coercion_audit(collections: DataFrame) -> DataFrame:
 
     found = shred.inspect_scalars(doc.CUSTOMER, Json(F.col("element")), describe)
     values = shred.split(collections).select(F.inline(found))
-    declared = [(scalar.name, None) for scalar in all_scalars(doc.CUSTOMER)]
-    every_property = literal_rows(collections.sparkSession, declared, "property string, outcome string")
-    return (
-        values.unionByName(every_property)
-        .groupBy("property")
-        .agg(
-            F.count("outcome").alias("occurrences"),
-            *(F.count_if(F.col("outcome") == each).alias(each) for each in ("lost", "cut", "kept")),
-        )
+    declared = [scalar.name for scalar in all_scalars(doc.CUSTOMER)]
+    return group_by_each(values, "property", declared).agg(
+        F.count("outcome").alias("occurrences"),
+        *(F.count_if(F.col("outcome") == each).alias(each) for each in ("lost", "cut", "kept")),
     )
 
 
@@ -116,16 +113,19 @@ def distinct_key_estimates(collections: DataFrame) -> DataFrame:
     def key(name: str, *parts: Column | str) -> Column:
         return F.struct(F.lit(name).alias("key_name"), F.xxhash64(*parts).alias("key_hash"))
 
-    def keys(array: Array, column: str, make) -> Column:
+    def keys(array: Array, column: str, make: Callable[[Column], Column]) -> Column:
         return F.transform(F.array_compact(F.col(array.column)[column]), make)
 
     def personal(name: str, array: Array, column: str) -> Column:
         return keys(array, column, lambda value: key(name, "person_id", value))
 
+    def note_start(text: Column) -> Column:
+        return key("note", text.substr(1, NOTE_START_LENGTH))
+
     offered = {
         "person": F.array(key("person", "person_id")),
         "address": keys(doc.ADDRESSES, "full_address", lambda place: key("address", place)),
-        "note": keys(doc.NOTES, "note", lambda text: key("note", text.substr(1, NOTE_START_LENGTH))),
+        "note": keys(doc.NOTES, "note", note_start),
         "note_person": personal("note_person", doc.NOTES, "note"),
         "credit_card": personal("credit_card", doc.CARDS, "card_number"),
         "email_address": personal("email_address", doc.EMAILS, "email_address"),
@@ -133,17 +133,9 @@ def distinct_key_estimates(collections: DataFrame) -> DataFrame:
     }
     model = CUSTOMERS.reading("note", *(kind.column for kind in doc.ALL_CONTACTS))
     hashes = model.complete_documents(collections).select(F.inline(F.concat(*offered.values())))
-    every_name = literal_rows(
-        collections.sparkSession, [(name, None) for name in offered], "key_name string, key_hash long"
-    )
-    sketch = F.hll_sketch_agg("key_hash", _HLL_BITS)
-    return (
-        hashes.unionByName(every_name)
-        .groupBy("key_name")
-        .agg(
-            F.count("key_hash").alias("occurrences"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-        )
+    return group_by_each(hashes, "key_name", offered).agg(
+        F.count("key_hash").alias("occurrences"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("key_hash", _HLL_BITS)).alias("distinct_estimate"),
     )
 
 

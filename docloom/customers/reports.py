@@ -63,7 +63,7 @@ def note_sharing(note: DataFrame, note_person: DataFrame) -> DataFrame:
 
 
 def address_labels(address: DataFrame) -> DataFrame:
-    """One text for each place: its full address, or else its separate parts; null without either."""
+    """One text for each place: its full address, or else its separate parts, or else null."""
     parts = F.concat_ws(", ", "address_line1", "address_line2", "city", "post_code")
     label = F.coalesce("full_address", F.nullif(parts, F.lit("")))
     return address.select("address_id", label.alias("label"), "county")

@@ -3,7 +3,7 @@ SELECT * EXCLUDE (entries), unnest(entries) AS entry,
     CAST(generate_subscripts(entries, 1) - 1 AS INTEGER) AS entry_position
 FROM (
     SELECT collection_id, doc_position, person_id, complete, array_name,
-        CASE json_type(part) WHEN 'OBJECT' THEN [part] ELSE json_extract(part, '$[*]') END AS entries
+        if(json_type(part) = 'OBJECT', [part], json_extract(part, '$[*]')) AS entries
     FROM (
         SELECT *,
             unnest(['Addresses', 'Cards', 'EmailAddresses', 'Notes', 'Phones']) AS array_name,

@@ -10,7 +10,9 @@ WITH RECURSIVE nodes AS (
     FROM (
         SELECT *, unnest(children) AS child, unnest(json_keys(node)) AS name,
             generate_subscripts(children, 1) AS place
-        FROM (SELECT *, json_extract(node, '$.*') || json_extract(node, '$[*]') AS children FROM nodes)
+        FROM (
+            SELECT *, json_extract(node, '$.*') || json_extract(node, '$[*]') AS children FROM nodes
+        )
     )
 )
 SELECT *,

@@ -15,9 +15,11 @@ WITH offered AS (
         valid_to AS end_date
     FROM credit_card
     UNION ALL SELECT 'email', person_id, e.email_address, start_date, end_date FROM email_address e
-    UNION ALL SELECT 'phone', person_id, dialling_number, start_date::DATE, end_date::DATE FROM phone
+    UNION ALL
+    SELECT 'phone', person_id, dialling_number, start_date::DATE, end_date::DATE FROM phone
 )
 SELECT kind, person_id, contact, o.start_date, o.end_date, min(collection_id) AS first_collection_id
 FROM offered o JOIN known k USING (kind, person_id, contact)
 GROUP BY ALL
-HAVING bool_and(o.start_date IS DISTINCT FROM k.start_date OR o.end_date IS DISTINCT FROM k.end_date)
+HAVING bool_and(o.start_date IS DISTINCT FROM k.start_date
+    OR o.end_date IS DISTINCT FROM k.end_date)

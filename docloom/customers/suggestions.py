@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 from docloom.operators.decision_list import Clues, learn_rules, predict
 
 _ONE_TEST_ROW_IN = 5
-# Country and network codes take up to this many digits. The rest only identifies the subscriber.
-_ROUTING_DIGITS = 7
+# A number's country and network codes take up to this many digits together.
+_CODE_DIGITS = 7
 
 
 def phone_types(phone: DataFrame) -> DataFrame:
-    """Suggest a type for each number, from its country and network code of whatever length.
+    """Suggest a type for each number, from the whole number and its codes of whatever length.
 
     Test rows are chosen by person, because a person's periods repeat the same number.
     """
 
     def codes(digits: Column) -> Column:
-        return F.array(*(digits.substr(1, length + 1) for length in range(_ROUTING_DIGITS)))
+        return F.array(digits, *(digits.substr(1, size + 1) for size in range(_CODE_DIGITS)))
 
-    routing = F.regexp_replace("dialling_number", r"\D", "").substr(1, _ROUTING_DIGITS)
+    text = F.regexp_replace("dialling_number", r"\D", "").alias("text")
     numbers = phone.where(F.col("dialling_number").isNotNull()).select(
-        "phone_id", "type_of_phone", _role("type_of_phone", "person_id"), routing.alias("text")
+        "phone_id", "type_of_phone", _role("type_of_phone", "person_id"), text
     )
     return _suggest(numbers, "type_of_phone", codes, "predicted_type")
 

@@ -190,6 +190,15 @@ TABLES = (
 )
 PERIOD_TABLES = (ABODE, PHONE, EMAIL_ADDRESS)
 
+# The tables that hold a person's details, by the name of their count in reports.
+DETAIL_TABLES = {
+    "notes": NOTE_PERSON,
+    "abodes": ABODE,
+    "cards": CREDIT_CARD,
+    "emails": EMAIL_ADDRESS,
+    "phones": PHONE,
+}
+
 # A data folder lacks the type lists; each is derived from the table that uses it.
 TYPE_LISTS = ((ADDRESS_TYPE, ABODE), (PHONE_TYPE, PHONE))
 DELIVERED_TABLES = tuple(table for table in TABLES if table not in (ADDRESS_TYPE, PHONE_TYPE))

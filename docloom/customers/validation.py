@@ -65,15 +65,16 @@ def gate(collections: DataFrame, warehouse: Warehouse) -> DataFrame:
         "unique_violations": F.size(_repeated(documents)).cast("bigint"),
     }
     is_clean = F.expr("readable AND null_violations + width_violations + unique_violations = 0")
-    judged = (
-        _with_documents(collections, CUSTOMERS.reading("addresses", "cards", "emails", "note").shape)
+    checked = CUSTOMERS.reading("addresses", "cards", "emails", "note")
+    counted = (
+        _with_documents(collections, checked.shape)
         .withColumns({"readable": F.col("elements").isNotNull(), **counts})
         .withColumn("passed", is_clean)
         .drop("elements", "typed")
     )
-    ready = warehouse.open(Table.like("ready_collections", judged))
-    refused = warehouse.open(Table.like("refused_collections", judged))
-    passed_paths, failed_paths = ready.draft_split(judged, F.col("passed"))
+    ready = warehouse.open(Table.like("ready_collections", counted))
+    refused = warehouse.open(Table.like("refused_collections", counted))
+    passed_paths, failed_paths = ready.draft_split(counted, F.col("passed"))
     refused.publish(failed_paths)
     ready.publish(passed_paths)
     verdicts = ready.read().unionByName(refused.read())

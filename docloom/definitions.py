@@ -13,23 +13,19 @@ DEFINED = frozenset(_FILES)
 
 
 def definition(name: str) -> str:
-    """The statement in `<name>.sql`, ready to run."""
-    return standalone(_FILES[name].read_text(encoding="utf-8"))
-
-
-def standalone(statement: str) -> str:
-    """A statement with all those that it selects from in a `WITH` clause before it."""
+    """The statement in `<name>.sql`, after a `WITH` clause of all those that it selects from."""
+    statement = _FILES[name].read_text(encoding="utf-8")
     needed: dict[str, str] = {}
 
     def collect(text: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
-            if name in _FILES and name not in needed:
-                body = _FILES[name].read_text(encoding="utf-8")
+        for used in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
+            if used in _FILES and used not in needed:
+                body = _FILES[used].read_text(encoding="utf-8")
                 collect(body)
-                needed[name] = body
+                needed[used] = body
 
     collect(statement)
     if not needed:
         return statement
-    clauses = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in needed.items())
+    clauses = ",\n".join(f"{used} AS MATERIALIZED (\n{body})" for used, body in needed.items())
     return f"WITH {clauses}\nSELECT * FROM (\n{statement})"

@@ -47,9 +47,8 @@ def learn_rules(examples: DataFrame, clues: Clues) -> DataFrame:
 
 def predict(rows: DataFrame, rules: DataFrame, clues: Clues) -> DataFrame:
     """Add the `prediction` for each row's `text`. It is null only if there are no rules."""
-    matched = salted_join(
-        _each_clue(rows.select("text").distinct(), clues), rules, _CLUE, like=_each_clue(rows, clues)
-    )
+    texts = rows.select("text").distinct()
+    matched = salted_join(_each_clue(texts, clues), rules, _CLUE, like=_each_clue(rows, clues))
     decided = matched.groupBy("text").agg(
         F.expr("min_by(prediction, (-trust, prediction)) AS prediction")
     )

@@ -23,7 +23,7 @@ def join_on(
         return left.join(right, list(keys), how)
     renamed = {key: f"_right_{key}" for key in keys}
     equal = " AND ".join(
-        f"`{key}` {'<=>' if key in nulls_match else '='} `{other}`" for key, other in renamed.items()
+        f"`{key}` {'<=>' if key in nulls_match else '='} `{renamed[key]}`" for key in keys
     )
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(equal), how)
     if how in ("right", "full"):

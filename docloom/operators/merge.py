@@ -113,7 +113,9 @@ def upsert(
     differs = F.struct(*(value.alias(name) for name, value in merged.items())) != old
     may_update = new.isNotNull() if update_if is None else new.isNotNull() & update_if
     action = (
-        F.when(old.isNull(), "inserted").when(may_update & differs, "updated").otherwise("unchanged")
+        F.when(old.isNull(), "inserted")
+        .when(may_update & differs, "updated")
+        .otherwise("unchanged")
     )
     final = {
         name: F.when(F.col("action") == "inserted", on_insert.get(name, new[name]))

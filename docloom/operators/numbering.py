@@ -26,7 +26,9 @@ def next_ids(id_columns: Mapping[str, Iterable[DataFrame]]) -> dict[str, int]:
         for index, frames in enumerate(id_columns.values())
         for ids in frames
     ]
-    highest = dict(union_all(tagged).dropna().groupBy("owner").max("id").collect()) if tagged else {}
+    if not tagged:
+        return dict.fromkeys(id_columns, 1)
+    highest = dict(union_all(tagged).dropna().groupBy("owner").max("id").collect())
     return {name: highest.get(index, 0) + 1 for index, name in enumerate(id_columns)}
 
 

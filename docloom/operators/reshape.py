@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from docloom.sources.literals import literal_rows
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same column names.
@@ -50,3 +52,12 @@ def nest(entry: Column, order_by: Column | str) -> Column:
 def to_json(value: Column) -> Column:
     """Compact JSON text that leaves out null properties, whatever the session's default is."""
     return F.to_json(value, {"ignoreNullFields": "true"})
+
+
+def group_by_each(rows: DataFrame, column: str, names: Iterable[str]) -> GroupedData:
+    """Group by a text column so that each of the names has a group, even if it has no rows.
+
+    Every name gets one extra row of nulls, so count a column rather than `*`.
+    """
+    padding = literal_rows(rows.sparkSession, [(name,) for name in names], f"`{column}` string")
+    return rows.unionByName(padding, allowMissingColumns=True).groupBy(column)

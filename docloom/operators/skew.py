@@ -6,7 +6,7 @@ whichever keys the sample finds.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,14 @@ class HotKeys:
     def contains_row(self) -> Column:
         return F.xxhash64(*self.keys).isin(list(self.pieces))
 
+    def without(self, rows: DataFrame) -> "HotKeys":
+        """Those of the hot keys that `rows` doesn't have."""
+        if not self:
+            return self
+        found = rows.where(self.contains_row()).select(F.xxhash64(*self.keys)).distinct().collect()
+        absent = set(self.pieces) - {key_hash for (key_hash,) in found}
+        return replace(self, pieces={key_hash: self.pieces[key_hash] for key_hash in absent})
+
     def piece_count(self) -> Column:
         """The pieces of the row's key: 1 unless it is hot."""
         by_hash = F.map_from_arrays(bigint_array(self.pieces), bigint_array(self.pieces.values()))

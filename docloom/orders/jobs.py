@@ -9,7 +9,9 @@ from docloom.plans.loader import import_collections
 from docloom.sources.warehouse import Warehouse
 
 
-def import_orders(payloads: DataFrame, warehouse: Warehouse, batch_id: int = 0) -> dict[str, DataFrame]:
+def import_orders(
+    payloads: DataFrame, warehouse: Warehouse, batch_id: int = 0
+) -> dict[str, DataFrame]:
     """Import rows whose `payload` is an order or an array of orders, all as one batch."""
     batch = payloads.select(F.lit(batch_id).cast("bigint").alias("collection_id"), "payload")
     return import_collections(ORDERS, batch, warehouse)

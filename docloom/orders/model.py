@@ -10,12 +10,8 @@ from docloom.plans.models import DocumentModel, Feed, Load, Lookup
 from docloom.plans.shapes import Array, Integer, Text
 from docloom.plans.tables import BIGINT, STRING, Field, Table
 
-LINES = Array("lines", "lines", (Integer("l_partkey", "l_partkey"), Text("l_returnflag", "l_returnflag")))
-ORDER_DOCUMENT = (
-    Integer("o_orderkey", "o_orderkey", required=True),
-    Text("o_orderpriority", "o_orderpriority"),
-    LINES,
-)
+LINES = Array("lines", "lines", (Integer("l_partkey"), Text("l_returnflag")))
+ORDER_DOCUMENT = (Integer("o_orderkey", required=True), Text("o_orderpriority"), LINES)
 
 PRIORITY = Table(
     "order_priority",

@@ -56,7 +56,11 @@ class _Import:
     """One run, against the table versions that it found at its start."""
 
     def __init__(
-        self, model: DocumentModel, collections: DataFrame, warehouse: Warehouse, load_time: datetime
+        self,
+        model: DocumentModel,
+        collections: DataFrame,
+        warehouse: Warehouse,
+        load_time: datetime,
     ):
         self._model = model
         self._warehouse = warehouse
@@ -108,10 +112,11 @@ class _Import:
     def append(self, load: Load) -> DataFrame:
         """Publish a load's draft, and return its rows."""
         name = load.table.name
-        stored, draft = self._tables[name], self._drafts.get(name, [])
-        if draft or not stored.version:
-            stored.publish(stored.paths + draft)
-        return self._new[name] if draft else stored.scan([])
+        stored = self._tables[name]
+        if name not in self._drafts:
+            return stored.scan([])
+        stored.publish(stored.paths + self._drafts[name])
+        return self._new[name]
 
     def _draft(self, load: Load) -> None:
         table = load.table

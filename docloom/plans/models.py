@@ -139,8 +139,9 @@ class DocumentModel:
                 "payload": F.when(F.col("elements").isNull(), F.col("payload")),
             }
         )
-        rows = shred.explode_with_position(parsed, "elements", "doc_position", "element", outer=True)
-        rows = rows.where(F.col("doc_position").isNotNull() | ~F.col("_readable"))
+        rows = shred.explode_with_position(
+            parsed, "elements", "doc_position", "element", outer=True
+        ).where("doc_position IS NOT NULL OR NOT _readable")
         element = Json(F.col("element"))
         lacking = shred.first_missing(self.shape)
         reason = (

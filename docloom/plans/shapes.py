@@ -22,13 +22,19 @@ from docloom.functions.text import iso_day, iso_timestamp
 
 @dataclass(frozen=True)
 class Scalar:
-    """A property that fills one column. It reads as null if it is missing or not convertible."""
+    """A property that fills one column, by default of the same name.
+
+    It reads as null if it is missing or not convertible.
+    """
 
     name: str
-    column: str
+    column: str = ""
     required: bool = field(default=False, kw_only=True)
     data_type: ClassVar[T.DataType]
 
+    def __post_init__(self):
+        object.__setattr__(self, "column", self.column or self.name)
+
     def read(self, value: Json) -> Column:
         raise NotImplementedError
 

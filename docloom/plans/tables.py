@@ -47,6 +47,19 @@ class Field:
             return timestamp_sql(load_time) if load_time else "localtimestamp()"
         return self.default or "NULL"
 
+    def described(self) -> T.StructField:
+        """The column with its declaration as metadata, since files make every column nullable."""
+        metadata = {
+            "comment": self.description,
+            "required": self.required,
+            "width": self.width,
+            "insert_default": self.default_sql(),
+            "computed": self.computed,
+            "parent": self.parent,
+        }
+        declared = {name: value for name, value in metadata.items() if value is not None}
+        return T.StructField(self.name, self.data_type, metadata=declared)
+
     def typed_sql(self, value: str) -> str:
         """The SQL expression `value`, with this column's type and name."""
         return f"CAST({value} AS {self.data_type.simpleString()}) AS `{self.name}`"
@@ -104,6 +117,10 @@ class Table:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(each.name, each.data_type) for each in self.fields])
 
+    @property
+    def described_schema(self) -> T.StructType:
+        return T.StructType([each.described() for each in self.fields])
+
     def optional(self, columns: Iterable[str]) -> list[str]:
         """Those of the columns that may be null."""
         return [name for name in columns if not self[name].required]

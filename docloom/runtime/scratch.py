@@ -2,24 +2,17 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docloom.runtime.filesystem import TemporaryFolder
+from docloom.runtime.filesystem import FileSystem, TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below `spark.checkpoint.dir`.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="docloom-"))
-    return context.getCheckpointDir()
+    """This application's folder below `spark.checkpoint.dir`, which all executors can reach."""
+    root = _checkpoint_root(spark)
+    return f"{FileSystem(spark, root).qualify(root)}/docloom-{spark.sparkContext.applicationId}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -40,7 +33,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, keeping their partitions and their order within each."""
-    shared_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_checkpoint_root(rows.sparkSession))
     return rows.checkpoint()
 
 
@@ -58,3 +53,19 @@ class Scratch:
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         return write_and_read(rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+
+
+def _checkpoint_root(spark: SparkSession) -> str:
+    """Only a local session may name no folder; it then gets a temporary one."""
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="docloom-")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's estimate, as `explain("cost")` shows it. For a scan it is the size of the files."""
+    """Catalyst's estimate, as `explain("cost")` shows it. For a scan it is the files' size."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

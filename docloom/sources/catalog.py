@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docloom.operators.reshape import union_all
-from docloom.plans.tables import Field, Table
+from docloom.plans.tables import Table
 from docloom.runtime.parallel import map_together
 
 
@@ -34,7 +34,7 @@ def create_database(
         folder = f"{location}/{table.name}-{uuid.uuid4().hex}"
         contents[table.name].select(*table.columns).write.parquet(folder)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        schema = T.StructType([_described(each) for each in table.fields])
+        schema = table.described_schema
         spark.catalog.createTable(name, folder, "parquet", schema, table.description)
         constraints = {"key": table.key, "unique": table.unique, "checks": dict(table.checks)}
         properties = ", ".join(
@@ -66,20 +66,6 @@ def list_columns(spark: SparkSession, namespace: str, names: Iterable[str]) -> D
     return union_all(map(listing, names))
 
 
-def _described(column: Field) -> T.StructField:
-    """File tables make every column nullable, so the declaration is kept in the metadata."""
-    metadata = {
-        "comment": column.description,
-        "required": column.required,
-        "width": column.width,
-        "insert_default": column.default_sql(),
-        "computed": column.computed,
-        "parent": column.parent,
-    }
-    declared = {name: value for name, value in metadata.items() if value is not None}
-    return T.StructField(column.name, column.data_type, metadata=declared)
-
-
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docloom.plans.tables import Table
-from docloom.runtime.parallel import map_together
 from docloom.runtime.scratch import new_folder
 from docloom.runtime.sizes import estimated_bytes
 from docloom.sources.warehouse import Warehouse
 
-_SMALL_INPUT_BYTES_PER_CORE = 8 * 2**20
+_SMALL_BYTES_PER_CORE = 8 * 2**20
+_MIN_BYTES_PER_TASK = 2**18
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -31,9 +31,9 @@ def read_payloads(spark: SparkSession, path: str, table: Table) -> DataFrame:
     cluster has cores. Only such an input is spread over the cores; a large one is never shuffled.
     """
     rows = spark.read.schema(table.schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
@@ -42,5 +42,6 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Wareh
     Jobs can change these tables freely: the data folder itself is only ever read.
     """
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    map_together(spark, lambda each: warehouse.open(each).attach(table_path(data_dir, each)), tables)
+    for table in tables:
+        warehouse.open(table).attach(table_path(data_dir, table))
     return warehouse

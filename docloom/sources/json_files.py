@@ -76,7 +76,8 @@ def scan_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     counted = with_elements(files).withColumn("document_count", document_count)
     report = materialize(counted.drop("payload", "elements"))
     report = report.withColumn("readable", F.col("document_count").isNotNull())
-    warehouse.open(UNREADABLE_FILES).replace(UNREADABLE_FILES.complete(report.where("NOT readable")))
+    unreadable = UNREADABLE_FILES.complete(report.where("NOT readable"))
+    warehouse.open(UNREADABLE_FILES).replace(unreadable)
     return report
 
 

@@ -14,13 +14,13 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docloom.plans.tables import Table
+from docloom.plans.tables import Field, Table
 from docloom.runtime.filesystem import FileSystem
 from docloom.sources.literals import no_rows
 
@@ -39,12 +39,24 @@ class Warehouse:
         self.files = FileSystem(spark, root)
         self.root = self.files.qualify(root)
 
+    def create(self, tables: Iterable[Table]) -> None:
+        """Publish an empty first version, with its schema, of each table that has none."""
+        for stored in map(self.open, tables):
+            if not stored.version:
+                stored.publish([])
+
     def open(self, table: Table) -> "StoredTable":
         """The newest version of a table. One that was never written is empty."""
         return StoredTable(self, table)
 
-    def read(self, table: Table) -> DataFrame:
-        return self.open(table).read()
+    def read(self, table: Table | str) -> DataFrame:
+        """A table's declared columns or, given only its name, those that it was stored with."""
+        if isinstance(table, Table):
+            return self.open(table).read().select(*table.columns)
+        stored = self.open(Table(table, ()))
+        if not stored.version:
+            raise LookupError(f"{self.root} has no table {table}")
+        return stored.read()
 
     def read_since(self, earlier: "StoredTable") -> DataFrame:
         """A table as it is now, with `is_new` for the rows appended after an earlier version."""
@@ -53,14 +65,17 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that has no rules of its own by `rows`, and return them as read back."""
-        return self.open(Table.like(name, rows)).replace(rows)
+        stored = self.open(Table(name, ()))
+        stored.table = Table.like(name, rows)
+        return stored.replace(rows)
 
 
 class StoredTable:
     """One version of a table, from which the next can be published.
 
     `marks` are progress counters that are published together with the rows they account for, so a
-    job that restarts knows exactly what the table holds.
+    job that restarts knows exactly what the table holds. Stored columns that the declaration
+    lacks are added to it, so that no job loses another job's columns by rewriting a file.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table):
@@ -74,6 +89,13 @@ class StoredTable:
         if self.version:
             state = json.loads(self._files.read_text(self._version_file(self.version)))
             self.paths, self.marks = state["paths"], state["marks"]
+            self.table = table.with_fields(
+                *(
+                    Field(column.name, column.dataType, computed=column.metadata.get("computed"))
+                    for column in T.StructType.fromJson(state["schema"])
+                    if column.name not in table.columns
+                )
+            )
 
     def read(self) -> DataFrame:
         return self.scan(self.paths)
@@ -115,7 +137,11 @@ class StoredTable:
 
     def publish(self, paths: Sequence[str], marks: Marks | None = None) -> None:
         """Make the table consist of exactly these files and folders."""
-        state = {"paths": list(paths), "marks": {**self.marks, **(marks or {})}}
+        state = {
+            "schema": self.table.described_schema.jsonValue(),
+            "paths": list(paths),
+            "marks": {**self.marks, **(marks or {})},
+        }
         try:
             self._files.create_text(self._version_file(self.version + 1), json.dumps(state))
         except FileExistsError:

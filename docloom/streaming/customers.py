@@ -18,9 +18,12 @@ from docloom.plans.shapes import EntryCount, required_scalars
 from docloom.plans.staging import stage_and_quarantine
 from docloom.plans.tables import BIGINT, DATE, INT, STRING, TIMESTAMP, Field, Table
 from docloom.plans.writes import insert_missing, merge_into
+from docloom.runtime.session import changed_settings
 from docloom.sources.warehouse import Marks, Warehouse
 from docloom.streaming.micro_batches import start
 
+_MAX_STATE_PARTITIONS = 32
+
 ARRIVALS = Table(
     "customer_arrivals",
     (
@@ -139,9 +142,16 @@ def daily_counts(collections: DataFrame) -> DataFrame:
 def start_delivery_monitor(
     collections: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `DAILY_DELIVERIES` up to date. Spark's state has one row per sender and day."""
+    """Keep `DAILY_DELIVERIES` up to date, from a stateful aggregate.
+
+    The state has one row per sender and day. It gets few partitions, because each of them costs
+    a file per micro-batch and adaptive execution can't merge them.
+    """
 
     def update(changed: DataFrame, _marks: Marks) -> None:
         merge_into(warehouse.open(DAILY_DELIVERIES), changed)
 
-    return start(daily_counts(collections), warehouse, DAILY_DELIVERIES.name, update, interval)
+    spark = collections.sparkSession
+    partitions = min(_MAX_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return start(daily_counts(collections), warehouse, DAILY_DELIVERIES.name, update, interval)

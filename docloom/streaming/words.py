@@ -45,7 +45,9 @@ def start_batch_merge(
     return start(batches, warehouse, "word_batches", merge, interval)
 
 
-def start_file_merge(folder: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def start_file_merge(
+    folder: str, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Watch a folder for nested UTF-16LE files, and merge each once. The highest file id wins.
 
     Spark's stream yields no row for an empty file, so those are looked up in the folder, to be
@@ -68,4 +70,5 @@ def start_file_merge(folder: str, warehouse: Warehouse, interval: str | None = N
             )
             merge_into(warehouse.open(FILED_WORDS), source, marks, combine=combine)
 
-    return start(stream_json_files(warehouse.spark, folder), warehouse, "word_files", merge, interval)
+    landed = stream_json_files(warehouse.spark, folder)
+    return start(landed, warehouse, "word_files", merge, interval)

@@ -63,7 +63,8 @@ def with_verdicts(batches: DataFrame, ignore_case: bool = False) -> DataFrame:
     return (
         shred.with_elements(batches.where(F.col("shape").isin("flat", "nested")))
         .withColumn("entries", _all_entries())
-        .withColumns({"row_count": F.size(entries).cast("bigint"), "entries": sorted_distinct(entries)})
+        .withColumn("row_count", F.size(entries).cast("bigint"))
+        .withColumn("entries", sorted_distinct(entries))
         .withColumn("verdict", verdict)
         .drop("elements")
     )

@@ -62,7 +62,7 @@ def replay(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
     other keys later batches may then lack in turn. Failed batches are quarantined.
     """
     stored = warehouse.open(WORDS)
-    words_before = stored.read()
+    words_before = warehouse.read(WORDS)
     verdicts = materialize(with_verdicts(once_each(batches)))
     failed = _failing_batches(accepted_entries(verdicts), words_before)
     verdicts = verdicts.join(failed.withColumn("failure", F.lit("null_word")), "batch_id", "left")

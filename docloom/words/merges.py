@@ -115,9 +115,9 @@ def reload(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
     with offered_words(batches, warehouse) as offers:
         stored.truncate()
         merge_into(stored, last_words(offers))
-    return stored.read()
+    return warehouse.read(WORDS)
 
 
 def reload_files(folder: str, warehouse: Warehouse) -> DataFrame:
-    """`reload` from a folder of nested UTF-16LE files, in the order of the numbers in their names."""
+    """`reload` from a folder of nested UTF-16LE files, ordered by the numbers in their names."""
     return reload(files_as_batches(read_json_files(warehouse.spark, folder)), warehouse)

@@ -41,8 +41,8 @@ REFUSED_BATCHES = Table(
 )
 
 # A flat collection is [{"number": 1, "word": "Ulo"}, ...], and its region is given beside it.
-FLAT_ENTRY = (Integer("number", "number"), Text("word", "word", 20))
+FLAT_ENTRY = (Integer("number"), Text("word", width=20))
 
 # A nested one is [{"region": "Elsmoth", "sequence": [{"number": 1, "word": "Ulo"}, ...]}, ...].
-SEQUENCE = Array("sequence", "sequence", (Integer("number", "number"), Text("word", "word", 30)))
-NESTED_DOCUMENT = (Text("region", "region", 30), SEQUENCE)
+SEQUENCE = Array("sequence", "sequence", (Integer("number"), Text("word", width=30)))
+NESTED_DOCUMENT = (Text("region", width=30), SEQUENCE)

@@ -69,7 +69,8 @@ def coverage(words: DataFrame, regions: Iterable[str] = LISTED_REGIONS) -> DataF
 
     This shows the columns that will be blank, and the regions that the report leaves out.
     """
-    listed = literal_rows(words.sparkSession, headings(regions).items(), "heading string, region string")
+    columns = headings(regions).items()
+    listed = literal_rows(words.sparkSession, columns, "heading string, region string")
     sizes = words.groupBy("region").agg(F.count("*").alias("words"))
     return listed.join(sizes, "region", "full").fillna(0, ["words"])
 
@@ -78,7 +79,7 @@ def disputed(offers: DataFrame, words: DataFrame) -> DataFrame:
     """The offers that differ from the stored word of their key, for a person to look over."""
     stored = words.withColumnRenamed("word", "stored_word")
     differing = salted_join(offers, stored, WORDS.key).where("word <> stored_word")
-    return differing.select("batch_id", *WORDS.key, "stored_word", F.col("word").alias("offered_word"))
+    return differing.selectExpr("batch_id", *WORDS.key, "stored_word", "word AS offered_word")
 
 
 def headings(regions: Iterable[str]) -> dict[str, str]:

@@ -10,6 +10,8 @@ FROM (
                 WHEN 'OBJECT' THEN [json_extract(document, '$.sequence')]
                 ELSE json_extract(document, '$.sequence[*]')
             END AS entries
-        FROM (SELECT batch_id, unnest(elements) AS document FROM batch_elements WHERE shape = 'nested')
+        FROM (
+            SELECT batch_id, unnest(elements) AS document FROM batch_elements WHERE shape = 'nested'
+        )
     )
 )

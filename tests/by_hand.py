@@ -123,7 +123,7 @@ class CustomerDatabase:
         for note in (text(entry, "Text") for entry in offered):
             if note is None or len(note) > 4000:
                 continue
-            if not any(row["note"] is not None and row["note"][:850] == note[:850] for row in notes):
+            if note[:850] not in {row["note"][:850] for row in notes if row["note"] is not None}:
                 notes.append({"note_id": object(), "note": note})
             ids = [row["note_id"] for row in notes if row["note"] == note]
             links = [{"person_id": person_id, "note_id": note_id} for note_id in ids]

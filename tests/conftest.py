@@ -5,10 +5,9 @@ import os
 import pytest
 
 from docloom.operators.skew import MIN_ROWS_SETTING
-from docloom.runtime.session import build_session
+from docloom.runtime.session import build_session, changed_settings
 from docloom.sources.warehouse import Warehouse
 from tests import samples
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -56,5 +55,5 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, large):
+    with changed_settings(spark, large):
         yield

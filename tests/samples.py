@@ -134,8 +134,12 @@ class _Maker(random.Random):
             }
 
         def card():
-            period = {"ValidFrom": self.day(), "ValidTo": self.day()}
-            return {"CardNumber": self.choice(CARDS), "CVC": self.choice(["007", 7, "1234"]), **period}
+            return {
+                "ValidFrom": self.day(),
+                "ValidTo": self.day(),
+                "CardNumber": self.choice(CARDS),
+                "CVC": self.choice(["007", 7, "1234"]),
+            }
 
         def email():
             return {"EmailAddress": self.choice(EMAILS), "StartDate": self.day(), "EndDate": None}
@@ -164,8 +168,8 @@ class _Maker(random.Random):
         return self.choice(broken) if self.random() < 0.12 else text
 
     def times(self) -> dict:
-        delay = timedelta(hours=self.choice([0, 24, 25, 500]))
-        return {"sent_at": self.choice([None, ARRIVAL - delay, ARRIVAL - delay]), "received_at": ARRIVAL}
+        sent_at = ARRIVAL - timedelta(hours=self.choice([0, 24, 25, 500]))
+        return {"sent_at": self.choice([None, sent_at, sent_at]), "received_at": ARRIVAL}
 
     def collection(self, collection_id: int) -> dict:
         return {
@@ -216,7 +220,7 @@ class _Maker(random.Random):
         places = [*PLACES[:2], PLACES[0], " ,", None, "9 Old Street"]
 
         def records(id_column: str, count: int, **pools) -> list[dict]:
-            drawn = ({name: self.choice(pool) for name, pool in pools.items()} for _ in range(count))
+            drawn = ({name: self.choice(pools[name]) for name in pools} for _ in range(count))
             stamps = {"modified_date": datetime(2020, 1, 1)}
             return [{id_column: index, **stamps, **values} for index, values in enumerate(drawn)]
 
@@ -226,7 +230,9 @@ class _Maker(random.Random):
         period = {"person_id": people, "start_date": moments, "end_date": [None, *moments[:3]]}
         names = {"first_name": FIRST_NAMES[:2], "last_name": LAST_NAMES[:-1], "title": [None, ""]}
         notes = ["Paid", "Unused", START + "a", None]
-        card = {"card_number": CARDS[:2] + [""], "valid_from": days, "valid_to": days, "cvc": ["007"]}
+        card = {"card_number": CARDS[:2] + [""], "valid_from": days, "valid_to": days}
+        stay = {"address_id": [None, 0, 0, 1, 2, 4, 30], "type_of_address": ["Home"]}
+        line = {"type_of_phone": ["Home", None], "dialling_number": [None] * 6 + NUMBERS[:1]}
         link = {"person_id": people, "note_id": [None, *range(14)], "insertion_date": moments[1:]}
         return {
             "person": records("person_id", 11, **names),
@@ -234,16 +240,14 @@ class _Maker(random.Random):
                 {**record, "full_address": places[record["address_id"] % len(places)]}
                 for record in records("address_id", 9, county=[None, *COUNTIES[:2]])
             ],
-            "abode": records(
-                "abode_id", 90, address_id=[None, 0, 0, 1, 2, 4, 30], type_of_address=["Home"], **period
-            ),
-            "phone": records(
-                "phone_id", 40, type_of_phone=["Home", None], dialling_number=[None] * 6 + NUMBERS[:1], **period
-            ),
+            "abode": records("abode_id", 90, **stay, **period),
+            "phone": records("phone_id", 40, **line, **period),
             "note": unique(records("note_id", 12, note=notes, insertion_date=moments[1:]), "note"),
             "note_person": unique(records("note_customer_id", 50, **link), *link),
             "credit_card": unique(
-                records("credit_card_id", 8, person_id=people, **card), "person_id", "card_number"
+                records("credit_card_id", 8, person_id=people, **card, cvc=["007"]),
+                "person_id",
+                "card_number",
             ),
             "email_address": records(
                 "email_id", 6, person_id=people, email_address=EMAILS[:3], start_date=days

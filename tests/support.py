@@ -2,7 +2,7 @@
 
 import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,19 +45,3 @@ def plan(frame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain()
     return text.getvalue()
-
-
-@contextmanager
-def settings(spark, changed):
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -26,7 +26,7 @@ def test_customer_files_in_and_documents_out(run, tmp_path):
     (tmp_path / "in" / "customers.json").write_text(json.dumps([document]), encoding="utf-16-le")
     run("import-customer-files", "--input", tmp_path / "in", "--load-time", "2025-02-03T04:05:06")
     run("export-customers", "--output", tmp_path / "out")
-    (line,) = [line for file in (tmp_path / "out").glob("part-*") for line in file.read_text().splitlines()]
+    (line,) = "".join(file.read_text() for file in (tmp_path / "out").glob("part-*")).splitlines()
     empty = dict.fromkeys(["Addresses", "Cards", "EmailAddresses", "Phones"], [])
     assert json.loads(line)["document"] == {**document, **empty}
 
@@ -37,5 +37,6 @@ def test_words_are_adopted_merged_and_cross_tabulated(run, warehouse, dirty_dir,
     run("merge-words", "--input", f"{dirty_dir}/word_batches.parquet")
     run("pivot-words", "--output", tmp_path / "report", "--regions", "Île", "N.E. Thessock")
     _, expected = run_sql(dirty_dir, definition("preview_merge"))
-    assert set(rows(warehouse.read(WORDS), "number", "region", "word")) == {row[:3] for row in expected}
+    stored = rows(warehouse.read(WORDS), "number", "region", "word")
+    assert sorted(stored.elements()) == sorted(row[:3] for row in expected)
     assert pq.read_table(tmp_path / "report").column_names == ["number", "ile", "ne_thessock"]

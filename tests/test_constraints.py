@@ -19,7 +19,9 @@ TEAM = Table(
     unique=(("code",),),
     checks={"no_x": "code <> 'x'"},
 )
-PLAYER = Table("player", (Field("name", STRING, required=True), Field("team", BIGINT, parent="team")))
+PLAYER = Table(
+    "player", (Field("name", STRING, required=True), Field("team", BIGINT, parent="team"))
+)
 
 
 def check(spark, teams=(), players=()):

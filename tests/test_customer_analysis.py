@@ -1,4 +1,4 @@
-"""Estimates within their stated errors, suggestions on held-out rows, and the export round trip."""
+"""Estimates within their stated errors, suggestions on held-out rows, exports and searches."""
 
 import json
 import re
@@ -8,24 +8,14 @@ import pytest
 
 from docloom.customers import directory, matching, queries, suggestions
 from docloom.customers import tables as t
-from docloom.definitions import standalone
+from docloom.definitions import definition
 from tests import by_hand
-from tests.support import plan, rows, run_sql, table_frame
+from tests.support import plan, read_records, rows, run_sql, table_frame
 
 
 def test_distinct_key_estimates_are_within_five_percent(spark, data_dir):
-    statement = """
-        SELECT name, count(*), count(DISTINCT key) FROM (
-            SELECT complete, 'person' AS name, person_id::TEXT AS key FROM all_documents
-            UNION ALL SELECT complete, 'address', full_address FROM all_addresses
-            UNION ALL SELECT complete, 'note', left(note, 850) FROM all_notes
-            UNION ALL SELECT complete, 'note_person', person_id || ' ' || note FROM all_notes
-            UNION ALL SELECT complete, 'credit_card', person_id || ' ' || card_number FROM all_cards
-            UNION ALL SELECT complete, 'phone', person_id || ' ' || dialling_number FROM all_phones
-            UNION ALL
-            SELECT complete, 'email_address', person_id || ' ' || email_address FROM all_emails
-        ) WHERE complete AND key IS NOT NULL GROUP BY name"""
-    exact = {name: counts for name, *counts in run_sql(data_dir, standalone(statement))[1]}
+    _, counted = run_sql(data_dir, definition("distinct_key_counts"))
+    exact = {name: counts for name, *counts in counted}
     estimates = queries.approx_distinct_keys(spark, data_dir).collect()
     assert len(estimates) == len(exact) == 7
     for name, occurrences, estimate in estimates:
@@ -34,8 +24,7 @@ def test_distinct_key_estimates_are_within_five_percent(spark, data_dir):
 
 
 def test_standard_notes_are_found_with_close_counts(spark, data_dir):
-    statement = standalone("SELECT note, count(*) FROM stage_notes GROUP BY note")
-    exact = dict(run_sql(data_dir, statement)[1])
+    exact = dict(run_sql(data_dir, definition("note_counts"))[1])
     total = sum(exact.values())
     reported = queries.approx_standard_notes(spark, data_dir).collect()
     assert {row.note for row in reported} >= {note for note in exact if exact[note] >= total / 100}
@@ -46,9 +35,7 @@ def test_standard_notes_are_found_with_close_counts(spark, data_dir):
 
 
 def test_length_percentiles_are_close_in_rank(spark, data_dir):
-    statement = "SELECT property, list(length(text)) FROM declared_values"
-    statement += " WHERE json_type = 'string' GROUP BY property"
-    exact = dict(run_sql(data_dir, standalone(statement))[1])
+    exact = dict(run_sql(data_dir, definition("value_lengths"))[1])
     reported = queries.approx_value_lengths(spark, data_dir).collect()
     assert len(reported) == 10
     for name, occurrences, longest, *percentiles in reported:
@@ -70,19 +57,20 @@ def last_word_but_one(address):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 @pytest.mark.parametrize(
-    ("query", "texts", "simple_clue"),
+    ("query", "table", "column", "simple_clue"),
     [
-        (queries.learn_phone_type, "SELECT phone_id, dialling_number FROM phone", first_four_digits),
-        (queries.learn_address_county, "SELECT address_id, full_address FROM address", last_word_but_one),
+        (queries.learn_phone_type, t.PHONE, "dialling_number", first_four_digits),
+        (queries.learn_address_county, t.ADDRESS, "full_address", last_word_but_one),
     ],
 )
 def test_suggestions_are_as_accurate_as_the_best_single_clue(
-    spark, data_dir, scale, query, texts, simple_clue
+    spark, data_dir, scale, query, table, column, simple_clue
 ):
     folder = data_dir.removesuffix("sf0.01") + scale
-    text_of = dict(run_sql(folder, texts)[1])
+    stored = read_records(folder, table.name)
+    text_of = {row[table.id_column]: row[column] for row in stored if row[column] is not None}
     suggested = query(spark, folder).collect()
-    assert sorted(row[0] for row in suggested) == sorted(k for k in text_of if text_of[k] is not None)
+    assert sorted(row[0] for row in suggested) == sorted(text_of)
     overall, by_clue = Counter(), defaultdict(Counter)
     for row_id, label, role, _ in sorted(suggested, key=lambda row: row[1] or ""):
         if role == "train":
@@ -152,7 +140,7 @@ def test_exported_documents_hold_the_stored_rows_in_order(spark, dirty_dir, dirt
             for row in owned["abode"]
             if row["address_id"] in places
         ]
-        assert [(entry.get("Text"), by_hand.moment(entry, "Date")) for entry in document["Notes"]] == [
+        assert [(note.get("Text"), by_hand.moment(note, "Date")) for note in document["Notes"]] == [
             (notes[row["note_id"]], row["insertion_date"])
             for row in sorted(owned["note_person"], key=lambda row: row["note_customer_id"])
             if row["note_id"] in notes

@@ -27,7 +27,8 @@ from tests.support import picked, rows, table_frame
 
 # A made-up card and address.
 CARD = {"CardNumber": "0001", "ValidFrom": "2020-01-01", "ValidTo": "2023-01-01", "CVC": "007"}
-HOME = {"type": "Home", "Full Address": "1 Test Lane", "County": "A", "Dates": {"Moved In": "2015-03-01"}}
+MOVE = {"Moved In": "2015-03-01"}
+HOME = {"type": "Home", "Full Address": "1 Test Lane", "County": "A", "Dates": MOVE}
 
 
 def snapshot(warehouse) -> dict[str, list[dict]]:
@@ -41,12 +42,16 @@ def without_generated_values(tables) -> dict[str, Counter]:
     content = {}
     for table in t.TABLES:
         records = [
-            {**row, "address_id": places.get(row.get("address_id")), "note_id": notes.get(row.get("note_id"))}
+            {
+                **row,
+                "address_id": places.get(row.get("address_id")),
+                "note_id": notes.get(row.get("note_id")),
+            }
             for row in tables[table.name]
         ]
         own_id = table.id_column if table.generated_key and table != t.PERSON else None
-        columns = [f.name for f in table.fields if not (f.stamped or f.computed or f.name == own_id)]
-        content[table.name] = picked(records, *columns)
+        columns = [each.name for each in table.fields if not (each.stamped or each.computed)]
+        content[table.name] = picked(records, *(name for name in columns if name != own_id))
     return content
 
 
@@ -117,7 +122,7 @@ def test_crashes_between_parents_and_children_lose_and_double_nothing(
 def test_everything_that_is_left_out_is_quarantined(spark, warehouse):
     faulty = customer(
         Cards=[{**CARD, "CVC": None}, CARD, CARD],
-        Addresses=[{**HOME, "County": "c" * 31}, {**HOME, "Dates": [HOME["Dates"], {}]}],
+        Addresses=[{**HOME, "County": "c" * 31}, {**HOME, "Dates": [MOVE, {}]}],
         Notes=[{"Text": START + "a"}, {"Text": START + "b"}, {"Text": "n" * 4001}, {}],
         EmailAddresses={"EmailAddress": "a@example.test"},
         Phones={"Dates": {}},
@@ -140,7 +145,8 @@ def test_everything_that_is_left_out_is_quarantined(spark, warehouse):
         ("/2/phones/0/periods/0", "no_type_of_phone", "12"),
     ]
     raw = dict(recorded.select("location", "raw").collect())
-    assert (raw[""], raw["/0"], by_hand.parse(raw["/1"])) == ('"not a list"', "7", customer(last=None))
+    assert (raw[""], raw["/0"]) == ('"not a list"', "7")
+    assert by_hand.parse(raw["/1"]) == customer(last=None)
 
 
 def test_one_broken_constraint_leaves_all_tables_unchanged(spark, warehouse):
@@ -158,7 +164,7 @@ def test_a_model_must_load_parents_first():
         replace(CUSTOMERS, loads=CUSTOMERS.loads[::-1])
 
 
-def test_files_are_numbered_through_and_loaded_in_order(spark, dirty_dir, dirty_tables, as_if_large):
+def test_positions_run_on_from_file_to_file(spark, dirty_dir, dirty_tables, as_if_large):
     database, first_id = by_hand.CustomerDatabase(), 0
     for file in dirty_tables["json_files"]:
         if file["file_kind"] == "customers":

@@ -57,16 +57,19 @@ def test_scan_of_the_sample_archive(spark, data_dir):
         content = file["file_bytes"]
         found = by_hand.elements(by_hand.file_text(content))
         facts = (len(content), content.startswith(MARK), found is not None)
-        expected[file["file_id"], file["file_kind"], *facts, None if found is None else len(found)] += 1
+        count = None if found is None else len(found)
+        expected[file["file_id"], file["file_kind"], *facts, count] += 1
     assert rows(scan_json_files(spark, data_dir)) == expected
 
 
 def test_file_documents_keep_their_values_and_positions(spark, dirty_dir, dirty_tables):
+    files = dirty_tables["json_files"]
+    texts = {file["file_id"]: by_hand.file_text(file["file_bytes"]) for file in files}
     found = file_documents(spark, dirty_dir).collect()
     assert {(file_id, place): by_hand.parse(text) for file_id, place, text in found} == {
-        (file["file_id"], place): document
-        for file in dirty_tables["json_files"]
-        for place, document in enumerate(by_hand.elements(by_hand.file_text(file["file_bytes"])) or [])
+        (file_id, place): document
+        for file_id, text in texts.items()
+        for place, document in enumerate(by_hand.elements(text) or [])
     }
 
 
@@ -74,7 +77,7 @@ def test_each_written_file_is_one_utf16_array(spark, tmp_path):
     documents = [{"n": number, "text": "é😀\n"} for number in range(60)]
     texts = [(json.dumps(each, ensure_ascii=False),) for each in documents]
     folder = tmp_path / "out"
-    write_json_arrays(literal_rows(spark, texts, "text string"), "text", str(folder), file_bytes=400)
+    write_json_arrays(literal_rows(spark, texts, "doc string"), "doc", str(folder), file_bytes=400)
     arrays = [json.loads(by_hand.file_text(file.read_bytes())) for file in folder.glob("part-*")]
     assert len(arrays) > 4
     assert sorted(sum(arrays, []), key=lambda each: each["n"]) == documents
@@ -83,7 +86,8 @@ def test_each_written_file_is_one_utf16_array(spark, tmp_path):
 def test_json_lines_embed_documents_and_read_back_exactly(spark, tmp_path):
     values = [('é,"doc":}', '{"doc":"😀\u2028","b":1.50}'), (None, "null")]
     folder = tmp_path / "out"
-    written = write_json_lines(literal_rows(spark, values, "key string, doc string"), "doc", str(folder))
+    frame = literal_rows(spark, values, "key string, doc string")
+    written = write_json_lines(frame, "doc", str(folder))
     assert rows(written) == Counter(values)
     lines = [line for file in folder.glob("part-*") for line in file.read_bytes().splitlines()]
     assert {json.loads(line)["key"]: json.loads(line)["doc"] for line in lines} == {

@@ -105,7 +105,8 @@ def test_property_names_may_hold_any_character(spark):
 
 
 def test_json_types_tell_strings_from_what_they_look_like(spark):
-    elements = shred.split(payloads(spark, ['[7, "7", 1.5, "1.5", true, "true", null, "", [], {}]']))
+    payload = '[7, "7", 1.5, "1.5", true, "true", null, "", [], {}]'
+    elements = shred.split(payloads(spark, [payload]))
     types = [row[0] for row in elements.select(Json(F.col("element")).json_type()).collect()]
     assert " ".join(types) == "number string number string boolean string null string array object"
 
@@ -123,7 +124,9 @@ def spelt(value) -> str:
     return repr(value)
 
 
-NUMBERS = st.from_regex(r"-?(0|[1-9][0-9]{0,40})(\.[0-9]{1,25})?([eE][-+]?[0-9]{1,3})?", fullmatch=True)
+NUMBERS = st.from_regex(
+    r"-?(0|[1-9][0-9]{0,40})(\.[0-9]{1,25})?([eE][-+]?[0-9]{1,3})?", fullmatch=True
+)
 STRINGS = st.text('a"\\/~1.5e,]} \n\x00é😀', max_size=8).map(json.dumps)
 JSON_TEXT = st.recursive(
     NUMBERS | STRINGS | st.sampled_from(["true", "false", "null"]),

@@ -46,7 +46,8 @@ def test_missing_rows_match_nulls_and_keep_repeats(spark):
 def test_resolving_pairs_with_every_match_and_keeps_null_values(spark):
     offers = literal_rows(spark, [("a",), ("unknown",), (None,)], "name string")
     lookup = literal_rows(spark, [("a", 1), ("a", 2), (None, 3)], "name string, id int")
-    assert set(rows(resolve_keys(offers, lookup, "name", "id"))) == {("a", 1), ("a", 2), (None, None)}
+    resolved = resolve_keys(offers, lookup, "name", "id")
+    assert rows(resolved) == Counter([("a", 1), ("a", 2), (None, None)])
 
 
 def test_upsert_inserts_updates_and_never_overwrites_with_null(spark):
@@ -123,7 +124,7 @@ def test_near_matches_are_exactly_the_pairs_one_edit_apart(spark):
         return min(swapped, edits(one[1:], other) + 1, edits(one, other[1:]) + 1)
 
     texts = ["".join(letters) for size in range(4) for letters in product("ab😀", repeat=size)]
-    frame = literal_rows(spark, [(1, text) for text in texts] + [(2, "aaaa")], "block int, t string")
+    frame = literal_rows(spark, [(2, "aaaa"), *product([1], texts)], "block int, t string")
     found = rows(one_edit_apart(frame, ["block"], "t"), "t", "other_t").elements()
     expected = (pair for pair in combinations(texts, 2) if edits(*pair) == 1)
     assert Counter(map(frozenset, found)) == Counter(map(frozenset, expected))

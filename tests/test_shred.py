@@ -23,7 +23,8 @@ def shredded(spark, *documents):
 
 
 def test_a_lone_object_is_one_entry_and_other_values_are_none(spark):
-    tracks = [{"Seconds": 1}, [None, "x", [{"Seconds": 9}], {"Seconds": 2}], '[{"Seconds": 3}]', 7, []]
+    mixed = [None, "x", [{"Seconds": 9}], {"Seconds": 2}]
+    tracks = [{"Seconds": 1}, mixed, '[{"Seconds": 3}]', 7, []]
     entries = shred.unnest(shredded(spark, *({"Tracks": each} for each in tracks)), TRACKS)
     assert rows(entries, "doc_position", "entry_position", "seconds") == Counter(
         [(0, 0, 1), (1, 0, None), (1, 1, None), (1, 2, None), (1, 3, 2)]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from docloom.operators.joins import join_on, salted_join, tiled_join
 from docloom.operators.sequences import Sequences, max_before, min_after, sum_before
 from docloom.operators.skew import find_hot_keys
-from tests.support import rows, settings
+from docloom.runtime.session import changed_settings
+from tests.support import rows
 
 MANY_PARTITIONS = {
     "spark.sql.shuffle.partitions": "32",
@@ -28,7 +29,9 @@ def largest_share(frame) -> float:
 
 
 def test_only_heavy_keys_are_hot(spark):
-    assert len(find_hot_keys(skewed(spark, 200_000), ["key"]).pieces) == 2
+    hot = find_hot_keys(skewed(spark, 200_000), ["key"])
+    assert len(hot.pieces) == 2
+    assert len(hot.without(spark.range(5).toDF("key")).pieces) == 1
     assert not find_hot_keys(skewed(spark, 200_000), ["id"])
     assert not find_hot_keys(skewed(spark, 0), ["key"])
 
@@ -51,7 +54,7 @@ def test_salting_refuses_joins_that_it_would_change(spark, as_if_large):
 
 def test_no_task_of_a_salted_join_gets_a_whole_hot_key(spark):
     left, right = skewed(spark, 300_000), spark.range(997).toDF("key")
-    with settings(spark, MANY_PARTITIONS):
+    with changed_settings(spark, MANY_PARTITIONS):
         assert largest_share(join_on(left, right, ["key"], "left")) > 0.33
         assert largest_share(salted_join(left, right, ["key"], "left")) < 0.1
 
@@ -64,8 +67,8 @@ def test_a_tiled_join_spreads_the_output_of_one_key(spark):
 
 
 def test_running_aggregates_equal_plain_windows(spark, as_if_large):
-    events = skewed(spark, 900).dropna()
-    events = events.selectExpr("key % 20 AS key", "nullif(id * id, 0) AS at", "nullif(id % 7, 3) AS v")
+    columns = ("key % 20 AS key", "nullif(id * id, 0) AS at", "nullif(id % 7, 3) AS v")
+    events = skewed(spark, 900).dropna().selectExpr(*columns)
     value = F.col("v")
     annotated = Sequences(events, ["key"], "at").annotate(
         events, high=max_before(F.struct("at", "v")), low=min_after(value), total=sum_before(value)
@@ -83,6 +86,6 @@ def test_running_aggregates_equal_plain_windows(spark, as_if_large):
 
 def test_no_task_of_a_running_aggregate_gets_a_whole_hot_key(spark):
     events = skewed(spark, 300_000).dropna()
-    with settings(spark, MANY_PARTITIONS):
+    with changed_settings(spark, MANY_PARTITIONS):
         annotated = Sequences(events, ["key"], "id").annotate(events, last=max_before(F.col("id")))
         assert largest_share(annotated.where("last IS NOT NULL")) < 0.1

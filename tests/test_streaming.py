@@ -1,4 +1,4 @@
-"""Streams give the same tables whatever the order of arrival, and when a micro-batch is repeated."""
+"""Streams give the same tables in any order of arrival, and when a micro-batch is repeated."""
 
 from collections import Counter
 
@@ -50,7 +50,9 @@ def word_file_rows(files):
         queries.stream_merge_words,
     ],
 )
-def test_order_and_repeats_change_nothing(spark, dirty_dir, newest_first, first_batch_repeated, query):
+def test_order_and_repeats_change_nothing(
+    spark, dirty_dir, newest_first, first_batch_repeated, query
+):
     _, expected = run_sql(dirty_dir, definition(query.__name__))
     assert rows(query(spark, dirty_dir)) == Counter(expected)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docloom.operators.constraints import ConstraintError
+from docloom.plans.tables import STRING, Field
 from docloom.plans.writes import delete_rows, insert_missing, merge_into
 from docloom.runtime.scratch import Scratch, shared_folder
 from docloom.sources.literals import literal_rows
@@ -37,7 +38,16 @@ def stored(spark, warehouse):
 def test_an_unwritten_or_emptied_table_keeps_its_schema(warehouse):
     assert warehouse.read(WORDS).columns == WORDS.columns
     warehouse.open(WORDS).truncate()
-    assert warehouse.read(WORDS).dtypes == [("number", "bigint"), ("word", "string"), ("region", "string")]
+    assert warehouse.read(WORDS.name).schema == WORDS.schema
+    with pytest.raises(LookupError):
+        warehouse.read("never_written")
+
+
+def test_a_merge_keeps_the_columns_that_another_job_added(spark, warehouse):
+    annotated = WORDS.with_fields(Field("source", STRING))
+    warehouse.open(annotated).append(words(spark, (1, "a")).withColumn("source", F.lit("north")))
+    merge_into(warehouse.open(WORDS), words(spark, (1, "b")))
+    assert rows(warehouse.read(annotated)) == {(1, "b", "R", "north"): 1}
 
 
 def test_readers_keep_the_version_that_they_opened(spark, warehouse, stored):

@@ -40,7 +40,8 @@ def test_batches_can_come_in_any_order_and_any_number_of_times(spark, warehouse)
 
 
 def test_rows_are_merged_as_json_with_the_flat_width(spark, warehouse):
-    corrections = literal_rows(spark, [(1, "w" * 25), (500, ""), (500, "")], "number long, word string")
+    entries = [(1, "w" * 25), (500, ""), (500, "")]
+    corrections = literal_rows(spark, entries, "number long, word string")
     merges.merge_rows(corrections, "East", warehouse)
     assert stored_words(warehouse) == {(1, "East"): "w" * 20, (500, "East"): ""}
 
@@ -92,7 +93,8 @@ def test_replay_follows_long_chains_across_ranges(spark, warehouse, dirty_tables
     stored = [*dirty_tables["counting_words"], {"number": 0, "region": "Rooted", "word": "root"}]
     warehouse.open(WORDS).append(table_frame(spark, WORDS, stored))
     outcomes, words = by_hand.replay(batches, stored)
-    assert rows(history.replay(table_frame(spark, BATCHES, batches), warehouse)) == Counter(outcomes)
+    replayed = history.replay(table_frame(spark, BATCHES, batches), warehouse)
+    assert rows(replayed) == Counter(outcomes)
     assert stored_words(warehouse) == words
     failed = Counter((batch_id,) for batch_id, outcome, _, _ in outcomes if outcome != "applied")
     assert rows(warehouse.read(REFUSED_BATCHES), "batch_id") == failed
@@ -118,7 +120,8 @@ def test_exported_files_reload_to_the_same_table(spark, warehouse, dirty_tables,
 
 
 def test_discovered_columns_are_the_regions_that_count_past_twenty(spark, data_dir):
-    words = {(w["number"], w["region"]): w["word"] for w in read_records(data_dir, "counting_words")}
+    stored = read_records(data_dir, "counting_words")
+    words = {(row["number"], row["region"]): row["word"] for row in stored}
     sizes = Counter(region for _, region in words)
     large = sorted({r for number, r in words if number > 20 and sizes[r] >= len(words) / 500})
     table = queries.pivot_discovered_regions(spark, data_dir)
