@@ -41,7 +41,7 @@ def split_elements(collections: DataFrame) -> DataFrame:
         "collection_id",
         "doc_position",
         element.json_type().alias("json_type"),
-        element.property_count().alias("property_count"),
+        F.array_size(element.properties()).alias("property_count"),
         element.serialized().alias("document"),
     )
 
@@ -49,7 +49,7 @@ def split_elements(collections: DataFrame) -> DataFrame:
 def document_properties(collections: DataFrame) -> DataFrame:
     """Each document's own properties as untyped rows of name and JSON value."""
     place = ["collection_id", "doc_position"]
-    members = F.explode(Json(F.col("element")).properties()).alias("key", "member")
+    members = F.inline(Json(F.col("element")).properties()).alias("key", "member")
     member = Json(F.col("member"))
     return (
         shred.split(collections)
@@ -65,7 +65,7 @@ def stage_fragments(collections: DataFrame, warehouse: Warehouse) -> DataFrame:
     Fragments keep undeclared properties and uncut values. A document needs a full name and a
     `Name` object to be staged; other documents, and unreadable collections, are quarantined.
     """
-    has_name = Json(F.col("element")).property(doc.NAME.name).is_object()
+    has_name = Json(F.col("name")).is_object()
     screened = _FRAGMENT_MODEL.screen(collections, problem=F.when(~has_name, "no_name"))
     screened = screened.withColumns(
         {

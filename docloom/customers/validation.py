@@ -68,9 +68,9 @@ def gate(collections: DataFrame, warehouse: Warehouse) -> DataFrame:
     checked = CUSTOMERS.reading("addresses", "cards", "emails", "note")
     counted = (
         _with_documents(collections, checked.shape)
-        .withColumns({"readable": F.col("elements").isNotNull(), **counts})
+        .withColumns(counts)
         .withColumn("passed", is_clean)
-        .drop("elements", "typed")
+        .drop("typed")
     )
     ready = warehouse.open(Table.like("ready_collections", counted))
     refused = warehouse.open(Table.like("refused_collections", counted))
@@ -82,8 +82,9 @@ def gate(collections: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _with_documents(collections: DataFrame, shape: Shape) -> DataFrame:
-    typed = F.coalesce(shred.typed_elements(shape), F.array())
-    return shred.with_elements(collections).withColumn("typed", typed)
+    parsed = collections.withColumn("typed", shred.typed_documents(shape))
+    parsed = parsed.withColumn("readable", F.col("typed").isNotNull())
+    return parsed.withColumn("typed", F.coalesce("typed", F.array()))
 
 
 def _lacking(document: Column) -> Column:

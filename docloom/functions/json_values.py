@@ -1,14 +1,26 @@
-"""Strict JSON parsing and lenient typed reading, on Spark's VARIANT type.
+"""Strict JSON parsing and lenient typed reading, with `from_json`.
 
 Text is either valid JSON (RFC 8259) or unreadable as a whole. Within valid JSON nothing fails: a
-value that isn't what the reader asks for is null. Where the RFC leaves a choice, nesting beyond 998
-levels is unreadable, and an escaped half of a surrogate pair, which UTF-8 can't hold, reads as '?'.
+value that isn't what the reader asks for is null. Where the RFC leaves a choice, nesting of about a
+thousand levels is unreadable, and half of a surrogate pair, which UTF-8 can't hold, reads as '?'.
+
+Documents are opened one level at a time, with every value read as a string. Spark can do that for
+a value of any type, by giving its JSON text. To tell "7" from 7 and "[]" from [], each string gets
+a space after its opening quote before parsing, so a value's first character gives its type. Where
+Spark would respell a number, the numbers of that collection are put in quotes too::
+
+    in the payload    "7"   "[]"   7    true    []    1.50     null
+    as it is read     ' 7'  ' []'  '7'  'true'  '[]'  '#1.50'  NULL
+
+Spark's VARIANT type would keep the types too, but in 4.1 it garbles all non-ASCII text on a JVM
+whose default charset isn't UTF-8.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docloom.functions.arrays import let
 
@@ -16,151 +28,190 @@ _STRICT_PARSER = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "error",
 }
 _WHITE_SPACE = " \t\r\n"
+_STRING_MARK = " "
+_NUMBER_MARK = "#"
+_SEAL = "seal"
 
-# The text of an integer, of an integer or a boolean, and of a day with an optional time.
-_INTEGER = r"\A-?(0|[1-9]\d*)\z"
-_BARE_WORD = r"\A(-?\d+|true|false)\z"
-_MOMENT = r"\A(?!0000)\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d+)?)?\z"
+# The text of an integer, and of a day with an optional time.
+_INTEGER = rf"\A[{_STRING_MARK}{_NUMBER_MARK}]?(-?(?:0|[1-9]\d*))\z"
+_MOMENT = r"\A (?!0000)\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d+)?)?\z"
 
-# VARIANT stores a number's value, so 1.50 would come back as 1.5 and 1e400 as infinity. Numbers
-# other than short integers therefore travel as strings that start with a Unicode noncharacter.
-_NUMBER_TAG = "\ufdd0number:"
-_MAY_NEED_TAGS = r"[0-9][\s,\]}](?<=\d[.eE][-+]?\d{1,18}[\s\S]|\d{19}[\s\S]|-0[\s\S])"
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_SHORT_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
-_NEXT_TO_TAG = rf'\G((?:[^"\d-]++|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
-
-
-def allow_repeated_names(spark: SparkSession) -> None:
-    """Let objects name a property twice, as JSON does. The last value counts."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+# A whole JSON number, and a quick sign of one that Spark would respell, such as 1.50, 1e3 or -0.
+_NUMBER = r"(?<![\w.+-])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+_END_OF_VALUE = r"(?=\s*+[,\]}])"
+_FRAGILE_NUMBER = rf"[-.eE][-+0-9](?<=\d[.eE].|[\s:,\[]-0)[-+\deE]*+{_END_OF_VALUE}"
 
 
 def parse_collection(text: Column) -> Column:
-    """The elements of a JSON array as `array<variant>`; a lone object is an array of one.
+    """The elements of a JSON array, for `Json` to read; a lone object is an array of one.
 
-    Any other text gives null. Spark's parser ignores whatever follows the first value, so the
-    text is framed as `[text, [seal]]`: the seal is only reached if the text was exactly one value.
+    Any other text gives null.
     """
-    is_lone = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
-    tagged = F.when(
-        text.rlike(_MAY_NEED_TAGS), F.regexp_replace(text, _NEXT_TO_TAG, f'$1"{_NUMBER_TAG}$2"')
-    ).otherwise(text)
-    seal = F.xxhash64(text).cast("string")
-    framed = F.concat(
-        F.when(is_lone, "[[").otherwise("["),
-        tagged,
-        F.when(is_lone, "],[").otherwise(",["),
-        seal,
-        F.lit("]]"),
-    )
-
-    def unframe(frame: Column) -> Column:
-        elements = F.get(frame, 0)
-        is_sealed = F.try_variant_get(F.get(F.get(frame, 1), 0), "$", "string") == seal
-        return F.when(is_sealed & (~is_lone | (F.size(elements) == 1)), elements)
-
-    return let(F.from_json(framed, "array<array<variant>>", _STRICT_PARSER), unframe)
-
-
-def _untag(json_text: Column) -> Column:
-    return let(
-        json_text,
-        lambda text: F.when(
-            text.contains(_NUMBER_TAG), F.regexp_replace(text, f'"{_NUMBER_TAG}({_NUMBER})"', "$1")
-        ).otherwise(text),
-    )
+    return _parse_sealed(text, T.StringType(), f'"{_SEAL}"', lambda last: last == _SEAL)
 
 
-class Json:
-    """A JSON value within an element from `parse_collection`; the methods give its readings."""
+def parse_documents(text: Column, names: Sequence[str]) -> Column:
+    """The `members` of each element of `parse_collection`.
 
-    def __init__(self, variant: Column, path: str = "$"):
-        self._variant = variant
-        self._path = path
+    If all elements are objects, that takes one pass, which skips whatever isn't named.
+    """
+    schema = _values_named(names).add(_SEAL, T.StringType())
+    at_once = _parse_sealed(text, schema, f'{{"{_SEAL}": 1}}', lambda last: last[_SEAL].isNotNull())
+    one_by_one = F.transform(parse_collection(text), lambda each: _parse_object(each, schema))
+    return F.coalesce(at_once, one_by_one)
 
-    def property(self, name: str) -> "Json":
-        """The property spelt exactly so. It is missing unless this value is an object."""
-        step = f"['{name}']" if '"' in name else f'["{name}"]'
-        return Json(self._variant, self._path + step)
 
-    def _as(self, data_type: str) -> Column:
-        return F.try_variant_get(self._variant, self._path, data_type)
+class Json:
+    """An element from `parse_collection`, or a value inside one; the methods give its readings.
+
+    Most methods use the column several times, so it should be a field or a bound variable.
+    """
 
-    def _any_text(self) -> Column:
-        return F.replace(self._as("string"), F.lit(_NUMBER_TAG))
+    def __init__(self, value: Column):
+        self._value = value
 
     def is_present(self) -> Column:
         """False for a missing value and for JSON null."""
-        return self._as("string").isNotNull()
+        return self._value.isNotNull()
 
     def is_object(self) -> Column:
-        return self._as("struct<>").isNotNull()
-
-    def is_array(self) -> Column:
-        return self._as("array<array<boolean>>").isNotNull()
+        return self._value.startswith("{").eqNullSafe(True)
 
     def json_type(self) -> Column:
-        """'object', 'array', 'string', 'number', 'boolean' or 'null'; null if it is missing."""
-
-        def scalar_type(text: Column) -> Column:
-            # Asking for a variant's type is slow, and most text can only be a string.
-            is_string = ~text.rlike(_BARE_WORD) | (F.schema_of_variant(variant) == "STRING")
-            return (
-                F.when(text.startswith(_NUMBER_TAG), "number")
-                .when(is_string, "string")
-                .when(text.isin("true", "false"), "boolean")
-                .when(text.isNotNull(), "number")
-                .when(variant.isNotNull(), "null")
-            )
-
-        variant = self._as("variant")
+        """'object', 'array', 'string', 'number', 'boolean' or 'null'."""
+        value = self._value
         return (
-            F.when(self.is_object(), "object")
-            .when(self.is_array(), "array")
-            .otherwise(let(self._as("string"), scalar_type))
+            F.when(value.startswith(_STRING_MARK), "string")
+            .when(value.startswith("{"), "object")
+            .when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value.isNull(), "null")
+            .otherwise("number")
         )
 
     def text(self) -> Column:
         """A string's content, or a number or boolean as it was written."""
-        return F.when(~self.is_object() & ~self.is_array(), self._any_text())
+        value = self._value
+        is_marked = value.startswith(_STRING_MARK) | value.startswith(_NUMBER_MARK)
+        return F.when(is_marked, F.substr(value, F.lit(2))).when(~self._is_container(), value)
 
     def integer(self) -> Column:
         """A 64-bit integer, written as a number or as a string that holds nothing else."""
-        return F.regexp_extract(self._any_text(), _INTEGER, 0).try_cast("bigint")
+        return F.regexp_extract(self._value, _INTEGER, 1).try_cast("bigint")
 
     def timestamp(self) -> Column:
         """A real ISO 8601 day, at midnight unless a time follows. Offsets aren't accepted."""
-        return F.regexp_extract(self._as("string"), _MOMENT, 0).try_cast("timestamp_ntz")
+        return F.when(self._value.rlike(_MOMENT), self._value.try_cast("timestamp_ntz"))
 
     def fragment(self) -> Column:
         """An object or array as JSON text."""
-        return F.when(self.is_object() | self.is_array(), _untag(self._as("string")))
+
+        def unquote_numbers(text: Column) -> Column:
+            unquoted = F.regexp_replace(text, f'"{_NUMBER_MARK}({_NUMBER})"', "$1")
+            return F.when(text.contains(_NUMBER_MARK), unquoted).otherwise(text)
+
+        marked = let(_with_plain_quotes(self._value), unquote_numbers)
+        return F.when(self._is_container(), _replace(marked, f'"{_STRING_MARK}', '"'))
 
     def serialized(self) -> Column:
         """Any value as JSON text on one line."""
-        return _untag(F.to_json(self._variant if self._path == "$" else self._as("variant")))
-
-    def property_count(self) -> Column:
-        """An object's own properties; null for any other value."""
-        return F.array_size(F.map_keys(self._as("map<string,struct<>>")))
+        quoted = F.btrim(F.to_json(F.array(self.text())), F.lit("[]"))
+        scalar = F.when(self._value.startswith(_STRING_MARK), quoted).otherwise(self.text())
+        return F.coalesce(self.fragment(), scalar, F.lit("null"))
 
     def properties(self) -> Column:
-        """An object as a map from its names to variants; null for any other value."""
-        return self._as("map<string,variant>")
+        """An object's properties as structs of `key` and `value`; null for any other value."""
+        return F.transform(
+            F.map_entries(_parse_object(self._value, "map<string,string>")),
+            lambda each: each.withField("key", Json(each["key"]).text()),
+        )
 
-    def entries(self, names: Iterable[str]) -> Column:
-        """An array's entries, each a struct with one variant per name.
+    def members(self, names: Sequence[str]) -> Column:
+        """The properties spelt exactly so, for `pick` to choose from; null unless an object."""
+        return _parse_object(self._value, _values_named(names))
 
-        A lone object is one entry and any other value has none. An entry that isn't an object is
-        a null struct, so positions are kept.
+    def entries(self, names: Sequence[str]) -> Column:
+        """The `members` of each entry of an array.
+
+        A lone object is one entry and any other value has none. Spark gives up on an array if one
+        entry isn't an object, so only such an array is read entry by entry.
         """
-        quoted = (name.replace("`", "``") for name in names)
-        entry = f"struct<{', '.join(f'`{name}`: variant' for name in quoted)}>"
-        return F.coalesce(self._as(f"array<{entry}>"), F.array_compact(F.array(self._as(entry))))
+        container = F.when(self._is_container(), self._value)
+        at_once = _parse(container, T.ArrayType(_values_named(names)))
+        split = _parse(container, "array<string>")
+        one_by_one = F.transform(split, lambda entry: Json(entry).members(names))
+        return F.coalesce(at_once, one_by_one, F.array())
 
     def entry_count(self) -> Column:
-        return F.size(self.entries(()))
+        elements = _parse(F.when(self._value.startswith("["), self._value), "array<string>")
+        return F.coalesce(F.array_size(elements), self.is_object().cast("int"))
+
+    def _is_container(self) -> Column:
+        return self._value.startswith("{") | self._value.startswith("[")
+
+
+def pick(members: Column, name: str) -> Json:
+    """One of the properties from `Json.members` or from an item of `Json.entries`."""
+    return Json(members[_STRING_MARK + name])
+
+
+def _values_named(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(_STRING_MARK + name, T.StringType()) for name in names])
+
+
+def _parse(text: Column, schema: T.DataType | str) -> Column:
+    return F.from_json(text, schema, _STRICT_PARSER)
+
+
+def _parse_object(value: Column, schema: T.DataType | str) -> Column:
+    return _parse(F.when(value.startswith("{"), value), schema)
+
+
+def _parse_sealed(
+    text: Column, item: T.DataType, seal: str, is_seal: Callable[[Column], Column]
+) -> Column:
+    """Parse a marked collection into an array of `item`, or give null.
+
+    Spark's parser ignores whatever follows the first value, so the collection is framed as
+    `[collection, [seal]]`. The seal comes second only if the text was exactly one value, and no
+    text can forge it, because it holds an unmarked string. The parser may also read on after a
+    syntax error, which only its corrupt-record field reveals.
+    """
+    is_lone = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
+    before, after = F.when(is_lone, "[").otherwise(""), F.when(is_lone, "]").otherwise("")
+    framed = F.concat(F.lit('{"frame": ['), before, _marked(text), after, F.lit(f", [{seal}]]}}"))
+    schema = T.StructType().add("frame", T.ArrayType(T.ArrayType(item))).add("error", "string")
+
+    def unframe(parsed: Column) -> Column:
+        items, rest = F.get(parsed["frame"], 0), F.get(parsed["frame"], 1)
+        is_valid = parsed["error"].isNull() & is_seal(F.get(rest, 0))
+        return F.when(is_valid & (~is_lone | (F.size(items) == 1)), items)
+
+    return let(_parse(framed, schema), unframe)
+
+
+def _marked(text: Column) -> Column:
+    """The text with its strings marked, and its numbers if need be. Broken JSON stays broken."""
+
+    def quote_numbers(piece: Column, index: Column) -> Column:
+        is_outside_strings = index % 2 == 0
+        quoted = F.regexp_replace(piece, _NUMBER + _END_OF_VALUE, f'"{_NUMBER_MARK}$0"')
+        return F.when(is_outside_strings, quoted).otherwise(piece)
+
+    strings_marked = _replace(_with_plain_quotes(text), '"', f'"{_STRING_MARK}')
+    all_marked = F.array_join(F.transform(F.split(strings_marked, '"'), quote_numbers), '"')
+    return F.when(text.rlike(_FRAGILE_NUMBER), all_marked).otherwise(strings_marked)
+
+
+def _with_plain_quotes(text: Column) -> Column:
+    """Equivalent JSON in which every quote character opens or closes a string."""
+    respelt = _replace(_replace(text, "\\\\", "\\u005c"), '\\"', "\\u0022")
+    return F.when(text.contains('\\"'), respelt).otherwise(text)
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))

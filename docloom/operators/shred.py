@@ -1,7 +1,8 @@
 """Shredding JSON collections into typed rows.
 
-Each collection is parsed once, in the task that reads it. Nothing here shuffles, so all of it
-works on streams too.
+A collection is split and typed by the task that reads it. Nothing here shuffles, so all of it
+works on streams too. Documents are typed before they are exploded into rows: Catalyst can't push a
+filter below that point, where it would parse them again for each column that it tests.
 """
 
 from collections.abc import Callable
@@ -10,16 +11,17 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.functions.json_values import Json, allow_repeated_names, parse_collection
+from docloom.functions.arrays import let
+from docloom.functions.json_values import Json, parse_collection, parse_documents, pick
 from docloom.plans.shapes import Array, Object, Scalar, Shape, required_scalars
 
-Properties = Callable[[str], Json]
+# The members that give a row its columns, each with its JSON value.
+Values = list[tuple[Scalar | Array, Json]]
 
 
-def with_elements(collections: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add `elements`: the collection's elements as variants, or null if it is unreadable."""
-    allow_repeated_names(collections.sparkSession)
-    return collections.withColumn("elements", _parsed(payload))
+def with_elements(collections: DataFrame) -> DataFrame:
+    """Add `elements`: those of the collection in `payload`, or null if it is unreadable."""
+    return collections.withColumn("elements", _parsed_payload())
 
 
 def explode_with_position(
@@ -35,20 +37,22 @@ def explode_with_position(
     return exploded if outer else exploded.where(f"`{position}` IS NOT NULL")
 
 
-def split(
-    collections: DataFrame, payload: str = "payload", position: str = "doc_position"
-) -> DataFrame:
-    """One row per element of each readable collection, untyped, in the variant `element`."""
-    parsed = with_elements(collections, payload).drop(payload)
-    return explode_with_position(parsed, "elements", position, "element")
+def explode_structs(rows: DataFrame, array: str, position: str, outer: bool = False) -> DataFrame:
+    """`explode_with_position` for an array of structs, whose fields become columns."""
+    entries = explode_with_position(rows, array, position, "_entry", outer)
+    return entries.selectExpr("* EXCEPT (_entry)", "_entry.*")
 
 
-def shred(
-    collections: DataFrame, shape: Shape, payload: str = "payload", position: str = "doc_position"
-) -> DataFrame:
-    """One row per element of each readable collection, with the shape's typed columns."""
-    elements = split(collections, payload, position)
-    return elements.select("*", *element_columns(shape)).drop("element")
+def split(collections: DataFrame) -> DataFrame:
+    """One row per element of each readable `payload`, with the `element` for `Json` to read."""
+    parsed = with_elements(collections).drop("payload")
+    return explode_with_position(parsed, "elements", "doc_position", "element")
+
+
+def shred(collections: DataFrame, shape: Shape, position: str = "doc_position") -> DataFrame:
+    """One row per element of each readable `payload`, with the shape's typed columns."""
+    typed = collections.withColumn("_documents", typed_documents(shape)).drop("payload")
+    return explode_structs(typed, "_documents", position)
 
 
 def unnest(rows: DataFrame, *path: Array, outer: bool = False) -> DataFrame:
@@ -58,39 +62,42 @@ def unnest(rows: DataFrame, *path: Array, outer: bool = False) -> DataFrame:
     dropped, unless `outer` keeps it with nulls.
     """
     for array in path:
-        entries = explode_with_position(rows, array.column, array.position, "_entry", outer)
-        rows = entries.select("*", "_entry.*").drop("_entry")
+        rows = explode_structs(rows, array.column, array.position, outer)
     return rows
 
 
 @cache
-def element_columns(shape: Shape) -> tuple[Column, ...]:
-    """The shape's typed columns, read from the variant column `element`."""
-    return tuple(_typed(shape, Json(F.col("element")).property))
+def typed_documents(shape: Shape) -> Column:
+    """The `payload` as an array of structs with the shape's columns; null if it is unreadable."""
+    documents = parse_documents(F.col("payload"), _names(shape))
+    return F.transform(documents, lambda members: _with_values(shape, members, _typed_struct))
 
 
 @cache
 def typed_elements(shape: Shape) -> Column:
-    """The column `elements` as an array of typed structs, for rules about a whole collection."""
-    return F.transform("elements", lambda element: F.struct(*_typed(shape, Json(element).property)))
+    """The same from the column `elements`, with each untyped `element` as a further field."""
+
+    def typed(element: Column) -> Column:
+        untyped = element.alias("element")
+        return _open(shape, Json(element), lambda values: _typed_struct(values, untyped))
+
+    return F.transform("elements", typed)
 
 
 def inspect_scalars(shape: Shape, value: Json, inspect: Callable[[Scalar, Json], Column]) -> Column:
     """An array with `inspect`'s result at every place where the shape declares a scalar."""
 
-    def visit(members: Shape, properties: Properties) -> Column:
-        found = []
-        for member in members:
-            inner = properties(member.name)
-            if isinstance(member, Object):
-                found.append(visit(member.members, inner.property))
-            elif isinstance(member, Array):
-                found.append(F.flatten(_map_entries(member, inner, visit)))
-            else:
-                found.append(F.array(inspect(member, inner)))
-        return F.concat(*found)
+    def visit(values: Values) -> Column:
+        return F.concat(
+            *(
+                F.flatten(_map_entries(member, inner, visit))
+                if isinstance(member, Array)
+                else F.array(inspect(member, inner))
+                for member, inner in values
+            )
+        )
 
-    return visit(shape, value.property)
+    return _open(shape, value, visit)
 
 
 def first_missing(*shapes: Shape) -> Column:
@@ -101,28 +108,41 @@ def first_missing(*shapes: Shape) -> Column:
 
 
 @cache
-def _parsed(payload: str) -> Column:
-    return parse_collection(F.col(payload))
-
-
-def _typed(shape: Shape, properties: Properties) -> list[Column]:
-    columns = []
-    for member in shape:
-        value = properties(member.name)
-        if isinstance(member, Object):
-            columns += _typed(member.members, value.property)
-        elif isinstance(member, Array):
-            entries = _map_entries(member, value, lambda *entry: F.struct(*_typed(*entry)))
-            columns.append(entries.alias(member.column))
-        else:
-            columns.append(member.read(value).alias(member.column))
-    return columns
-
-
-def _map_entries(
-    array: Array, value: Json, convert: Callable[[Shape, Properties], Column]
-) -> Column:
-    entries = value.entries(dict.fromkeys(member.name for member in array.members))
-    return F.transform(
-        entries, lambda entry: convert(array.members, lambda name: Json(entry[name]))
-    )
+def _parsed_payload() -> Column:
+    return parse_collection(F.col("payload"))
+
+
+def _typed_struct(values: Values, *extra: Column) -> Column:
+    def read(member: Scalar | Array, value: Json) -> Column:
+        if isinstance(member, Array):
+            return _map_entries(member, value, _typed_struct)
+        return member.read(value)
+
+    return F.struct(*(read(member, value).alias(member.column) for member, value in values), *extra)
+
+
+def _open(shape: Shape, value: Json, use: Callable[[Values], Column]) -> Column:
+    return let(value.members(_names(shape)), lambda members: _with_values(shape, members, use))
+
+
+def _map_entries(array: Array, value: Json, use: Callable[[Values], Column]) -> Column:
+    entries = value.entries(_names(array.members))
+    return F.transform(entries, lambda members: _with_values(array.members, members, use))
+
+
+def _with_values(shape: Shape, members: Column, use: Callable[[Values], Column]) -> Column:
+    """`use` on a parsed object's values, in a scope where each embedded object is parsed once."""
+    if not shape:
+        return use([])
+    member, value = shape[0], pick(members, shape[0].name)
+
+    def then_the_rest(first: Values) -> Column:
+        return _with_values(shape[1:], members, lambda rest: use(first + rest))
+
+    if isinstance(member, Object):
+        return _open(member.members, value, then_the_rest)
+    return then_the_rest([(member, value)])
+
+
+def _names(shape: Shape) -> list[str]:
+    return list(dict.fromkeys(member.name for member in shape))

@@ -36,13 +36,13 @@ _JSON_TYPES = {
 
 
 def flatten(elements: DataFrame) -> DataFrame:
-    """Replace the variant `element` by one row per value in it, with its RFC 6901 pointer."""
+    """Replace each `element` by one row per value in it, with its RFC 6901 pointer."""
     columns = "pointer string, depth int, json_type string, scalar_text string, child_count int"
     return _expand(elements, _values, columns)
 
 
 def count_paths(elements: DataFrame) -> DataFrame:
-    """Replace the variant `element` by how often it has each path, such as `$.a[].b`, by type."""
+    """Replace each `element` by how often it has each path, such as `$.a[].b`, by type."""
     return _expand(elements, _path_counts, "path string, json_type string, occurrences bigint")
 
 
@@ -83,6 +83,14 @@ def _path_counts(root) -> list[tuple]:
     return [(*place, count) for place, count in Counter(found).items()]
 
 
+def _to_arrow(values: tuple, arrow_type: pa.DataType) -> pa.Array:
+    """As in Spark, half of a surrogate pair becomes '?'."""
+    try:
+        return pa.array(values, arrow_type)
+    except UnicodeEncodeError:
+        return pa.array([text and text.encode(errors="replace") for text in values], arrow_type)
+
+
 def _expand(elements: DataFrame, rows_of: Callable[[object], list], columns: str) -> DataFrame:
     """Give each element the rows that `rows_of` makes of it, beside its other columns."""
     carried = elements.drop("element").schema
@@ -92,7 +100,7 @@ def _expand(elements: DataFrame, rows_of: Callable[[object], list], columns: str
     def assemble(batch: pa.RecordBatch, sources: list[int], rows: list[tuple]) -> pa.RecordBatch:
         arrays = batch.drop_columns(["element"]).take(sources).columns
         for field, values in zip(arrow_fields, zip(*rows, strict=True), strict=True):
-            arrays.append(pa.array(values, field.type))
+            arrays.append(_to_arrow(values, field.type))
         return pa.record_batch(arrays, carried.names + added.names)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

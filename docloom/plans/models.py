@@ -130,30 +130,30 @@ class DocumentModel:
         """One typed row per document, and one row per unreadable collection.
 
         Rows that can't be used have a `reason` and their JSON in `raw`; other rows have neither.
-        `problem` may give further reasons, from the typed columns or the variant `element`.
+        `problem` may give further reasons, from the typed columns.
         """
-        parsed = shred.with_elements(collections)
-        parsed = parsed.withColumns(
+        parsed = shred.with_elements(collections).withColumns(
             {
-                "_readable": F.col("elements").isNotNull(),
-                "payload": F.when(F.col("elements").isNull(), F.col("payload")),
+                "_readable": F.expr("elements IS NOT NULL"),
+                "_unread": F.expr("if(elements IS NULL, payload, NULL)"),
+                "_typed": shred.typed_elements(self.shape),
             }
         )
-        rows = shred.explode_with_position(
-            parsed, "elements", "doc_position", "element", outer=True
-        ).where("doc_position IS NOT NULL OR NOT _readable")
+        rows = shred.explode_structs(parsed, "_typed", "doc_position", outer=True)
+        rows = self._identified(rows.where("doc_position IS NOT NULL OR NOT _readable"))
         element = Json(F.col("element"))
         lacking = shred.first_missing(self.shape)
         reason = (
-            F.when(F.col("payload") != "", "malformed")
+            F.when(F.col("_unread") != "", "malformed")
             .when(~F.col("_readable"), "no_payload")
             .when(~element.is_object(), "not_an_object")
             .otherwise(lacking if problem is None else F.coalesce(lacking, problem))
         )
-        raw = F.when(F.col("reason").isNotNull(), F.coalesce("payload", element.serialized()))
-        typed = self._identified(rows.select("*", *shred.element_columns(self.shape)))
-        screened = typed.withColumn("reason", reason).withColumn("raw", raw)
-        return screened.drop("payload", "_readable", "element")
+        raw = F.when(~F.col("_readable"), F.col("_unread")).when(
+            F.col("reason").isNotNull(), element.serialized()
+        )
+        screened = rows.withColumn("reason", reason).withColumn("raw", raw)
+        return screened.drop("payload", "elements", "element", "_readable", "_unread")
 
     def documents(self, collections: DataFrame) -> DataFrame:
         """One typed row per element of each readable collection, complete or not."""

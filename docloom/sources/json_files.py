@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.operators.shred import with_elements
+from docloom.operators.shred import typed_documents
 from docloom.plans.tables import BIGINT, STRING, Field, Table
 from docloom.runtime.filesystem import FileSystem
 from docloom.runtime.scratch import materialize
@@ -72,9 +72,8 @@ def scan_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     The unreadable ones are listed in the warehouse's `unreadable_files`.
     """
-    document_count = F.array_size("elements").cast("bigint")
-    counted = with_elements(files).withColumn("document_count", document_count)
-    report = materialize(counted.drop("payload", "elements"))
+    document_count = F.array_size(typed_documents(())).cast("bigint")
+    report = materialize(files.withColumn("document_count", document_count).drop("payload"))
     report = report.withColumn("readable", F.col("document_count").isNotNull())
     unreadable = UNREADABLE_FILES.complete(report.where("NOT readable"))
     warehouse.open(UNREADABLE_FILES).replace(unreadable)

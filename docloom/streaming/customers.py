@@ -127,14 +127,14 @@ def daily_counts(collections: DataFrame) -> DataFrame:
         return F.sum(F.coalesce(F.array_size(array), F.lit(0)))
 
     return (
-        shred.with_elements(collections)
+        collections.withColumn("typed", shred.typed_documents(shape))
         .groupBy("sender", F.coalesce("sent_at", "received_at").cast("date").alias("sent_day"))
         .agg(
             F.count("*").alias("collections"),
-            F.count_if(F.col("elements").isNull()).alias("unreadable"),
+            F.count_if(F.col("typed").isNull()).alias("unreadable"),
             F.count_if(F.expr("received_at > sent_at + INTERVAL 24 HOURS")).alias("late"),
-            total(F.col("elements")).alias("documents"),
-            total(F.filter(shred.typed_elements(shape), is_incomplete)).alias("incomplete"),
+            total(F.col("typed")).alias("documents"),
+            total(F.filter("typed", is_incomplete)).alias("incomplete"),
         )
     )
 

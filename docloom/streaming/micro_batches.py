@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from docloom.functions.json_values import allow_repeated_names
 from docloom.sources.warehouse import Marks, Warehouse
 
 
@@ -27,8 +26,6 @@ def start(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, {f"stream {query_id}": batch_number})
 
-    # A stream copies the session's settings when it starts.
-    allow_repeated_names(stream.sparkSession)
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
     writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -54,19 +54,18 @@ def with_verdicts(batches: DataFrame, ignore_case: bool = False) -> DataFrame:
         return entry["region"].isNull() | (F.length(entry["region"]) > width)
 
     verdict = (
-        F.when(F.col("elements").isNull(), "unreadable")
+        F.when(entries.isNull(), "unreadable")
         .when(F.exists(entries, has_bad_region), "bad_region")
         .when(F.exists(entries, lambda entry: entry["number"].isNull()), "no_number")
         .when(_has_conflict(entries, ignore_case), "conflict")
         .otherwise("accepted")
     )
     return (
-        shred.with_elements(batches.where(F.col("shape").isin("flat", "nested")))
+        batches.where(F.col("shape").isin("flat", "nested"))
         .withColumn("entries", _all_entries())
-        .withColumn("row_count", F.size(entries).cast("bigint"))
+        .withColumn("row_count", _entry_count())
         .withColumn("entries", sorted_distinct(entries))
         .withColumn("verdict", verdict)
-        .drop("elements")
     )
 
 
@@ -91,7 +90,7 @@ def quarantine_refused(verdicts: DataFrame, warehouse: Warehouse) -> None:
 def report_verdicts(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
     """One row per batch with its counts and verdict. The refused ones are quarantined."""
     verdicts = _without_accepted_payloads(with_verdicts(batches))
-    verdicts = verdicts.withColumn("distinct_rows", F.size("entries").cast("bigint"))
+    verdicts = verdicts.withColumn("distinct_rows", _entry_count())
     verdicts = materialize(verdicts.drop("entries"))
     quarantine_refused(verdicts, warehouse)
     return verdicts.select("batch_id", "shape", "row_count", "distinct_rows", "verdict").distinct()
@@ -118,12 +117,16 @@ def _without_accepted_payloads(verdicts: DataFrame) -> DataFrame:
     return verdicts.withColumn("payload", F.when(F.col("verdict") != "accepted", F.col("payload")))
 
 
+def _entry_count() -> Column:
+    return F.expr("coalesce(array_size(entries), 0L)")
+
+
 def _entry(region: Column, number: Column, word: Column) -> Column:
     return F.struct(region.alias("region"), number.alias("number"), word.alias("word"))
 
 
 def _all_entries() -> Column:
-    """A batch's entries in either shape. A nested document without any gives one of nulls."""
+    """A readable batch's entries. A nested document without any gives one of nulls."""
 
     def tagged(region: Column, entries: Column) -> Column:
         return F.transform(entries, lambda entry: _entry(region, entry["number"], entry["word"]))
@@ -133,9 +136,9 @@ def _all_entries() -> Column:
         padded = F.when(F.size(sequence) > 0, sequence).otherwise(F.array(F.lit(None)))
         return tagged(document["region"], padded)
 
-    flat = tagged(F.col("region"), shred.typed_elements(FLAT_ENTRY))
-    nested = flat_map(shred.typed_elements(NESTED_DOCUMENT), of_document)
-    return F.coalesce(F.when(F.col("shape") == "flat", flat).otherwise(nested), F.array())
+    flat = tagged(F.col("region"), shred.typed_documents(FLAT_ENTRY))
+    nested = flat_map(shred.typed_documents(NESTED_DOCUMENT), of_document)
+    return F.when(F.col("shape") == "flat", flat).otherwise(nested)
 
 
 def _has_conflict(entries: Column, ignore_case: bool) -> Column:

@@ -9,6 +9,8 @@ from docloom.runtime.session import build_session, changed_settings
 from docloom.sources.warehouse import Warehouse
 from tests import samples
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +20,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            # No result may depend on the session's time zone.
+            "spark.driver.defaultJavaOptions": QUICK_COMPILER,
+            # No result may depend on the JVM's default charset or on the session's time zone.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
     )

@@ -5,13 +5,13 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from docloom.functions.json_values import Json
 from docloom.operators import shred, tree
-from docloom.plans.shapes import Date, Fragment, Integer, PaddedText, Text, Timestamp
+from docloom.plans.shapes import Array, Date, Fragment, Integer, PaddedText, Text, Timestamp
 from docloom.sources.literals import literal_rows
 from tests import by_hand
 from tests.support import rows
@@ -28,7 +28,9 @@ ELEMENT_COUNTS = {
 UNREADABLE = [
     *(None, "", " ", "null", "7", '"[1]"', "true", "<html></html>"),
     *("[1", "[[1]", '[{"a": 1}, {"a":', "[1]]", "[1] x", "[1],[2]", "[1],[0]]", "{},{}", "{}{}"),
-    *("[1,]", "['a']", "[NaN]", "[01]", "[01.5]", "[1.]", "[+1]", "{1.5: 2}", "{a: 1}", "[/**/1]"),
+    *('[1],["seal"]]', '[{}],[{"seal": 1}]]', '{"seal": [}]}', '["cut', '["cut\\'),
+    *("[01.5]", "[1., 1.5]", "[+1.5]", "[--1.5]", "[1.5.5]", "[1 1.5]", '["a"1.5]'),
+    *("[1,]", "['a']", "[NaN]", "[01]", "{1.5: 2.5}", "{a: 1}", "[/**/1]"),
     *('["a\tb"]', '["\\x"]', "\ufeff[1]", "\x0c[1]", "[1]\x00"),
 ]
 
@@ -40,7 +42,8 @@ def payloads(spark, texts):
 def test_only_whole_arrays_and_objects_are_readable(spark):
     expected = {**ELEMENT_COUNTS, **dict.fromkeys(UNREADABLE)}
     parsed = shred.with_elements(payloads(spark, expected))
-    assert dict(parsed.select("payload", F.array_size("elements")).collect()) == expected
+    for elements in (F.col("elements"), shred.typed_documents((Text("seal"),))):
+        assert dict(parsed.select("payload", F.array_size(elements)).collect()) == expected
 
 
 READINGS = [
@@ -52,6 +55,8 @@ READINGS = [
             '"😀é😀é😀"': "😀é😀é",
             '"\\ud83d\\ude00\\ud83d"': "😀?",
             '"{}"': "{}",
+            '"\\u005b1]"': "[1]",
+            '"\\"["': '"[',
             '"null"': "null",
             "1.50": "1.50",
             "1E3": "1E3",
@@ -96,6 +101,11 @@ def test_typed_readings(spark, scalar, expected):
     assert {value: read[index] for index, value in enumerate(expected)} == expected
 
 
+def test_a_fraction_elsewhere_in_the_collection_changes_no_other_value(spark):
+    read = shred.shred(payloads(spark, ['[{"v": 7}, {"v": 7.5}, {"v": "#7"}]']), (Integer("v"),))
+    assert [row.v for row in read.collect()] == [7, None, None]
+
+
 def test_property_names_may_hold_any_character(spark):
     names = ["a b", "a.b", 'say "a"', "it's", "a[0]", "why?", "é"]
     shape = tuple(Integer(name, f"c{index}") for index, name in enumerate(names))
@@ -105,18 +115,22 @@ def test_property_names_may_hold_any_character(spark):
 
 
 def test_json_types_tell_strings_from_what_they_look_like(spark):
-    payload = '[7, "7", 1.5, "1.5", true, "true", null, "", [], {}]'
+    payload = '[7, "7", 1.5, "1.5", true, "true", null, "{}", [], {}]'
     elements = shred.split(payloads(spark, [payload]))
     types = [row[0] for row in elements.select(Json(F.col("element")).json_type()).collect()]
     assert " ".join(types) == "number string number string boolean string null string array object"
 
 
+def storable(text):
+    return text and text.encode(errors="replace").decode()
+
+
 def spelt(value) -> str:
     """Canonical text that tells a number's spelling from a string, as far as UTF-8 can hold it."""
     if isinstance(value, by_hand.Number):
         return str(value)
     if isinstance(value, str):
-        return repr(value.encode(errors="replace"))
+        return repr(storable(value))
     if isinstance(value, dict):
         return "{" + ",".join(sorted(f"{spelt(name)}:{spelt(value[name])}" for name in value)) + "}"
     if isinstance(value, list):
@@ -127,7 +141,7 @@ def spelt(value) -> str:
 NUMBERS = st.from_regex(
     r"-?(0|[1-9][0-9]{0,40})(\.[0-9]{1,25})?([eE][-+]?[0-9]{1,3})?", fullmatch=True
 )
-STRINGS = st.text('a"\\/~1.5e,]} \n\x00é😀', max_size=8).map(json.dumps)
+STRINGS = st.text('a"\\/~1.5e,[{]} \n\x00é😀', max_size=8).map(json.dumps)
 JSON_TEXT = st.recursive(
     NUMBERS | STRINGS | st.sampled_from(["true", "false", "null"]),
     lambda inner: st.lists(inner, max_size=4).map(lambda items: f"[{' , '.join(items)}]")
@@ -140,7 +154,11 @@ MUTATED = st.tuples(JSON_TEXT, st.integers(0, 30), st.sampled_from(["", *'[]{}",
     lambda case: f"[{case[0]}]"[: case[1]] + case[2] + f"[{case[0]}]"[case[1] + 1 :]
 )
 IN_BULK = settings(
-    max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    max_examples=15,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
 )
 
 
@@ -156,9 +174,26 @@ def test_splitting_agrees_with_a_strict_parser_and_keeps_every_value(spark, text
     }
 
 
+@IN_BULK
+@given(st.lists(JSON_TEXT | MUTATED, min_size=40, max_size=60))
+def test_typed_reading_agrees_with_a_strict_parser(spark, values):
+    texts = [f'[{{"v": {v}, "list": {v}}}, {{"list": {{"v": {v}}}}}]' for v in values]
+    shape = (Text("v"), Integer("v", "n"), Array("list", "list", (Text("v"),)))
+    read = shred.shred(payloads(spark, texts), shape).collect()
+    assert {(id_, place): (v, n, [e.v for e in inner]) for id_, place, v, n, inner in read} == {
+        (id_, place): (
+            storable(by_hand.text(doc, "v")),
+            by_hand.integer(doc, "v"),
+            [storable(by_hand.text(e, "v")) for e in by_hand.entries(by_hand.get(doc, "list"))],
+        )
+        for id_, text in enumerate(texts)
+        for place, doc in enumerate(by_hand.elements(text) or [])
+    }
+
+
 def test_flatten_reaches_any_depth_and_escapes_pointers(spark):
     deep = '{"a":' * 300 + "1.50" + "}" * 300
-    values = tree.flatten(shred.split(payloads(spark, [deep, '{"a/b~": [null, "x"]}'])))
+    values = tree.flatten(shred.split(payloads(spark, [deep, '{"a/b~": [null, "x\\ud83d"]}'])))
     columns = ("pointer", "json_type", "scalar_text", "child_count")
     assert rows(values.where("depth = 300"), *columns) == {("/a" * 300, "number", "1.50", None): 1}
     assert rows(values.where("id = 1"), *columns) == Counter(
@@ -166,6 +201,6 @@ def test_flatten_reaches_any_depth_and_escapes_pointers(spark):
             ("", "object", None, 1),
             ("/a~1b~0", "array", None, 2),
             ("/a~1b~0/0", "null", None, None),
-            ("/a~1b~0/1", "string", "x", None),
+            ("/a~1b~0/1", "string", "x?", None),
         ]
     )

@@ -22,9 +22,11 @@ def shuffles(frame) -> int:
 
 
 def assert_parses_once_in_the_jvm(frame):
-    text = plan(frame)
-    assert text.count("from_json(") == 1
-    assert not re.search("Python|InArrow|InPandas", text)
+    """Only one step of the plan works on the payload's text, and no filter parses anything."""
+    steps = re.split(r"\n *\+- ", plan(frame))
+    assert sum("replace(payload" in step for step in steps) == 1
+    assert not any(re.match(r"(\*\(\d+\) )?Filter", step) and "from_json" in step for step in steps)
+    assert not re.search("Python|InArrow|InPandas", "".join(steps))
 
 
 @pytest.mark.parametrize(
