@@ -11,6 +11,7 @@ A stop at any point leaves every table readable and every inserted row with its
 the import again completes it, and running a finished one adds nothing.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from graphlib import TopologicalSorter
 
@@ -75,6 +76,7 @@ class _Import:
             warehouse.spark, lambda: stage(model, collections, warehouse), self._find_free_ids
         )
         self._documents = self._staged.where("reason IS NULL").drop("reason", "raw")
+        self._is_small_batch = fits_broadcast(self._staged)
 
     def draft_new_rows(self) -> None:
         """Run the loads side by side, each after the loads of the tables that it looks up."""
@@ -121,10 +123,9 @@ class _Import:
     def _draft(self, load: Load) -> None:
         table = load.table
         order = ["collection_id", *load.feed.positions]
-        offers, stored = self._offers(load, order), self._stored[table.name]
-        if fits_broadcast(self._staged) and not fits_broadcast(stored):
-            stored = possibly_matching(stored, offers, load.match_on)
-        new = new_rows(offers, stored, load.match_on, order, load.keep)
+        offers = self._offers(load, order)
+        stored = self._relevant(self._stored[table.name], offers, load.match_on)
+        new = new_rows(self._resolved(load, offers), stored, load.match_on, order, load.keep)
         unstored = [key for key in table.all_keys if set(load.match_on) <= set(key)]
         if table.generated_key and table.id_column not in new.columns:
             new = with_unique_ids(new, table.id_column, self._free_ids[table.name])
@@ -137,7 +138,7 @@ class _Import:
             self._drafts[table.name], self._new[table.name] = draft, written
 
     def _offers(self, load: Load, order: list[str]) -> DataFrame:
-        """The feed's accepted rows, cut down to their order and the columns of the table."""
+        """The feed's accepted rows, cut down to their order and what the table needs of them."""
         rows = load.feed.accepted(self._documents)
         given = set(rows.columns)
         values = {
@@ -145,13 +146,24 @@ class _Import:
             for each in load.table.fields
             if each.name in (load.match_on if each.computed else given)
         }
-        natural = [lookup.on for lookup in load.lookups if lookup.on not in values]
-        others = {name: f"`{name}`" for name in order + natural}
-        rows = rows.selectExpr(*(others | values).values())
+        others = {name: f"`{name}`" for name in order + [each.on for each in load.lookups]}
+        return rows.selectExpr(*(others | values).values())
+
+    def _resolved(self, load: Load, offers: DataFrame) -> DataFrame:
+        """The offers with surrogate keys in place of the values that the load looks up."""
+        resolved = offers
         for lookup in load.lookups:
-            known = self._after(lookup.table.name)
-            rows = resolve_keys(rows, known, lookup.on, lookup.table.id_column)
-        return rows.drop(*natural)
+            known = self._relevant(self._after(lookup.table.name), offers, [lookup.on])
+            resolved = resolve_keys(resolved, known, lookup.on, lookup.table.id_column)
+        natural = {lookup.on for lookup in load.lookups}
+        return resolved.drop(*natural.difference(load.table.columns))
+
+    def _relevant(self, stored: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """For a small batch and a large table, only the stored rows that it could match."""
+        keys = [key for key in keys if key in offers.columns]
+        if keys and self._is_small_batch and not fits_broadcast(stored):
+            return possibly_matching(stored, offers, keys)
+        return stored
 
     def _find_free_ids(self) -> dict[str, int]:
         used = {

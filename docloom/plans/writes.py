@@ -67,7 +67,7 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 
 def _check_source(table: Table, source: DataFrame) -> None:
-    """A source row may be partial, so only its key and its widths can be judged on their own."""
+    """A source row may be partial, so only its key and its widths can be checked on their own."""
     partial = replace(table.with_each_field(required=False, parent=None), unique=(), checks={})
     enforce(violations([partial], {table.name: table.complete(source)}))
 
