@@ -4,11 +4,11 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from docloom.customers import imports
+from docloom.customers import cleanup, directory, imports
 from docloom.customers.documents import COLLECTIONS
 from docloom.customers.export import customer_documents
 from docloom.customers.model import CUSTOMERS
-from docloom.customers.tables import TABLES
+from docloom.customers.tables import PERSON, TABLES
 from docloom.plans.loader import import_collections
 from docloom.runtime.session import build_session
 from docloom.sources.catalog import create_database
@@ -51,6 +51,17 @@ def stream_customers(warehouse: Warehouse, args: Arguments) -> None:
     start_import(collections, warehouse, interval=args.interval).awaitTermination()
 
 
+def clean_customers(warehouse: Warehouse, _args: Arguments) -> None:
+    """Merge places that are stored twice, and then remove repeated periods."""
+    cleanup.merge_addresses(warehouse)
+    cleanup.remove_repeats(warehouse).groupBy("table_name").count().orderBy("table_name").show()
+
+
+def write_directory(warehouse: Warehouse, args: Arguments) -> None:
+    """Write the people in name order, for quick searches by name."""
+    directory.write_directory(warehouse.read(PERSON), args.output)
+
+
 def export_customers(warehouse: Warehouse, args: Arguments) -> None:
     """Write one JSON document per stored person."""
     tables = {table.name: warehouse.read(table) for table in TABLES}
@@ -102,11 +113,17 @@ def export_words(warehouse: Warehouse, args: Arguments) -> None:
     export_files(warehouse.read(WORDS), args.output)
 
 
+def compact(warehouse: Warehouse, args: Arguments) -> None:
+    """Rewrite a table that many small loads have left in many folders."""
+    warehouse.find(args.table).compact()
+
+
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the stored tables"},
     "--input": {"required": True, "help": "file or folder to read"},
     "--output": {"required": True, "help": "new folder to write"},
     "--namespace": {"required": True, "help": "catalog database"},
+    "--table": {"required": True, "help": "name of a stored table"},
     "--load-time": {"type": datetime.fromisoformat, "help": "for the audit columns; default: now"},
     "--interval": {"help": "keep running, as in '5 minutes'; default: end when caught up"},
     "--regions": {"nargs": "+", "default": LISTED_REGIONS, "help": "one per column"},
@@ -117,6 +134,8 @@ _COMMANDS: dict[Callable[[Warehouse, Arguments], None], tuple[str, ...]] = {
     import_customers: ("--input", "--load-time"),
     import_customer_files: ("--input", "--load-time"),
     stream_customers: ("--input", "--interval"),
+    clean_customers: (),
+    write_directory: ("--output",),
     export_customers: ("--output",),
     publish_customers: ("--namespace", "--output"),
     adopt_words: ("--input",),
@@ -126,6 +145,7 @@ _COMMANDS: dict[Callable[[Warehouse, Arguments], None], tuple[str, ...]] = {
     stream_word_files: ("--input", "--interval"),
     pivot_words: ("--output", "--regions"),
     export_words: ("--output",),
+    compact: ("--table",),
 }
 
 

@@ -5,7 +5,7 @@ Each takes one pass over the JSON and shuffles only partial aggregates or sketch
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.customers import documents as doc
@@ -32,7 +32,6 @@ MEASURED_COLUMNS = (
 )
 
 _HLL_BITS = 14
-_PERCENTILE_ACCURACY = 2_000
 _TRACKED_NOTES = 4_000
 _SKETCH_MERGERS = 512
 
@@ -85,25 +84,34 @@ def coercion_audit(collections: DataFrame) -> DataFrame:
 
 
 def length_percentiles(collections: DataFrame) -> DataFrame:
-    """The uncut lengths of the free-text properties. Percentiles are within 0.05% in rank."""
+    """The uncut lengths of the free-text properties.
+
+    The percentiles are read off a histogram with a bin for each length. That is as small as a
+    quantile sketch and cheaper to fill, and it has no error.
+    """
 
     def length(scalar: Scalar, value: Json) -> Column:
         characters = F.when(value.json_type() == "string", F.length(value.text()))
         return F.struct(F.lit(scalar.name).alias("property"), characters.alias("length"))
 
     shape = narrowed(doc.CUSTOMER, MEASURED_COLUMNS)
-    percentiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("length", list(percentiles.values()), _PERCENTILE_ACCURACY)
-    return (
+    histogram = (
         shred.split(collections)
         .select(F.inline(shred.inspect_scalars(shape, Json(F.col("element")), length)))
         .where(F.col("length").isNotNull())
+        .groupBy("property", "length")
+        .count()
+    )
+    bins = Window.partitionBy("property")
+    share = F.sum("count").over(bins.orderBy("length")) / F.sum("count").over(bins)
+    percentiles = (
+        F.min(F.when(F.col("share") >= percent / 100, F.col("length"))).alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    )
+    return (
+        histogram.withColumn("share", share)
         .groupBy("property")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.max("length").alias("max_length"),
-            *(estimates[index].alias(name) for index, name in enumerate(percentiles)),
-        )
+        .agg(F.sum("count").alias("occurrences"), F.max("length").alias("max_length"), *percentiles)
     )
 
 

@@ -8,7 +8,7 @@ Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import salted_join
@@ -45,7 +45,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(column: str):
+    def rank(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     nearest = edges.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("best"))

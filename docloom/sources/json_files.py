@@ -7,8 +7,9 @@ import math
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from docloom.operators.shred import typed_documents
 from docloom.plans.tables import BIGINT, STRING, Field, Table
@@ -100,7 +101,7 @@ def write_json_arrays(
     writer.options(encoding="UTF-16LE", lineSep="\n", maxRecordsPerFile=1).text(folder)
 
 
-def _binary_files(reader, folder: str) -> DataFrame:
+def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return reader.option("recursiveFileLookup", True).load(folder)
 

@@ -49,14 +49,18 @@ class Warehouse:
         """The newest version of a table. One that was never written is empty."""
         return StoredTable(self, table)
 
-    def read(self, table: Table | str) -> DataFrame:
-        """A table's declared columns or, given only its name, those that it was stored with."""
-        if isinstance(table, Table):
-            return self.open(table).read().select(*table.columns)
-        stored = self.open(Table(table, ()))
+    def find(self, name: str) -> "StoredTable":
+        """Open an existing table by its name alone, with the columns that it was stored with."""
+        stored = self.open(Table(name, ()))
         if not stored.version:
-            raise LookupError(f"{self.root} has no table {table}")
-        return stored.read()
+            raise LookupError(f"{self.root} has no table {name}")
+        return stored
+
+    def read(self, table: Table | str) -> DataFrame:
+        """The rows of a declared table, or of a stored one by name."""
+        if isinstance(table, str):
+            return self.find(table).read()
+        return self.open(table).read().select(*table.columns)
 
     def read_since(self, earlier: "StoredTable") -> DataFrame:
         """A table as it is now, with `is_new` for the rows appended after an earlier version."""

@@ -5,6 +5,8 @@ with the last non-null word that was offered for it, so any number of them takes
 one merge.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +90,7 @@ def merge_ignoring_case(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored = warehouse.open(WORDS)
     key = ["number", "region_key"]
 
-    def one_per_key(rows: DataFrame, pick, *order: str) -> DataFrame:
+    def one_per_key(rows: DataFrame, pick: Callable, *order: str) -> DataFrame:
         groups = rows.groupBy("number", fold(F.col("region")).alias("region_key"))
         picked = groups.agg(pick(F.struct(*order, "region", "word")).alias("row"))
         return picked.select(*key, "row.region", "row.word")

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from docloom.operators.skew import MIN_ROWS_SETTING
 from docloom.runtime.session import build_session, changed_settings
 from docloom.sources.warehouse import Warehouse
 from tests import samples
+from tests.support import AS_IF_LARGE
 
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
 
@@ -15,7 +15,7 @@ QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -52,11 +52,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the plans of large ones: salted, shuffled and in many partitions."""
-    large = {
-        MIN_ROWS_SETTING: "2",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with changed_settings(spark, large):
+    with changed_settings(spark, AS_IF_LARGE):
         yield

@@ -8,8 +8,16 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
+from docloom.operators.skew import MIN_ROWS_SETTING
 from docloom.sources.literals import literal_rows
 
+# Settings that give small inputs the plans of large ones: salted, shuffled and in many partitions.
+AS_IF_LARGE = {
+    MIN_ROWS_SETTING: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def rows(frame, *columns) -> Counter:
     """A frame's rows as a multiset of tuples."""

@@ -40,3 +40,19 @@ def test_words_are_adopted_merged_and_cross_tabulated(run, warehouse, dirty_dir,
     stored = rows(warehouse.read(WORDS), "number", "region", "word")
     assert sorted(stored.elements()) == sorted(row[:3] for row in expected)
     assert pq.read_table(tmp_path / "report").column_names == ["number", "ile", "ne_thessock"]
+
+
+def test_a_second_cleaning_changes_nothing(run, warehouse, dirty_dir, dirty_tables):
+    def content():
+        return {name: rows(warehouse.read(name)) for name in ("address", "abode", "phone")}
+
+    run("adopt-customers", "--input", dirty_dir)
+    run("clean-customers")
+    cleaned = content()
+    assert all(0 < len(cleaned[name]) < len(dirty_tables[name]) for name in cleaned)
+    removed = {row["address_id"] for row in dirty_tables["address"]}
+    removed -= {address_id for address_id, *_ in cleaned["address"]}
+    assert not removed & {address_id for _, _, address_id, *_ in cleaned["abode"]}
+    run("compact", "--table", "abode")
+    run("clean-customers")
+    assert content() == cleaned

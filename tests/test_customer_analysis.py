@@ -1,6 +1,7 @@
 """Estimates within their stated errors, suggestions on held-out rows, exports and searches."""
 
 import json
+import os
 import re
 from collections import Counter, defaultdict
 
@@ -13,6 +14,12 @@ from tests import by_hand
 from tests.support import plan, read_records, rows, run_sql, table_frame
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def data_dir(request):
+    """Sketches only start to lose detail on the larger folder."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def test_distinct_key_estimates_are_within_five_percent(spark, data_dir):
     _, counted = run_sql(data_dir, definition("distinct_key_counts"))
     exact = {name: counts for name, *counts in counted}
@@ -55,7 +62,6 @@ def last_word_but_one(address):
     return tuple(address.lower().split()[-2:-1])
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 @pytest.mark.parametrize(
     ("query", "table", "column", "simple_clue"),
     [
@@ -64,12 +70,11 @@ def last_word_but_one(address):
     ],
 )
 def test_suggestions_are_as_accurate_as_the_best_single_clue(
-    spark, data_dir, scale, query, table, column, simple_clue
+    spark, data_dir, query, table, column, simple_clue
 ):
-    folder = data_dir.removesuffix("sf0.01") + scale
-    stored = read_records(folder, table.name)
+    stored = read_records(data_dir, table.name)
     text_of = {row[table.id_column]: row[column] for row in stored if row[column] is not None}
-    suggested = query(spark, folder).collect()
+    suggested = query(spark, data_dir).collect()
     assert sorted(row[0] for row in suggested) == sorted(text_of)
     overall, by_clue = Counter(), defaultdict(Counter)
     for row_id, label, role, _ in sorted(suggested, key=lambda row: row[1] or ""):

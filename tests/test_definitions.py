@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from inspect import getmembers, isfunction
 
 import pytest
@@ -9,9 +10,10 @@ import pytest
 from docloom.customers import load_queries
 from docloom.customers import queries as customer_queries
 from docloom.definitions import DEFINED, definition
+from docloom.runtime.session import changed_settings
 from docloom.streaming import queries as stream_queries
 from docloom.words import queries as word_queries
-from tests.support import rows, run_sql
+from tests.support import AS_IF_LARGE, run_sql
 
 QUERIES = {
     name: function
@@ -29,8 +31,29 @@ JSON_COLUMNS = {
 }
 
 
-def assert_matches_definition(spark, name, data_dir):
-    columns, expected = run_sql(data_dir, definition(name))
+@pytest.fixture(
+    scope="module",
+    params=[("data_dir", {}), ("dirty_dir", AS_IF_LARGE)],
+    ids=["sample_data", "dirty_data_as_if_large"],
+)
+def finished(request, spark):
+    """A data folder, and the outcome of each selected query on it. They run side by side."""
+    folder, settings = request.param
+    folder = request.getfixturevalue(folder)
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow().to_pylist()
+
+    with changed_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return folder, {name: pool.submit(run, name) for name in names}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_definition(finished, name):
+    folder, outcomes = finished
+    columns, expected = run_sql(folder, definition(name))
 
     def comparable(row):
         return tuple(
@@ -40,16 +63,6 @@ def assert_matches_definition(spark, name, data_dir):
             for column, value in zip(columns, row, strict=True)
         )
 
-    actual = rows(QUERIES[name](spark, data_dir), *columns).elements()
+    actual = ([row[column] for column in columns] for row in outcomes[name].result())
     assert expected, "the input must give the query something to return"
     assert Counter(map(comparable, actual)) == Counter(map(comparable, expected))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_data(spark, data_dir, name):
-    assert_matches_definition(spark, name, data_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_dirty_data_with_the_plans_for_large_inputs(spark, dirty_dir, as_if_large, name):
-    assert_matches_definition(spark, name, dirty_dir)

@@ -41,7 +41,7 @@ def assert_parses_once_in_the_jvm(frame):
         (validation.over_wide_values, 0),
         (validation.repeated_keys, 0),
         (profiling.coercion_audit, 1),
-        (profiling.length_percentiles, 1),
+        (profiling.length_percentiles, 2),
         (profiling.distinct_key_estimates, 1),
         (profiling.standard_notes, 2),
         (daily_counts, 1),
