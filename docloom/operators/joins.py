@@ -52,7 +52,7 @@ def salted_join(
     hot = None if fits_broadcast(right) else find_hot_keys(left if like is None else like, keys)
     if not hot:
         return join_on(left, right, keys, how, nulls_match)
-    left, right = _salt(left, right, hot)
+    left, right = salt_sides(left, right, hot)
     return join_on(left, right, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
@@ -66,19 +66,22 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     if not crowded:
         return join_on(left, right, keys)
     tile = [*keys, "_salt"]
-    left, right = _salt(left, right, crowded)
+    left, right = salt_sides(left, right, crowded)
     tiles = left.repartition(shuffle_partitions(left.sparkSession), *tile)
     return tiles.join(right.hint("merge"), tile).drop("_salt")
 
 
-def _salt(left: DataFrame, right: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
-    """The salt is a hash of the whole left row, so a retried task makes the same choice.
+def salt_sides(
+    cut: DataFrame, copied: DataFrame, hot: HotKeys, column: str = "_salt"
+) -> tuple[DataFrame, DataFrame]:
+    """Add a join column that cuts one side's hot keys into pieces and copies the other's to each.
 
-    Left rows should therefore carry an id or a position that tells copies apart.
+    The salt is a hash of the whole row, so a retried task makes the same choice. The rows that
+    are cut should therefore carry an id or a position that tells copies apart.
     """
-    if left.select(*hot.keys).dtypes != right.select(*hot.keys).dtypes:
+    if cut.select(*hot.keys).dtypes != copied.select(*hot.keys).dtypes:
         raise TypeError(f"the keys {list(hot.keys)} must have the same types on both sides")
     pieces = hot.piece_count()
     salt = F.when(hot.contains_row(), F.pmod(F.xxhash64("*"), pieces)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))
-    return left.withColumn("_salt", salt), right.withColumn("_salt", every_salt)
+    return cut.withColumn(column, salt), copied.withColumn(column, every_salt)

@@ -6,7 +6,9 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docloom.operators.joins import join_on, salted_join
+from docloom.operators.joins import join_on, salt_sides, salted_join
+from docloom.operators.skew import find_hot_keys
+from docloom.runtime.sizes import fits_broadcast
 
 
 class Keep(Enum):
@@ -72,9 +74,13 @@ def resolve_keys(rows: DataFrame, lookup: DataFrame, on: str, id_column: str) ->
     """Add the surrogate key of each lookup row that has the row's value in `on`.
 
     A null value gets a null key, and a row with an unknown value is dropped. Many rows share one
-    lookup row by design, so the join is salted.
+    lookup row by design, and a dirty lookup may repeat a value, so both sides can be salted.
     """
-    resolved = salted_join(rows, lookup.select(on, id_column), [on], "left")
+    known, keys = lookup.select(on, id_column).dropna(subset=on), [on]
+    if not fits_broadcast(known) and (repeated := find_hot_keys(known, [on])):
+        known, rows = salt_sides(known, rows, repeated, "_tile")
+        keys.append("_tile")
+    resolved = salted_join(rows, known, keys, "left").drop("_tile")
     return resolved.where(F.col(id_column).isNotNull() | F.col(on).isNull())
 
 

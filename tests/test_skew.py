@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import join_on, salted_join, tiled_join
+from docloom.operators.merge import resolve_keys
 from docloom.operators.sequences import Sequences, max_before, min_after, sum_before
 from docloom.operators.skew import find_hot_keys
 from docloom.runtime.session import changed_settings
@@ -66,6 +67,14 @@ def test_a_tiled_join_spreads_the_output_of_one_key(spark):
     assert largest_share(pairs) < 0.5
 
 
+def test_a_lookup_full_of_copies_is_spread_too(spark):
+    offers, lookup = skewed(spark, 3), skewed(spark, 300_000).withColumnRenamed("id", "found")
+    with changed_settings(spark, MANY_PARTITIONS):
+        resolved = resolve_keys(offers, lookup, "key", "found")
+        assert largest_share(resolved) < 0.25
+        assert rows(resolved) == rows(offers.join(lookup, "key", "left"))
+
+
 def test_running_aggregates_equal_plain_windows(spark, as_if_large):
     columns = ("key % 20 AS key", "nullif(id * id, 0) AS at", "nullif(id % 7, 3) AS v")
     events = skewed(spark, 900).dropna().selectExpr(*columns)

@@ -39,6 +39,16 @@ def test_batches_can_come_in_any_order_and_any_number_of_times(spark, warehouse)
         assert dict(merged.groupBy("action").count().collect()) == actions
 
 
+def test_one_collection_of_many_regions_reloads_and_pivots(spark, warehouse):
+    regions = reports.LISTED_REGIONS[:26] + ("Unlisted",)
+    documents = [(region, [(n, f"{region} {n}") for n in range(1, 21)]) for region in regions]
+    words = merges.reload(table_frame(spark, BATCHES, [nested_batch(1, *documents)]), warehouse)
+    assert words.count() == 27 * 20
+    assert [tuple(row) for row in reports.cross_tab(words).collect()] == [
+        (n, *(f"{region} {n}" for region in regions[:26]), *[""] * 7) for n in range(1, 21)
+    ]
+
+
 def test_rows_are_merged_as_json_with_the_flat_width(spark, warehouse):
     entries = [(1, "w" * 25), (500, ""), (500, "")]
     corrections = literal_rows(spark, entries, "number long, word string")
