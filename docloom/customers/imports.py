@@ -113,17 +113,17 @@ def table_counts(tables: Mapping[str, DataFrame], **counts: str) -> DataFrame:
     return groups.agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
 
 
-def growth(before: Iterable[StoredTable], warehouse: Warehouse) -> DataFrame:
-    """For each table: its rows before and now, and how many people the inserted ones concern."""
-    tables, without_people = {}, []
-    for old in before:
-        rows = warehouse.read_since(old)
-        if "person_id" not in old.table.columns:
-            without_people.append(old.table.name)
-            rows = rows.withColumn("person_id", F.lit(None))
-        tables[old.table.name] = rows.select("is_new", "person_id")
+def growth(versions: Iterable[StoredTable], warehouse: Warehouse) -> DataFrame:
+    """Each table's rows at an earlier version and now, and the people whom new ones concern."""
+    before = {old.table.name: old for old in versions}
+    without_people = [name for name, old in before.items() if "person_id" not in old.table.columns]
+
+    def flagged(name: str) -> DataFrame:
+        person = "NULL AS person_id" if name in without_people else "person_id"
+        return warehouse.read_since(before[name]).selectExpr("is_new", person)
+
     counts = table_counts(
-        tables,
+        dict(zip(before, map_together(warehouse.spark, flagged, before), strict=True)),
         rows_before="count_if(NOT is_new)",
         inserted="count_if(is_new)",
         rows_after="count(is_new)",

@@ -57,17 +57,16 @@ def violations(
     """
     claims = _Claims(tables, unstored_keys)
     made = union_all([claims.of_new_rows(name, rows) for name, rows in new.items()])
-    held = [claims.of_stored_rows(name, rows) for name, rows in (stored or {}).items()]
-    held = [rows for rows in held if rows is not None]
+    stored = {name: rows for name, rows in (stored or {}).items() if claims.must_look_up(name)}
     key = [F.xxhash64("scope", "key").alias("key_hash"), "scope", "key"]
     tallies = made.groupBy(*key).agg(
         F.expr("count_if(holds) AS holders"),
         F.expr("count(*) AS claims"),
         F.expr("min(rule) AS rule"),
     )
-    if held:
-        known = union_all(held)
-        if all(map(fits_broadcast, new.values())) and not all(map(fits_broadcast, stored.values())):
+    if stored:
+        known = union_all(claims.of_stored_rows(name, rows) for name, rows in stored.items())
+        if not fits_broadcast(known) and all(map(fits_broadcast, new.values())):
             known = possibly_matching(known, made, ["scope", "key"])
         known = known.select(*key).distinct().withColumn("known", F.lit(1))
         tallies = tallies.join(known, ["key_hash", "scope", "key"], "left")
@@ -113,11 +112,13 @@ class _Claims:
                 claims.append(_claim(scope, number, [column.name], f"`{column.name}` IS NOT NULL"))
         return _explode(rows, claims)
 
-    def of_stored_rows(self, name: str, rows: DataFrame) -> DataFrame | None:
-        """The stored keys that the new rows seen so far could clash with or need, if any."""
+    def must_look_up(self, name: str) -> list[tuple[str, ...]]:
+        """A table's stored keys that the new rows seen so far could clash with or need."""
+        return [key for key in self._tables[name].all_keys if (name, key) in self._keys_to_look_up]
+
+    def of_stored_rows(self, name: str, rows: DataFrame) -> DataFrame:
         table = self._tables[name]
-        keys = [key for key in table.all_keys if (name, key) in self._keys_to_look_up]
-        return _explode(rows, [self._holds(table, key) for key in keys]) if keys else None
+        return _explode(rows, [self._holds(table, key) for key in self.must_look_up(name)])
 
     def _holds(self, table: Table, key: Sequence[str]) -> str:
         number = self._key_number(table, key)

@@ -22,10 +22,10 @@ from docloom.operators.merge import new_rows, possibly_matching, resolve_keys
 from docloom.operators.numbering import next_ids, with_unique_ids
 from docloom.operators.reshape import union_all
 from docloom.plans import quarantine
-from docloom.plans.models import DocumentModel, Feed, Load
+from docloom.plans.models import DocumentModel, Load
 from docloom.runtime.parallel import map_together, run_together
 from docloom.runtime.sizes import fits_broadcast
-from docloom.sources.warehouse import Warehouse
+from docloom.sources.warehouse import StoredTable, Warehouse
 
 
 def import_collections(
@@ -67,16 +67,19 @@ class _Import:
         self._warehouse = warehouse
         self._load_time = load_time
         self._loaded = {load.table.name: load.table for load in model.loads}
-        self._tables = {table.name: warehouse.open(table) for table in model.tables_in_use()}
-        self._stored = {name: table.read() for name, table in self._tables.items()}
+        self._tables: dict[str, StoredTable] = {}
+        self._stored: dict[str, DataFrame] = {}
         self._drafts: dict[str, list[str]] = {}
         self._new: dict[str, DataFrame] = {}
         self._unstored_keys: set[tuple[str, tuple[str, ...]]] = set()
         self._staged, self._free_ids = run_together(
-            warehouse.spark, lambda: stage(model, collections, warehouse), self._find_free_ids
+            warehouse.spark, lambda: stage(model, collections, warehouse), self._open_tables
         )
-        self._documents = self._staged.where("reason IS NULL").drop("reason", "raw")
         self._is_small_batch = fits_broadcast(self._staged)
+        documents = self._staged.where("reason IS NULL").drop("reason", "raw")
+        feeds = list(dict.fromkeys(load.feed for load in model.loads))
+        feed_rows = map_together(warehouse.spark, lambda feed: feed.rows(documents), feeds)
+        self._feeds = dict(zip(feeds, feed_rows, strict=True))
 
     def draft_new_rows(self) -> None:
         """Run the loads side by side, each after the loads of the tables that it looks up."""
@@ -99,15 +102,10 @@ class _Import:
     def quarantine_rejects(self) -> None:
         model = self._model
         rejected = [quarantine.rejected_documents(model, self._staged)]
-        covered = [Feed()]
+        rejected += [quarantine.rejected_entries(model, *feed) for feed in self._feeds.items()]
         for load in model.loads:
-            if load.feed not in covered:
-                covered.append(load.feed)
-                rows = load.feed.rows(self._documents)
-                rejected.append(quarantine.rejected_entries(model, load.feed, rows))
             if load.passed_over:
-                accepted = load.feed.accepted(self._documents)
-                rows = load.passed_over(accepted, self._after(load.table.name))
+                rows = load.passed_over(self._accepted(load), self._after(load.table.name))
                 rejected.append(quarantine.rejected_entries(model, load.feed, rows))
         quarantine.record(model, self._warehouse, union_all(rejected))
 
@@ -139,7 +137,7 @@ class _Import:
 
     def _offers(self, load: Load, order: list[str]) -> DataFrame:
         """The feed's accepted rows, cut down to their order and what the table needs of them."""
-        rows = load.feed.accepted(self._documents)
+        rows = self._accepted(load)
         given = set(rows.columns)
         values = {
             each.name: each.typed_sql(each.computed or f"`{each.name}`")
@@ -165,7 +163,11 @@ class _Import:
             return possibly_matching(stored, offers, keys)
         return stored
 
-    def _find_free_ids(self) -> dict[str, int]:
+    def _open_tables(self) -> dict[str, int]:
+        """Fix the versions to work with, and return the first free id of each generated key."""
+        for table in self._model.tables_in_use():
+            self._tables[table.name] = self._warehouse.open(table)
+            self._stored[table.name] = self._tables[table.name].read()
         used = {
             name: [self._stored[name].select(table.id_column)]
             for name, table in self._loaded.items()
@@ -177,6 +179,9 @@ class _Import:
                     used[column.parent].append(self._stored[name].select(column.name))
         return next_ids(used)
 
+    def _accepted(self, load: Load) -> DataFrame:
+        return self._feeds[load.feed].where("reason IS NULL")
+
     def _after(self, name: str) -> DataFrame:
         stored = self._stored[name]
         return stored.unionByName(self._new[name]) if name in self._new else stored

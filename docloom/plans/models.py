@@ -23,7 +23,7 @@ class Feed:
     """
 
     path: tuple[Array, ...] = ()
-    rejects: Mapping[str, str] = field(default_factory=dict)
+    rejects: Mapping[str, str] = field(default_factory=dict, hash=False)
     where: str = "true"
 
     @property
