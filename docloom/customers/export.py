@@ -2,36 +2,40 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.customers import documents as doc
 from docloom.customers.tables import DETAIL_TABLES
 from docloom.functions.arrays import sum_over
-from docloom.operators.joins import salted_join
+from docloom.operators.joins import salt_sides, salted_join
 from docloom.operators.render import render
 from docloom.operators.reshape import nest, union_all
 from docloom.operators.skew import find_hot_keys
 
+# About 250 MB of JSON. A value can't exceed 2 GB, and one task has to build it.
+ENTRIES_PER_DOCUMENT = 2_000_000
 
-def customer_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
+
+def customer_documents(
+    tables: Mapping[str, DataFrame], entries_per_document: int = ENTRIES_PER_DOCUMENT
+) -> DataFrame:
     """Each person as a `document` that the import can read, with the number of its entries.
 
     Values are uncut, and entries follow the ids of their rows. Rows without a stored person, and
-    links to missing places or notes, are left out. Each array is gathered by `person_id`, so the
-    joins that assemble them need no further shuffle. A document is a single value: one person's
-    entries must fit in a task.
+    links to missing places or notes, are left out. A person with more entries than fit in one
+    document gets several, which share them out. All arrays are gathered by the same key, so the
+    joins that assemble them need no further shuffle.
     """
+    tables, key = _divided_into_documents(tables, entries_per_document)
     period = F.struct("start_date", "end_date")
     places = tables["address"].select("address_id", "full_address", "county")
     abodes = salted_join(tables["abode"], places, ["address_id"])
     links = tables["note_person"].withColumnRenamed("insertion_date", "note_date")
     notes = salted_join(links, tables["note"].select("note_id", "note"), ["note_id"])
-    worth_gathering = _may_have_a_person(tables)
     phones = (
         tables["phone"]
-        .where(worth_gathering)
-        .groupBy("person_id", "type_of_phone", "dialling_number")
+        .groupBy(*key, "type_of_phone", "dialling_number")
         .agg(F.min("phone_id").alias("phone_id"), nest(period, "phone_id").alias("periods"))
     )
     nested = tables["person"]
@@ -43,8 +47,7 @@ def customer_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
         (doc.PHONES, phones, "phone_id"),
     ):
         entries = nest(F.struct(*(member.column for member in array.members)), order_by)
-        gathered = rows.where(worth_gathering).groupBy("person_id").agg(entries.alias(array.column))
-        nested = nested.join(gathered, "person_id", "left")
+        nested = nested.join(rows.groupBy(*key).agg(entries.alias(array.column)), key, "left")
     columns = [array.column for array in doc.ARRAYS]
     return nested.withColumns({name: F.coalesce(name, F.array()) for name in columns}).select(
         "person_id",
@@ -54,8 +57,17 @@ def customer_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _may_have_a_person(tables: Mapping[str, DataFrame]) -> Column:
-    """False for null ids and for hot dangling ones, whose huge groups would only be discarded."""
-    used = union_all(tables[table.name].select("person_id") for table in DETAIL_TABLES.values())
-    placeholders = find_hot_keys(used, ["person_id"]).without(tables["person"])
-    return F.col("person_id").isNotNull() & ~placeholders.contains_row()
+def _divided_into_documents(
+    tables: Mapping[str, DataFrame], entries: int
+) -> tuple[dict[str, DataFrame], list[str]]:
+    """The tables with the columns that tell a row's document, and the names of those columns."""
+    names = [table.name for table in DETAIL_TABLES.values()]
+    details = {name: tables[name].where("person_id IS NOT NULL") for name in names}
+    holders = union_all(rows.select("person_id") for rows in details.values())
+    oversized = find_hot_keys(holders, ["person_id"], entries)
+    if not oversized:
+        return {**tables, **details}, ["person_id"]
+    divided = dict(tables)
+    for name, rows in details.items():
+        divided[name], divided["person"] = salt_sides(rows, tables["person"], oversized, "part")
+    return divided, ["person_id", "part"]
