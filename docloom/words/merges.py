@@ -90,15 +90,15 @@ def merge_ignoring_case(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored = warehouse.open(WORDS)
     key = ["number", "region_key"]
 
-    def one_per_key(rows: DataFrame, pick: Callable, *order: str) -> DataFrame:
+    def one_per_key(rows: DataFrame, pick: Callable, first: str) -> DataFrame:
+        others = [name for name in rows.columns if name not in ("number", first)]
         groups = rows.groupBy("number", fold(F.col("region")).alias("region_key"))
-        picked = groups.agg(pick(F.struct(*order, "region", "word")).alias("row"))
-        return picked.select(*key, "row.region", "row.word")
+        return groups.agg(pick(F.struct(first, *others)).alias("row")).select(*key, "row.*")
 
     with offered_words(batches, warehouse, ignore_case=True) as offers:
         merged = upsert(
-            one_per_key(stored.read(), F.min),
-            one_per_key(offers, F.max, "batch_id"),
+            one_per_key(stored.read(), F.min, "region"),
+            one_per_key(offers, F.max, "batch_id").drop("batch_id"),
             key,
             update_if=fold(F.col("new.word")) != fold(F.col("old.word")),
             combine={"region": F.col("old.region")},
