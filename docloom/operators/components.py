@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import salted_join
-from docloom.runtime.scratch import materialize
+from docloom.runtime.scratch import Scratch, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,20 +22,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     edges = _both_ways(links.select(F.col(one).alias("node"), F.col(other).alias("neighbour")))
-    levels = []
-    for seed in count():
-        edges = materialize(edges)
-        if levels and edges.isEmpty():
-            break
-        levels.append(materialize(_choose_groups(edges, seed)))
-        edges = _between_groups(edges, levels[-1])
-    components = levels.pop()
-    for groups in reversed(levels):
-        later = components.toDF("component", "merged_into")
-        components = salted_join(groups, later, ["component"], "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
-    return components
+    with Scratch(links.sparkSession) as scratch:
+        levels = []
+        for seed in count():
+            edges = scratch.materialize(edges)
+            if levels and edges.isEmpty():
+                break
+            levels.append(scratch.materialize(_choose_groups(edges, seed)))
+            edges = _between_groups(edges, levels[-1])
+        components = levels.pop()
+        for groups in reversed(levels):
+            later = components.toDF("component", "merged_into")
+            components = salted_join(groups, later, ["component"], "left").select(
+                "node", F.coalesce("merged_into", "component").alias("component")
+            )
+        return materialize(components)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

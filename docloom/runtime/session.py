@@ -1,7 +1,9 @@
 """Spark sessions with the settings that suit these jobs."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,18 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the place where the caller found it.
+
+    This serves a checkout that isn't installed. Executors on other machines need `--py-files`.
+    """
+    home = str(Path(__file__).resolve().parents[2])
+    environment = spark.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a running session for one block."""

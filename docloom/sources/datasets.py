@@ -25,13 +25,17 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> dict[str,
 
 
 def read_payloads(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """A Parquet table whose rows hold JSON to be parsed.
+    """A Parquet table whose rows hold JSON to be parsed."""
+    return spread_if_small(spark.read.schema(table.schema).parquet(path))
 
-    Parsing costs far more than scanning, and a small file may have fewer row groups than the
-    cluster has cores. Only such an input is spread over the cores; a large one is never shuffled.
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Prepare a scan for work that costs far more than reading, such as parsing.
+
+    A small file may have fewer row groups than the cluster has cores. Only such an input is spread
+    over the cores; a large one is never shuffled.
     """
-    rows = spark.read.schema(table.schema).parquet(path)
-    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
 
