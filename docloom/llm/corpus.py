@@ -11,6 +11,7 @@ from docloom.llm.vectors import text_portions
 from docloom.runtime.scratch import Scratch
 from docloom.runtime.session import changed_settings, expose_package
 
+NULL_ID = 2**63 - 1
 _FRUGAL_WITH_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -22,6 +23,11 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
+def id_with_nulls_last() -> Column:
+    """`doc_id` as a bigint, with `NULL_ID` for null."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID))
+
+
 def held_out() -> Column:
     """Whether the document is in the third that no model learns from. A null id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
@@ -47,9 +53,9 @@ def with_fields(documents: DataFrame, result: Column) -> DataFrame:
     return unpack_row(both, {name: F.col("result")[name] for name in fields})
 
 
-def packed_row() -> Column:
-    """All columns as the struct `row`, so that none can clash with a working column."""
-    return F.struct("*").alias("row")
+def packed_row(*columns: str | Column) -> Column:
+    """The columns, by default all, as the struct `row`, where none clashes with a working one."""
+    return F.struct(*(columns or ["*"])).alias("row")
 
 
 def unpack_row(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
