@@ -7,11 +7,48 @@ runs can be compared without storing the corpus again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.llm.corpus import held_out
+from docloom.llm.bpe import round_trip
+from docloom.llm.corpus import held_out, text_bytes
 from docloom.llm.decontamination import mark_contamination
+from docloom.llm.language_id import fit_language_models, identify_language
 from docloom.llm.quality import fit_quality_model, score_quality
+from docloom.llm.search import build_index, search
+from docloom.llm.sharding import assign_shards
 from docloom.llm.simhash import near_duplicate_groups
+from docloom.llm.substring_dedup import find_repeated_passages
+from docloom.llm.suffix_dedup import find_repeated_spans
 from docloom.llm.tables import read_benchmark, read_documents, read_training_labels
+from docloom.llm.vocabulary import Vocabulary
+
+SHARDS = 16
+SEARCH_EVERY = 50
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of what they decode to."""
+    encoded = round_trip(read_documents(spark, data_dir), Vocabulary.load(), packed=True)
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of sixteen shards of near-equal bytes, split by source, language and length.
+
+    `law` names what is balanced. `grown_shard` is null: one more shard would move every cut.
+    """
+    manifest = [
+        "doc_id",
+        (F.length(text_bytes()).cast("bigint") + 1).alias("size"),
+        F.crc32(text_bytes()).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+    ]
+    dimensions = ["source", "lang", F.log1p("n_chars")]
+    placed = assign_shards(read_documents(spark, data_dir), dimensions, SHARDS, columns=manifest)
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +76,41 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def repeated_byte_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    return find_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        F.length(text_bytes()).cast("bigint").alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def most_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents, for the whole text of every fiftieth."""
+    documents = read_documents(spark, data_dir)
+    queries = documents.where(F.col("doc_id") % SEARCH_EVERY == 0)
+    return search(build_index(documents), queries.selectExpr("doc_id AS query_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word windows that an earlier one has."""
+    cut = find_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    words = F.array_remove(F.split(F.coalesce("kept", F.lit("")), r"\s+"), "")
+    return cut.withColumn("words", words).select(
+        "doc_id",
+        (F.size("words") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("words", " "), 256).alias("kept_sha256"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models that haven't seen the held-out ones."""
+    documents = read_documents(spark, data_dir)
+    judged = identify_language(documents, fit_language_models(documents.where(~held_out())))
+    verdict = "lang_pred", "score", "cross_entropy", "rejected"
+    return judged.select("doc_id", held_out().alias("held_out"), *verdict)
