@@ -60,12 +60,15 @@ def packed_row(*columns: str | Column) -> Column:
 
 def unpack_row(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
     """Undo `packed_row`. Each result takes the place of its namesake, or else comes last."""
-    pending = dict(results or {})
+    results = results or {}
+    # Two steps, since inside one projection a result could refer to an unpacked column.
+    computed = rows.select("row", *(column.alias(name) for name, column in results.items()))
+    pending = {name: F.col(name) for name in results}
     columns = [
         pending.pop(name.lower(), F.col("row")[name]).alias(name)
         for name in rows.schema["row"].dataType.names
     ]
-    return rows.select(*columns, *(column.alias(name) for name, column in pending.items()))
+    return computed.select(*columns, *pending.values())
 
 
 @contextmanager
