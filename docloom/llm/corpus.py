@@ -1,6 +1,6 @@
 """What the corpus operators share on the Spark side: row identity, folds and stored steps."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.llm.vectors import text_portions
+from docloom.operators.joins import salted_join
 from docloom.runtime.scratch import Scratch
 from docloom.runtime.session import changed_settings, expose_package
+from docloom.runtime.sizes import fits_broadcast
 
 NULL_ID = 2**63 - 1
+_FILTER_WORDS = 2**20
+_KEYS_PER_FILTER_WORD = 32
 _FRUGAL_WITH_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -71,6 +75,32 @@ def unpack_row(rows: DataFrame, results: Mapping[str, Column] | None = None) ->
     return computed.select(*columns, *pending.values())
 
 
+def sparse_join(
+    rows: DataFrame,
+    findings: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    nulls_match: Collection[str] = (),
+) -> DataFrame:
+    """An inner or left join of whole documents with stored findings about some of them.
+
+    A bitmap of the findings' keys, of fixed size, is broadcast, and only the rows that it lets
+    through are shuffled. Findings that fit a broadcast, or would fill the bitmap, join directly.
+    """
+    if fits_broadcast(findings) or findings.count() > _KEYS_PER_FILTER_WORD * _FILTER_WORDS:
+        return salted_join(rows, findings, keys, how, nulls_match)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({key_hash}, 6), {_FILTER_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
+    bitmap = F.broadcast(findings.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    suspects = rows.join(bitmap, is_set, "left_semi")
+    joined = salted_join(suspects, findings, keys, how, nulls_match, like=rows)
+    if how == "inner":
+        return joined
+    return joined.unionByName(rows.join(bitmap, is_set, "left_anti"), allowMissingColumns=True)
+
+
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space for a job that writes each step to the shared folder.

@@ -22,7 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.corpus import id_with_nulls_last, packed_row, stored_steps, text_bytes, unpack_row
+from docloom.llm.corpus import (
+    id_with_nulls_last,
+    packed_row,
+    sparse_join,
+    stored_steps,
+    text_bytes,
+    unpack_row,
+)
 from docloom.llm.vectors import (
     GOLDEN,
     Words,
@@ -73,7 +80,7 @@ def find_repeated_passages(
         "kept": F.coalesce(F.col("kept").cast("string"), F.col("row.text")),
         "n_removed": F.coalesce("n_removed", F.lit(0)),
     }
-    return unpack_row(corpus.join(changed, "row_id", "left"), results)
+    return unpack_row(sparse_join(corpus, changed, ["row_id"], "left"), results)
 
 
 def doubling_lengths(first: int, last: int) -> list[int]:
