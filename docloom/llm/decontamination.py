@@ -7,6 +7,7 @@ them without a shuffle, and the few windows that hit are verified by their words
 """
 
 import math
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,9 @@ from docloom.operators.joins import salted_join
 from docloom.operators.reshape import union_all
 from docloom.runtime.scratch import materialize
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+# Listed one by one, because Java then tests a bitmap where it would test ranges in turn.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD_WITH_GAP_BEFORE = f"[{_SEPARATORS}]*+[^{_SEPARATORS}]*+"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _WORDS_PER_TOLERATED_HIT = 20
 _KEY = ["doc_id", "text_hash"]
 
@@ -77,8 +77,12 @@ def cut_benchmark_spans(
     return unpack_row(split, {"text": text})
 
 
+def _words(text: str) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{_SEPARATORS}]+"), "")
+
+
 def _word_count() -> Column:
-    return F.coalesce(F.regexp_count("row.text", F.lit(_WORD)), F.lit(0)).cast("bigint")
+    return F.size(_words("row.text")).cast("bigint")
 
 
 def _contaminated(n_words: Column) -> Column:
@@ -121,14 +125,14 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _windows(texts: DataFrame, lengths: Column) -> DataFrame:
     """A row for each `start` and `length` at which a window fits into `words`, with its `hash`.
 
-    Generated code passes the arrays along by reference, so a row costs only its hash.
+    Generated code passes the arrays along by reference, so a row costs only its hash. The hash
+    ignores all case, which is far cheaper than folding A-Z alone; `_phrase` is exact.
     """
-    lowered = F.translate("text", _UPPER, _UPPER.lower())
     last_start = F.size("words") - F.col("length")
     starts = F.when((F.col("length") > 0) & (last_start >= 0), F.sequence(F.lit(0), last_start))
     return (
-        texts.withColumn("words", F.regexp_extract_all(lowered, F.lit(_WORD), 0))
-        .withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        texts.withColumn("words", _words("text"))
+        .withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
         .withColumn("length", F.explode_outer(lengths))
         .withColumn("start", F.explode(starts))
         .withColumn("hash", F.expr("xxhash64(slice(word_hashes, start + 1, length))"))
@@ -136,7 +140,8 @@ def _windows(texts: DataFrame, lengths: Column) -> DataFrame:
 
 
 def _phrase() -> Column:
-    return F.expr("array_join(slice(words, start + 1, length), ' ')").alias("phrase")
+    words = F.expr("array_join(slice(words, start + 1, length), ' ')")
+    return F.translate(words, ascii_uppercase, ascii_lowercase).alias("phrase")
 
 
 def _per_document(verified: DataFrame) -> DataFrame:
