@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.corpus import packed_row, stored_steps, unpack_row
+from docloom.llm.corpus import packed_row, sparse_join, stored_steps, unpack_row
 from docloom.operators.joins import salted_join
 from docloom.operators.reshape import union_all
 from docloom.runtime.scratch import materialize
@@ -107,7 +107,7 @@ def _with_hits(
             candidates.append(scratch.materialize(hit.select(*_KEY, "start", _phrase())))
         verified = salted_join(union_all(candidates), windows, ["phrase"])
         hits = materialize(_per_document(verified))
-    marked = salted_join(rows, hits, _KEY, "left", nulls_match=["doc_id"])
+    marked = sparse_join(rows, hits, _KEY, "left", nulls_match=["doc_id"])
     return marked.select(
         "row",
         F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
