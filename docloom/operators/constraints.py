@@ -18,6 +18,7 @@ from docloom.plans.tables import Table
 from docloom.runtime.sizes import fits_broadcast
 
 _EXAMPLES_IN_ERROR = 20
+_FINDING = "STRUCT<rule: INT, row_count: BIGINT>"
 
 
 class ConstraintError(ValueError):
@@ -49,7 +50,7 @@ def violations(
 
     Each result row has the `rule`, such as `abode.foreign_key(person_id)`, the offending `key` as
     text, and the `row_count` that has it. In unique keys, nulls are equal. A missing parent is
-    reported once, under the first foreign key that needs it. Foreign keys to other tables than
+    reported under each foreign key that needs it. Foreign keys to other tables than
     `tables` aren't checked, and neither are the stored rows among themselves.
 
     `unstored_keys` are pairs of a table's name and a key whose new values the caller has already
@@ -59,10 +60,11 @@ def violations(
     made = union_all([claims.of_new_rows(name, rows) for name, rows in new.items()])
     stored = {name: rows for name, rows in (stored or {}).items() if claims.must_look_up(name)}
     key = [F.xxhash64("scope", "key").alias("key_hash"), "scope", "key"]
+    needs = [f"struct({number}, count_if(rule = {number}))" for number in claims.foreign_keys]
+    needs.append("struct(scope, count_if(rule = scope))")
     tallies = made.groupBy(*key).agg(
         F.expr("count_if(holds) AS holders"),
-        F.expr("count(*) AS claims"),
-        F.expr("min(rule) AS rule"),
+        F.expr(f"array({', '.join(f'CAST({each} AS {_FINDING})' for each in needs)}) AS needs"),
     )
     if stored:
         known = union_all(claims.of_stored_rows(name, rows) for name, rows in stored.items())
@@ -71,11 +73,10 @@ def violations(
         known = known.select(*key).distinct().withColumn("known", F.lit(1))
         tallies = tallies.join(known, ["key_hash", "scope", "key"], "left")
         tallies = tallies.withColumn("holders", F.expr("holders + coalesce(known, 0)"))
-    return tallies.where("holders <> 1").select(
-        F.get(string_array(claims.rules), F.expr("if(holders > 0, scope, rule)")).alias("rule"),
-        "key",
-        F.expr("if(holders > 0, holders, claims) AS row_count"),
-    )
+    findings = f"if(holders > 0, array(CAST(struct(scope, holders) AS {_FINDING})), needs)"
+    found = tallies.where("holders <> 1").selectExpr("key", f"inline({findings})")
+    rule = F.get(string_array(claims.rules), F.col("rule")).alias("rule")
+    return found.where("row_count > 0").select(rule, "key", "row_count")
 
 
 def enforce(found: DataFrame) -> None:
@@ -96,6 +97,7 @@ class _Claims:
         self._unstored_keys = unstored_keys
         self._keys_to_look_up: set[tuple[str, tuple[str, ...]]] = set()
         self.rules: list[str] = []
+        self.foreign_keys: list[int] = []
 
     def of_new_rows(self, name: str, rows: DataFrame) -> DataFrame:
         table = self._tables[name]
@@ -109,6 +111,7 @@ class _Claims:
                 self._keys_to_look_up.add((parent.name, parent.key))
                 scope = self._key_number(parent, parent.key)
                 number = self._number(table, f"foreign_key({column.name})")
+                self.foreign_keys.append(number)
                 claims.append(_claim(scope, number, [column.name], f"`{column.name}` IS NOT NULL"))
         return _explode(rows, claims)
 

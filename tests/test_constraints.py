@@ -60,10 +60,23 @@ def test_enforce_names_the_broken_rule(spark):
 def test_stored_tables_break_what_the_single_checks_find(spark, dirty_dir):
     _, dangling = run_sql(dirty_dir, definition("check_foreign_keys"))
     _, unlocated = run_sql(dirty_dir, definition("check_address_complete"))
-    expected = Counter((f"foreign_key({column})", str(id_)) for _, column, _, id_ in dangling)
-    expected += Counter(("has_location", str(address[0])) for address in unlocated)
+    expected = Counter(
+        (f"{table}.foreign_key({column})", str(id_)) for table, column, _, id_ in dangling
+    )
+    expected += Counter(("address.has_location", str(address[0])) for address in unlocated)
     found = broken_constraints(spark, dirty_dir).collect()
-    assert {(rule.partition(".")[2], key): count for rule, key, count in found} == expected
+    assert {(rule, key): count for rule, key, count in found} == expected
+
+
+def test_a_missing_parent_is_reported_for_each_table_that_needs_it(spark):
+    coach = Table("coach", (Field("team", BIGINT, parent="team"),))
+    new = {
+        "player": literal_rows(spark, [("p", 5), ("q", 5)], PLAYER.schema),
+        "coach": literal_rows(spark, [(5,)], coach.schema),
+    }
+    assert rows(violations([TEAM, PLAYER, coach], new), "rule", "row_count") == Counter(
+        [("player.foreign_key(team)", 2), ("coach.foreign_key(team)", 1)]
+    )
 
 
 def test_only_columns_that_are_left_out_take_defaults(spark):
