@@ -38,17 +38,8 @@ _SKETCH_MERGERS = 512
 
 def path_profile(collections: DataFrame) -> DataFrame:
     """Every path and JSON type that occurs, declared or not, with how often and since when."""
-    elements = shred.split(collections.select("received_at", "payload")).drop("doc_position")
-    return (
-        tree.count_paths(elements)
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.count("*").alias("documents"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-        )
-    )
+    counted = tree.count_paths(shred.split(collections), "received_at")
+    return counted.withColumnsRenamed({"first": "first_received", "last": "last_received"})
 
 
 def altered_values(collections: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Strict JSON parsing and lenient typed reading, with `from_json`.
 
 Text is either valid JSON (RFC 8259) or unreadable as a whole. Within valid JSON nothing fails: a
-value that isn't what the reader asks for is null. Where the RFC leaves a choice, nesting of about a
-thousand levels is unreadable, and half of a surrogate pair, which UTF-8 can't hold, reads as '?'.
+value that isn't what the reader asks for is null. Neither depth nor length is limited. Half of a
+surrogate pair, which UTF-8 can't hold, reads as '?'.
 
 Documents are opened one level at a time, with every value read as a string. Spark can do that for
 a value of any type, by giving its JSON text. To tell "7" from 7 and "[]" from [], each string gets
@@ -12,11 +12,17 @@ Spark would respell a number, the numbers of that collection are put in quotes t
     in the payload    "7"   "[]"   7    true    []    1.50     null
     as it is read     ' 7'  ' []'  '7'  'true'  '[]'  '#1.50'  NULL
 
+Spark refuses very long names and can't give the text of very deep values. A collection that it
+rejects is therefore tried again with those set aside in strings, from which `Json` restores them::
+
+    in the payload    {"very long name": 1}               [[[ ... ]]], below level 900
+    as it is read     {"<": "very long name", ">": 1}     "!W1tbIC4uLiBdXV0="
+
 Spark's VARIANT type would keep the types too, but in 4.1 it garbles all non-ASCII text on a JVM
 whose default charset isn't UTF-8.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,12 +35,19 @@ _STRICT_PARSER = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "error",
 }
 _WHITE_SPACE = " \t\r\n"
 _STRING_MARK = " "
 _NUMBER_MARK = "#"
 _SEAL = "seal"
+_SEALED_OBJECT = f"{_SEAL} int, error string"
+_DEEP_MARK = "!"
+_LONG_NAME, _ITS_VALUE = "<", ">"
+_SAFE_DEPTH = 900
+_SAFE_NAME_LENGTH = 20_000
+_UP_TO_A_BRACKET = r'(?:[^"\[\]{}]++|"[^"]*+"?)*+[\[\]{}]?'
 
 # The text of an integer, and of a day with an optional time.
 _INTEGER = rf"\A[{_STRING_MARK}{_NUMBER_MARK}]?(-?(?:0|[1-9]\d*))\z"
@@ -51,7 +64,15 @@ def parse_collection(text: Column) -> Column:
 
     Any other text gives null.
     """
-    return _parse_sealed(text, T.StringType(), f'"{_SEAL}"', lambda last: last == _SEAL)
+
+    def split(marked: Column) -> Column:
+        return _parse_sealed(marked, T.StringType(), f'"{_SEAL}"', lambda last: last == _SEAL)
+
+    def split_at_any_size(marked: Column) -> Column:
+        tamed = let(_without_long_names(marked), _without_deep_values)
+        return F.coalesce(split(marked), let(tamed, split))
+
+    return let(_marked(text), split_at_any_size)
 
 
 def parse_documents(text: Column, names: Sequence[str]) -> Column:
@@ -60,7 +81,11 @@ def parse_documents(text: Column, names: Sequence[str]) -> Column:
     If all elements are objects, that takes one pass, which skips whatever isn't named.
     """
     schema = _values_named(names).add(_SEAL, T.StringType())
-    at_once = _parse_sealed(text, schema, f'{{"{_SEAL}": 1}}', lambda last: last[_SEAL].isNotNull())
+    seal = f'{{"{_SEAL}": 1}}'
+    at_once = let(
+        _marked(text),
+        lambda marked: _parse_sealed(marked, schema, seal, lambda last: last[_SEAL].isNotNull()),
+    )
     one_by_one = F.transform(parse_collection(text), lambda each: _parse_object(each, schema))
     return F.coalesce(at_once, one_by_one)
 
@@ -114,7 +139,7 @@ class Json:
             unquoted = F.regexp_replace(text, f'"{_NUMBER_MARK}({_NUMBER})"', "$1")
             return F.when(text.contains(_NUMBER_MARK), unquoted).otherwise(text)
 
-        marked = let(_with_plain_quotes(self._value), unquote_numbers)
+        marked = let(_restored(_with_plain_quotes(self._value)), unquote_numbers)
         return F.when(self._is_container(), _replace(marked, f'"{_STRING_MARK}', '"'))
 
     def serialized(self) -> Column:
@@ -125,10 +150,25 @@ class Json:
 
     def properties(self) -> Column:
         """An object's properties as structs of `key` and `value`; null for any other value."""
-        return F.transform(
-            F.map_entries(_parse_object(self._value, "map<string,string>")),
-            lambda each: each.withField("key", Json(each["key"]).text()),
-        )
+
+        def named(entries: Column) -> Column:
+            def with_name(entry: Column, index: Column) -> Column:
+                name = F.when(entry["key"] == _ITS_VALUE, F.get(entries, index - 1)["value"])
+                return entry.withField("key", F.substr(name.otherwise(entry["key"]), F.lit(2)))
+
+            renamed = F.transform(entries, with_name)
+            return F.filter(renamed, lambda _, index: entries[index]["key"] != _LONG_NAME)
+
+        return let(F.map_entries(_parse_object(self._value, "map<string,string>")), named)
+
+    def regular(self, layout: T.StructType) -> Column:
+        """The `members` with their objects and arrays already opened, all in one pass.
+
+        `layout` comes from `layout_of`. The result is null unless every value has the form that
+        the layout expects, so only such irregular documents need be opened level by level.
+        """
+        parsed = _parse_object(self._value, T.StructType(list(layout)).add("error", "string"))
+        return let(parsed, lambda members: F.when(members["error"].isNull(), members))
 
     def members(self, names: Sequence[str]) -> Column:
         """The properties spelt exactly so, for `pick` to choose from; null unless an object."""
@@ -159,8 +199,18 @@ def pick(members: Column, name: str) -> Json:
     return Json(members[_STRING_MARK + name])
 
 
+def layout_of(members: Mapping[str, T.DataType]) -> T.StructType:
+    """An object whose properties are strings for `pick`, further layouts, or arrays of layouts."""
+    return T.StructType([T.StructField(_STRING_MARK + name, members[name]) for name in members])
+
+
+def opened(members: Column, name: str) -> Column:
+    """An object or array inside the result of `Json.regular`."""
+    return members[_STRING_MARK + name]
+
+
 def _values_named(names: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(_STRING_MARK + name, T.StringType()) for name in names])
+    return layout_of(dict.fromkeys(names, T.StringType()))
 
 
 def _parse(text: Column, schema: T.DataType | str) -> Column:
@@ -183,7 +233,7 @@ def _parse_sealed(
     """
     is_lone = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
     before, after = F.when(is_lone, "[").otherwise(""), F.when(is_lone, "]").otherwise("")
-    framed = F.concat(F.lit('{"frame": ['), before, _marked(text), after, F.lit(f", [{seal}]]}}"))
+    framed = F.concat(F.lit('{"frame": ['), before, text, after, F.lit(f", [{seal}]]}}"))
     schema = T.StructType().add("frame", T.ArrayType(T.ArrayType(item))).add("error", "string")
 
     def unframe(parsed: Column) -> Column:
@@ -207,6 +257,68 @@ def _marked(text: Column) -> Column:
     return F.when(text.rlike(_FRAGILE_NUMBER), all_marked).otherwise(strings_marked)
 
 
+def _without_long_names(marked: Column) -> Column:
+    def rename(pieces: Column) -> Column:
+        def move_to_value(piece: Column, index: Column) -> Column:
+            is_long = (index % 2 == 1) & (F.length(piece) > _SAFE_NAME_LENGTH)
+            is_name = F.ltrim(F.get(pieces, index + 1), F.lit(_WHITE_SPACE)).startswith(":")
+            moved = F.concat(F.lit(f'{_LONG_NAME}":"'), piece, F.lit(f'","{_ITS_VALUE}'))
+            return F.when(is_long & is_name, moved).otherwise(piece)
+
+        return F.array_join(F.transform(pieces, move_to_value), '"')
+
+    return let(F.split(marked, '"'), rename)
+
+
+def _without_deep_values(marked: Column) -> Column:
+    """Brackets are counted to find the values below the safe depth; Spark says if they are valid."""
+
+    def progress(offset: Column, depth: Column, cuts: Column) -> Column:
+        return F.struct(offset.alias("offset"), depth.alias("depth"), cuts.alias("cuts"))
+
+    def advance(state: Column, piece: Column) -> Column:
+        offset, depth, cuts = state["offset"] + F.octet_length(piece), state["depth"], state["cuts"]
+        opens, closes = piece.rlike(r"[\[{]\z"), piece.rlike(r"[\]}]\z")
+        crossed = F.when(opens & (depth == _SAFE_DEPTH), F.array_append(cuts, offset - 1))
+        crossed = crossed.when(closes & (depth == _SAFE_DEPTH + 1), F.array_append(cuts, offset))
+        depth = depth + opens.cast("int") - closes.cast("int")
+        return progress(offset, depth, crossed.otherwise(cuts))
+
+    def cut_up(cuts: Column) -> Column:
+        data = marked.cast("binary")
+        bounds = F.array_prepend(cuts, 0), F.array_append(cuts, F.length(data))
+        return F.zip_with(*bounds, lambda start, end: F.substr(data, start + 1, end - start))
+
+    def set_aside(piece: Column, index: Column) -> Column:
+        text = piece.cast("string")
+        skipped = _parse(F.concat(F.lit('{"":'), text, F.lit(f',"{_SEAL}":1}}')), _SEALED_OBJECT)
+        is_valid = let(skipped, lambda parsed: parsed["error"].isNull() & (parsed[_SEAL] == 1))
+        encoded = F.translate(F.base64(F.translate(text, "\r\n", "").cast("binary")), "\r\n", "")
+        quoted = F.concat(F.lit(f'"{_DEEP_MARK}'), encoded, F.lit('"'))
+        return F.when((index % 2 == 1) & is_valid, quoted).otherwise(text)
+
+    start = progress(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    counted = F.aggregate(F.regexp_extract_all(marked, F.lit(_UP_TO_A_BRACKET), 0), start, advance)
+    return F.array_join(F.transform(let(counted["cuts"], cut_up), set_aside), "")
+
+
+def _restored(marked: Column) -> Column:
+    """Put back the deep values and long names. No other string begins with their marks."""
+
+    def decode(piece: Column, index: Column) -> Column:
+        encoded = F.substring_index(piece, '"', 1)
+        value = F.concat(F.unbase64(encoded).cast("string"), F.substr(piece, F.length(encoded) + 2))
+        return F.when(index > 0, value).otherwise(piece)
+
+    def restore(text: Column) -> Column:
+        whole = F.array_join(F.transform(F.split(text, f'"{_DEEP_MARK}'), decode), "")
+        named = F.regexp_replace(whole, f'"{_LONG_NAME}":("[^"]*+"),"{_ITS_VALUE}"', "$1")
+        has_marks = text.contains(f'"{_DEEP_MARK}') | text.contains(f'"{_LONG_NAME}')
+        return F.when(has_marks, named).otherwise(text)
+
+    return let(marked, restore)
+
+
 def _with_plain_quotes(text: Column) -> Column:
     """Equivalent JSON in which every quote character opens or closes a string."""
     respelt = _replace(_replace(text, "\\\\", "\\u005c"), '\\"', "\\u0022")

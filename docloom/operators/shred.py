@@ -10,9 +10,17 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docloom.functions.arrays import let
-from docloom.functions.json_values import Json, parse_collection, parse_documents, pick
+from docloom.functions.json_values import (
+    Json,
+    layout_of,
+    opened,
+    parse_collection,
+    parse_documents,
+    pick,
+)
 from docloom.plans.shapes import Array, Object, Scalar, Shape, required_scalars
 
 # The members that give a row its columns, each with its JSON value.
@@ -75,11 +83,22 @@ def typed_documents(shape: Shape) -> Column:
 
 @cache
 def typed_elements(shape: Shape) -> Column:
-    """The same from the column `elements`, with each untyped `element` as a further field."""
+    """The same from the column `elements`, with each untyped `element` as a further field.
+
+    A document whose objects and arrays are where the shape expects them is parsed in one pass.
+    """
+    layout = None if all(isinstance(member, Scalar) for member in shape) else _layout(shape)
 
     def typed(element: Column) -> Column:
         untyped = element.alias("element")
-        return _open(shape, Json(element), lambda values: _typed_struct(values, untyped))
+        by_level = _open(shape, Json(element), lambda values: _typed_struct(values, untyped))
+        if layout is None:
+            return by_level
+        at_once = let(
+            Json(element).regular(layout),
+            lambda members: F.when(members.isNotNull(), F.struct(*_read(shape, members), untyped)),
+        )
+        return F.coalesce(at_once, by_level)
 
     return F.transform("elements", typed)
 
@@ -112,6 +131,36 @@ def _parsed_payload() -> Column:
     return parse_collection(F.col("payload"))
 
 
+def _layout(shape: Shape) -> T.StructType | None:
+    """The layout for `Json.regular`, unless the shape opens one property in two ways."""
+    members = {}
+    for member in shape:
+        form = T.StringType() if isinstance(member, Scalar) else _layout(member.members)
+        if form is not None and isinstance(member, Array):
+            form = T.ArrayType(form)
+        if form is None or members.setdefault(member.name, form) != form:
+            return None
+    return layout_of(members)
+
+
+def _read(shape: Shape, members: Column) -> list[Column]:
+    """The typed columns of an object that `Json.regular` has opened."""
+
+    def entries(array: Array) -> Column:
+        given = F.coalesce(opened(members, array.name), F.array())
+        return F.transform(given, lambda entry: F.struct(*_read(array.members, entry)))
+
+    columns = []
+    for member in shape:
+        if isinstance(member, Object):
+            columns += _read(member.members, opened(members, member.name))
+        elif isinstance(member, Array):
+            columns.append(entries(member).alias(member.column))
+        else:
+            columns.append(member.read(pick(members, member.name)).alias(member.column))
+    return columns
+
+
 def _typed_struct(values: Values, *extra: Column) -> Column:
     def read(member: Scalar | Array, value: Json) -> Column:
         if isinstance(member, Array):

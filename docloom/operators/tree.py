@@ -8,7 +8,7 @@ does all grouping after it.
 import json
 import sys
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -37,13 +37,75 @@ _JSON_TYPES = {
 
 def flatten(elements: DataFrame) -> DataFrame:
     """Replace each `element` by one row per value in it, with its RFC 6901 pointer."""
-    columns = "pointer string, depth int, json_type string, scalar_text string, child_count int"
-    return _expand(elements, _values, columns)
+    carried = elements.drop("element").schema
+    added = T.DataType.fromDDL(
+        "pointer string, depth int, json_type string, scalar_text string, child_count int"
+    )
+    arrow_fields = to_arrow_schema(added)
 
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sources, rows = [], []
+            for index, text in enumerate(batch["element"].to_pylist()):
+                made = _values(_decode(text))
+                rows += made
+                sources += [index] * len(made)
+                if len(rows) >= _ROWS_PER_BATCH or index == len(batch) - 1:
+                    beside = batch.drop_columns(["element"]).take(sources).columns
+                    columns = beside + _to_arrow(rows, arrow_fields)
+                    yield pa.record_batch(columns, carried.names + added.names)
+                    sources, rows = [], []
+
+    return _as_text(elements).mapInArrow(expand, T.StructType(carried.fields + added.fields))
+
+
+def count_paths(elements: DataFrame, time: str) -> DataFrame:
+    """For each path, such as `$.a[].b`, and type: its `occurrences` and its `documents`.
 
-def count_paths(elements: DataFrame) -> DataFrame:
-    """Replace each `element` by how often it has each path, such as `$.a[].b`, by type."""
-    return _expand(elements, _path_counts, "path string, json_type string, occurrences bigint")
+    `first` and `last` are the extremes of the column `time` over those documents.
+    """
+    columns = "path string, json_type string, occurrences bigint, documents bigint"
+    time_type = elements.schema[time].dataType
+    counted = T.DataType.fromDDL(columns).add("first", time_type).add("last", time_type)
+    arrow_fields = to_arrow_schema(counted)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by(time, null_placement="at_start")
+            occurrences, documents, first, last = Counter(), Counter(), {}, {}
+            for text, moment in zip(batch["element"].to_pylist(), batch[time].to_pylist()):
+                places = _paths(_decode(text))
+                seen = dict.fromkeys(places, moment)
+                occurrences.update(places)
+                documents.update(seen.keys())
+                last.update(seen)
+                if moment is not None:
+                    first.update((place, moment) for place in seen if place not in first)
+            rows = [(*at, occurrences[at], documents[at], first.get(at), last[at]) for at in last]
+            yield pa.record_batch(_to_arrow(rows, arrow_fields), counted.names)
+
+    partial = _as_text(elements.select(time, "element")).mapInArrow(count, counted)
+    return partial.groupBy("path", "json_type").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("documents").alias("documents"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+
+
+def _as_text(elements: DataFrame) -> DataFrame:
+    return elements.withColumn("element", Json(F.col("element")).serialized())
+
+
+def _decode(text: str):
+    """The compiled scanner has a fixed limit on depth; the plain one's can be raised."""
+    decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode)
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * len(text)))
+        decoder.scan_once = json.scanner.py_make_scanner(decoder)
+        return decoder.decode(text)
 
 
 def _values(root) -> list[tuple]:
@@ -70,7 +132,7 @@ def _values(root) -> list[tuple]:
     return rows
 
 
-def _path_counts(root) -> list[tuple]:
+def _paths(root) -> list[tuple]:
     found, pending = [], [("$", root)]
     while pending:
         path, value = pending.pop()
@@ -80,40 +142,16 @@ def _path_counts(root) -> list[tuple]:
             pending += [(f"{path}.{name}", child) for name, child in value.items()]
         elif json_type == "array":
             pending += [(f"{path}[]", child) for child in value]
-    return [(*place, count) for place, count in Counter(found).items()]
-
-
-def _to_arrow(values: tuple, arrow_type: pa.DataType) -> pa.Array:
-    """As in Spark, half of a surrogate pair becomes '?'."""
-    try:
-        return pa.array(values, arrow_type)
-    except UnicodeEncodeError:
-        return pa.array([text and text.encode(errors="replace") for text in values], arrow_type)
-
-
-def _expand(elements: DataFrame, rows_of: Callable[[object], list], columns: str) -> DataFrame:
-    """Give each element the rows that `rows_of` makes of it, beside its other columns."""
-    carried = elements.drop("element").schema
-    added = T.DataType.fromDDL(columns)
-    arrow_fields = to_arrow_schema(added)
-
-    def assemble(batch: pa.RecordBatch, sources: list[int], rows: list[tuple]) -> pa.RecordBatch:
-        arrays = batch.drop_columns(["element"]).take(sources).columns
-        for field, values in zip(arrow_fields, zip(*rows, strict=True), strict=True):
-            arrays.append(_to_arrow(values, field.type))
-        return pa.record_batch(arrays, carried.names + added.names)
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode).decode
-        for batch in batches:
-            sources, rows = [], []
-            for index, text in enumerate(batch["element"].to_pylist()):
-                made = rows_of(decode(text))
-                rows += made
-                sources += [index] * len(made)
-                if len(rows) >= _ROWS_PER_BATCH or index == len(batch) - 1:
-                    yield assemble(batch, sources, rows)
-                    sources, rows = [], []
-
-    as_text = elements.withColumn("element", Json(F.col("element")).serialized())
-    return as_text.mapInArrow(expand, T.StructType(carried.fields + added.fields))
+    return found
+
+
+def _to_arrow(rows: list[tuple], fields: pa.Schema) -> list[pa.Array]:
+    """The columns of the rows. As in Spark, half of a surrogate pair becomes '?'."""
+    columns = []
+    for field, values in zip(fields, zip(*rows, strict=True), strict=True):
+        try:
+            columns.append(pa.array(values, field.type))
+        except UnicodeEncodeError:
+            encoded = [text and text.encode(errors="replace") for text in values]
+            columns.append(pa.array(encoded, field.type))
+    return columns

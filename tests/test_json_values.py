@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions.json_values import Json
 from docloom.operators import shred, tree
-from docloom.plans.shapes import Array, Date, Fragment, Integer, PaddedText, Text, Timestamp
+from docloom.plans.shapes import Array, Date, Fragment, Integer, Object, PaddedText, Text, Timestamp
 from docloom.sources.literals import literal_rows
 from tests import by_hand
 from tests.support import rows
@@ -24,8 +24,11 @@ ELEMENT_COUNTS = {
     '[{"a": 1, "a": 2}]': 1,
     "[1e400, -0, 123456789012345678901234567890123456789012345]": 3,
     "[" * 500 + "]" * 500: 1,
+    "[" * 1500 + "]" * 1499 + ", {}]": 2,
+    '{"' + "n" * 60_000 + '": 1}': 1,
 }
 UNREADABLE = [
+    *("[" * 1500 + inner + "]" * 1500 for inner in ("1,", "[", "}{", '"a\nb"', '"')),
     *(None, "", " ", "null", "7", '"[1]"', "true", "<html></html>"),
     *("[1", "[[1]", '[{"a": 1}, {"a":', "[1]]", "[1] x", "[1],[2]", "[1],[0]]", "{},{}", "{}{}"),
     *('[1],["seal"]]', '[{}],[{"seal": 1}]]', '{"seal": [}]}', '["cut', '["cut\\'),
@@ -192,10 +195,11 @@ def test_typed_reading_agrees_with_a_strict_parser(spark, values):
 
 
 def test_flatten_reaches_any_depth_and_escapes_pointers(spark):
-    deep = '{"a":' * 300 + "1.50" + "}" * 300
+    deep = '{"a":' * 1500 + "1.50" + "}" * 1500
     values = tree.flatten(shred.split(payloads(spark, [deep, '{"a/b~": [null, "x\\ud83d"]}'])))
     columns = ("pointer", "json_type", "scalar_text", "child_count")
-    assert rows(values.where("depth = 300"), *columns) == {("/a" * 300, "number", "1.50", None): 1}
+    deepest = values.where("depth = 1500")
+    assert rows(deepest, *columns) == {("/a" * 1500, "number", "1.50", None): 1}
     assert rows(values.where("id = 1"), *columns) == Counter(
         [
             ("", "object", None, 1),
@@ -204,3 +208,36 @@ def test_flatten_reaches_any_depth_and_escapes_pointers(spark):
             ("/a~1b~0/1", "string", "x?", None),
         ]
     )
+
+
+def test_paths_are_counted_at_any_depth(spark):
+    deep = "[" * 1502 + "]" * 1502
+    counted = tree.count_paths(shred.split(payloads(spark, ["[1, [[], []]]", deep])), "id")
+    found = {row[:2]: row[2:] for row in counted.collect()}
+    assert found["$[]", "array"] == (3, 2, 0, 1)
+    assert found["$" + "[]" * 1500, "array"] == (1, 1, 1, 1)
+
+
+def test_deep_values_and_long_names_keep_their_text(spark):
+    name = "é" * 60_000
+    inner = f'{{"{name}":[1.50,"!]\\\\","<"]}}'
+    deep = '{"k":[' * 6000 + inner + "]}" * 6000
+    document = f'{{"a":{deep},"{name}":"{name}","z":{deep}}}'
+    element = Json(F.col("element"))
+    elements = shred.split(payloads(spark, ["[" + document.replace(",", ",\n") + "]"]))
+    text, names = elements.select(element.serialized(), element.properties()["key"]).first()
+    assert text.replace("\\u005c", "\\\\") == document and names == ["a", name, "z"]
+    assert len(tree._decode(text)) == 3
+
+
+@IN_BULK
+@given(st.lists(JSON_TEXT, min_size=40, max_size=60))
+def test_typing_in_one_pass_agrees_with_typing_by_level(spark, values):
+    forms = '{"list": %s}', '{"list": [%s, {"v": 1}]}', '{"in": %s}', '{"list": [{"deeper": %s}]}'
+    texts = [form % each for form in forms for v in values for each in (v, f'{{"v": {v}}}')]
+    deeper = Array("deeper", "deeper", (Text("v"),))
+    shape = (Object("in", (Text("v"),)), Array("list", "list", (Text("v"), deeper)))
+    both = shred.with_elements(payloads(spark, texts)).select(
+        shred.typed_elements(shape)[0].dropFields("element"), shred.typed_documents(shape)[0]
+    )
+    assert all(at_once == by_level for at_once, by_level in both.collect())
