@@ -1,73 +1,78 @@
 """Turning the relational tables back into one JSON document per person."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.customers import documents as doc
 from docloom.customers.tables import DETAIL_TABLES
-from docloom.functions.arrays import sum_over
-from docloom.operators.joins import salt_sides, salted_join
-from docloom.operators.render import render
-from docloom.operators.reshape import nest, union_all
-from docloom.operators.skew import find_hot_keys
+from docloom.operators.joins import salted_join
+from docloom.operators.render import join_entries, render, render_around
+from docloom.operators.reshape import union_all
+from docloom.operators.skew import HotKeys, find_hot_keys
+from docloom.plans.shapes import Array
 
-# About 250 MB of JSON. A value can't exceed 2 GB, and one task has to build it.
-ENTRIES_PER_DOCUMENT = 2_000_000
+# The largest value that Spark can hold.
+MAX_DOCUMENT_BYTES = 2**31 - 2**20
+_PERSON = ["person_id"]
+_LINE = ["type_of_phone", "dialling_number"]
 
 
-def customer_documents(
-    tables: Mapping[str, DataFrame], entries_per_document: int = ENTRIES_PER_DOCUMENT
-) -> DataFrame:
-    """Each person as a `document` that the import can read, with the number of its entries.
+def customer_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each person as one `document` that the import can read, with the number of its entries.
 
     Values are uncut, and entries follow the ids of their rows. Rows without a stored person, and
-    links to missing places or notes, are left out. A person with more entries than fit in one
-    document gets several, which share them out. All arrays are gathered by the same key, so the
-    joins that assemble them need no further shuffle.
+    links to missing places or notes, are left out. Entries become JSON where they are read, and all
+    arrays are gathered by the same key, so the joins that assemble them need no further shuffle. A
+    person whose document couldn't be one value raises a `ValueError`.
     """
-    tables, key = _divided_into_documents(tables, entries_per_document)
-    period = F.struct("start_date", "end_date")
+    names = [table.name for table in DETAIL_TABLES.values()]
+    details = {name: tables[name].where("person_id IS NOT NULL") for name in names}
+    hot = find_hot_keys(union_all(rows.select(_PERSON) for rows in details.values()), _PERSON)
     places = tables["address"].select("address_id", "full_address", "county")
-    abodes = salted_join(tables["abode"], places, ["address_id"])
-    links = tables["note_person"].withColumnRenamed("insertion_date", "note_date")
+    abodes = salted_join(details["abode"], places, ["address_id"])
+    abodes = abodes.withColumn("periods", F.array(F.struct("start_date", "end_date")))
+    links = details["note_person"].withColumnRenamed("insertion_date", "note_date")
     notes = salted_join(links, tables["note"].select("note_id", "note"), ["note_id"])
-    phones = (
-        tables["phone"]
-        .groupBy(*key, "type_of_phone", "dialling_number")
-        .agg(F.min("phone_id").alias("phone_id"), nest(period, "phone_id").alias("periods"))
+    entries = {
+        doc.ADDRESSES: _entries(abodes, doc.ADDRESSES, "abode_id"),
+        doc.CARDS: _entries(details["credit_card"], doc.CARDS, "credit_card_id"),
+        doc.EMAILS: _entries(details["email_address"], doc.EMAILS, "email_id"),
+        doc.NOTES: _entries(notes, doc.NOTES, "note_customer_id"),
+    }
+    periods = _entries(details["phone"], doc.PHONE_PERIODS, "phone_id", *_LINE)
+    if hot:
+        _check_sizes([*entries.values(), periods], hot)
+    entries[doc.PHONES] = join_entries(periods, _PERSON + _LINE, hot).select(
+        *_PERSON,
+        "id",
+        render_around(doc.PHONES.members, {doc.PHONE_PERIODS: F.col("json")}).alias("json"),
+        F.lit(1).alias(doc.PHONES.column),
+        F.col(doc.PHONE_PERIODS.column).alias("phone_periods"),
     )
-    nested = tables["person"]
-    for array, rows, order_by in (
-        (doc.ADDRESSES, abodes.withColumn("periods", F.array(period)), "abode_id"),
-        (doc.CARDS, tables["credit_card"], "credit_card_id"),
-        (doc.EMAILS, tables["email_address"], "email_id"),
-        (doc.NOTES, notes, "note_customer_id"),
-        (doc.PHONES, phones, "phone_id"),
-    ):
-        entries = nest(F.struct(*(member.column for member in array.members)), order_by)
-        nested = nested.join(rows.groupBy(*key).agg(entries.alias(array.column)), key, "left")
-    columns = [array.column for array in doc.ARRAYS]
-    return nested.withColumns({name: F.coalesce(name, F.array()) for name in columns}).select(
-        "person_id",
-        render(doc.CUSTOMER).alias("document"),
-        *(F.size(name).cast("bigint").alias(name) for name in columns),
-        sum_over(F.col("phones"), lambda phone: F.size(phone["periods"])).alias("phone_periods"),
+
+    people, texts = tables["person"], {}
+    for array, rows in entries.items():
+        gathered = join_entries(rows, _PERSON, hot).drop("id")
+        people, texts[array] = people.join(gathered, _PERSON, "left"), gathered["json"]
+    counts = [*(array.column for array in entries), "phone_periods"]
+    document = render_around(doc.CUSTOMER, texts).alias("document")
+    return people.select(*_PERSON, document, *counts).fillna(0, counts)
+
+
+def _entries(rows: DataFrame, array: Array, id_column: str, *carried: str) -> DataFrame:
+    return rows.select(
+        *_PERSON,
+        *carried,
+        F.col(id_column).alias("id"),
+        render(array.members).alias("json"),
+        F.lit(1).alias(array.column),
     )
 
 
-def _divided_into_documents(
-    tables: Mapping[str, DataFrame], entries: int
-) -> tuple[dict[str, DataFrame], list[str]]:
-    """The tables with the columns that tell a row's document, and the names of those columns."""
-    names = [table.name for table in DETAIL_TABLES.values()]
-    details = {name: tables[name].where("person_id IS NOT NULL") for name in names}
-    holders = union_all(rows.select("person_id") for rows in details.values())
-    oversized = find_hot_keys(holders, ["person_id"], entries)
-    if not oversized:
-        return {**tables, **details}, ["person_id"]
-    divided = dict(tables)
-    for name, rows in details.items():
-        divided[name], divided["person"] = salt_sides(rows, tables["person"], oversized, "part")
-    return divided, ["person_id", "part"]
+def _check_sizes(entries: Iterable[DataFrame], hot: HotKeys) -> None:
+    texts = union_all(rows.where(hot.contains_row()).select(*_PERSON, "json") for rows in entries)
+    sizes = texts.groupBy(_PERSON).agg(F.sum(F.octet_length("json") + 1).alias("size"))
+    if too_large := sizes.where(F.col("size") > MAX_DOCUMENT_BYTES).first():
+        raise ValueError(f"person {too_large.person_id} needs a document of {too_large.size} bytes")

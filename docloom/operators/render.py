@@ -1,13 +1,30 @@
-"""Writing typed columns as JSON of a declared shape: the reverse of shredding."""
+"""Writing rows as JSON: the reverse of shredding."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.operators.reshape import to_json
+from docloom.operators.reshape import nest, to_json
+from docloom.operators.skew import HotKeys
 from docloom.plans.shapes import Array, Object, Shape
 
+_ID_BITS_PER_CHUNK = 12
+
+
+def to_collections(
+    rows: DataFrame, group_by: Sequence[str] = (), order_by: Sequence[str] = ()
+) -> DataFrame:
+    """One `payload` per group: a JSON array with an object of the other columns for each row.
+
+    Entries follow `order_by` and then their values. Without `group_by` all rows make one
+    collection, so they must fit in one value.
+    """
+    entry = F.struct(*(f"`{name}`" for name in rows.columns if name not in group_by))
+    entries = nest(entry, F.struct(*order_by))
+    return rows.groupBy(*group_by).agg(to_json(entries).alias("payload"))
+
 
 def render(shape: Shape) -> Column:
     """The row's columns as one compact JSON object. Text isn't cut, and nulls are left out."""
@@ -19,6 +36,31 @@ def render_array(shape: Shape, entries: Column) -> Column:
     return to_json(_named_entries(shape, entries))
 
 
+def render_around(shape: Shape, entries: Mapping[Array, Column]) -> Column:
+    """`render` for arrays that are given as the JSON of their entries, joined by commas."""
+    others = render(tuple(member for member in shape if member not in entries))
+    properties = [F.nullif(F.regexp_extract(others, r"(?s)\A.(.*).\z", 1), F.lit(""))]
+    for array, joined in entries.items():
+        opening = F.lit(f"{json.dumps(array.name)}:[")
+        properties.append(F.concat_ws("", opening, joined, F.lit("]")))
+    return F.concat(F.lit("{"), F.concat_ws(",", *properties), F.lit("}"))
+
+
+def join_entries(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Per key, the texts in `json` joined by commas in the order of their unique `id`.
+
+    The lowest id stays and all other columns are summed. The rows of a hot key are sorted and
+    joined in chunks of neighbouring ids, which leaves its last task only their concatenation.
+    """
+    totals = [F.sum(name).alias(name) for name in rows.columns if name not in (*keys, "id", "json")]
+    joined = F.array_join(nest(F.col("json"), "id"), ",")
+    aggregates = [F.min("id").alias("id"), joined.alias("json"), *totals]
+    if hot:
+        chunk = F.when(hot.contains_row(), F.shiftright("id", _ID_BITS_PER_CHUNK))
+        rows = rows.groupBy(*keys, chunk.alias("chunk")).agg(*aggregates)
+    return rows.groupBy(*keys).agg(*aggregates)
+
+
 def _named(shape: Shape, column: Callable[[str], Column]) -> Column:
     properties = []
     for member in shape:

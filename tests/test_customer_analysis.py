@@ -10,9 +10,11 @@ import pytest
 from docloom.customers import directory, export, matching, queries, suggestions
 from docloom.customers import tables as t
 from docloom.definitions import definition
+from docloom.operators import render
+from docloom.runtime.session import changed_settings
 from docloom.sources.datasets import read_tables
 from tests import by_hand
-from tests.support import plan, read_records, rows, run_sql, table_frame
+from tests.support import AS_IF_LARGE, plan, read_records, rows, run_sql, table_frame
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -168,23 +170,17 @@ def test_exported_documents_hold_the_stored_rows_in_order(spark, dirty_dir, dirt
         ]
 
 
-def test_an_oversized_person_is_shared_out_over_several_documents(spark, dirty_dir):
-    def entries(documents):
-        found = Counter()
-        for row in documents:
-            document = json.loads(row.document)
-            for name in ("Addresses", "Cards", "EmailAddresses", "Notes", "Phones"):
-                for entry in document[name]:
-                    periods = entry.pop("Dates", [None])
-                    found.update((row.person_id, name, str(entry), str(each)) for each in periods)
-        return found
-
+def test_a_hot_person_is_built_in_chunks_but_stays_one_document(spark, dirty_dir, monkeypatch):
     tables = read_tables(spark, dirty_dir, *t.DELIVERED_TABLES)
-    whole = export.customer_documents(tables).collect()
-    shared_out = export.customer_documents(tables, entries_per_document=15).collect()
-    assert Counter(row.person_id for row in shared_out)[0] > 2
-    assert {row.person_id for row in shared_out} == {row.person_id for row in whole}
-    assert entries(shared_out) == entries(whole)
+    whole = rows(export.customer_documents(tables))
+    monkeypatch.setattr(render, "_ID_BITS_PER_CHUNK", 2)
+    with changed_settings(spark, AS_IF_LARGE):
+        chunked = export.customer_documents(tables)
+        assert "shiftright" in plan(chunked)
+        assert rows(chunked) == whole and len(whole) == tables["person"].count()
+        monkeypatch.setattr(export, "MAX_DOCUMENT_BYTES", 100)
+        with pytest.raises(ValueError, match=r"person \d+ needs"):
+            export.customer_documents(tables)
 
 
 def test_a_name_search_opens_only_the_folder_of_its_initial(spark, tmp_path):
