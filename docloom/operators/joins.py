@@ -5,7 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.operators.skew import HotKeys, find_hot_keys
+from docloom.operators.skew import HotKeys, crowded_keys, find_hot_keys
+from docloom.runtime.scratch import materialize
 from docloom.runtime.sizes import fits_broadcast, shuffle_partitions
 
 _SALTABLE = ("inner", "left", "left_semi", "left_anti")
@@ -59,16 +60,19 @@ def salted_join(
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
     """An inner join for keys with many rows on both sides, whose output dwarfs their input.
 
-    Such a key's left rows are cut into tiles of about `tile_rows`. The number of partitions is
-    fixed, since adaptive execution would merge the small inputs back into one task.
+    Such a key's left rows are cut into tiles of about `tile_rows`. The tile counts are a table, so
+    any number of keys can be crowded. The number of partitions is fixed, since adaptive execution
+    would merge the small inputs back into one task.
     """
-    crowded = find_hot_keys(left, keys, tile_rows)
-    if not crowded:
+    crowded = materialize(crowded_keys(left, keys, tile_rows))
+    if crowded.isEmpty():
         return join_on(left, right, keys)
-    tile = [*keys, "_salt"]
-    left, right = salt_sides(left, right, crowded)
-    tiles = left.repartition(shuffle_partitions(left.sparkSession), *tile)
-    return tiles.join(right.hint("merge"), tile).drop("_salt")
+    left, right = (salted_join(side, crowded, keys, "left") for side in (left, right))
+    pieces, tile = F.coalesce("_pieces", F.lit(1)), [*keys, "_tile"]
+    cut = left.withColumn("_tile", F.pmod(F.xxhash64("*"), pieces))
+    copied = right.withColumn("_tile", F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)))
+    tiles = cut.drop("_pieces").repartition(shuffle_partitions(left.sparkSession), *tile)
+    return tiles.join(copied.drop("_pieces").hint("merge"), tile).drop("_tile")
 
 
 def salt_sides(

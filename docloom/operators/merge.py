@@ -30,23 +30,27 @@ def new_rows(
 
     `order` is the batch id and then the positions within a batch; it is dropped from the result.
     The stored keys compete as offers that precede every batch, so one shuffle both removes known
-    keys and picks the first offers. Spark turns the filter on rank 1 into a group limit before
-    that shuffle too: a task sends on only its own first offer per key, however hot the key is.
+    keys and finds the first offers. A task sends it one row per key, however hot the key is. If a
+    whole batch's rows are to stay, that only finds the batch, and a salted join fetches them.
     """
     kept = [name for name in offers.columns if name in keys or name not in order]
     values = [name for name in kept if name not in keys]
-    # Distinct numbers keep the stored rows of one key from all tying for rank 1.
-    known = stored.select(*keys, F.monotonically_increasing_id().alias("_stored"))
+    known = stored.select(*keys, F.lit(True).alias("_stored"))
     contest = offers.unionByName(known, allowMissingColumns=True)
+    if values and keep is Keep.FIRST_ROW:
+        window = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_stored"), *order, *values)
+        firsts = contest.withColumn("_rank", F.row_number().over(window))
+        return firsts.where("_rank = 1 AND _stored IS NULL").select(*kept)
+    batch = order[0]
+    firsts = (
+        contest.groupBy(*keys)
+        .agg(F.min(batch).alias("_batch"), F.max("_stored").alias("_stored"))
+        .where("_stored IS NULL")
+    )
     if not values and keep is not Keep.FIRST_BATCH:
-        winners = contest.groupBy(*keys).agg(F.max("_stored").alias("_stored"))
-    else:
-        rank, ranked_by = (F.row_number, [*order, *values])
-        if keep is not Keep.FIRST_ROW:
-            rank, ranked_by = (F.rank, order[:1])
-        window = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_stored"), *ranked_by)
-        winners = contest.withColumn("_rank", rank().over(window)).where("_rank = 1")
-    new = winners.where("_stored IS NULL").select(*kept)
+        return firsts.select(*kept)
+    batched = offers.withColumn("_batch", F.col(batch))
+    new = salted_join(batched, firsts, [*keys, "_batch"], "left_semi", keys).select(*kept)
     return new.distinct() if keep is Keep.FIRST_BATCH_DISTINCT else new
 
 
@@ -70,6 +74,13 @@ def possibly_matching(target: DataFrame, few: DataFrame, keys: Sequence[str]) ->
     return target.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
+def relevant_to(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`possibly_matching` for a small, materialised batch and a large target; else the target."""
+    if fits_broadcast(batch) and not fits_broadcast(target):
+        return possibly_matching(target, batch, keys)
+    return target
+
+
 def resolve_keys(rows: DataFrame, lookup: DataFrame, on: str, id_column: str) -> DataFrame:
     """Add the surrogate key of each lookup row that has the row's value in `on`.
 

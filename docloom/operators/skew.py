@@ -42,14 +42,14 @@ class HotKeys:
         return F.when(self.contains_row(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int | None = None) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate which keys have more rows than one piece should, in one scan of the key columns.
 
     By default a piece is a quarter of an average shuffle partition, so a key is cut finer as the
     cluster grows, but never below `spark.docloom.hotKey.minRows`.
     """
     spark = rows.sparkSession
-    min_rows = piece_rows or int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / min_rows)
     heaviest = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
@@ -62,9 +62,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int | None =
     )
     counts = dict(heaviest.collect())
     sampled_total = counts.pop(None, 0)
-    piece = min_rows * fraction
-    if piece_rows is None:
-        partitions = shuffle_partitions(spark)
-        piece = max(piece, sampled_total / (partitions * _PIECES_PER_PARTITION))
+    piece = max(
+        min_rows * fraction, sampled_total / (shuffle_partitions(spark) * _PIECES_PER_PARTITION)
+    )
     pieces = {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
     return HotKeys(keys, pieces, fraction)
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
+    """Every key that is estimated to have over `piece_rows` rows, with its number of `_pieces`."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_rows)
+    pieces = F.ceil(F.count("*") / (piece_rows * fraction)).alias("_pieces")
+    sampled = rows.select(*keys).sample(fraction, seed=0)
+    return sampled.groupBy(*keys).agg(pieces).where("_pieces > 1")

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import join_on, salted_join, tiled_join
-from docloom.operators.merge import resolve_keys
+from docloom.operators.merge import Keep, new_rows, resolve_keys
 from docloom.operators.sequences import Sequences, max_before, min_after, sum_before
 from docloom.operators.skew import find_hot_keys
 from docloom.runtime.session import changed_settings
@@ -65,6 +65,24 @@ def test_a_tiled_join_spreads_the_output_of_one_key(spark):
     assert largest_share(pairs) < 0.5
 
 
+def test_any_number_of_crowded_keys_is_tiled(spark):
+    left = spark.range(1500 * 12).selectExpr("id", "id div 12 AS key")
+    with changed_settings(spark, MANY_PARTITIONS):
+        pairs = tiled_join(left, left.withColumnRenamed("id", "other"), ["key"], tile_rows=1)
+        tiles = pairs.groupBy("key", F.spark_partition_id()).count()
+        total, largest = tiles.agg(F.sum("count"), F.max("count")).first()
+    assert total == 1500 * 12 * 12 and largest < 12 * 12
+
+
+@pytest.mark.parametrize("keep", [Keep.FIRST_BATCH, Keep.FIRST_BATCH_DISTINCT])
+def test_no_task_gets_a_hot_key_of_the_first_batch(spark, keep):
+    offers = skewed(spark, 300_000).withColumn("batch", F.expr("if(id % 100 = 99, 2, 1)"))
+    with changed_settings(spark, MANY_PARTITIONS):
+        new = new_rows(offers, spark.range(5, 6).toDF("key"), ["key"], ["batch"], keep)
+        assert largest_share(new) < 0.1
+        assert new.count() == offers.where("batch = 1 AND NOT key <=> 5").count()
+
+
 def test_a_lookup_full_of_copies_is_spread_too(spark):
     offers, lookup = skewed(spark, 3), skewed(spark, 300_000).withColumnRenamed("id", "found")
     with changed_settings(spark, MANY_PARTITIONS):
