@@ -1,6 +1,6 @@
 """Insert, merge and delete on stored tables. Each is atomic, and repeating it changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from urllib.parse import unquote
 
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docloom.operators.constraints import enforce, row_rules, violations
-from docloom.operators.merge import missing_rows, upsert
+from docloom.operators.joins import join_on
+from docloom.operators.merge import missing_rows, relevant_to, upsert
 from docloom.plans.tables import Table
 from docloom.runtime.parallel import run_together
 from docloom.runtime.scratch import Scratch
+from docloom.runtime.sizes import fits_broadcast
 from docloom.sources.warehouse import Marks, StoredTable
 
 _ACTION = T.StructField("action", T.StringType())
@@ -22,8 +24,13 @@ def insert_missing(
     stored: StoredTable, rows: DataFrame, match_on: Sequence[str] | None = None
 ) -> None:
     """Append the rows that the table lacks, by its key or `match_on`. Stored rows always win."""
-    table = stored.table
-    stored.append(missing_rows(table.complete(rows), stored.read(), match_on or table.key))
+    table, known = stored.table, stored.read()
+    rows, keys = table.complete(rows), match_on or table.key
+    with Scratch(stored.spark) as scratch:
+        if stored.paths and not fits_broadcast(known):
+            rows = scratch.materialize(rows)
+            known = relevant_to(known, rows, keys)
+        stored.append(missing_rows(rows, known, keys))
 
 
 def merge_into(
@@ -31,35 +38,64 @@ def merge_into(
 ) -> DataFrame:
     """Upsert the source by the table's key, and return the table with each row's `action`.
 
-    `rules` are those of `upsert`. Only the files that hold a source key are rewritten, so a small
-    source neither shuffles nor copies a large table. Nothing is published if the source repeats a
-    key or a changed row breaks a rule of its own; foreign keys are left to the caller. A merge
-    whose `marks` the table has reached is skipped.
+    `rules` are those of `upsert`. The changed rows are found first, and only the files that hold an
+    updated one are rewritten. New files cover ranges of the key, so that related updates later meet
+    few of them. Nothing is published if the source repeats a key or a changed row breaks a rule of
+    its own; foreign keys are left to the caller. A merge whose `marks` are reached is skipped.
     """
-    table = stored.table
+    table, spark = stored.table, stored.spark
     if stored.has_reached(marks):
         return _unchanged(stored.read())
-    with Scratch(stored.spark) as scratch:
+    with Scratch(spark) as scratch:
         source = scratch.materialize(source)
-        _, (touched, untouched) = run_together(
-            stored.spark, lambda: _check_source(table, source), lambda: _sort_files(stored, source)
+        _, changes = run_together(
+            spark,
+            lambda: _check_source(table, source),
+            lambda: scratch.materialize(_changes(stored, source, rules)),
+        )
+        _, origins = run_together(
+            spark, lambda: _check_changed_rows(table, changes), lambda: _files_of(changes)
         )
-        nulls_match = table.optional(table.key)
-        merged = upsert(stored.scan(touched), source, table.key, nulls_match=nulls_match, **rules)
-        draft = stored.draft(table.with_computed(merged))
-    written = stored.scan(draft, _ACTION)
-    _check_changed_rows(table, written.where("action <> 'unchanged'"))
-    stored.publish(untouched + draft, marks)
-    return written.unionByName(_unchanged(stored.scan(untouched)))
+        touched, draft = [file for file in origins if file], []
+        if origins:
+            rows = changes.drop("_file").unionByName(_unchanged(_rest_of(stored, touched, changes)))
+            draft = stored.draft(rows.repartitionByRange(*table.key))
+    others = stored.read(without=touched)
+    if draft or marks or not stored.version:
+        stored.publish(stored.paths + draft, marks, touched)
+    return stored.scan(draft, _ACTION).unionByName(_unchanged(others))
 
 
 def delete_rows(stored: StoredTable, keys: DataFrame) -> None:
-    """Remove the rows with these keys, rewriting only their files. `keys` is evaluated twice."""
+    """Remove the rows with these keys, rewriting only their files. `keys` is read repeatedly."""
+    table = stored.table
+    candidates, nulls_match = _candidates(stored, keys), table.optional(table.key)
+    hit = join_on(candidates, keys, table.key, "left_semi", nulls_match)
+    if touched := _files_of(hit):
+        draft = stored.draft_if_any(_rest_of(stored, touched, table.complete(keys)))
+        stored.publish(stored.paths + draft, None, touched)
+
+
+def _candidates(stored: StoredTable, keys: DataFrame) -> DataFrame:
+    """The stored rows that may have one of the keys, each with its `_file`."""
+    file = F.col("_metadata.file_path") if stored.paths else F.lit(None).cast("string")
+    rows = stored.read().withColumn("_file", file)
+    return relevant_to(rows, stored.table.complete(keys), stored.table.key)
+
+
+def _changes(stored: StoredTable, source: DataFrame, rules: Mapping) -> DataFrame:
     table = stored.table
-    touched, untouched = _sort_files(stored, keys)
-    if touched:
-        kept = missing_rows(stored.scan(touched), keys, table.key)
-        stored.publish(untouched + stored.draft(kept))
+    candidates, nulls_match = _candidates(stored, source), table.optional(table.key)
+    merged = upsert(candidates, source, table.key, nulls_match=nulls_match, **rules)
+    return table.with_computed(merged.where("action <> 'unchanged'"))
+
+
+def _files_of(rows: DataFrame) -> list[str | None]:
+    return [file for (file,) in rows.select("_file").distinct().collect()]
+
+
+def _rest_of(stored: StoredTable, files: Sequence[str], keys: DataFrame) -> DataFrame:
+    return missing_rows(stored.scan([unquote(file) for file in files]), keys, stored.table.key)
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -79,24 +115,3 @@ def _check_changed_rows(table: Table, changed: DataFrame) -> None:
     suspects = changed.where(f"NOT ({all_hold})")
     if not suspects.isEmpty():
         enforce(violations([whole], {table.name: suspects}))
-
-
-def _sort_files(stored: StoredTable, keys: DataFrame) -> tuple[list[str], list[str]]:
-    """The table's files that may hold one of the keys, and those that certainly don't.
-
-    Keys are compared by hash, which keeps the join narrow; a collision only rewrites a file more.
-    """
-    if not stored.paths:
-        return [], []
-    key_hash = F.xxhash64(*stored.table.key).alias("key_hash")
-    wanted = stored.table.complete(keys).select(key_hash, F.lit(True).alias("wanted"))
-    files = (
-        stored.read()
-        .select(key_hash, "_metadata.file_path")
-        .join(wanted, "key_hash", "left")
-        .groupBy("file_path")
-        .agg(F.count("wanted").alias("hits"))
-        .collect()
-    )
-    paths = sorted((unquote(file.file_path), file.hits) for file in files)
-    return [path for path, hits in paths if hits], [path for path, hits in paths if not hits]

@@ -38,12 +38,12 @@ class FileSystem:
             raise FileExistsError(path)
 
 
-class TemporaryFolder(FileSystem):
-    """A folder with a fresh name below `parent`: the only thing this library ever removes."""
+class NewFolder(FileSystem):
+    """A folder with a fresh name after `prefix`: the only thing this library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, parent)
-        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, prefix)
+        self.path = f"{prefix}{uuid.uuid4().hex}"
 
     def remove(self) -> None:
         self._fs.delete(self._path(self.path), True)

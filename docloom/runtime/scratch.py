@@ -6,7 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docloom.runtime.filesystem import FileSystem, TemporaryFolder
+from docloom.runtime.filesystem import FileSystem, NewFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +43,7 @@ class Scratch:
     """Materialised rows that are only needed inside a `with` block and are removed after it."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = TemporaryFolder(spark, shared_folder(spark))
+        self._folder = NewFolder(spark, f"{shared_folder(spark)}/temporary-")
 
     def __enter__(self) -> "Scratch":
         return self

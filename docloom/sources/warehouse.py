@@ -7,12 +7,12 @@ table when a small version file names that folder::
     <root>/<table>/data/<random>/part-*.parquet
     <root>/<table>/versions/1.json, 2.json, ...
 
-Nothing is overwritten or deleted, and readers see a whole version or the one before it.
+A version also names the files in those folders whose rows have since been rewritten. Nothing
+published is overwritten or deleted, and readers see a whole version or the one before it.
 """
 
 import json
 import re
-import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docloom.plans.tables import Field, Table
-from docloom.runtime.filesystem import FileSystem
+from docloom.runtime.filesystem import FileSystem, NewFolder
 from docloom.sources.literals import no_rows
 
 Marks = Mapping[str, int]
@@ -90,9 +90,11 @@ class StoredTable:
         self.version = self._newest_version()
         self.paths: list[str] = []
         self.marks: dict[str, int] = {}
+        self.rewritten: list[str] = []
         if self.version:
             state = json.loads(self._files.read_text(self._version_file(self.version)))
             self.paths, self.marks = state["paths"], state["marks"]
+            self.rewritten = state.get("rewritten", [])
             self.table = table.with_fields(
                 *(
                     Field(column.name, column.dataType, computed=column.metadata.get("computed"))
@@ -101,8 +103,10 @@ class StoredTable:
                 )
             )
 
-    def read(self) -> DataFrame:
-        return self.scan(self.paths)
+    def read(self, without: Sequence[str] = ()) -> DataFrame:
+        """The rows, but for those of some files, named as `_metadata.file_path` names them."""
+        rows, skipped = self.scan(self.paths), [*self.rewritten, *without]
+        return rows.where(~F.col("_metadata.file_path").isin(skipped)) if skipped else rows
 
     def scan(self, paths: Sequence[str], *extra: T.StructField) -> DataFrame:
         """Rows of this table in the given files or folders, published or not."""
@@ -124,13 +128,22 @@ class StoredTable:
 
     def draft(self, rows: DataFrame) -> list[str]:
         """Write rows without publishing them, and return their paths."""
-        folder = self._new_data_folder()
+        folder = self._new_data_folder().path
         rows.write.parquet(folder)
         return [folder]
 
+    def draft_if_any(self, rows: DataFrame) -> list[str]:
+        """`draft`, which leaves no folder and gives no path if there are no rows."""
+        folder = self._new_data_folder()
+        rows.write.parquet(folder.path)
+        if self.scan([folder.path]).isEmpty():
+            folder.remove()
+            return []
+        return [folder.path]
+
     def draft_split(self, rows: DataFrame, condition: Column) -> tuple[list[str], list[str]]:
         """In one pass, draft the rows that meet a non-null condition apart from the others."""
-        folder = self._new_data_folder()
+        folder = self._new_data_folder().path
         rows.withColumn("selected", condition).write.partitionBy("selected").parquet(folder)
 
         def side(value: str) -> list[str]:
@@ -139,11 +152,15 @@ class StoredTable:
 
         return side("true"), side("false")
 
-    def publish(self, paths: Sequence[str], marks: Marks | None = None) -> None:
-        """Make the table consist of exactly these files and folders."""
+    def publish(
+        self, paths: Sequence[str], marks: Marks | None = None, rewritten: Sequence[str] = ()
+    ) -> None:
+        """Make the table consist of these files and folders, less the files rewritten so far."""
+        builds_on_this = not set(paths).isdisjoint(self.paths)
         state = {
             "schema": self.table.described_schema.jsonValue(),
             "paths": list(paths),
+            "rewritten": [*self.rewritten, *rewritten] if builds_on_this else [],
             "marks": {**self.marks, **(marks or {})},
         }
         try:
@@ -151,7 +168,7 @@ class StoredTable:
         except FileExistsError:
             raise ConcurrentChangeError(f"{self.table.name} was changed by another job") from None
         self.version += 1
-        self.paths, self.marks = state["paths"], state["marks"]
+        self.paths, self.rewritten, self.marks = state["paths"], state["rewritten"], state["marks"]
 
     def has_reached(self, marks: Marks | None) -> bool:
         """Whether the work that these marks stand for is in the table already."""
@@ -160,9 +177,10 @@ class StoredTable:
         )
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back."""
-        added = self.draft(rows)
-        self.publish(self.paths + added)
+        """Add rows, and return them as read back. Without any, an existing table is untouched."""
+        added = self.draft_if_any(rows)
+        if added or not self.version:
+            self.publish(self.paths + added)
         return self.scan(added)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -170,10 +188,10 @@ class StoredTable:
         self.publish(self.draft(rows))
         return self.read()
 
-    def truncate(self) -> None:
-        """Empty the table and forget its marks. Its declared schema stays."""
+    def truncate(self, refill: Sequence[str] = ()) -> None:
+        """Empty the table, forget its marks, and in the same step add a draft. The schema stays."""
         self.marks = {}
-        self.publish([])
+        self.publish(refill)
 
     def attach(self, path: str) -> None:
         """Add an existing Parquet file or unpartitioned folder to the table without copying it."""
@@ -183,8 +201,8 @@ class StoredTable:
         """Rewrite the many small folders that frequent loads leave as one."""
         self.replace(self.read().hint("rebalance"))
 
-    def _new_data_folder(self) -> str:
-        return f"{self._folder}/data/{uuid.uuid4().hex}"
+    def _new_data_folder(self) -> NewFolder:
+        return NewFolder(self.spark, f"{self._folder}/data/")
 
     def _version_file(self, version: int) -> str:
         return f"{self._folder}/versions/{version}.json"

@@ -108,6 +108,29 @@ def test_merge_and_delete_rewrite_only_the_files_with_their_keys(spark, warehous
     assert untouched < set(warehouse.read(WORDS).inputFiles())
 
 
+def test_repeating_a_merge_or_an_insert_writes_nothing(spark, warehouse, stored):
+    def on_disk():
+        return set(Path(urlparse(warehouse.root).path).rglob("*"))
+
+    offered = words(spark, (1, "x"), (4, "d"))
+    merge_into(stored, offered)
+    before = on_disk()
+    assert rows(merge_into(stored, offered), "action") == {("unchanged",): 4}
+    insert_missing(stored, offered)
+    assert on_disk() == before
+
+
+def test_one_changed_word_among_many_offers_rewrites_one_file(spark, warehouse):
+    stored = warehouse.open(WORDS)
+    stored.append(spark.range(0, 80, 1, 8).selectExpr("id AS number", "'w' word", "'R' region"))
+    merge_into(stored, words(spark, *((n, "new" if n == 35 else "w") for n in range(81))))
+    assert len(stored.rewritten) == 1
+    assert stored.scan(stored.paths[1:]).count() == 11
+    assert content(warehouse) == [(n, "new" if n == 35 else "w") for n in range(81)]
+    stored.compact()
+    assert (stored.rewritten, len(content(warehouse))) == ([], 81)
+
+
 @pytest.mark.parametrize(
     "entries", [[(1, "a"), (1, "x")], [(9, None)], [(None, "x")], [(1, "w" * 41)]], ids=str
 )
