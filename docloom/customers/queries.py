@@ -46,7 +46,8 @@ def read_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of the collections with its position, written one per line."""
     elements = staging.split_elements(read_collections(spark, data_dir))
-    return write_json_lines(elements, "document", new_folder(spark, "elements"))
+    written = write_json_lines(elements, "document", new_folder(spark, "elements"))
+    return written.drop("first_person_id")
 
 
 def document_properties(spark: SparkSession, data_dir: str) -> DataFrame:

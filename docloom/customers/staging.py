@@ -39,6 +39,7 @@ def split_elements(collections: DataFrame) -> DataFrame:
     element = Json(F.col("element"))
     return shred.split(collections).select(
         "collection_id",
+        "first_person_id",
         "doc_position",
         element.json_type().alias("json_type"),
         F.array_size(element.properties()).alias("property_count"),

@@ -1,6 +1,6 @@
 """Numbers for surrogate keys and ranks, without a single-partition window."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from docloom.runtime.sizes import shuffle_partitions
 _ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
-def next_ids(id_columns: Mapping[str, Iterable[DataFrame]]) -> dict[str, int]:
+def next_ids(id_columns: Mapping[Hashable, Iterable[DataFrame]]) -> dict[Hashable, int]:
     """For each name, one above the highest id in its one-column frames, or 1 if they hold none.
 
     Pass the columns that refer to a table along with its own, so that a new row never becomes the

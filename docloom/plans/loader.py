@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 
 from docloom.operators.constraints import enforce, violations
 from docloom.operators.merge import new_rows, possibly_matching, resolve_keys
-from docloom.operators.numbering import next_ids, with_unique_ids
+from docloom.operators.numbering import with_unique_ids
 from docloom.operators.reshape import union_all
 from docloom.plans import quarantine
+from docloom.plans.free_ids import FreeIds
 from docloom.plans.models import DocumentModel, Load
 from docloom.runtime.parallel import map_together, run_together
 from docloom.runtime.sizes import fits_broadcast
@@ -41,16 +42,27 @@ def import_collections(
     tables and leaves the rest to the next run. Foreign keys are checked where the model loads the
     parent too. On a `ConstraintError`, none of the model's tables has changed.
     """
-    run = _Import(model, collections, warehouse, load_time or datetime.now())
+    return import_screened(model, model.screen(collections), warehouse, load_time, stop_after)
+
+
+def import_screened(
+    model: DocumentModel,
+    screened: DataFrame,
+    warehouse: Warehouse,
+    load_time: datetime | None = None,
+    stop_after: int | None = None,
+) -> dict[str, DataFrame]:
+    """`import_collections` for rows that `DocumentModel.screen` has already typed."""
+    run = _Import(model, screened, warehouse, load_time or datetime.now())
     run.draft_new_rows()
-    run_together(warehouse.spark, run.check_drafts, run.quarantine_rejects)
+    run_together(warehouse.spark, run.check_drafts, run.quarantine_rejects, run.note_new_ids)
     return {load.table.name: run.append(load) for load in model.loads[:stop_after]}
 
 
-def stage(model: DocumentModel, collections: DataFrame, warehouse: Warehouse) -> DataFrame:
+def stage(model: DocumentModel, screened: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the model's staging table with the screened documents, and return it."""
-    screened = model.screen(collections).select(*model.document_columns, "reason", "raw")
-    return warehouse.save(f"{model.name}_staging", screened)
+    staged = screened.select(*model.document_columns, "reason", "raw")
+    return warehouse.save(f"{model.name}_staging", staged)
 
 
 class _Import:
@@ -59,7 +71,7 @@ class _Import:
     def __init__(
         self,
         model: DocumentModel,
-        collections: DataFrame,
+        screened: DataFrame,
         warehouse: Warehouse,
         load_time: datetime,
     ):
@@ -73,7 +85,7 @@ class _Import:
         self._new: dict[str, DataFrame] = {}
         self._unstored_keys: set[tuple[str, tuple[str, ...]]] = set()
         self._staged, self._free_ids = run_together(
-            warehouse.spark, lambda: stage(model, collections, warehouse), self._open_tables
+            warehouse.spark, lambda: stage(model, screened, warehouse), self._open_tables
         )
         self._is_small_batch = fits_broadcast(self._staged)
         documents = self._staged.where("reason IS NULL").drop("reason", "raw")
@@ -109,14 +121,16 @@ class _Import:
                 rejected.append(quarantine.rejected_entries(model, load.feed, rows))
         quarantine.record(model, self._warehouse, union_all(rejected))
 
+    def note_new_ids(self) -> None:
+        self._free_ids.take_in(self._new)
+
     def append(self, load: Load) -> DataFrame:
         """Publish a load's draft, and return its rows."""
         name = load.table.name
-        stored = self._tables[name]
-        if name not in self._drafts:
-            return stored.scan([])
-        stored.publish(stored.paths + self._drafts[name])
-        return self._new[name]
+        stored, draft = self._tables[name], self._drafts.get(name, [])
+        if draft or name in self._free_ids.scanned:
+            stored.publish(stored.paths + draft, self._free_ids.marks(name))
+        return self._new[name] if draft else stored.scan([])
 
     def _draft(self, load: Load) -> None:
         table = load.table
@@ -126,14 +140,12 @@ class _Import:
         new = new_rows(self._resolved(load, offers), stored, load.match_on, order, load.keep)
         unstored = [key for key in table.all_keys if set(load.match_on) <= set(key)]
         if table.generated_key and table.id_column not in new.columns:
-            new = with_unique_ids(new, table.id_column, self._free_ids[table.name])
+            new = with_unique_ids(new, table.id_column, self._free_ids.first(table.name))
             unstored.append(table.key)
         self._unstored_keys.update([(table.name, key) for key in unstored])
         target = self._tables[table.name]
-        draft = target.draft(table.complete(new, self._load_time))
-        written = target.scan(draft)
-        if not written.isEmpty():
-            self._drafts[table.name], self._new[table.name] = draft, written
+        if draft := target.draft_if_any(table.complete(new, self._load_time)):
+            self._drafts[table.name], self._new[table.name] = draft, target.scan(draft)
 
     def _offers(self, load: Load, order: list[str]) -> DataFrame:
         """The feed's accepted rows, cut down to their order and what the table needs of them."""
@@ -163,21 +175,17 @@ class _Import:
             return possibly_matching(stored, offers, keys)
         return stored
 
-    def _open_tables(self) -> dict[str, int]:
-        """Fix the versions to work with, and return the first free id of each generated key."""
+    def _open_tables(self) -> FreeIds:
+        """Fix the versions to work with, and find the first free id of each generated key."""
         for table in self._model.tables_in_use():
             self._tables[table.name] = self._warehouse.open(table)
             self._stored[table.name] = self._tables[table.name].read()
-        used = {
-            name: [self._stored[name].select(table.id_column)]
+        numbered = [
+            name
             for name, table in self._loaded.items()
             if table.generated_key and table.id_column != self._model.document_id
-        }
-        for name, stored in self._tables.items():
-            for column in stored.table.foreign_keys:
-                if column.parent in used:
-                    used[column.parent].append(self._stored[name].select(column.name))
-        return next_ids(used)
+        ]
+        return FreeIds(self._tables, numbered)
 
     def _accepted(self, load: Load) -> DataFrame:
         return self._feeds[load.feed].where("reason IS NULL")

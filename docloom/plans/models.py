@@ -155,6 +155,17 @@ class DocumentModel:
         screened = rows.withColumn("reason", reason).withColumn("raw", raw)
         return screened.drop("payload", "elements", "element", "_readable", "_unread")
 
+    def screen_documents(self, documents: DataFrame) -> DataFrame:
+        """`screen` for collections that were split into rows of `doc_position` and `document`.
+
+        In that form, any number of tasks can share one large collection.
+        """
+        singles = documents.withColumnRenamed("doc_position", "_position").withColumn(
+            "payload", F.concat(F.lit("["), "document", F.lit("]"))
+        )
+        screened = self.screen(singles.drop("document")).drop("doc_position")
+        return self._identified(screened.withColumnRenamed("_position", "doc_position"))
+
     def documents(self, collections: DataFrame) -> DataFrame:
         """One typed row per element of each readable collection, complete or not."""
         return self._identified(shred.shred(collections, self.shape))

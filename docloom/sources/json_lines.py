@@ -1,6 +1,6 @@
 """Folders of JSON with one value per line, which Spark and other readers can split anywhere."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,11 +12,17 @@ def write_json_lines(rows: DataFrame, document: str, folder: str) -> DataFrame:
     The other columns are scalars that identify or describe it.
     """
     envelope = T.StructType([each for each in rows.schema if each.name != document])
-    separator = f',"{document}":'
     head = F.rtrim(F.to_json(F.struct(*envelope.names), {"ignoreNullFields": "false"}), F.lit("}"))
-    rows.select(F.concat(head, F.lit(separator), document, F.lit("}"))).write.text(folder)
+    rows.select(F.concat(head, F.lit(f',"{document}":'), document, F.lit("}"))).write.text(folder)
+    return read_json_lines(rows.sparkSession, folder, envelope, document).select(*rows.columns)
+
 
-    lines = rows.sparkSession.read.text(folder, lineSep="\n")
+def read_json_lines(
+    spark: SparkSession, folder: str, envelope: T.StructType | str, document: str
+) -> DataFrame:
+    """Those columns of `write_json_lines` that `envelope` declares, and the unparsed document."""
+    separator = f',"{document}":'
+    lines = spark.read.text(folder, lineSep="\n")
     lines = lines.withColumn("head", F.substring_index("value", separator, 1))
     # Counting bytes takes constant time, where counting characters would scan the document.
     start = F.octet_length("head") + len(separator.encode()) + 1
@@ -25,4 +31,4 @@ def write_json_lines(rows: DataFrame, document: str, folder: str) -> DataFrame:
         F.from_json(F.concat("head", F.lit("}")), envelope).alias("envelope"),
         body.cast("string").alias(document),
     )
-    return written.select("envelope.*", document).select(*rows.columns)
+    return written.select("envelope.*", document)

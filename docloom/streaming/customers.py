@@ -12,12 +12,13 @@ from docloom.customers import documents as doc
 from docloom.customers.contacts import documents_with_contacts, each_contact, stored_contacts
 from docloom.customers.model import CUSTOMERS
 from docloom.operators import shred
-from docloom.operators.merge import missing_rows
+from docloom.operators.merge import missing_rows, relevant_to
 from docloom.plans.loader import import_collections
 from docloom.plans.shapes import EntryCount, required_scalars
 from docloom.plans.staging import stage_and_quarantine
 from docloom.plans.tables import BIGINT, DATE, INT, STRING, TIMESTAMP, Field, Table
 from docloom.plans.writes import insert_missing, merge_into
+from docloom.runtime.scratch import Scratch
 from docloom.runtime.session import changed_settings
 from docloom.sources.warehouse import Marks, Warehouse
 from docloom.streaming.micro_batches import start
@@ -101,7 +102,8 @@ def start_contact_alerts(
     """Append to `NEW_CONTACTS` each card, email and phone that the stored `tables` lack.
 
     The output is its own memory of what was announced. Unlike `dropDuplicates` on the stream, that
-    keeps no ever-growing state on the executors, and repeats are removed before the shuffle.
+    keeps no ever-growing state on the executors. A small micro-batch shuffles neither the output
+    nor the stored tables, only their rows with its keys.
     """
     known = stored_contacts(tables, doc.PERSONAL_CONTACTS)
 
@@ -109,8 +111,11 @@ def start_contact_alerts(
         delivered = documents_with_contacts(batch, doc.PERSONAL_CONTACTS).select(
             "person_id", each_contact(F.col("contacts"), doc.PERSONAL_CONTACTS)
         )
-        unknown = missing_rows(delivered.distinct(), known, NEW_CONTACTS.key)
-        insert_missing(warehouse.open(NEW_CONTACTS), unknown)
+        with Scratch(warehouse.spark) as scratch:
+            delivered = scratch.materialize(delivered.distinct())
+            relevant = relevant_to(known, delivered, NEW_CONTACTS.key)
+            unknown = missing_rows(delivered, relevant, NEW_CONTACTS.key)
+            insert_missing(warehouse.open(NEW_CONTACTS), unknown)
 
     return start(collections, warehouse, NEW_CONTACTS.name, announce, interval)
 

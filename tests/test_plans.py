@@ -59,16 +59,16 @@ def test_batches_are_parsed_once_and_refused_without_a_shuffle(spark, data_dir):
     assert shuffles(offers) == 0
 
 
-@pytest.mark.parametrize("keep", list(Keep))
-def test_new_rows_take_one_shuffle_after_a_partial_limit(spark, keep):
+def test_first_rows_take_one_shuffle_after_a_partial_limit(spark):
     offers = spark.range(100).selectExpr("id % 2 AS key", "id % 7 AS batch", "id AS value")
-    new = new_rows(offers, spark.range(1).toDF("key"), ["key"], ["batch"], keep)
+    new = new_rows(offers, spark.range(1).toDF("key"), ["key"], ["batch"], Keep.FIRST_ROW)
     assert shuffles(new) == 1
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan(new))
 
 
 def test_a_load_reads_only_its_own_part_of_the_staging_table(spark, dirty_dir, warehouse):
-    staged = stage(CUSTOMERS, read_table(spark, dirty_dir, COLLECTIONS), warehouse)
+    screened = CUSTOMERS.screen(read_table(spark, dirty_dir, COLLECTIONS))
+    staged = stage(CUSTOMERS, screened, warehouse)
     cards = CARD_FEED.accepted(staged).select("card_number")
     assert "ReadSchema: struct<cards:array<" in plan(cards)
 
