@@ -1,13 +1,8 @@
 """What each batch does to the word table when batches are applied one after another."""
 
-from collections.abc import Iterator
-from itertools import groupby
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.operators.joins import salted_join
 from docloom.operators.sequences import Sequences, max_before, min_after, sum_before
 from docloom.plans.writes import merge_into
 from docloom.runtime.parallel import run_together
@@ -21,6 +16,7 @@ from docloom.words.batches import (
     quarantine_refused,
     with_verdicts,
 )
+from docloom.words.failures import failing_batches
 from docloom.words.merges import last_words
 from docloom.words.model import WORDS
 
@@ -64,7 +60,7 @@ def replay(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored = warehouse.open(WORDS)
     words_before = warehouse.read(WORDS)
     verdicts = materialize(with_verdicts(once_each(batches)))
-    failed = _failing_batches(accepted_entries(verdicts), words_before)
+    failed = failing_batches(accepted_entries(verdicts), words_before)
     verdicts = verdicts.join(failed.withColumn("failure", F.lit("null_word")), "batch_id", "left")
     verdicts = verdicts.withColumn("verdict", F.coalesce("failure", "verdict"))
     offers = materialize(accepted_words(verdicts))
@@ -82,46 +78,3 @@ def replay(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
         "batch_id", "if(verdict = 'accepted', 'applied', coalesce(failure, 'invalid')) AS outcome"
     )
     return outcomes.join(counts, "batch_id", "left").fillna(0, ["inserted", "updated"])
-
-
-def _failing_batches(entries: DataFrame, words: DataFrame) -> DataFrame:
-    """The ids of the batches that need a key which no earlier, successful batch has given.
-
-    Only entries on unstored keys that some null word needs can matter. They are cut into ranges of
-    batches, and a task walks each range in order, trusting the batches of earlier ranges that
-    haven't failed so far. A failure is therefore final. Each pass settles at least one more range,
-    and a chain of failures needs a further pass only where it crosses into another range.
-    """
-    entries = entries.select("batch_id", *_KEY, F.col("word").isNotNull().alias("gives"))
-    needed = entries.where("NOT gives").select(*_KEY).distinct().join(words, _KEY, "left_anti")
-    ranged = salted_join(entries, needed, _KEY, "left_semi").repartitionByRange("batch_id")
-    events = materialize(ranged.withColumn("range", F.spark_partition_id()))
-    range_count = events.agg(F.count_distinct("range")).first()[0]
-
-    def walk(table: pa.Table) -> pa.Table:
-        given, failing = set(), []
-        ordered = table.sort_by("batch_id").to_batches(10_000)
-        rows: Iterator[dict] = (row for chunk in ordered for row in chunk.to_pylist())
-        for batch_id, batch in groupby(rows, lambda row: row["batch_id"]):
-            needs, gives = set(), set()
-            for row in batch:
-                (gives if row["gives"] else needs).add((row["number"], row["region"]))
-            if needs <= given:
-                given |= gives
-            else:
-                failing.append(batch_id)
-        return pa.table({"batch_id": pa.array(failing, pa.int64())})
-
-    failed, failed_count = events.select("batch_id").limit(0), 0
-    for _ in range(range_count):
-        alive = events.join(failed, "batch_id", "left_anti")
-        first = alive.where("gives").groupBy(*_KEY).agg(F.min("range").alias("first_range"))
-        unsettled = salted_join(alive, first, _KEY, "left", like=events).where(
-            "first_range IS NULL OR first_range >= range"
-        )
-        found = unsettled.groupBy("range").applyInArrow(walk, "batch_id bigint")
-        failed = materialize(failed.unionByName(found))
-        count_before, failed_count = failed_count, failed.count()
-        if failed_count == count_before:
-            break
-    return failed
