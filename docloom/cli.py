@@ -4,7 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from docloom.customers import cleanup, directory, imports
+from docloom.customers import cleanup, directory, imports, staging
 from docloom.customers.documents import COLLECTIONS
 from docloom.customers.export import customer_documents
 from docloom.customers.model import CUSTOMERS
@@ -13,9 +13,11 @@ from docloom.plans.loader import import_collections
 from docloom.runtime.session import build_session
 from docloom.sources.catalog import create_database
 from docloom.sources.datasets import read_payloads, table_path
+from docloom.sources.json_files import natural_order, text_order
 from docloom.sources.json_lines import write_json_lines
 from docloom.sources.warehouse import Warehouse
 from docloom.streaming.customers import start_import
+from docloom.streaming.micro_batches import BATCH_BYTES, stream_parquet
 from docloom.streaming.words import start_batch_merge, start_file_merge
 from docloom.words import merges
 from docloom.words.export import export_files
@@ -23,6 +25,7 @@ from docloom.words.model import BATCHES, WORDS
 from docloom.words.reports import LISTED_REGIONS, cross_tab
 
 Arguments = argparse.Namespace
+_ORDERS = {"natural": natural_order, "text": text_order}
 
 
 def adopt_customers(warehouse: Warehouse, args: Arguments) -> None:
@@ -41,13 +44,26 @@ def import_customers(warehouse: Warehouse, args: Arguments) -> None:
 def import_customer_files(warehouse: Warehouse, args: Arguments) -> None:
     """Import a folder of UTF-16LE customer files."""
     before = [warehouse.open(table) for table in TABLES]
-    imports.import_files(args.input, warehouse, args.load_time)
+    imports.import_files(args.input, warehouse, args.load_time, _ORDERS[args.order])
+    imports.growth(before, warehouse).orderBy("table_name").show()
+
+
+def split_customers(warehouse: Warehouse, args: Arguments) -> None:
+    """Write a Parquet table of customer collections as one document per line."""
+    collections = read_payloads(warehouse.spark, args.input, COLLECTIONS)
+    write_json_lines(staging.split_elements(collections), "document", args.output)
+
+
+def import_customer_lines(warehouse: Warehouse, args: Arguments) -> None:
+    """Import the output of split-customers, in which tasks can share a large collection."""
+    before = [warehouse.open(table) for table in TABLES]
+    imports.import_lines(args.input, warehouse, args.load_time)
     imports.growth(before, warehouse).orderBy("table_name").show()
 
 
 def stream_customers(warehouse: Warehouse, args: Arguments) -> None:
     """Import Parquet files of customer collections as they land in a folder."""
-    collections = warehouse.spark.readStream.schema(COLLECTIONS.schema).parquet(args.input)
+    collections = stream_parquet(warehouse.spark, args.input, COLLECTIONS.schema, args.batch_bytes)
     start_import(collections, warehouse, interval=args.interval).awaitTermination()
 
 
@@ -89,18 +105,20 @@ def merge_words(warehouse: Warehouse, args: Arguments) -> None:
 
 def reload_words(warehouse: Warehouse, args: Arguments) -> None:
     """Empty the word table and load it from a folder of UTF-16LE files."""
-    merges.reload_files(args.input, warehouse)
+    merges.reload_files(args.input, warehouse, _ORDERS[args.order])
 
 
 def stream_words(warehouse: Warehouse, args: Arguments) -> None:
     """Upsert Parquet files of word batches as they land in a folder."""
-    batches = warehouse.spark.readStream.schema(BATCHES.schema).parquet(args.input)
+    batches = stream_parquet(warehouse.spark, args.input, BATCHES.schema, args.batch_bytes)
     start_batch_merge(batches, warehouse, args.interval).awaitTermination()
 
 
 def stream_word_files(warehouse: Warehouse, args: Arguments) -> None:
     """Merge UTF-16LE word files as they land in a folder."""
-    start_file_merge(args.input, warehouse, args.interval).awaitTermination()
+    order = _ORDERS[args.order]
+    stream = start_file_merge(args.input, warehouse, args.interval, order, args.batch_bytes)
+    stream.awaitTermination()
 
 
 def pivot_words(warehouse: Warehouse, args: Arguments) -> None:
@@ -126,23 +144,27 @@ _OPTIONS = {
     "--table": {"required": True, "help": "name of a stored table"},
     "--load-time": {"type": datetime.fromisoformat, "help": "for the audit columns; default: now"},
     "--interval": {"help": "keep running, as in '5 minutes'; default: end when caught up"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "input per micro-batch"},
+    "--order": {"choices": _ORDERS, "default": "natural", "help": "how file paths are sorted"},
     "--regions": {"nargs": "+", "default": LISTED_REGIONS, "help": "one per column"},
 }
 
 _COMMANDS: dict[Callable[[Warehouse, Arguments], None], tuple[str, ...]] = {
     adopt_customers: ("--input", "--load-time"),
     import_customers: ("--input", "--load-time"),
-    import_customer_files: ("--input", "--load-time"),
-    stream_customers: ("--input", "--interval"),
+    import_customer_files: ("--input", "--load-time", "--order"),
+    split_customers: ("--input", "--output"),
+    import_customer_lines: ("--input", "--load-time"),
+    stream_customers: ("--input", "--interval", "--batch-bytes"),
     clean_customers: (),
     write_directory: ("--output",),
     export_customers: ("--output",),
     publish_customers: ("--namespace", "--output"),
     adopt_words: ("--input",),
     merge_words: ("--input",),
-    reload_words: ("--input",),
-    stream_words: ("--input", "--interval"),
-    stream_word_files: ("--input", "--interval"),
+    reload_words: ("--input", "--order"),
+    stream_words: ("--input", "--interval", "--batch-bytes"),
+    stream_word_files: ("--input", "--interval", "--batch-bytes", "--order"),
     pivot_words: ("--output", "--regions"),
     export_words: ("--output",),
     compact: ("--table",),

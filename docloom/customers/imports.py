@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 from docloom.customers import tables as t
 from docloom.customers.documents import ADDRESS_CONTACT
 from docloom.customers.model import CUSTOMERS
-from docloom.operators.constraints import enforce, violations
+from docloom.operators.joins import salted_join
 from docloom.operators.numbering import next_ids, number_rows, running_offsets
 from docloom.operators.reshape import group_by_each, union_all
-from docloom.plans.loader import import_collections
-from docloom.plans.tables import BIGINT, Field, Table
-from docloom.runtime.parallel import map_together
-from docloom.runtime.scratch import materialize
+from docloom.plans.loader import import_screened
+from docloom.plans.tables import BIGINT, STRING, Field, Table
+from docloom.runtime.parallel import map_together, run_together
+from docloom.runtime.scratch import Scratch, materialize
 from docloom.sources.datasets import read_table, table_path
-from docloom.sources.json_files import read_json_files, scan_files
+from docloom.sources.json_files import UNREADABLE_FILES, FileOrder, natural_order, read_json_files
+from docloom.sources.json_lines import read_json_lines
 from docloom.sources.warehouse import StoredTable, Warehouse
 
 _FILE_POSITIONS = Table(
     "customer_file_positions",
-    (Field("file_id", BIGINT), Field("document_count", BIGINT), Field("first_person_id", BIGINT)),
+    (Field("file_path", STRING), Field("document_count", BIGINT), Field("first_person_id", BIGINT)),
     "The person ids that each file of the last file import covers.",
-    key=("file_id",),
+    key=("file_path",),
 )
 
 
@@ -75,22 +76,52 @@ def address_keys(collections: DataFrame, address: DataFrame, abode: DataFrame) -
 
 
 def import_files(
-    folder: str, warehouse: Warehouse, load_time: datetime | None = None
+    folder: str,
+    warehouse: Warehouse,
+    load_time: datetime | None = None,
+    order: FileOrder = natural_order,
 ) -> dict[str, DataFrame]:
     """Import a customer list that is spread over UTF-16LE files, and return the inserted rows.
 
-    A person's id is the document's position in the whole list: in the readable files, in the
-    order of the numbers in their names. A first pass counts each file's documents to find where
-    its ids start. Tables that don't exist yet are created empty.
+    A person's id is the document's position in the whole list: in the readable files, in `order`.
+    Each file is read and parsed once, and the typed documents then tell where its ids start. That
+    start is also its `collection_id`. Tables that don't exist yet are created empty.
     """
     warehouse.create(t.TABLES)
-    files = read_json_files(warehouse.spark, folder)
-    counts = scan_files(files, warehouse).where("readable").select("file_id", "document_count")
-    enforce(violations([_FILE_POSITIONS], {_FILE_POSITIONS.name: counts}))
-    starts = running_offsets(counts, "first_person_id", "document_count", ["file_id"])
-    starts = warehouse.open(_FILE_POSITIONS).replace(starts)
-    collections = files.join(starts, "file_id").withColumnRenamed("file_id", "collection_id")
-    return import_collections(CUSTOMERS, collections, warehouse, load_time)
+    files = read_json_files(warehouse.spark, folder).withColumn("first_person_id", F.lit(0))
+    with Scratch(warehouse.spark) as scratch:
+        screened = scratch.materialize(CUSTOMERS.screen(files).drop("first_person_id"))
+        documents = screened.where("doc_position IS NOT NULL")
+        unreadable = UNREADABLE_FILES.complete(screened.where("doc_position IS NULL"))
+        starts, _ = run_together(
+            warehouse.spark,
+            lambda: warehouse.open(_FILE_POSITIONS).replace(_file_positions(documents, order)),
+            lambda: warehouse.open(UNREADABLE_FILES).replace(unreadable),
+        )
+        start = F.col("first_person_id")
+        placed = salted_join(documents, starts, ["file_path"]).withColumns(
+            {"collection_id": start, "person_id": start + F.col("doc_position")}
+        )
+        return import_screened(CUSTOMERS, placed, warehouse, load_time)
+
+
+def import_lines(
+    folder: str, warehouse: Warehouse, load_time: datetime | None = None
+) -> dict[str, DataFrame]:
+    """Import collections that were split and written one document per line.
+
+    The result is that of importing them whole, but tasks divide the lines however they like.
+    """
+    envelope = "collection_id bigint, first_person_id bigint, doc_position int"
+    documents = read_json_lines(warehouse.spark, folder, envelope, "document")
+    return import_screened(CUSTOMERS, CUSTOMERS.screen_documents(documents), warehouse, load_time)
+
+
+def _file_positions(documents: DataFrame, order: FileOrder) -> DataFrame:
+    counts = documents.groupBy("file_path").agg(F.count("*").alias("document_count"))
+    ranked = counts.withColumn("rank", order(F.col("file_path")))
+    starts = running_offsets(ranked, "first_person_id", "document_count", ["rank", "file_path"])
+    return _FILE_POSITIONS.complete(starts)
 
 
 def rows_per_person(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -18,7 +18,7 @@ from docloom.plans.loader import import_collections
 from docloom.plans.tables import Table
 from docloom.runtime.scratch import new_folder
 from docloom.sources import catalog
-from docloom.sources.archive import read_archive, unpack_to_new_folder
+from docloom.sources.archive import read_archive, unpack_to_new_folder, unpacked_id
 from docloom.sources.datasets import read_tables, trial_warehouse
 from docloom.sources.warehouse import StoredTable, Warehouse
 
@@ -156,7 +156,7 @@ def import_customers_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first load from the customer files: each person with their rows in the detail tables."""
     folder = unpack_to_new_folder(read_archive(spark, data_dir, "customers"))
-    loaded = imports.import_files(folder, trial_warehouse(spark, data_dir), LOAD_TIME)
+    loaded = imports.import_files(folder, trial_warehouse(spark, data_dir), LOAD_TIME, unpacked_id)
     counts = imports.rows_per_person(loaded).drop("in_person")
     return loaded["person"].select("person_id", "full_name").join(counts, "person_id")
 

@@ -45,10 +45,11 @@ def unpack(files: DataFrame, folder: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            for kind in batch["kind"].unique().to_pylist():
+                file_system.create_dir(f"{root}/kind-{kind}")
             for file in batch.to_pylist():
                 parent = f"{root}/kind-{file['kind']}"
                 hidden = f"{parent}/.{uuid.uuid4().hex}"
-                file_system.create_dir(parent)
                 with file_system.open_output_stream(hidden) as stream:
                     stream.write(file["file_bytes"])
                 file_system.move(hidden, f"{parent}/{file['file_id']}.json")
@@ -68,3 +69,8 @@ def unpack_to_new_folder(files: DataFrame) -> str:
 def unpacked_kind(file_path: Column) -> Column:
     """The kind of an unpacked file, from its path below the folder."""
     return F.url_decode(F.regexp_extract(file_path, "^kind-([^/]*)/", 1))
+
+
+def unpacked_id(file_path: Column) -> Column:
+    """Its `file_id`. As a `FileOrder`, this is the order of arrival."""
+    return F.regexp_extract(file_path, r"(-?\d+)\.json$", 1).cast("bigint")

@@ -1,11 +1,12 @@
 """Folders of UTF-16LE files that hold one JSON collection each.
 
-A file's id is the last number in its name, or 0 if it has none, and gives the order of loading.
+A file is identified by its path below the folder. Where the order of files matters, a job takes a
+`FileOrder`: a function from that path to a value to sort by. Ties are settled by the path itself.
 """
 
 import math
 import re
-from urllib.parse import unquote
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +15,21 @@ from pyspark.sql.streaming import DataStreamReader
 from docloom.operators.shred import typed_documents
 from docloom.plans.tables import BIGINT, STRING, Field, Table
 from docloom.runtime.filesystem import FileSystem
-from docloom.runtime.scratch import materialize
+from docloom.runtime.scratch import materialize, new_folder
 from docloom.sources.literals import literal_rows
 from docloom.sources.warehouse import Warehouse
 
+FileOrder = Callable[[Column], Column]
+
 UNREADABLE_FILES = Table(
     "unreadable_files",
-    (Field("file_id", BIGINT), Field("file_path", STRING), Field("byte_count", BIGINT)),
+    (Field("file_path", STRING), Field("byte_count", BIGINT)),
     "The files of the last scan that aren't a JSON array or object in UTF-16LE.",
 )
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^[\w+.-]+:(//[^/]*)?"
-_NUMBER_IN_NAME = r"((?<![^/])-\d+|\d+)[^\d/]*$"
+_DIGITS_PER_NUMBER = 20
 _BYTE_ORDER_MARK = "\ufeff"
 
 # Over bytes seen as Latin-1: code units that are no surrogates, or a high one and then a low one.
@@ -34,6 +37,22 @@ _SURROGATE_BYTE = r"[\xD8-\xDF]"
 _VALID_UTF16LE = r"(?s)\A(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+\z"
 
 
+def natural_order(file_path: Column) -> Column:
+    """By path, with digits compared as numbers: part-9 precedes part-10, and ISO dates ascend."""
+    padded = F.regexp_replace(file_path, r"\d+", "0" * _DIGITS_PER_NUMBER + "$0")
+    return F.regexp_replace(padded, rf"0*(\d{{{_DIGITS_PER_NUMBER},}})", "$1")
+
+
+def text_order(file_path: Column) -> Column:
+    """By the code points of the path."""
+    return file_path
+
+
+def place_in(order: FileOrder, file_path: str = "file_path") -> Column:
+    """A value that is greater for a later file and equal only for the same one."""
+    return F.struct(order(F.col(file_path)).alias("rank"), F.col(file_path).alias("path"))
+
+
 def has_byte_order_mark(content: Column) -> Column:
     return F.substring(content, 1, 2) == F.lit(_BYTE_ORDER_MARK.encode("utf-16-le"))
 
@@ -53,19 +72,33 @@ def decode_utf16le(content: Column) -> Column:
 
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file below the folder, with its text in `payload` (null if it doesn't decode)."""
-    files = _binary_files(spark.read, folder)
-    return _describe(files, folder).unionByName(_describe(_empty_among(files), folder))
+    progress = new_folder(spark, "listing")
+    listing = _binary_files(_patient(spark), folder).where("false").writeStream.format("noop")
+    listing.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
+    files = _describe(_binary_files(spark.read, folder), folder)
+    return files.unionByName(empty_files(files, folder, progress, batch_number=0))
 
 
-def stream_json_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_json_files(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
     """`read_json_files` as a stream, without the empty files. Files must land atomically."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = _patient(spark).option("maxBytesPerTrigger", batch_bytes)
     return _describe(_binary_files(reader, folder), folder)
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of `read_json_files` that a stream never sees."""
-    return _describe(_empty_among(_binary_files(spark.read, folder)), folder)
+def empty_files(filled: DataFrame, folder: str, progress: str, batch_number: int) -> DataFrame:
+    """The files of a micro-batch that aren't among the `filled` ones, as rows of no bytes.
+
+    Spark gives no row for an empty file, but a stream logs all files of each micro-batch in its
+    `progress` folder. That log is read as a table, so nothing is listed again or collected.
+    """
+    spark, log = filled.sparkSession, f"{progress}/sources/0/{batch_number}"
+    logs = [path for path in (log, f"{log}.compact") if FileSystem(spark, path).exists(path)]
+    columns = "path string, batchId bigint"
+    entries = spark.read.json(logs, columns) if logs else literal_rows(spark, [], columns)
+    logged = entries.where(F.col("batchId") == batch_number).selectExpr(
+        "url_decode(replace(path, '+', '%2B')) AS path", "0L AS length", "X'' AS content"
+    )
+    return _describe(logged, folder).join(filled.select("file_path"), "file_path", "left_anti")
 
 
 def scan_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -106,22 +139,15 @@ def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str) -> Da
     return reader.option("recursiveFileLookup", True).load(folder)
 
 
-def _empty_among(files: DataFrame) -> DataFrame:
-    """Spark lists files of no bytes but gives no rows for them."""
-    paths = ((re.sub(_SCHEME_AND_HOST, "", unquote(uri)),) for uri in files.inputFiles())
-    listed = literal_rows(files.sparkSession, paths, "path string")
-    filled = files.select(F.regexp_replace("path", _SCHEME_AND_HOST, "").alias("path"))
-    return listed.join(filled, "path", "left_anti").withColumns(
-        {"length": F.lit(0).cast("bigint"), "content": F.lit(b"")}
-    )
+def _patient(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that passes over no file for being older than the others."""
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def _describe(files: DataFrame, folder: str) -> DataFrame:
     root = re.sub(_SCHEME_AND_HOST, "", FileSystem(files.sparkSession, folder).qualify(folder))
     path = F.regexp_replace("path", _SCHEME_AND_HOST, "")
-    number = F.regexp_extract("path", _NUMBER_IN_NAME, 1).try_cast("bigint")
     return files.select(
-        F.coalesce(number, F.lit(0)).alias("file_id"),
         F.substr(path, F.lit(len(root) + 2)).alias("file_path"),
         F.col("length").alias("byte_count"),
         has_byte_order_mark(F.col("content")).alias("has_bom"),

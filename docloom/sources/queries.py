@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions.json_values import Json
 from docloom.operators.shred import split
-from docloom.sources.archive import read_archive, unpack_to_new_folder, unpacked_kind
+from docloom.sources.archive import read_archive, unpack_to_new_folder, unpacked_id, unpacked_kind
 from docloom.sources.datasets import trial_warehouse
 from docloom.sources.json_files import read_json_files, scan_files
 
@@ -14,7 +14,7 @@ def scan_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files are readable UTF-16LE JSON, and how many documents each holds."""
     files = read_json_files(spark, unpack_to_new_folder(read_archive(spark, data_dir)))
     return scan_files(files, trial_warehouse(spark, data_dir)).select(
-        "file_id",
+        unpacked_id(F.col("file_path")).alias("file_id"),
         unpacked_kind(F.col("file_path")).alias("file_kind"),
         "byte_count",
         "has_bom",
@@ -27,4 +27,5 @@ def file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document of the readable files as JSON text, with its file and position."""
     files = read_json_files(spark, unpack_to_new_folder(read_archive(spark, data_dir)))
     document = Json(F.col("element")).serialized().alias("document")
-    return split(files).select("file_id", "doc_position", document)
+    file_id = unpacked_id(F.col("file_path")).alias("file_id")
+    return split(files).select(file_id, "doc_position", document)

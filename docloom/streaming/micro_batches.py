@@ -2,11 +2,27 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docloom.sources.warehouse import Marks, Warehouse
 
+# A backlog is worked off in steps of this many input bytes, each of which saves its progress.
+BATCH_BYTES = 8 * 2**30
+
+
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that land in a folder, oldest file first."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+
+
+def progress_folder(warehouse: Warehouse, name: str) -> str:
+    """Where a stream's checkpoint is kept."""
+    return f"{warehouse.root}/_streams/{name}"
+
 
 def start(
     stream: DataFrame,
@@ -27,6 +43,6 @@ def start(
         handle(batch, {f"stream {query_id}": batch_number})
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
-    writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+    writer = writer.option("checkpointLocation", progress_folder(warehouse, name))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start()

@@ -5,12 +5,13 @@ function returns the job's table as it is in the end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docloom.customers import imports
 from docloom.customers.load_queries import LOAD_TIME, customer_warehouse
 from docloom.customers.queries import CONTACT_TABLES, read_collections
 from docloom.customers.tables import TABLES
-from docloom.sources.archive import read_archive
+from docloom.sources.archive import read_archive, unpacked_id
 from docloom.sources.datasets import read_tables, trial_warehouse
 from docloom.streaming import customers, words
 from docloom.streaming.replay import replay_files, replay_rows
@@ -81,5 +82,8 @@ def stream_word_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A word table that started empty and has taken each landed word file once."""
     warehouse = trial_warehouse(spark, data_dir)
     archived = read_archive(spark, data_dir, "words")
-    replay_files(archived, lambda folder: words.start_file_merge(folder, warehouse))
-    return warehouse.read(words.FILED_WORDS).select(*WORDS.key, "word", "file_id", "file_count")
+    replay_files(
+        archived, lambda folder: words.start_file_merge(folder, warehouse, order=unpacked_id)
+    )
+    file_id = unpacked_id(F.col("file_path")).alias("file_id")
+    return warehouse.read(words.FILED_WORDS).select(*WORDS.key, "word", file_id, "file_count")

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docloom.runtime.scratch import new_folder
 from docloom.sources.archive import unpack
+from docloom.streaming.micro_batches import stream_parquet
 
 # Small row groups let many tasks share the parsing of one landed file.
 _ROW_GROUP_BYTES = 4 * 2**20
@@ -37,7 +38,7 @@ def replay_rows(
     folder = new_folder(spark, "landing")
     for part in instalments(rows, order, count):
         part.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-        start_job(spark.readStream.schema(rows.schema).parquet(folder)).awaitTermination()
+        start_job(stream_parquet(spark, folder, rows.schema)).awaitTermination()
 
 
 def replay_files(

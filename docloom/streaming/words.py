@@ -8,21 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docloom.plans.tables import BIGINT, TIMESTAMP, Field
+from docloom.plans.tables import BIGINT, STRING, TIMESTAMP, Field
 from docloom.plans.writes import merge_into
-from docloom.sources.json_files import empty_files, stream_json_files
+from docloom.runtime.scratch import Scratch
+from docloom.sources import json_files
 from docloom.sources.warehouse import Marks, Warehouse
-from docloom.streaming.micro_batches import start
-from docloom.words.batches import files_as_batches, offered_words
+from docloom.streaming.micro_batches import BATCH_BYTES, progress_folder, start
+from docloom.words.batches import (
+    accepted_words,
+    files_as_batches,
+    offered_words,
+    quarantine_refused,
+    with_verdicts,
+    without_accepted_payloads,
+)
+from docloom.words.merges import last_filed_words
 from docloom.words.model import WORDS
 
+_FILE_STREAM = "word_files"
+
 TIMED_WORDS = WORDS.with_fields(
     Field("batch_id", BIGINT, "The batch that gave the word; null if none has."),
     Field("batch_time", TIMESTAMP, "When that batch was sent, or else received."),
 )
 
 FILED_WORDS = WORDS.with_fields(
-    Field("file_id", BIGINT, "The file that gave the word; null if none has."),
+    Field("file_path", STRING, "The file that gave the word; null if none has."),
     Field("file_count", BIGINT, "How many accepted files have a word for this key."),
 )
 
@@ -46,29 +57,34 @@ def start_batch_merge(
 
 
 def start_file_merge(
-    folder: str, warehouse: Warehouse, interval: str | None = None
+    folder: str,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    order: json_files.FileOrder = json_files.natural_order,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Watch a folder for nested UTF-16LE files, and merge each once. The highest file id wins.
+    """Watch a folder for nested UTF-16LE files, and merge each once. The last in `order` wins.
 
-    Spark's stream yields no row for an empty file, so those are looked up in the folder, to be
-    quarantined like any other unreadable file.
+    Files that are refused, empty ones included, are quarantined.
     """
-    stays = "old.file_id > new.file_id"
+    old, new = (json_files.place_in(order, f"{side}.file_path") for side in ("old", "new"))
     combine = {
-        "word": F.expr(f"if({stays}, old.word, new.word)"),
-        "file_id": F.expr(f"if({stays}, old.file_id, new.file_id)"),
-        "file_count": F.expr("coalesce(old.file_count, 0) + new.file_count"),
+        name: F.when(old > new, F.col("old")[name]).otherwise(F.col("new")[name])
+        for name in ("word", "file_path")
     }
+    combine["file_count"] = F.expr("coalesce(old.file_count, 0) + new.file_count")
+    progress = progress_folder(warehouse, _FILE_STREAM)
 
     def merge(files: DataFrame, marks: Marks) -> None:
-        batches = files_as_batches(files.unionByName(empty_files(files.sparkSession, folder)))
-        with offered_words(batches, warehouse) as offers:
-            source = offers.groupBy(*WORDS.key).agg(
-                F.max(F.struct("batch_id", "word"))["word"].alias("word"),
-                F.max("batch_id").alias("file_id"),
-                F.count("*").alias("file_count"),
-            )
+        (batch_number,) = marks.values()
+        with Scratch(warehouse.spark) as scratch:
+            verdicts = without_accepted_payloads(with_verdicts(files_as_batches(files)))
+            verdicts = scratch.materialize(verdicts)
+            empty = json_files.empty_files(verdicts, folder, progress, batch_number)
+            empty = files_as_batches(empty).withColumn("verdict", F.lit("unreadable"))
+            quarantine_refused(verdicts.unionByName(empty, allowMissingColumns=True), warehouse)
+            source = last_filed_words(accepted_words(verdicts, "file_path"), order)
             merge_into(warehouse.open(FILED_WORDS), source, marks, combine=combine)
 
-    landed = stream_json_files(warehouse.spark, folder)
-    return start(landed, warehouse, "word_files", merge, interval)
+    landed = json_files.stream_json_files(warehouse.spark, folder, batch_bytes)
+    return start(landed, warehouse, _FILE_STREAM, merge, interval)

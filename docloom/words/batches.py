@@ -11,20 +11,28 @@ from docloom.functions.text import fold
 from docloom.operators import shred
 from docloom.plans.writes import insert_missing
 from docloom.runtime.scratch import Scratch, materialize
+from docloom.runtime.sizes import fits_broadcast
 from docloom.sources.warehouse import Warehouse
 from docloom.words.model import FLAT_ENTRY, NESTED_DOCUMENT, REFUSED_BATCHES, SEQUENCE, WORDS
 
 
 def files_as_batches(files: DataFrame) -> DataFrame:
-    """Treat each JSON file as a nested batch, under its file id."""
-    return files.selectExpr(
-        "file_id AS batch_id", "'nested' AS shape", "CAST(NULL AS STRING) AS region", "payload"
-    )
+    """Treat each JSON file as a nested batch, identified by a hash of its `file_path`."""
+    identity = "xxhash64(file_path) AS batch_id", "file_path"
+    return files.selectExpr(*identity, "'nested' AS shape", "string(NULL) AS region", "payload")
 
 
 def once_each(batches: DataFrame) -> DataFrame:
-    """Drop redeliveries. Rows with one id are copies, so it doesn't matter which stays."""
-    return batches.dropDuplicates(["batch_id"])
+    """Drop redeliveries. Rows with one id are copies, so it doesn't matter which stays.
+
+    The ids alone show which batches came again. If those are few, no other payload is shuffled.
+    """
+    repeated = materialize(batches.groupBy("batch_id").count().where("count > 1").drop("count"))
+    if not fits_broadcast(repeated):
+        return batches.dropDuplicates(["batch_id"])
+    copies = batches.join(F.broadcast(repeated), "batch_id", "left_semi")
+    singles = batches.join(F.broadcast(repeated), "batch_id", "left_anti")
+    return singles.unionByName(copies.dropDuplicates(["batch_id"]))
 
 
 def flat_entries(batches: DataFrame) -> DataFrame:
@@ -83,13 +91,13 @@ def accepted_words(verdicts: DataFrame, *carried: str) -> DataFrame:
 
 def quarantine_refused(verdicts: DataFrame, warehouse: Warehouse) -> None:
     """Record the batches that weren't accepted, unless they are recorded already."""
-    refused = verdicts.where(F.col("verdict") != "accepted").select(*REFUSED_BATCHES.columns)
+    refused = REFUSED_BATCHES.complete(verdicts.where(F.col("verdict") != "accepted"))
     insert_missing(warehouse.open(REFUSED_BATCHES), refused.distinct())
 
 
 def report_verdicts(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
     """One row per batch with its counts and verdict. The refused ones are quarantined."""
-    verdicts = _without_accepted_payloads(with_verdicts(batches))
+    verdicts = without_accepted_payloads(with_verdicts(batches))
     verdicts = verdicts.withColumn("distinct_rows", _entry_count())
     verdicts = materialize(verdicts.drop("entries"))
     quarantine_refused(verdicts, warehouse)
@@ -105,14 +113,14 @@ def offered_words(
     The rows have `batch_id`, the `carried` columns, `region`, `number` and `word`. They can be
     read any number of times until the block ends.
     """
-    verdicts = _without_accepted_payloads(with_verdicts(batches, ignore_case))
+    verdicts = without_accepted_payloads(with_verdicts(batches, ignore_case))
     with Scratch(warehouse.spark) as scratch:
         verdicts = scratch.materialize(verdicts)
         quarantine_refused(verdicts, warehouse)
         yield accepted_words(verdicts, *carried)
 
 
-def _without_accepted_payloads(verdicts: DataFrame) -> DataFrame:
+def without_accepted_payloads(verdicts: DataFrame) -> DataFrame:
     """Once a payload is shredded, only the quarantine needs it."""
     return verdicts.withColumn("payload", F.when(F.col("verdict") != "accepted", F.col("payload")))
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from docloom.functions.text import fold
 from docloom.operators.constraints import enforce, violations
 from docloom.operators.merge import new_rows, upsert
+from docloom.operators.render import to_collections
 from docloom.plans.tables import BIGINT, Field
 from docloom.plans.writes import merge_into
-from docloom.sources.json_files import read_json_files
+from docloom.sources.json_files import FileOrder, natural_order, place_in, read_json_files
+from docloom.sources.literals import literal_rows
 from docloom.sources.warehouse import Warehouse
 from docloom.words.batches import accepted_words, files_as_batches, offered_words, with_verdicts
-from docloom.words.export import flat_collections
 from docloom.words.model import WORDS
 
 TRACKED_WORDS = WORDS.with_fields(
@@ -33,6 +34,13 @@ def last_words(offers: DataFrame) -> DataFrame:
     return last.select(*WORDS.key, "last.word", F.col("last.batch_id").alias("last_batch_id"))
 
 
+def last_filed_words(offers: DataFrame, order: FileOrder) -> DataFrame:
+    """Each key's word in the last file that has one, with that `file_path` and the `file_count`."""
+    last = F.max(F.struct(place_in(order), "word", "file_path")).alias("last")
+    per_key = offers.groupBy(*WORDS.key).agg(last, F.count("*").alias("file_count"))
+    return per_key.select(*WORDS.key, "last.word", "last.file_path", "file_count")
+
+
 def merge_batches(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert flat and nested batches in `batch_id` order; return the table with each `action`."""
     with offered_words(batches, warehouse) as offers:
@@ -54,13 +62,21 @@ def insert_new_words(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
         return stored.append(new_rows(offers, stored.read(), WORDS.key, ["batch_id"]))
 
 
+def merge_json(payload: str, warehouse: Warehouse, region: str | None = None) -> DataFrame:
+    """`merge_batches` for one JSON text: a flat collection if it has a `region`, else nested."""
+    collection = literal_rows(warehouse.spark, [(payload,)], "payload string")
+    return _merge_collection(collection, warehouse, region)
+
+
 def merge_rows(rows: DataFrame, region: str, warehouse: Warehouse) -> DataFrame:
-    """Upsert rows of `number` and `word` under a region, by sending them as flat JSON batches."""
-    collections = flat_collections(rows.withColumn("region", F.lit(region)))
-    batches = collections.selectExpr(
-        "xxhash64(region, payload) AS batch_id", "'flat' AS shape", "region", "payload"
-    )
-    return merge_batches(batches, warehouse)
+    """Upsert rows of `number` and `word` as one flat collection, accepted or refused whole."""
+    return _merge_collection(to_collections(rows.select("number", "word")), warehouse, region)
+
+
+def _merge_collection(collection: DataFrame, warehouse: Warehouse, region: str | None) -> DataFrame:
+    shape = "nested" if region is None else "flat"
+    batch = collection.withColumns({"shape": F.lit(shape), "region": F.lit(region).cast("string")})
+    return merge_batches(batch.withColumn("batch_id", F.xxhash64("region", "payload")), warehouse)
 
 
 def merge_backlog(batches: DataFrame, warehouse: Warehouse, through: int | None = None) -> None:
@@ -112,14 +128,24 @@ def merge_ignoring_case(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def reload(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Empty the word table, fill it from the batches alone, and return it as read back."""
-    stored = warehouse.open(WORDS)
+    """Empty the word table, fill it from the batches alone, and return it as read back.
+
+    The new rows are written and checked first, so a reload that fails leaves the old ones.
+    """
     with offered_words(batches, warehouse) as offers:
-        stored.truncate()
-        merge_into(stored, last_words(offers))
-    return warehouse.read(WORDS)
+        return _refill(last_words(offers), warehouse)
+
 
+def reload_files(folder: str, warehouse: Warehouse, order: FileOrder = natural_order) -> DataFrame:
+    """`reload` from a folder of nested UTF-16LE files, of which the last in `order` wins."""
+    batches = files_as_batches(read_json_files(warehouse.spark, folder))
+    with offered_words(batches, warehouse, "file_path") as offers:
+        return _refill(last_filed_words(offers, order), warehouse)
 
-def reload_files(folder: str, warehouse: Warehouse) -> DataFrame:
-    """`reload` from a folder of nested UTF-16LE files, ordered by the numbers in their names."""
-    return reload(files_as_batches(read_json_files(warehouse.spark, folder)), warehouse)
+
+def _refill(words: DataFrame, warehouse: Warehouse) -> DataFrame:
+    stored = warehouse.open(WORDS)
+    draft = stored.draft(WORDS.complete(words))
+    enforce(violations([WORDS], {WORDS.name: stored.scan(draft)}))
+    stored.truncate(refill=draft)
+    return warehouse.read(WORDS)

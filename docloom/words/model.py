@@ -35,6 +35,7 @@ REFUSED_BATCHES = Table(
         BATCHES["region"],
         Field("verdict", STRING, "Why it was refused.", required=True),
         BATCHES["payload"],
+        Field("file_path", STRING, "If it came as a file, its path. Its id is a hash of that."),
     ),
     "The batches and files that were refused whole, each once.",
     key=("batch_id",),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.runtime.scratch import materialize, new_folder
-from docloom.sources.archive import read_archive, unpack_to_new_folder
+from docloom.sources.archive import read_archive, unpack_to_new_folder, unpacked_id
 from docloom.sources.datasets import read_payloads, read_table, table_path, trial_warehouse
 from docloom.sources.json_lines import write_json_lines
 from docloom.words import batches, export, history, merges, reports
@@ -24,7 +24,7 @@ def read_batches(spark: SparkSession, data_dir: str, shape: str | None = None) -
 
 def shred_flat_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the flat batches as typed rows."""
-    return batches.flat_entries(read_table(spark, data_dir, BATCHES))
+    return batches.flat_entries(read_batches(spark, data_dir))
 
 
 def shred_nested_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,8 @@ def reload_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_and_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard cross-tab of a word table that is loaded from the word files alone."""
     folder = unpack_to_new_folder(read_archive(spark, data_dir, "words"))
-    return reports.cross_tab(merges.reload_files(folder, trial_warehouse(spark, data_dir)))
+    words = merges.reload_files(folder, trial_warehouse(spark, data_dir), unpacked_id)
+    return reports.cross_tab(words)
 
 
 def pivot_words(spark: SparkSession, data_dir: str) -> DataFrame:

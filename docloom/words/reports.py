@@ -97,15 +97,16 @@ def headings(regions: Iterable[str]) -> dict[str, str]:
     return named
 
 
-def large_regions(words: DataFrame, counts_past: int = 20, min_share: float = 0.002) -> list[str]:
-    """The regions that count further than the usual twenty and hold `min_share` of all words.
+def large_regions(words: DataFrame, more_than: int = 20, max_columns: int = 2_000) -> list[str]:
+    """All regions that have more words than the usual twenty.
 
-    The share bounds their number, and so the width of a cross-tab: 500 by default.
+    Each becomes a column of a cross-tab, so more than `max_columns` of them raise a `ValueError`.
     """
-    total = words.agg(F.count("*")).scalar()
-    sizes = words.groupBy("region").agg(F.count("*").alias("size"), F.max("number").alias("top"))
-    large = sizes.where((F.col("top") > counts_past) & (F.col("size") >= total * min_share))
-    return sorted(row.region for row in large.collect())
+    large = words.groupBy("region").count().where(F.col("count") > more_than)
+    regions = sorted(row.region for row in large.take(max_columns + 1))
+    if len(regions) > max_columns:
+        raise ValueError(f"over {max_columns} regions have more than {more_than} words")
+    return regions
 
 
 def gaps(words: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """The import against a plain-Python one, and its behaviour on reruns, stops and faults."""
 
+import json
 from collections import Counter
 from dataclasses import replace
 
 import pytest
 
-from docloom.customers import imports
+from docloom.customers import imports, staging, validation
 from docloom.customers import tables as t
 from docloom.customers.documents import COLLECTIONS
 from docloom.customers.load_queries import (
@@ -20,6 +21,7 @@ from docloom.plans import loader
 from docloom.plans.loader import import_collections
 from docloom.plans.quarantine import quarantine_table
 from docloom.sources.catalog import create_database
+from docloom.sources.json_lines import write_json_lines
 from docloom.sources.warehouse import StoredTable
 from tests import by_hand
 from tests.samples import START, collection, customer
@@ -185,12 +187,46 @@ def test_positions_run_on_from_file_to_file(spark, dirty_dir, dirty_tables, as_i
     assert rows(import_customer_files(spark, dirty_dir)) == expected
 
 
-def test_two_files_with_one_number_are_refused(warehouse, tmp_path):
+def test_files_without_numbers_load_in_the_order_of_their_names(warehouse, tmp_path):
     (tmp_path / "in").mkdir()
-    for name in ("a-1.json", "b-1.json"):
-        (tmp_path / "in" / name).write_text("[]", encoding="utf-16-le")
-    with pytest.raises(ConstraintError, match="file_id"):
-        imports.import_files(str(tmp_path / "in"), warehouse)
+    texts = {"south": [customer(last="C")], "north": [customer(last="A"), 7, customer(last="B")]}
+    texts = {name: json.dumps(documents) for name, documents in texts.items()}
+    for name, text in {**texts, "none": "[]", "cut": "[{", "void": ""}.items():
+        (tmp_path / "in" / name).write_text(text, encoding="utf-16-le")
+    people = imports.import_files(str(tmp_path / "in"), warehouse)["person"]
+    assert rows(people, "person_id", "last_name") == Counter([(0, "A"), (2, "B"), (3, "C")])
+    assert rows(warehouse.read("unreadable_files")) == Counter([("cut", 4), ("void", 0)])
+
+
+def test_split_collections_import_like_whole_ones(backlog, warehouse, dirty_tables, tmp_path):
+    lines = staging.split_elements(backlog).repartition(5)
+    write_json_lines(lines, "document", str(tmp_path / "lines"))
+    imports.import_lines(str(tmp_path / "lines"), warehouse, LOAD_TIME)
+    assert_is_the_full_import(warehouse, dirty_tables)
+
+
+def test_a_very_deep_document_and_its_neighbour_are_imported(spark, warehouse):
+    page = collection(1, 0, [customer(Cards=[{**CARD, "x": "deep"}], y="deep"), customer()])
+    page["payload"] = page["payload"].replace('"deep"', "[" * 1500 + "]" * 1500)
+    model = CUSTOMERS.only(t.PERSON, t.CREDIT_CARD)
+    added = import_collections(model, table_frame(spark, COLLECTIONS, [page]), warehouse)
+    assert (added["person"].count(), added["credit_card"].count()) == (2, 1)
+
+
+def test_the_gate_sends_each_collection_to_the_right_table(spark, warehouse):
+    pages = [collection(1, 0, [customer()]), collection(2, 1, [customer(last=None)])]
+    validation.gate(table_frame(spark, COLLECTIONS, pages), warehouse)
+    for name, page in zip(("ready_collections", "refused_collections"), pages):
+        assert rows(warehouse.read(name), "payload") == {(page["payload"],): 1}
+
+
+def test_fragment_staging_quarantines_what_it_leaves_out(spark, warehouse):
+    pages = [collection(1, 0, [customer(), {"Full Name": "A B"}, 7]), collection(2, 9, "text")]
+    staged = staging.stage_fragments(table_frame(spark, COLLECTIONS, pages), warehouse)
+    assert rows(staged, "document_id") == {(0,): 1}
+    assert rows(warehouse.read(quarantine_table(CUSTOMERS)), "document_id", "reason") == Counter(
+        [("1", "no_name"), ("2", "not_an_object"), (None, "malformed")]
+    )
 
 
 def test_the_catalog_lists_every_column_and_can_be_replaced(spark, dirty_dir, dirty_tables):

@@ -5,6 +5,8 @@ from collections import Counter
 
 from docloom.sources.json_files import (
     UNREADABLE_FILES,
+    natural_order,
+    place_in,
     read_json_files,
     scan_files,
     write_json_arrays,
@@ -37,20 +39,26 @@ FILES = [
 
 
 def test_bad_files_are_reported_and_never_stop_the_scan(spark, warehouse, tmp_path):
-    folder = tmp_path / "in box" / "2024 é%"
+    folder = tmp_path / "in box" / "2024 é%+"
     folder.mkdir(parents=True)
     for number, (content, _) in enumerate(FILES):
         (folder / f"export v2-{number:03}.json").write_bytes(content)
     report = scan_files(read_json_files(spark, str(folder.parent)), warehouse)
-    assert rows(report, "file_id", "byte_count", "has_bom", "document_count") == Counter(
-        (number, len(content), content.startswith(MARK), count)
+    assert rows(report, "file_path", "byte_count", "has_bom", "document_count") == Counter(
+        (f"2024 é%+/export v2-{number:03}.json", len(content), content.startswith(MARK), count)
         for number, (content, count) in enumerate(FILES)
     )
     assert rows(warehouse.read(UNREADABLE_FILES), "file_path") == Counter(
-        (f"2024 é%/export v2-{number:03}.json",) for number in range(3, len(FILES))
+        (f"2024 é%+/export v2-{number:03}.json",) for number in range(3, len(FILES))
     )
 
 
+def test_natural_order_compares_digits_as_numbers(spark):
+    names = ["2024-10-31", "2024-11-01", "north", "part-09", "part-9", "part-10", "south"]
+    paths = literal_rows(spark, zip(reversed(names)), "file_path string")
+    assert [path for (path,) in paths.orderBy(place_in(natural_order)).collect()] == names
+
+
 def test_scan_of_the_sample_archive(spark, data_dir):
     expected = Counter()
     for file in read_records(data_dir, "json_files"):

@@ -5,11 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from docloom.customers.documents import COLLECTIONS
 from docloom.definitions import definition
+from docloom.runtime.session import changed_settings
 from docloom.streaming import customers, micro_batches, queries, replay, words
 from docloom.words.model import REFUSED_BATCHES
 from tests import by_hand
-from tests.support import read_records, rows, run_sql
+from tests.samples import collection, customer
+from tests.support import read_records, rows, run_sql, table_frame
 
 
 @pytest.fixture
@@ -74,16 +77,30 @@ def test_word_files_count_once_in_any_order(
     assert rows(queries.stream_word_files(spark, dirty_dir)) == expected
 
 
-def test_a_running_stream_quarantines_broken_and_empty_files(warehouse, tmp_path):
+def test_a_running_stream_quarantines_broken_and_empty_files(spark, warehouse, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
-    # Made-up files: one good, one cut off and one empty.
-    texts = ['{"region": "East", "sequence": {"number": 1, "word": "a", "word": "b"}}', "[{", ""]
-    for number, text in enumerate(texts):
-        (folder / f"{number}.json").write_text(text, encoding="utf-16-le")
-    stream = words.start_file_merge(str(folder), warehouse, interval="100 milliseconds")
+    # Made-up files: one good, two cut off and one empty.
+    good = '{"region": "East", "sequence": {"number": 1, "word": "a", "word": "b"}}'
+    texts = {"good": good, "north": "[{", "south": "[[", "void": ""}
+    for name, text in texts.items():
+        (folder / name).write_text(text, encoding="utf-16-le")
+    with changed_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        stream = words.start_file_merge(str(folder), warehouse, "100 milliseconds", batch_bytes=5)
     stream.processAllAvailable()
     stream.stop()
-    assert rows(warehouse.read(words.FILED_WORDS)) == {(1, "b", "East", 0, 1): 1}
-    refused = warehouse.read(REFUSED_BATCHES)
-    assert rows(refused, "batch_id", "verdict") == {(1, "unreadable"): 1, (2, "unreadable"): 1}
+    assert max(warehouse.open(words.FILED_WORDS).marks.values()) >= 2
+    assert rows(warehouse.read(words.FILED_WORDS)) == {(1, "b", "East", "good", 1): 1}
+    assert rows(warehouse.read(REFUSED_BATCHES), "file_path", "verdict") == Counter(
+        (name, "unreadable") for name in ("north", "south", "void")
+    )
+
+
+def test_the_staging_stream_quarantines_what_it_leaves_out(spark, warehouse, first_batch_repeated):
+    pages = [collection(1, 10, [customer(), customer(last=None)]), collection(2, 0, "not a list")]
+    delivered = table_frame(spark, COLLECTIONS, pages)
+    replay.replay_rows(delivered, "collection_id", lambda s: customers.start_staging(s, warehouse))
+    assert rows(warehouse.read(customers.ARRIVALS), "person_id") == {(10,): 1}
+    assert rows(warehouse.read("customer_quarantine"), "document_id", "reason") == Counter(
+        [("11", "no_last_name"), (None, "malformed")]
+    )

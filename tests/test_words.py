@@ -4,9 +4,13 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from docloom.runtime.scratch import Scratch
+from docloom.runtime.session import changed_settings
+from docloom.sources.json_files import text_order
 from docloom.sources.literals import literal_rows
-from docloom.words import export, history, merges, queries, reports
+from docloom.words import export, failures, history, merges, queries, reports
 from docloom.words.model import BATCHES, REFUSED_BATCHES, WORDS
 from tests import by_hand
 from tests.samples import flat_batch
@@ -56,6 +60,39 @@ def test_rows_are_merged_as_json_with_the_flat_width(spark, warehouse):
     assert stored_words(warehouse) == {(1, "East"): "w" * 20, (500, "East"): ""}
 
 
+def test_conflicting_corrections_are_refused_whole(spark, warehouse):
+    entries = [(1, "a"), (1, "b"), (2, "c"), (100, "d")]
+    merges.merge_rows(literal_rows(spark, entries, "number long, word string"), "East", warehouse)
+    assert stored_words(warehouse) == {}
+    assert rows(warehouse.read(REFUSED_BATCHES), "verdict") == {("conflict",): 1}
+
+
+def test_one_json_text_is_merged_in_either_shape(warehouse):
+    merges.merge_json('[{"number": 1, "word": "a"}]', warehouse, region="East")
+    merges.merge_json(nested_batch(0, ("West", [(1, "b")]))["payload"], warehouse)
+    assert stored_words(warehouse) == {(1, "East"): "a", (1, "West"): "b"}
+
+
+def test_a_failed_reload_keeps_the_old_rows(spark, warehouse, monkeypatch):
+    warehouse.open(WORDS).append(literal_rows(spark, [(1, "old", "East")], WORDS.schema))
+    monkeypatch.setattr(merges, "enforce", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        merges.reload(table_frame(spark, BATCHES, [flat_batch(1, "East", [(2, "b")])]), warehouse)
+    assert stored_words(warehouse) == {(1, "East"): "old"}
+
+
+def test_files_reload_in_the_stated_order(warehouse, tmp_path):
+    files = {"w-2024-10-31": 1, "w-2024-11-01": 1, "north": 2, "south": 2, "p9": 3, "p10": 3}
+    (tmp_path / "in").mkdir()
+    for name, number in files.items():
+        payload = nested_batch(0, ("East", [(number, name)]))["payload"]
+        (tmp_path / "in" / f"{name}.json").write_text(payload, encoding="utf-16-le")
+    merges.reload_files(str(tmp_path / "in"), warehouse)
+    assert set(stored_words(warehouse).values()) == {"w-2024-11-01", "south", "p10"}
+    merges.reload_files(str(tmp_path / "in"), warehouse, text_order)
+    assert stored_words(warehouse)[3, "East"] == "p9"
+
+
 def test_a_backlog_resumes_where_it_stopped_and_refuses_each_batch_once(
     spark, warehouse, dirty_tables, monkeypatch
 ):
@@ -110,6 +147,37 @@ def test_replay_follows_long_chains_across_ranges(spark, warehouse, dirty_tables
     assert rows(warehouse.read(REFUSED_BATCHES), "batch_id") == failed
 
 
+def chain_entries(spark, chains, length):
+    """In each region, batch n needs number n and gives number n + 1."""
+    return spark.range(2 * chains * length).selectExpr(
+        "id div 2 AS batch_id",
+        f"id div {2 * chains} + id % 2 AS number",
+        f"string(id div 2 % {chains}) AS region",
+        "if(id % 2 = 1, 'w', NULL) AS word",
+    )
+
+
+@pytest.mark.parametrize("partitions", ["2", "16"])
+def test_a_chain_takes_two_steps_on_any_number_of_partitions(
+    spark, as_if_large, monkeypatch, partitions
+):
+    steps, settle = [], failures._settle
+    monkeypatch.setattr(failures, "_settle", lambda *given: steps.append(1) or settle(*given))
+    root = literal_rows(spark, [(0, "root", "0")], WORDS.schema)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        failed = failures.failing_batches(chain_entries(spark, 2, 60), root)
+    assert rows(failed) == Counter(zip(range(1, 120, 2)))
+    assert len(steps) == 2
+
+
+def test_independent_chains_are_walked_by_separate_tasks(spark, as_if_large):
+    events = chain_entries(spark, 40, 3).withColumn("gives", F.col("word").isNotNull())
+    with Scratch(spark) as scratch:
+        placed = rows(failures.chains(events, scratch), "region", F.spark_partition_id())
+    assert len(placed) == 40
+    assert max(Counter(partition for _, partition in placed).values()) < 20
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "dirty_dir"])
 def test_the_cross_tab_of_reloaded_files_is_sorted_and_has_the_last_words(spark, request, folder):
     folder = request.getfixturevalue(folder)
@@ -133,7 +201,7 @@ def test_discovered_columns_are_the_regions_that_count_past_twenty(spark, data_d
     stored = read_records(data_dir, "counting_words")
     words = {(row["number"], row["region"]): row["word"] for row in stored}
     sizes = Counter(region for _, region in words)
-    large = sorted({r for number, r in words if number > 20 and sizes[r] >= len(words) / 500})
+    large = sorted(region for region, size in sizes.items() if size > 20)
     table = queries.pivot_discovered_regions(spark, data_dir)
     assert 30 < len(large) < len(sizes)
     assert [tuple(row) for row in table.collect()] == [
@@ -142,6 +210,14 @@ def test_discovered_columns_are_the_regions_that_count_past_twenty(spark, data_d
     ]
 
 
+def test_every_large_region_gets_a_column_or_the_report_fails(spark):
+    columns = "id div 501 AS number", "'w' AS word", "string(id % 501) AS region"
+    words = spark.range(501 * 21).selectExpr(*columns)
+    assert len(reports.cross_tab(words, reports.large_regions(words)).columns) == 1 + 501
+    with pytest.raises(ValueError, match="over 500 regions"):
+        reports.large_regions(words, max_columns=500)
+
+
 def test_headings_are_plain_and_unique():
     regions = ["N.E. Thessock", "Île (upper)", "Kelvath", "KELVATH\xa0", "Number", "?"]
     expected = ["ne_thessock", "ile_upper", "kelvath", "kelvath_2", "number_2", "region"]
