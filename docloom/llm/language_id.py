@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from docloom.llm.corpus import map_texts, stored_steps, text_bytes, with_fields
 from docloom.llm.vectors import batch_portions, code_points, decoded, mix, offsets_of, sums_between
-from docloom.operators.joins import salted_join
 
 UNDETERMINED = "und"
 # An n-gram is one integer with 16 bits per symbol, the last symbol lowest.
@@ -121,12 +120,11 @@ def fit_language_models(
         kept = _most_frequent(counts, max_ngrams).toArrow()
     first_fit = LanguageModels(_fit_each(kept, "first_fit"), {})
     unseen = with_fields(labelled.where("calibrating"), _verdict(documents, first_fit))
-    limits = (
-        unseen.groupBy("lang", (F.col("lang") == F.col("lang_pred")).alias("right"))
-        .agg(F.approx_percentile("cross_entropy", 1 - reject_rate).alias("limit"), F.count("*"))
-        .where(f"right AND limit IS NOT NULL AND `count(1)` >= {_MIN_CALIBRATION_TEXTS}")
-    )
-    return LanguageModels(_fit_each(kept, "total"), dict(limits.select("lang", "limit").collect()))
+    own = F.when(F.col("lang") == F.col("lang_pred"), F.col("cross_entropy"))
+    quantile = F.approx_percentile(own, 1 - reject_rate)
+    limit = F.when(F.count(own) >= _MIN_CALIBRATION_TEXTS, quantile)
+    limits = unseen.groupBy("lang").agg(limit.alias("limit")).dropna()
+    return LanguageModels(_fit_each(kept, "total"), dict(limits.collect()))
 
 
 def identify_language(documents: DataFrame, languages: LanguageModels) -> DataFrame:
@@ -207,7 +205,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """Rank by a histogram of the counts, which is short even where a language has many n-grams."""
+    """Rank by a histogram of the counts, which is short even where a language has many n-grams.
+
+    Only a language that keeps an n-gram has a floor, so there are at most `max_ngrams` floors.
+    """
     allowance = max_ngrams // max(1, counts.select("lang").distinct().count())
     banded = counts.withColumn("band", F.expr("total * 256 + pmod(xxhash64(gram), 256)"))
     at_least = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))

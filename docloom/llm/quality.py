@@ -23,6 +23,7 @@ _NO_FEATURE = 2**_BUCKET_BITS
 _CHARACTER_NGRAMS = (2, 3, 4)
 _PORTION_BYTES = 2**18
 _ACCEPTED_FROM = 0.5
+_LARGEST_EXAMPLE_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,8 @@ def fit_quality_model(
     """Train on the documents to which `labels` (`doc_id`, `quality`) gives 0 or 1.
 
     The sample is the same on every run. It takes examples in the order of a hash until it has
-    `max_examples` of them or has reached `max_bytes` of text, and reads each text whole. Null
-    labels, null ids and ids with contradicting labels teach nothing; repeated rows count once.
+    `max_examples` of them or `max_bytes` of whole texts, none of which may take over an eighth.
+    Null labels, null ids and ids with contradicting labels teach nothing; repeated rows count once.
     Without any example, the model scores every text 0.5.
     """
     sample = _training_sample(documents, labels, max_examples, max_bytes)
@@ -132,13 +133,14 @@ def _training_sample(
     )
     sizes = texts.select("doc_id", "draw", F.length("text").alias("size"))
     agreed = agreed.select(F.col("doc_id").cast(sizes.schema["doc_id"].dataType), "quality")
-    labelled = salted_join(sizes, agreed, ["doc_id"]).distinct()
-    bytes_before = F.sum("size").over(Window.orderBy("draw")) - F.col("size")
     chosen = (
-        labelled.orderBy("draw")
+        salted_join(sizes, agreed, ["doc_id"])
+        .where(F.col("size") <= max_bytes * _LARGEST_EXAMPLE_SHARE)
+        .distinct()
+        .orderBy("draw")
         .limit(max_examples)
-        .withColumn("bytes_before", bytes_before)
-        .where(F.col("bytes_before") < max_bytes)
+        .withColumn("bytes_so_far", F.sum("size").over(Window.orderBy("draw")))
+        .where(F.col("bytes_so_far") <= max_bytes)
     )
     sample = texts.join(F.broadcast(chosen), ["doc_id", "draw"]).select("draw", "text", "quality")
     return sample.distinct().toArrow().sort_by("draw")

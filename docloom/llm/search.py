@@ -28,10 +28,12 @@ from docloom.llm.vectors import Words, batch_portions, list_array, offsets_of
 from docloom.operators.joins import salted_join
 from docloom.operators.reshape import union_all
 from docloom.runtime.scratch import Scratch, materialize
+from docloom.sources.literals import literal_rows
 
 _TERM_BYTES = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _SHARDS = (
-    "documents bigint, words bigint, term array<bigint>, holders array<bigint>, arrays array<binary>"
+    "documents bigint, words bigint,"
+    " term array<bigint>, holders array<bigint>, arrays array<binary>"
 )
 _HITS = "query bigint, doc_id bigint, score double"
 _PORTION_BYTES = 2**20
@@ -148,7 +150,7 @@ def _search_in_waves(
     spark = queries.sparkSession
     block = spark.sparkContext.broadcast(_QueryBlock.of(queries.toArrow()))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
-    best = spark.createDataFrame([], f"{_HITS}, rank int")
+    best = literal_rows(spark, [], f"{_HITS}, rank int")
     done, wave = 0, spark.sparkContext.defaultParallelism
     while done < index.tasks:
         to_beat = dict(best.where(F.col("rank") == ranking.k).select("query", "score").collect())
@@ -227,4 +229,5 @@ def _search_shards(
                 thresholds[query] = max(thresholds[query], best_scores[query, -1])
     found = best_scores > 0
     numbers = queries.numbers[found.nonzero()[0]]
-    yield pa.record_batch({"query": numbers, "doc_id": best_ids[found], "score": best_scores[found]})
+    hits = {"query": numbers, "doc_id": best_ids[found], "score": best_scores[found]}
+    yield pa.record_batch(hits)

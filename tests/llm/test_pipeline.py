@@ -37,8 +37,8 @@ def test_stages_on_the_sample(spark, data_dir, sample_documents, token_ids):
         assert (after.text, after.n_chars) == (text, len(text))
 
     items = [(item["item_id"], item["text"]) for item in read_records(data_dir, "benchmark")]
-    hits = brute_force.benchmark_hits(cut, items)
-    assert clean == [row for row, (hit, _) in zip(cut, hits) if not brute_force.is_contaminated(hit)]
+    hits = zip(cut, brute_force.benchmark_hits(cut, items))
+    assert clean == [row for row, (hit, _) in hits if not brute_force.is_contaminated(hit)]
 
     assert len(sample_documents) > len(good) > len(distinct) > len(clean) and cut != distinct
     assert [(row.doc_id, row.token_ids, row.round_trips) for row in encoded] == [

@@ -70,9 +70,12 @@ def test_odd_labels_and_repeated_rows_teach_nothing(spark, examples, model):
     assert np.array_equal(again.embeddings, model.embeddings)
 
 
-def test_the_sample_keeps_to_its_bound(spark, examples, model):
-    bounded = fit(spark, examples, [(n, n % 2) for n in range(40)], max_bytes=1)
-    assert 0 < np.count_nonzero(bounded.embeddings) < np.count_nonzero(model.embeddings) / 5
+def test_the_sample_keeps_to_its_bounds(spark, examples, model):
+    labels, giant = [(n, n % 2) for n in range(41)], document(40, prose(0, 9_000, "east"))
+    one = fit(spark, examples, labels, max_examples=1)
+    few = fit(spark, [giant, *examples], labels, max_bytes=5_000)
+    learned = [np.count_nonzero(each.embeddings) for each in (one, few, model)]
+    assert 0 < learned[0] < learned[1] < learned[2]
 
 
 def test_without_examples_everything_stays(spark, odd, empty):

@@ -25,7 +25,8 @@ def assert_exact(result, documents, asked, k):
         assert [(row.rank, row.doc_id) for row in hits] == [
             (rank, doc_id) for rank, (_, doc_id) in enumerate(expected, 1)
         ]
-        assert [row.score for row in hits] == pytest.approx([each[0] for each in expected], rel=1e-4)
+        scores = [score for score, _ in expected]
+        assert [row.score for row in hits] == pytest.approx(scores, rel=1e-4)
     assert not found
 
 

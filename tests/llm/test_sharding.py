@@ -62,7 +62,8 @@ def test_a_hot_source_and_a_huge_group_of_copies_are_divided(spark):
 
 
 def test_cells_are_split_along_their_widest_dimension(spark):
-    grid = spark.range(64).selectExpr("id doc_id", "lpad(id, 2, '0') text", "id % 8 x", "id div 8 y")
+    columns = "id AS doc_id", "lpad(id, 2, '0') AS text", "id % 8 AS x", "id div 8 AS y"
+    grid = spark.range(64).selectExpr(*columns)
     sharded = assign_shards(grid, ["x", 1000 * F.col("y")], shards=4)
     quadrants = sharded.selectExpr("shard", "x div 4", "y div 4")
     assert rows(quadrants.toDF("shard", "x", "y")) == {

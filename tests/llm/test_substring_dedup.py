@@ -13,7 +13,8 @@ from tests.support import rows
 def assert_exact(result, documents, length):
     found = collect_checked(result)
     assert Counter(row[:5] for row in found) == Counter(documents)
-    assert [(utf8(row.kept).split(), row.n_removed) for row in found] == repeated_words(found, length)
+    expected = repeated_words(found, length)
+    assert [(utf8(row.kept).split(), row.n_removed) for row in found] == expected
     assert all(row.kept == row.text for row in found if not row.n_removed)
 
 

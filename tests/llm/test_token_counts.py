@@ -1,5 +1,7 @@
 """Counts after any edits equal those of a fresh encoding, at the cost of the edited regions."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -16,7 +18,8 @@ from docloom.sources.literals import literal_rows
 from tests.llm.samples import collect_checked, document, frame, prose
 
 EDITS = "doc_id bigint, start int, end int, replacement string"
-TEXT = st.lists(st.sampled_from([*" \n'.1ls", "re", "  ", "the", "é", "😀"]), max_size=40).map("".join)
+FRAGMENT = st.sampled_from([*" \n'.1ls", "re", "  ", "the", "é", "😀"])
+TEXT = st.lists(FRAGMENT, max_size=40).map("".join)
 EDIT = st.tuples(st.integers(0, 60), st.integers(0, 8), TEXT)
 
 
@@ -53,7 +56,7 @@ def test_odd_documents_are_counted_and_edited(spark, odd, odd_documents, vocabul
         text = each.text or ""
         return each.text if each.doc_id is None else f"{text[:2]} 'll{text[9:]}"
 
-    assert sorted((row.text for row in edited), key=str) == sorted(map(after, odd_documents), key=str)
+    assert Counter(row.text for row in edited) == Counter(map(after, odd_documents))
     assert all(row.n_tokens == len(token_ids(row.text)) for row in edited)
 
 
