@@ -271,7 +271,7 @@ def _without_long_names(marked: Column) -> Column:
 
 
 def _without_deep_values(marked: Column) -> Column:
-    """Brackets are counted to find the values below the safe depth; Spark says if they are valid."""
+    """Counting brackets finds the values below the safe depth; Spark says if they are valid."""
 
     def progress(offset: Column, depth: Column, cuts: Column) -> Column:
         return F.struct(offset.alias("offset"), depth.alias("depth"), cuts.alias("cuts"))
