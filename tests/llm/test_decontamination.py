@@ -4,12 +4,13 @@ from collections import Counter
 
 import pytest
 
+from docloom.definitions import definition
 from docloom.llm import queries
 from docloom.llm.decontamination import cut_benchmark_spans, drop_contaminated, mark_contamination
 from docloom.sources.literals import literal_rows
 from tests.llm.brute_force import benchmark_hits, is_contaminated, runs, sha256
 from tests.llm.samples import collect_checked, document, frame, prose
-from tests.support import read_records, rows
+from tests.support import read_records, rows, run_sql
 
 PASSAGE = prose("passage", 90, "south").split()
 ITEMS = [
@@ -31,7 +32,8 @@ def test_sample_documents(spark, data_dir, sample_documents):
     for each, (hit, ids) in zip(sample_documents, benchmark_hits(sample_documents, items)):
         digest = sha256(",".join(ids).encode())
         expected[each.doc_id, len(hit), sum(hit), len(ids), digest, is_contaminated(hit)] += 1
-    assert rows(queries.benchmark_overlap(spark, data_dir)) == expected
+    _, by_sql = run_sql(data_dir, definition("benchmark_overlap"))
+    assert rows(queries.benchmark_overlap(spark, data_dir)) == expected == Counter(by_sql)
 
 
 @pytest.mark.parametrize("broadcast_windows", [1000, 15])

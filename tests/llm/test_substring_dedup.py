@@ -3,11 +3,12 @@
 import random
 from collections import Counter
 
+from docloom.definitions import definition
 from docloom.llm import queries
 from docloom.llm.substring_dedup import doubling_lengths, find_repeated_passages
 from tests.llm.brute_force import repeated_words, sha256, utf8
 from tests.llm.samples import collect_checked, document, frame
-from tests.support import rows
+from tests.support import rows, run_sql
 
 
 def assert_exact(result, documents, length):
@@ -19,10 +20,12 @@ def assert_exact(result, documents, length):
 
 
 def test_sample_documents(spark, data_dir, sample_documents):
-    assert rows(queries.repeated_passages(spark, data_dir)) == Counter(
+    expected = Counter(
         (each.doc_id, len(kept) + removed, removed, sha256(b" ".join(kept)))
         for each, (kept, removed) in zip(sample_documents, repeated_words(sample_documents))
     )
+    _, by_sql = run_sql(data_dir, definition("repeated_passages"))
+    assert rows(queries.repeated_passages(spark, data_dir)) == expected == Counter(by_sql)
 
 
 def test_odd_documents(odd, odd_documents):
