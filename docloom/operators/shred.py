@@ -132,12 +132,17 @@ def _parsed_payload() -> Column:
 
 
 def _layout(shape: Shape) -> T.StructType | None:
-    """The layout for `Json.regular`, unless the shape opens one property in two ways."""
+    """The layout for `Json.regular`, unless the shape opens one property in two ways.
+
+    It ends at the entries of the outermost arrays, since inner arrays often come as lone objects.
+    """
     members = {}
     for member in shape:
-        form = T.StringType() if isinstance(member, Scalar) else _layout(member.members)
-        if form is not None and isinstance(member, Array):
-            form = T.ArrayType(form)
+        form = T.StringType()
+        if isinstance(member, Object):
+            form = _layout(member.members)
+        elif isinstance(member, Array):
+            form = T.ArrayType(layout_of(dict.fromkeys(_names(member.members), form)))
         if form is None or members.setdefault(member.name, form) != form:
             return None
     return layout_of(members)
@@ -148,7 +153,7 @@ def _read(shape: Shape, members: Column) -> list[Column]:
 
     def entries(array: Array) -> Column:
         given = F.coalesce(opened(members, array.name), F.array())
-        return F.transform(given, lambda entry: F.struct(*_read(array.members, entry)))
+        return F.transform(given, lambda entry: _with_values(array.members, entry, _typed_struct))
 
     columns = []
     for member in shape:
