@@ -237,10 +237,12 @@ def _fit_each(counts: pa.Table, column: str) -> dict[str, KneserNey]:
 def _verdict(documents: DataFrame, languages: LanguageModels) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(languages)
     returns = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return map_texts(documents, lambda texts: _judge(texts, shared.value), returns, _PORTION_BYTES)
+    return map_texts(
+        documents, lambda texts: _classify(texts, shared.value), returns, _PORTION_BYTES
+    )
 
 
-def _judge(texts: pa.Array, languages: LanguageModels) -> pa.Array:
+def _classify(texts: pa.Array, languages: LanguageModels) -> pa.Array:
     names = list(languages.models) or [UNDETERMINED]
     grams, offsets = character_ngrams(texts)
     bits = np.zeros((1, len(texts)))

@@ -76,7 +76,7 @@ def _verdict(documents: DataFrame, model: QualityModel) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(log_odds)
     bias = float(model.biases[1] - model.biases[0])
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def classify(texts: pa.Array) -> pa.Array:
         total, count = np.zeros((2, len(texts)))
         for buckets, offsets in _features(texts):
             total += sums_between(shared.value.take(buckets), offsets)
@@ -85,7 +85,7 @@ def _verdict(documents: DataFrame, model: QualityModel) -> Column:
         predicted = (score >= _ACCEPTED_FROM).astype(np.int32)
         return pa.StructArray.from_arrays([score, predicted], ["score", "predicted"])
 
-    return map_texts(documents, judge, "score double, predicted int", _PORTION_BYTES)
+    return map_texts(documents, classify, "score double, predicted int", _PORTION_BYTES)
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
