@@ -6,13 +6,14 @@ twice the length tried, and so on, until the full length is reached or no candid
 Documents without a candidate leave the search, so the later levels read a fraction of the corpus.
 
 Each level is one exchange. A block of documents sends its distinct window hashes, packed, to
-buckets by hash range. A bucket answers with those that it got more than once. However common a
-passage is, it thus costs its bucket one entry per block. Shorter windows are compared by 64 bits,
-where a collision only keeps a candidate alive, and full windows by 128.
+buckets by hash range. A bucket answers with those that repeat what another block sent. However
+common a passage is, it thus costs its bucket one entry per block. Shorter windows are compared by
+64 bits, where a collision only keeps a candidate alive, and full windows by 128.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -62,7 +63,8 @@ def find_repeated_passages(
     largest id. A null text stays null. The last two arguments only affect cost: the window length
     of the first level, and the text that a task handles at once.
     """
-    with stored_steps(documents.sparkSession) as scratch:
+    spark = documents.sparkSession
+    with stored_steps(spark), ExitStack() as last_level:
         corpus = materialize(_in_blocks(documents, block_bytes))
         candidates = corpus.select("block", "row_id", "owner", "size", "row.text").withColumns(
             {"text": text_bytes(), "live": F.lit(None).cast("binary")}
@@ -72,7 +74,9 @@ def find_repeated_passages(
             if not size:
                 break
             level = _Level(length, window_words, buckets=math.ceil(size / block_bytes))
-            candidates = level.survivors(candidates, scratch)
+            # The survivors of the level before are removed as soon as these are written.
+            with last_level.pop_all():
+                candidates = level.survivors(candidates, last_level.enter_context(Scratch(spark)))
         cut = partial(_cut_windows, window_words=window_words)
         returns = "row_id bigint, kept binary, n_removed bigint"
         changed = materialize(candidates.where("live IS NOT NULL").mapInArrow(cut, returns))
@@ -130,16 +134,17 @@ class _Level:
             return self._narrow(rows, replies)
 
         sent = candidates.mapInArrow(self._send, _PACKETS)
-        replies = scratch.materialize(sent.groupBy("bucket").applyInArrow(answer, _PACKETS))
-        both = candidates.groupBy("block").cogroup(replies.groupBy("block"))
-        return scratch.materialize(both.applyInArrow(narrow, _CANDIDATES))
+        with Scratch(candidates.sparkSession) as briefly:
+            replies = briefly.materialize(sent.groupBy("bucket").applyInArrow(answer, _PACKETS))
+            both = candidates.groupBy("block").cogroup(replies.groupBy("block"))
+            return scratch.materialize(both.applyInArrow(narrow, _CANDIDATES))
 
     def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks = batch["block"].to_numpy()
             for start, stop in pairwise([*run_starts(blocks), len(blocks)]):
                 *_, entries = self._windows(pa.table(batch[start:stop]))
-                distinct, _, _ = self._group(entries)
+                distinct = self._distinct(entries)
                 buckets = ((distinct[:, _HASH] >> 32) + 2**31) * self.buckets >> 32
                 firsts = run_starts(buckets)
                 sender = np.full(len(firsts), blocks[start])
@@ -147,22 +152,17 @@ class _Level:
 
     def _answer(self, packets: pa.Table) -> pa.Table:
         entries, offsets = self._unpack(packets)
-        distinct, counts, group = self._group(entries)
-        repeated = np.flatnonzero(counts[group] > 1)
+        firsts, is_repeat = self._compare(entries)
+        repeats = np.flatnonzero(is_repeat)
         address = packets["bucket"].to_numpy(), packets["block"].to_numpy()
-        replies = _packets(*address, distinct[group[repeated]], repeated.searchsorted(offsets))
-        return pa.table(replies)
+        return pa.table(_packets(*address, firsts[repeats], repeats.searchsorted(offsets)))
 
     def _narrow(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
         """Keep the candidates all of whose windows repeat, here or elsewhere, and their rows."""
         words, live, starts, entries = self._windows(rows)
-        distinct, counts, group = self._group(np.concatenate((entries, self._unpack(replies)[0])))
-        group = group[: len(entries)]
+        _, is_repeat = self._compare(np.concatenate((entries, self._unpack(replies)[0])))
         fails = np.zeros(len(live), bool)
-        if self.is_last:
-            fails[starts] = distinct[group, _OWNER] == entries[:, _OWNER]
-        else:
-            fails[starts] = counts[group] == 1
+        fails[starts] = ~is_repeat[: len(entries)]
         live = live & ~_spread(fails[::-1], self.window_words - self.length + 1)[::-1]
         narrowed = binary_array(live.view(np.uint8), words.offsets)
         hopeful = sums_between(live, words.offsets, np.int64) > 0
@@ -191,17 +191,40 @@ class _Level:
             hashes[:-later] += word_hashes[later:]
         return mix(hashes[starts]).view(np.int64)
 
-    def _group(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct windows by hash with their lowest owners, their counts, and each entry's."""
-        keys = [entries[:, _CHECK], entries[:, _HASH]] if self.is_last else [entries[:, _HASH]]
-        order = np.lexsort(keys) if self.is_last else keys[0].argsort()
-        firsts = run_starts(*(key[order] for key in keys))
-        distinct, counts = entries[order[firsts]], np.diff(firsts, append=len(order))
-        if self.is_last:
-            distinct[:, _OWNER] = np.minimum.reduceat(entries[order, _OWNER], firsts)
-        group = np.empty_like(order)
-        group[order] = np.arange(len(firsts)).repeat(counts)
-        return distinct, counts, group
+    def _distinct(self, entries: np.ndarray) -> np.ndarray:
+        """One entry per window, in the order of their hashes, with the lowest of its owners."""
+        if not self.is_last:
+            hashes = np.sort(entries[:, _HASH])
+            return hashes[run_starts(hashes), None]
+        order, starts = self._runs(entries)
+        distinct = entries[order[starts]]
+        distinct[:, _OWNER] = np.minimum.reduceat(entries[order, _OWNER], starts)
+        return distinct
+
+    def _compare(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each entry, the first one of its window, and whether it repeats another.
+
+        A short window repeats if there is any other; a full one, if another has a lower owner.
+        """
+        order, starts = self._runs(entries)
+        counts = np.diff(starts, append=len(order))
+        if not self.is_last:
+            is_repeat = np.empty(len(order), bool)
+            is_repeat[order] = (counts > 1).repeat(counts)
+            return entries, is_repeat
+        firsts = entries.copy()
+        firsts[order, _OWNER] = np.minimum.reduceat(entries[order, _OWNER], starts).repeat(counts)
+        return firsts, firsts[:, _OWNER] < entries[:, _OWNER]
+
+    def _runs(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that brings equal windows together, and where each window starts in it."""
+        hashes = entries[:, _HASH].copy()
+        order = hashes.argsort()
+        starts = run_starts(hashes[order])
+        if self.is_last and not np.array_equal(starts, run_starts(entries[order, _CHECK])):
+            order = np.lexsort((entries[:, _CHECK], hashes))
+            starts = run_starts(hashes[order], entries[order, _CHECK])
+        return order, starts
 
     def _unpack(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         width = _OWNER + 1 if self.is_last else 1
