@@ -14,10 +14,10 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.corpus import map_texts, packed_row, stored_steps, unpack_row
+from docloom.llm.corpus import map_texts, packed_row, sparse_join, stored_steps, unpack_row
 from docloom.operators.components import connected_components
 from docloom.operators.joins import salted_join, tiled_join
 from docloom.runtime.scratch import materialize
@@ -81,7 +81,7 @@ def drop_near_duplicates(
             .where(~stays | (F.col("count") > 1))
             .select(*key, stays.alias("stays_once"))
         )
-    judged = salted_join(rows.drop("text"), verdicts, key, "left", nulls_match=["doc_id"])
+    judged = sparse_join(rows.drop("text"), verdicts, key, "left", nulls_match=["doc_id"])
     kept = judged.where("stays_once IS NULL")
     if not verdicts.where("stays_once").isEmpty():
         kept = kept.unionByName(judged.where("stays_once").dropDuplicates(key))
@@ -92,7 +92,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """All pairs (`one`, `other`) of distinct values of `fingerprint` within the bit distance."""
     left = _visits(fingerprints, (max_distance + 1) // 2).withColumnRenamed("fingerprint", "one")
     right = _visits(fingerprints, max_distance // 2).withColumnRenamed("fingerprint", "other")
-    met = tiled_join(left, right, ["cell"], _FINGERPRINTS_PER_TILE)
+    # Spark's size estimate ignores that each fingerprint makes many visits, and might broadcast.
+    met = tiled_join(left.hint("merge"), right, ["cell"], _FINGERPRINTS_PER_TILE)
     verified = met.where(f"one < other AND bit_count(one ^ other) <= {max_distance:d}")
     return verified.select("one", "other").distinct()
 
