@@ -15,8 +15,10 @@ from collections.abc import Sequence
 from datetime import datetime
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from docloom.functions.text import fold
 from docloom.operators.constraints import enforce, violations
 from docloom.operators.merge import new_rows, possibly_matching, resolve_keys
 from docloom.operators.numbering import with_unique_ids
@@ -24,6 +26,7 @@ from docloom.operators.reshape import union_all
 from docloom.plans import quarantine
 from docloom.plans.free_ids import FreeIds
 from docloom.plans.models import DocumentModel, Load
+from docloom.plans.tables import STRING, Table
 from docloom.runtime.parallel import map_together, run_together
 from docloom.runtime.sizes import fits_broadcast
 from docloom.sources.warehouse import StoredTable, Warehouse
@@ -65,6 +68,15 @@ def stage(model: DocumentModel, screened: DataFrame, warehouse: Warehouse) -> Da
     return warehouse.save(f"{model.name}_staging", staged)
 
 
+def _comparable(
+    table: Table, keys: Sequence[str], ignore_case: bool
+) -> tuple[list[str], list[Column]]:
+    """The columns by which these keys are compared, and those of them that must be added first."""
+    texts = [key for key in keys if ignore_case and table[key].data_type == STRING]
+    names = [f"_folded_{key}" if key in texts else key for key in keys]
+    return names, [fold(F.col(key)).alias(f"_folded_{key}") for key in texts]
+
+
 class _Import:
     """One run, against the table versions that it found at its start."""
 
@@ -135,9 +147,10 @@ class _Import:
     def _draft(self, load: Load) -> None:
         table = load.table
         order = ["collection_id", *load.feed.positions]
-        offers = self._offers(load, order)
-        stored = self._relevant(self._stored[table.name], offers, load.match_on)
-        new = new_rows(self._resolved(load, offers), stored, load.match_on, order, load.keep)
+        keys, folds = _comparable(table, load.match_on, load.ignore_case)
+        offers = self._offers(load, order).select("*", *folds)
+        stored = self._relevant(self._stored[table.name].select("*", *folds), offers, keys)
+        new = new_rows(self._resolved(load, offers), stored, keys, order, load.keep)
         unstored = [key for key in table.all_keys if set(load.match_on) <= set(key)]
         if table.generated_key and table.id_column not in new.columns:
             new = with_unique_ids(new, table.id_column, self._free_ids.first(table.name))
@@ -163,8 +176,11 @@ class _Import:
         """The offers with surrogate keys in place of the values that the load looks up."""
         resolved = offers
         for lookup in load.lookups:
-            known = self._relevant(self._after(lookup.table.name), offers, [lookup.on])
-            resolved = resolve_keys(resolved, known, lookup.on, lookup.table.id_column)
+            (on,), folds = _comparable(lookup.table, [lookup.on], lookup.ignore_case)
+            known = self._after(lookup.table.name).select("*", *folds)
+            known = self._relevant(known, offers.select(lookup.on, *folds), [on])
+            rows = resolved if on in resolved.columns else resolved.select("*", *folds)
+            resolved = resolve_keys(rows, known, on, lookup.table.id_column)
         natural = {lookup.on for lookup in load.lookups}
         return resolved.drop(*natural.difference(load.table.columns))
 

@@ -50,10 +50,14 @@ class Feed:
 
 @dataclass(frozen=True)
 class Lookup:
-    """Replaces a natural value, in the column `on`, by the key of the `table` row that has it."""
+    """Replaces a natural value, in the column `on`, by the key of the `table` row that has it.
+
+    With `ignore_case`, neither case nor trailing spaces tell values apart.
+    """
 
     table: Table
     on: str
+    ignore_case: bool = False
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,8 @@ class Load:
 
     `match_on` is that key, in which nulls match; `keep` chooses among rows that offer the same
     one. `passed_over` may list accepted rows that still reach no table, with a `reason` for the
-    quarantine. It gets the accepted rows and the table as it will be after the import.
+    quarantine. It gets the accepted rows and the table as it will be after the import. With
+    `ignore_case`, keys that differ only in case or trailing spaces match; stored spellings stay.
     """
 
     table: Table
@@ -71,6 +76,7 @@ class Load:
     keep: Keep = Keep.FIRST_ROW
     lookups: tuple[Lookup, ...] = ()
     passed_over: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    ignore_case: bool = False
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,12 @@
 """The declared loader on a second model, whose documents carry their own ids."""
 
 import json
+from dataclasses import replace
 
 from docloom.orders.jobs import import_orders, order_summary
+from docloom.orders.model import ORDERS, PRIORITY
+from docloom.plans.loader import import_collections
+from docloom.plans.models import Lookup
 from docloom.sources.literals import literal_rows
 from tests.support import rows
 
@@ -33,3 +37,14 @@ def test_repeats_stay_within_a_batch_and_known_lines_are_ignored_later(spark, wa
         (2, None, 0, 0, 0),
         (3, "HIGH", 1, 1, 1),
     ]
+
+
+def test_loads_and_lookups_can_ignore_case(spark, warehouse):
+    priority, order, _ = ORDERS.loads
+    lookup = Lookup(PRIORITY, "o_orderpriority", ignore_case=True)
+    loads = replace(priority, ignore_case=True), replace(order, lookups=(lookup,))
+    for spellings in ({1: "High", 2: "high "}, {3: "HIGH", 4: "low"}):
+        batch = payloads(spark, *((key, text, []) for key, text in spellings.items()))
+        batch = batch.selectExpr("0L AS collection_id", "payload")
+        import_collections(replace(ORDERS, loads=loads), batch, warehouse)
+    assert rows(order_summary(warehouse), "o_orderpriority") == {("High",): 3, ("low",): 1}
