@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docloom.llm.corpus import packed_row, stored_steps, text_bytes, unpack_row
+from docloom.llm.corpus import packed_row, sparse_join, stored_steps, text_bytes, unpack_row
 from docloom.llm.suffix_sort import Workspace, sort_suffixes
 from docloom.llm.vectors import GOLDEN, batch_portions, flatten, mix, offsets_of, run_starts
 from docloom.operators.joins import salted_join
@@ -111,7 +111,7 @@ def _with_spans(documents: DataFrame, min_length: int, shard_bytes: int) -> Data
         search = _Search(min_length, shard_bytes, scratch)
         found = search.repeats(sources, choices=min_length - min_length // 3)
         spans = materialize(_merged(union_all(list(found))))
-    joined = salted_join(rows, spans, _KEY, "left").select("row", "row.text", "spans")
+    joined = sparse_join(rows, spans, _KEY, "left").select("row", "row.text", "spans")
     return joined.withColumns({"bytes": text_bytes(), "spans": F.coalesce("spans", F.array())})
 
 
@@ -142,17 +142,18 @@ class _Search:
         Each window picks its anchor among `choices` substrings; with one, it is its own anchor.
         """
         store = self.scratch.materialize
-        shared = self._shared_segments(sources, choices)
+        cut = partial(_cut_segments, min_length=self.min_length, choices=choices)
+        with Scratch(sources.sparkSession) as briefly:
+            texts = sources.select(*_SOURCE, "copies", "text")
+            segments = briefly.materialize(texts.mapInArrow(cut, _SEGMENTS))
+            yield store(_as_spans(segments.where("anchor IS NULL")))
+            shared = store(_with_shared_anchor(segments.where("anchor IS NOT NULL"), briefly))
         place = [F.first(name).alias(name) for name in (*_SOURCE, "start", "length")]
         variants = store(
             shared.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), *place)
         )
         copied = variants.where("copies > 1").select("anchor", "digest")
-        yield store(
-            salted_join(shared, copied, ["anchor", "digest"], "left_semi").selectExpr(
-                *_KEY, "offset + start AS start", "offset + start + length AS end"
-            )
-        )
+        yield store(_as_spans(salted_join(shared, copied, ["anchor", "digest"], "left_semi")))
 
         pieces = store(self._unsettled_pieces(sources, variants))
         crowded = (F.col("load") > self.shard_bytes // _ANCHORS_PER_SHARD) & F.lit(choices > 1)
@@ -165,16 +166,6 @@ class _Search:
         if True in sizes:
             yield from self.repeats(pieces.where(crowded), max(1, choices // _NARROWING))
 
-    def _shared_segments(self, sources: DataFrame, choices: int) -> DataFrame:
-        cut = partial(_cut_segments, min_length=self.min_length, choices=choices)
-        with Scratch(sources.sparkSession) as briefly:
-            texts = sources.select(*_SOURCE, "copies", "text")
-            segments = briefly.materialize(texts.mapInArrow(cut, _SEGMENTS))
-            repeats = (F.sum("copies") > 1) | F.bool_or("anchor_recurs")
-            anchors = segments.groupBy("anchor").agg(repeats.alias("repeats")).where("repeats")
-            shared = salted_join(segments, briefly.materialize(anchors), ["anchor"], "left_semi")
-            return self.scratch.materialize(shared)
-
     def _unsettled_pieces(self, sources: DataFrame, variants: DataFrame) -> DataFrame:
         """The bytes of the variants of each anchor with a segment that isn't copied as a whole."""
         loads = (
@@ -186,7 +177,7 @@ class _Search:
         parts = F.collect_list(F.struct("anchor", "load", "copies", "start", "length"))
         per_source = self.scratch.materialize(wanted.groupBy(*_SOURCE).agg(parts.alias("parts")))
         return (
-            salted_join(sources.select(*_SOURCE, "text"), per_source, _SOURCE)
+            sparse_join(sources.select(*_SOURCE, "text"), per_source, _SOURCE, "inner")
             .select(*_SOURCE, "text", F.inline("parts"))
             .withColumn("text", F.expr("substring(text, start + 1, length)"))
             .withColumn("offset", F.expr("offset + start"))
@@ -195,30 +186,65 @@ class _Search:
         )
 
 
+def _with_shared_anchor(segments: DataFrame, scratch: Scratch) -> DataFrame:
+    """A segment that has its anchor to itself can only repeat within, where the anchor recurs."""
+    repeats = (F.sum("copies") > 1) | F.bool_or("anchor_recurs")
+    anchors = segments.groupBy("anchor").agg(repeats.alias("repeats")).where("repeats")
+    return salted_join(segments, scratch.materialize(anchors), ["anchor"], "left_semi")
+
+
+def _as_spans(segments: DataFrame) -> DataFrame:
+    return segments.selectExpr(*_KEY, "offset + start AS start", "offset + start + length AS end")
+
+
 def _cut_segments(
     batches: Iterator[pa.RecordBatch], min_length: int, choices: int
 ) -> Iterator[pa.RecordBatch]:
-    """One narrow row per segment. Only one in which its anchor recurs can repeat itself."""
+    """One narrow row per segment, except that identical ones in a portion are counted as one.
+
+    Those are known to repeat. Each stretch of them comes as a further row without an anchor.
+    """
     for batch in batch_portions(batches, _PORTION_BYTES):
-        data, offsets = flatten(batch["text"])
-        anchors, at_front = _anchors(data, min_length, choices)
-        stops = offsets[1:] - min_length + 1
-        cuts = np.unique(np.concatenate((run_starts(anchors), offsets[:-1], stops)))
-        rows = offsets.searchsorted(cuts[:-1], "right") - 1
-        inside = cuts[:-1] < stops[rows]
-        rows, firsts, lasts = rows[inside], cuts[:-1][inside], cuts[1:][inside] - 1
-        view, bounds = memoryview(data), zip(firsts.tolist(), (lasts + min_length).tolist())
-        digests = [xxhash.xxh3_64_intdigest(view[start:end]) for start, end in bounds]
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(rows) for name in (*_SOURCE, "copies")},
-                "start": (firsts - offsets[rows]).astype(np.int32),
-                "length": (lasts + min_length - firsts).astype(np.int32),
-                "anchor": anchors[firsts].view(np.int64),
-                "anchor_recurs": at_front.searchsorted(lasts) > at_front.searchsorted(firsts),
-                "digest": np.array(digests, np.uint64).view(np.int64),
-            }
-        )
+        rows, segments = _segments(batch, min_length, choices)
+        starts, lengths = segments["start"].to_numpy(), segments["length"].to_numpy()
+        _, firsts, variant = np.unique(segments["digest"], return_index=True, return_inverse=True)
+        copies = np.bincount(variant, segments["copies"]).astype(np.int64)
+        yield _replaced(segments.take(firsts), copies=copies)
+
+        copied = np.flatnonzero(copies[variant] > 1)
+        stretches = run_starts(copied - np.arange(len(copied)), rows[copied])
+        ends = np.maximum.reduceat((starts + lengths)[copied], stretches)
+        firsts, no_anchor = copied[stretches], pa.nulls(len(stretches), pa.int64())
+        yield _replaced(segments.take(firsts), length=ends - starts[firsts], anchor=no_anchor)
+
+
+def _replaced(batch: pa.RecordBatch, **columns) -> pa.RecordBatch:
+    return pa.record_batch({name: columns.get(name, batch[name]) for name in batch.column_names})
+
+
+def _segments(
+    sources: pa.RecordBatch, min_length: int, choices: int
+) -> tuple[np.ndarray, pa.RecordBatch]:
+    """All segments in text order, and the source row of each."""
+    data, offsets = flatten(sources["text"])
+    anchors, at_front = _anchors(data, min_length, choices)
+    stops = offsets[1:] - min_length + 1
+    cuts = np.unique(np.concatenate((run_starts(anchors), offsets[:-1], stops)))
+    rows = offsets.searchsorted(cuts[:-1], "right") - 1
+    inside = cuts[:-1] < stops[rows]
+    rows, firsts, lasts = rows[inside], cuts[:-1][inside], cuts[1:][inside] - 1
+    view, bounds = memoryview(data), zip(firsts.tolist(), (lasts + min_length).tolist())
+    digests = [xxhash.xxh3_64_intdigest(view[start:end]) for start, end in bounds]
+    return rows, pa.record_batch(
+        {
+            **{name: sources[name].take(rows) for name in (*_SOURCE, "copies")},
+            "start": (firsts - offsets[rows]).astype(np.int32),
+            "length": (lasts + min_length - firsts).astype(np.int32),
+            "anchor": anchors[firsts].view(np.int64),
+            "anchor_recurs": at_front.searchsorted(lasts) > at_front.searchsorted(firsts),
+            "digest": np.array(digests, np.uint64).view(np.int64),
+        }
+    )
 
 
 def _anchors(data: np.ndarray, min_length: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
