@@ -178,11 +178,11 @@ class _Search:
         per_source = self.scratch.materialize(wanted.groupBy(*_SOURCE).agg(parts.alias("parts")))
         return (
             sparse_join(sources.select(*_SOURCE, "text"), per_source, _SOURCE, "inner")
+            .dropDuplicates(_SOURCE)
             .select(*_SOURCE, "text", F.inline("parts"))
             .withColumn("text", F.expr("substring(text, start + 1, length)"))
             .withColumn("offset", F.expr("offset + start"))
             .drop("start")
-            .distinct()
         )
 
 
@@ -190,7 +190,7 @@ def _with_shared_anchor(segments: DataFrame, scratch: Scratch) -> DataFrame:
     """A segment that has its anchor to itself can only repeat within, where the anchor recurs."""
     repeats = (F.sum("copies") > 1) | F.bool_or("anchor_recurs")
     anchors = segments.groupBy("anchor").agg(repeats.alias("repeats")).where("repeats")
-    return salted_join(segments, scratch.materialize(anchors), ["anchor"], "left_semi")
+    return sparse_join(segments, scratch.materialize(anchors.drop("repeats")), ["anchor"], "inner")
 
 
 def _as_spans(segments: DataFrame) -> DataFrame:
