@@ -17,10 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.corpus import text_bytes, with_fields
+from docloom.llm.corpus import prepare_workers, text_bytes, with_fields
 from docloom.llm.vectors import binary_array, flatten, list_array, offsets_of, portions, ranges
 from docloom.llm.vocabulary import SPLIT_PATTERN, Vocabulary
-from docloom.runtime.session import expose_package
 
 # A row is a token that covers the bytes [start, stop) of its word, with the token that follows it.
 # The winning pair is found as one integer of its rank, its start and the seam between its halves.
@@ -106,7 +105,7 @@ def _apply(
     returns: str,
 ) -> DataFrame:
     spark = rows.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     tables = spark.sparkContext.broadcast(_tables(vocabulary))
 
     @F.arrow_udf(returns)

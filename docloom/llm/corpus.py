@@ -14,6 +14,7 @@ from docloom.runtime.session import changed_settings, expose_package
 from docloom.runtime.sizes import fits_broadcast
 
 NULL_ID = 2**63 - 1
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 _FILTER_WORDS = 2**20
 _KEYS_PER_FILTER_WORD = 32
 _FRUGAL_WITH_DISK = {
@@ -37,11 +38,22 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python tasks import this package and, unless the session says otherwise, keep them lean.
+
+    A batch is held in several copies outside the heap, so with whole texts as rows Spark's default
+    size costs an executor hundreds of megabytes. Results are lazy, so the smaller one has to stay.
+    """
+    expose_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def map_texts(
     documents: DataFrame, function: Callable[[pa.Array], pa.Array], returns: str, portion_bytes: int
 ) -> Column:
     """The column that `function` computes from whole texts, given about `portion_bytes` a time."""
-    expose_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf(returns)
     def over_portions(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -82,7 +94,7 @@ def sparse_join(
     how: str,
     nulls_match: Collection[str] = (),
 ) -> DataFrame:
-    """An inner or left join of whole documents with stored findings about some of them.
+    """An inner or left join of many or large rows with stored findings about some of them.
 
     A bitmap of the findings' keys, of fixed size, is broadcast, and only the rows that it lets
     through are shuffled. Findings that fit a broadcast, or would fill the bitmap, join directly.
@@ -107,6 +119,6 @@ def stored_steps(spark: SparkSession) -> Iterator[Scratch]:
 
     A written step survives the loss of any executor, so its shuffle files are released at once.
     """
-    expose_package(spark)
+    prepare_workers(spark)
     with changed_settings(spark, _FRUGAL_WITH_DISK), Scratch(spark) as scratch:
         yield scratch

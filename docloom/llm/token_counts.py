@@ -15,11 +15,10 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.corpus import packed_row, text_bytes, unpack_row, with_fields
+from docloom.llm.corpus import packed_row, prepare_workers, text_bytes, unpack_row, with_fields
 from docloom.llm.vectors import decoded, flatten, list_array, offsets_of, portions, text_portions
 from docloom.llm.vocabulary import LOOKAHEAD, SPLIT_PATTERN, Vocabulary
 from docloom.operators.joins import salted_join
-from docloom.runtime.session import expose_package
 
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
 _PORTION_BYTES = 2**22
@@ -32,7 +31,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, leaf_size: int =
 
     A leaf spans `leaf_size` pre-tokens. Larger leaves make smaller trees and costlier edits.
     """
-    expose_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf(f"n_tokens bigint, token_tree {_TREE}")
@@ -54,7 +53,7 @@ def apply_edits(counted: DataFrame, vocabulary: Vocabulary, leaf_size: int = 8)
     replacement deletes, and an edit with a null position is ignored. A null text stays null unless
     it is edited. `n_reencoded` is added: the characters that had to be encoded again.
     """
-    expose_package(counted.sparkSession)
+    prepare_workers(counted.sparkSession)
     shared = counted.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf(f"text string, n_reencoded bigint, n_tokens bigint, token_tree {_TREE}")
