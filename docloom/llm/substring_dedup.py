@@ -7,15 +7,14 @@ Documents without a candidate leave the search, so the later levels read a fract
 
 Each level is one exchange. A block of documents sends its distinct window hashes, packed, to
 buckets by hash range. A bucket answers with those that repeat what another block sent. However
-common a passage is, it thus costs its bucket one entry per block. Shorter windows are compared by
-64 bits, where a collision only keeps a candidate alive, and full windows by 128.
+common a passage is, it thus costs its bucket one entry per block. Full windows are compared by 128
+bits; shorter ones by 32 within their bucket, since a collision only keeps a candidate alive.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -34,7 +33,6 @@ from docloom.llm.corpus import (
 from docloom.llm.vectors import (
     GOLDEN,
     Words,
-    batch_portions,
     binary_array,
     flatten,
     mix,
@@ -48,8 +46,8 @@ from docloom.runtime.scratch import Scratch, materialize
 # `live` has one byte per word, which tells whether a full window that starts there is a candidate.
 _CANDIDATES = "block bigint, row_id bigint, owner bigint, size int, text binary, live binary"
 _PACKETS = "bucket bigint, block bigint, entries binary"
+_CHANGED = "row_id bigint, kept binary, n_removed bigint"
 _HASH, _CHECK, _OWNER = range(3)
-_PORTION_BYTES = 2**22
 
 
 def find_repeated_passages(
@@ -70,16 +68,15 @@ def find_repeated_passages(
             {"text": text_bytes(), "live": F.lit(None).cast("binary")}
         )
         for length in doubling_lengths(first_length, window_words):
-            size = candidates.agg(F.sum("size")).first()[0]
-            if not size:
+            size = candidates.agg(F.sum("size")).first()[0] or 0
+            buckets = math.ceil(size / block_bytes)
+            if length == window_words or not size:
                 break
-            level = _Level(length, window_words, buckets=math.ceil(size / block_bytes))
             # The survivors of the level before are removed as soon as these are written.
             with last_level.pop_all():
-                candidates = level.survivors(candidates, last_level.enter_context(Scratch(spark)))
-        cut = partial(_cut_windows, window_words=window_words)
-        returns = "row_id bigint, kept binary, n_removed bigint"
-        changed = materialize(candidates.where("live IS NOT NULL").mapInArrow(cut, returns))
+                store = last_level.enter_context(Scratch(spark)).materialize
+                candidates = _Level(length, window_words, buckets).run(candidates, store)
+        changed = _Level(window_words, window_words, buckets).run(candidates, materialize)
     results = {
         "kept": F.coalesce(F.col("kept").cast("string"), F.col("row.text")),
         "n_removed": F.coalesce("n_removed", F.lit(0)),
@@ -126,18 +123,26 @@ class _Level:
     def is_last(self) -> bool:
         return self.length == self.window_words
 
-    def survivors(self, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    def run(self, candidates: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The documents that still have candidates; at full length, with those cut out."""
+
         def answer(packets: pa.Table) -> pa.Table:
             return self._answer(packets)
 
-        def narrow(rows: pa.Table, replies: pa.Table) -> pa.Table:
-            return self._narrow(rows, replies)
+        def conclude(rows: pa.Table, replies: pa.Table) -> pa.Table:
+            words, live = self._narrow(rows, replies)
+            if self.is_last:
+                rows = _cut(rows, words, _spread(live, self.window_words))
+            else:
+                flags = binary_array(live.view(np.uint8), words.offsets)
+                rows = rows.drop_columns("live").append_column("live", flags)
+            return rows.filter(sums_between(live, words.offsets, np.int64) > 0)
 
         sent = candidates.mapInArrow(self._send, _PACKETS)
         with Scratch(candidates.sparkSession) as briefly:
             replies = briefly.materialize(sent.groupBy("bucket").applyInArrow(answer, _PACKETS))
             both = candidates.groupBy("block").cogroup(replies.groupBy("block"))
-            return scratch.materialize(both.applyInArrow(narrow, _CANDIDATES))
+            return store(both.applyInArrow(conclude, _CHANGED if self.is_last else _CANDIDATES))
 
     def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,28 +150,26 @@ class _Level:
             for start, stop in pairwise([*run_starts(blocks), len(blocks)]):
                 *_, entries = self._windows(pa.table(batch[start:stop]))
                 distinct = self._distinct(entries)
-                buckets = ((distinct[:, _HASH] >> 32) + 2**31) * self.buckets >> 32
+                buckets = self._buckets(distinct[:, _HASH])
                 firsts = run_starts(buckets)
                 sender = np.full(len(firsts), blocks[start])
-                yield _packets(buckets[firsts], sender, distinct, np.append(firsts, len(distinct)))
+                offsets = np.append(firsts, len(distinct))
+                yield self._pack(buckets[firsts], sender, distinct, offsets)
 
     def _answer(self, packets: pa.Table) -> pa.Table:
         entries, offsets = self._unpack(packets)
         firsts, is_repeat = self._compare(entries)
         repeats = np.flatnonzero(is_repeat)
         address = packets["bucket"].to_numpy(), packets["block"].to_numpy()
-        return pa.table(_packets(*address, firsts[repeats], repeats.searchsorted(offsets)))
+        return pa.table(self._pack(*address, firsts[repeats], repeats.searchsorted(offsets)))
 
-    def _narrow(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
-        """Keep the candidates all of whose windows repeat, here or elsewhere, and their rows."""
+    def _narrow(self, rows: pa.Table, replies: pa.Table) -> tuple[Words, np.ndarray]:
+        """The words, and the candidates all of whose windows repeat, here or elsewhere."""
         words, live, starts, entries = self._windows(rows)
         _, is_repeat = self._compare(np.concatenate((entries, self._unpack(replies)[0])))
         fails = np.zeros(len(live), bool)
         fails[starts] = ~is_repeat[: len(entries)]
-        live = live & ~_spread(fails[::-1], self.window_words - self.length + 1)[::-1]
-        narrowed = binary_array(live.view(np.uint8), words.offsets)
-        hopeful = sums_between(live, words.offsets, np.int64) > 0
-        return rows.drop_columns("live").append_column("live", narrowed).filter(hopeful)
+        return words, live & ~_spread(fails[::-1], self.window_words - self.length + 1)[::-1]
 
     def _windows(self, rows: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
         """The words, the candidates, and the start and entry of each window inside a candidate."""
@@ -189,7 +192,13 @@ class _Level:
         for later in range(1, self.length):
             hashes *= GOLDEN
             hashes[:-later] += word_hashes[later:]
-        return mix(hashes[starts]).view(np.int64)
+        hashes = mix(hashes[starts]).view(np.int64)
+        return hashes if self.is_last else hashes % (self.buckets << 32)
+
+    def _buckets(self, hashes: np.ndarray) -> np.ndarray:
+        """A short window's hash has its bucket as the upper half, which then needn't be sent."""
+        upper = hashes >> 32
+        return (upper + 2**31) * self.buckets >> 32 if self.is_last else upper
 
     def _distinct(self, entries: np.ndarray) -> np.ndarray:
         """One entry per window, in the order of their hashes, with the lowest of its owners."""
@@ -226,18 +235,20 @@ class _Level:
             starts = run_starts(hashes[order], entries[order, _CHECK])
         return order, starts
 
+    def _pack(
+        self, buckets: np.ndarray, blocks: np.ndarray, entries: np.ndarray, offsets: np.ndarray
+    ) -> pa.RecordBatch:
+        sent = entries if self.is_last else entries.astype(np.uint32)
+        packed = binary_array(sent.ravel(), offsets * sent.itemsize * sent.shape[1])
+        packets = pa.record_batch({"bucket": buckets, "block": blocks, "entries": packed})
+        return packets.filter(np.diff(offsets) > 0)
+
     def _unpack(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        width = _OWNER + 1 if self.is_last else 1
         data, offsets = flatten(packets["entries"].combine_chunks())
-        return data.view(np.int64).reshape(-1, width), offsets // (8 * width)
-
-
-def _packets(
-    buckets: np.ndarray, blocks: np.ndarray, entries: np.ndarray, offsets: np.ndarray
-) -> pa.RecordBatch:
-    packed = binary_array(entries.ravel(), offsets * 8 * entries.shape[1])
-    packets = pa.record_batch({"bucket": buckets, "block": blocks, "entries": packed})
-    return packets.filter(np.diff(offsets) > 0)
+        if self.is_last:
+            return data.view(np.int64).reshape(-1, 3), offsets // 24
+        upper = (packets["bucket"].to_numpy() << 32).repeat(np.diff(offsets) // 4)
+        return (upper | data.view(np.uint32))[:, None], offsets // 4
 
 
 def _spread(flags: np.ndarray, width: int) -> np.ndarray:
@@ -248,14 +259,13 @@ def _spread(flags: np.ndarray, width: int) -> np.ndarray:
     return covered
 
 
-def _cut_windows(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batch_portions(batches, _PORTION_BYTES):
-        words, (_, offsets) = Words.of(batch["text"]), flatten(batch["text"])
-        removed = _spread(flatten(batch["live"])[0].view(bool), window_words)
-        text_ends = offsets[1:].repeat(np.diff(words.offsets))
-        ends = np.minimum(np.append(words.starts[1:], offsets[-1]), text_ends)
-        stays = np.ones(len(words.data), bool)
-        stays[ranges(words.starts[removed], (ends - words.starts)[removed])] = False
-        kept = binary_array(words.data[stays], offsets_of(sums_between(stays, offsets, np.int64)))
-        n_removed = sums_between(removed, words.offsets, np.int64)
-        yield pa.record_batch({"row_id": batch["row_id"], "kept": kept, "n_removed": n_removed})
+def _cut(rows: pa.Table, words: Words, removed: np.ndarray) -> pa.Table:
+    offsets = offsets_of(rows["size"].to_numpy())
+    text_ends = offsets[1:].repeat(np.diff(words.offsets))
+    ends = np.minimum(np.append(words.starts[1:], offsets[-1]), text_ends)
+    lost = np.where(removed, ends - words.starts, 0)
+    stays = np.ones(len(words.data), bool)
+    stays[ranges(words.starts[removed], lost[removed])] = False
+    kept = binary_array(words.data[stays], offsets - offsets_of(lost)[words.offsets])
+    n_removed = sums_between(removed, words.offsets, np.int64)
+    return pa.table({"row_id": rows["row_id"], "kept": kept, "n_removed": n_removed})
