@@ -4,7 +4,7 @@ WAND scores a document only if the upper bounds of its terms reach the score it
 block-max variant takes those bounds from the document's block, where they are much lower than over
 the whole list. See Ding and Suel, "Faster top-k document retrieval using block-max indexes" (SIGIR
 2011). Here the test runs on arrays instead of cursors. The short lists of rare terms lead and
-contribute their true impacts. The long lists lag: they contribute their block maxima, and are read
+contribute their true scores. The long lists lag: they contribute their block maxima, and are read
 only at the pivots, the documents for which that sum reaches the threshold.
 """
 
@@ -68,49 +68,52 @@ class Shard:
 
 
 class BlockMaxWand:
-    """Searches a shard with the BM25 impacts that the whole corpus's mean length gives it."""
+    """Searches a shard, given the whole corpus's mean length and the `weights` of its terms."""
 
-    def __init__(self, shard: Shard, mean_length: float, k1: float, b: float):
+    def __init__(self, shard: Shard, weights: np.ndarray, mean_length: float, k1: float, b: float):
         self.evaluated = 0
-        self._shard, self._sizes = shard, np.diff(shard.starts).astype(np.int64)
-        self._places = shard.places.astype(np.int64)
+        self._shard = shard
+        sizes, places = np.diff(shard.starts), shard.places.astype(np.int64)
         saturation = k1 * (1 - b + b * shard.lengths / mean_length)
-        frequencies = shard.frequencies
-        impacts = frequencies * (k1 + 1) / (frequencies + saturation[self._places])
-        self._impacts = np.ceil(UNIT * impacts)
+        impacts = shard.frequencies * (k1 + 1) / (shard.frequencies + saturation[places])
+        gains = np.ceil(UNIT * impacts) * weights.repeat(sizes)
+        self._places, self._gains = memoryview(places), memoryview(gains)
 
-        lagging = np.flatnonzero(self._sizes > _LAGGING_FROM_SHARE * len(shard.doc_ids))
-        self._columns = np.full(len(self._sizes), -1, np.int32)
+        lagging = np.flatnonzero(sizes > _LAGGING_FROM_SHARE * len(shard.doc_ids))
+        self._columns = np.full(len(sizes), -1, np.int32)
         self._columns[lagging] = np.arange(len(lagging))
         blocks = -(-len(shard.doc_ids) // _BLOCK_DOCUMENTS)
         self._lagging = np.zeros((blocks * _BLOCK_DOCUMENTS, len(lagging)))
-        postings = ranges(shard.starts[lagging], self._sizes[lagging])
-        columns = self._columns[lagging].repeat(self._sizes[lagging])
-        self._lagging[self._places[postings], columns] = self._impacts[postings]
+        postings = ranges(shard.starts[lagging], sizes[lagging])
+        columns = self._columns[lagging].repeat(sizes[lagging])
+        self._lagging[places[postings], columns] = gains[postings]
         self._block_maxima = self._lagging.reshape(blocks, _BLOCK_DOCUMENTS, len(lagging)).max(1)
 
-    def search(
-        self, lists: np.ndarray, weights: np.ndarray, k: int, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, lists: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores that include the shard's best k among those that reach `threshold`."""
-        columns = self._columns[lists]
-        leads = columns < 0
-        lagging_weights = np.zeros(self._lagging.shape[1])
-        lagging_weights[columns[~leads]] = weights[~leads]
-        sizes = self._sizes[lists[leads]]
-        postings = ranges(self._shard.starts[lists[leads]], sizes)
-        gains = self._impacts.take(postings) * weights[leads].repeat(sizes)
-        leading = np.bincount(self._places.take(postings), gains, len(self._lagging))
+        columns, starts = self._columns[lists], self._shard.starts
+        asked = np.zeros(self._lagging.shape[1])
+        asked[columns[columns >= 0]] = 1
+        leaders = lists[columns < 0]
+        postings = list(map(slice, starts[leaders].tolist(), starts[leaders + 1].tolist()))
+        places, gains = (_gather(view, postings) for view in (self._places, self._gains))
+        leading = np.zeros(len(self._lagging))
+        np.add.at(leading, places, gains)
 
         def evaluate(pivots: np.ndarray) -> np.ndarray:
             self.evaluated += len(pivots)
-            return leading[pivots] + self._lagging.take(pivots, axis=0) @ lagging_weights
+            return leading[pivots] + self._lagging.take(pivots, axis=0) @ asked
 
         if not threshold and len(leading) > k:
             threshold = evaluate(leading.argpartition(-k)[-k:]).min()
         threshold = max(threshold, 1.0)
-        bounds = leading + (self._block_maxima @ lagging_weights).repeat(_BLOCK_DOCUMENTS)
+        bounds = leading + (self._block_maxima @ asked).repeat(_BLOCK_DOCUMENTS)
         pivots = (bounds >= threshold).nonzero()[0]
         scores = evaluate(pivots)
         good = scores >= threshold
         return self._shard.doc_ids[pivots[good]], scores[good]
+
+
+def _gather(values: memoryview, parts: list[slice]) -> np.ndarray:
+    """Copy whole stretches, which is several times faster than indexing their items."""
+    return np.frombuffer(b"".join(map(values.__getitem__, parts)), values.format)

@@ -216,12 +216,13 @@ def _search_shards(
     best_scores = np.zeros((len(thresholds), k))
     for arrays in (arrays for batch in batches for arrays in batch["arrays"]):
         shard = Shard.from_bytes([array.as_buffer() for array in arrays.values])
-        wand = BlockMaxWand(shard, ranking.mean_length, ranking.k1, ranking.b)
-        lists = shard.lists_of(queries.terms)
+        lists, weights = shard.lists_of(queries.terms), np.zeros(len(shard.terms))
+        weights[lists[lists >= 0]] = queries.weights[lists >= 0]
+        wand = BlockMaxWand(shard, weights, ranking.mean_length, ranking.k1, ranking.b)
+        used_lists = lists.astype(np.int32).take(queries.uses)
         for query, (start, stop) in enumerate(pairwise(queries.offsets.tolist())):
-            uses = queries.uses[start:stop]
-            uses = uses[lists[uses] >= 0]
-            ids, scores = wand.search(lists[uses], queries.weights[uses], k, thresholds[query])
+            own = used_lists[start:stop]
+            ids, scores = wand.search(own[own >= 0], k, thresholds[query])
             if len(ids):
                 ids, scores = np.append(best_ids[query], ids), np.append(best_scores[query], scores)
                 top = np.lexsort((ids, -scores))[:k]

@@ -56,11 +56,11 @@ def test_block_maxima_spare_most_evaluations():
     lengths = chance.integers(20, 200, 3_000)
     shard = Shard.build(np.arange(3_000), lengths, chance.zipf(1.2, lengths.sum()))
     lists = shard.lists_of(np.array([1, 2, 3, 5, 8, 90, 200, 450]))
-    weights = np.ceil(UNIT * np.log1p(3_000 / np.diff(shard.starts)[lists]))
-    pruned, exhaustive = (BlockMaxWand(shard, lengths.mean(), 1.2, 0.75) for _ in range(2))
+    weights = np.ceil(UNIT * np.log1p(3_000 / np.diff(shard.starts)))
+    pruned, exhaustive = (BlockMaxWand(shard, weights, lengths.mean(), 1.2, 0.75) for _ in range(2))
 
     def best(wand, k):
-        ids, scores = wand.search(lists, weights, k, 0.0)
+        ids, scores = wand.search(lists, k, 0.0)
         return sorted(zip(-scores, ids))[:10]
 
     assert best(pruned, 10) == best(exhaustive, 10_000)
