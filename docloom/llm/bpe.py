@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from docloom.llm.corpus import prepare_workers, text_bytes, with_fields
 from docloom.llm.vectors import binary_array, flatten, list_array, offsets_of, portions, ranges
-from docloom.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from docloom.llm.vocabulary import Vocabulary, pre_tokenizer
 
 # A row is a token that covers the bytes [start, stop) of its word, with the token that follows it.
 # The winning pair is found as one integer of its rank, its start and the seam between its halves.
@@ -203,7 +203,7 @@ class _Codec:
         mixed = np.flatnonzero(~plain.to_numpy(zero_copy_only=False))
         ends = []
         for end, stretch in zip(offsets[mixed].tolist(), stretches.take(mixed).to_pylist()):
-            for word in SPLIT_PATTERN.findall(stretch.decode(errors="surrogateescape")):
+            for word in pre_tokenizer().findall(stretch.decode(errors="surrogateescape")):
                 end += len(word.encode(errors="surrogateescape"))
                 ends.append(end)
         cuts, bounds = _cuts(np.array(ends, np.int64), offsets)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from docloom.llm.corpus import packed_row, prepare_workers, text_bytes, unpack_row, with_fields
 from docloom.llm.vectors import decoded, flatten, list_array, offsets_of, portions, text_portions
-from docloom.llm.vocabulary import LOOKAHEAD, SPLIT_PATTERN, Vocabulary
+from docloom.llm.vocabulary import LOOKAHEAD, Vocabulary, pre_tokenizer
 from docloom.operators.joins import salted_join
 
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
@@ -111,7 +111,7 @@ class TokenTree:
 
     @classmethod
     def of(cls, text: str, count: Callable[[str], int], leaf_size: int) -> "TokenTree":
-        return cls(text, _summed(_leaves(SPLIT_PATTERN.findall(text), count, leaf_size)))
+        return cls(text, _summed(_leaves(pre_tokenizer().findall(text), count, leaf_size)))
 
     @property
     def n_tokens(self) -> int:
@@ -138,7 +138,7 @@ class TokenTree:
         growth = len(replacement) - (end - start)
         chars, pre_tokens = self.sums[0], []
         stop, old_boundary = first, begin
-        for match in SPLIT_PATTERN.finditer(self.text, begin):
+        for match in pre_tokenizer().finditer(self.text, begin):
             pre_tokens.append(match[0])
             old_position = match.end() - growth
             if old_position >= end:

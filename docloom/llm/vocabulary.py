@@ -2,17 +2,20 @@
 
 import base64
 import os
+import sys
 from dataclasses import dataclass
+from functools import cache
 
+import numpy as np
 import regex
+import tiktoken
 
 # The pre-token pattern that belongs to the rank files.
-SPLIT_PATTERN = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A match never looks back, and looks at most this many characters past its end.
 LOOKAHEAD = 2
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
+_SURROGATES = slice(0xD800, 0xE000)
 
 
 @dataclass(frozen=True)
@@ -41,3 +44,33 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
+
+
+@cache
+def pre_tokenizer() -> regex.Pattern:
+    """`SPLIT_PATTERN`, compiled so that it splits every text as tiktoken does.
+
+    The two libraries may follow different editions of Unicode, and then disagree on whether a
+    recently assigned character is a letter or a digit.
+    """
+    code_points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
+    characters, pattern = code_points.tobytes().decode("utf-32-le"), SPLIT_PATTERN
+    for category in (r"\p{L}", r"\p{N}"):
+        pattern = pattern.replace(category, _as_in_tiktoken(category, characters))
+    return regex.compile(pattern, regex.VERSION1)
+
+
+def _as_in_tiktoken(category: str, characters: str) -> str:
+    """A set of the characters that tiktoken puts into the category. It encodes only matches."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    encoding = tiktoken.Encoding(
+        "category", pat_str=category, mergeable_ranks=single_bytes, special_tokens={}
+    )
+    theirs = set(bytes(encoding.encode_ordinary(characters)).decode())
+    disputed = sorted(map(ord, theirs.symmetric_difference(regex.findall(category, characters))))
+    if not disputed:
+        return category
+    runs = np.split(disputed, np.flatnonzero(np.diff(disputed) > 1) + 1)
+    # Testing the whole span first spares common characters the walk through all runs.
+    span, *spans = (f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in [disputed, *runs])
+    return f"[{category}~~[[{span}]&&[{''.join(spans)}]]]"

@@ -37,6 +37,6 @@ def vocabulary():
 def token_ids(vocabulary):
     """An independent encoder to compare with."""
     encoding = tiktoken.Encoding(
-        "test", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
     return lambda text: encoding.encode_ordinary(text or "")

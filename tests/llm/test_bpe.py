@@ -2,11 +2,15 @@
 
 import random
 import struct
+import sys
+import unicodedata
 from collections import Counter
 
 import pytest
+import regex
 
 from docloom.llm import bpe, queries
+from docloom.llm.token_counts import count_tokens
 from docloom.llm.vocabulary import Vocabulary
 from docloom.sources.literals import literal_rows
 from tests.llm.brute_force import sha256, utf8
@@ -45,6 +49,15 @@ def test_awkward_boundaries_and_long_words(spark, vocabulary, token_ids):
         assert (row.token_ids, row.decoded) == (token_ids(row.text), utf8(row.text))
 
 
+def test_recently_assigned_letters_and_digits(spark, vocabulary, token_ids):
+    assigned = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = [character for character in assigned if unicodedata.category(character) == "Cn"]
+    texts = [" ".join(f"a{each}'s {each}'ll 1{each}" for each in recent[n::50]) for n in range(50)]
+    documents = literal_rows(spark, zip(texts), "text string").coalesce(1)
+    for row in count_tokens(bpe.encode(documents, vocabulary), vocabulary).collect():
+        assert (row.token_ids, row.n_tokens) == (token_ids(row.text), len(row.token_ids))
+
+
 def test_the_leftmost_pair_of_the_lowest_rank_is_contracted_first(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"aa": 257, b"ab": 258}
     documents = literal_rows(spark, zip(["aaa", "abc"]), "text string").coalesce(1)
