@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.llm.corpus import prepare_workers, text_bytes, with_fields
+from docloom.llm.memory import releasing_memory
 from docloom.llm.vectors import binary_array, flatten, list_array, offsets_of, portions, ranges
 from docloom.llm.vocabulary import Vocabulary, pre_tokenizer
 
@@ -55,8 +56,8 @@ SELECT unhex(string_agg(hex, '' ORDER BY place)) AS bytes FROM ids JOIN vocabula
 """
 
 _LONGEST_QUERIED_WORD = 512
-_ROWS_PER_QUERY = 2**18
-_PORTION_BYTES = 2**22
+_ROWS_PER_QUERY = 2**16
+_PORTION_BYTES = 2**21
 _REMEMBERED_BYTES = 2**25
 _NO_TOKEN = -1
 _PLAIN_WORD = r"\A ?\pL+\z"
@@ -109,6 +110,7 @@ def _apply(
     tables = spark.sparkContext.broadcast(_tables(vocabulary))
 
     @F.arrow_udf(returns)
+    @releasing_memory
     def byte_pairs(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
             codec = _Codec(database, *tables.value)

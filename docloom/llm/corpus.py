@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docloom.llm.memory import releasing_memory
 from docloom.llm.vectors import text_portions
 from docloom.operators.joins import salted_join
 from docloom.runtime.scratch import Scratch
@@ -14,7 +15,7 @@ from docloom.runtime.session import changed_settings, expose_package
 from docloom.runtime.sizes import fits_broadcast
 
 NULL_ID = 2**63 - 1
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2_000_000
 _FILTER_WORDS = 2**20
 _KEYS_PER_FILTER_WORD = 32
 _FRUGAL_WITH_DISK = {
@@ -56,6 +57,7 @@ def map_texts(
     prepare_workers(documents.sparkSession)
 
     @F.arrow_udf(returns)
+    @releasing_memory
     def over_portions(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(function, text_portions(texts, portion_bytes))
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.llm.corpus import packed_row, sparse_join, stored_steps, text_bytes, unpack_row
+from docloom.llm.memory import releasing_memory
 from docloom.llm.suffix_sort import Workspace, sort_suffixes
 from docloom.llm.vectors import GOLDEN, batch_portions, flatten, mix, offsets_of, run_starts
 from docloom.operators.joins import salted_join
@@ -197,6 +198,7 @@ def _as_spans(segments: DataFrame) -> DataFrame:
     return segments.selectExpr(*_KEY, "offset + start AS start", "offset + start + length AS end")
 
 
+@releasing_memory
 def _cut_segments(
     batches: Iterator[pa.RecordBatch], min_length: int, choices: int
 ) -> Iterator[pa.RecordBatch]:
@@ -280,6 +282,7 @@ def _rolling_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+@releasing_memory
 def _repeats_in_shard(
     batches: Iterator[pa.RecordBatch], min_length: int
 ) -> Iterator[pa.RecordBatch]:
