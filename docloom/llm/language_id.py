@@ -5,22 +5,44 @@ all training documents, and each language gets a model that is stored as sorted
 text belongs to the language under which its cross-entropy per character is lowest. Documents that
 were kept out of a first fit show what cross-entropy each language's own texts reach, and a text
 beyond that is marked as rejected.
+
+Models that are too large to broadcast are fitted by Spark and stay in a table. Tasks then get the
+costs of the commonest 4-grams, and all others are scored by a join. Costs are whole numbers, so
+their sums are the same in any order, and so is the verdict.
 """
 
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.corpus import map_texts, stored_steps, text_bytes, with_fields
-from docloom.llm.vectors import batch_portions, code_points, decoded, mix, offsets_of, sums_between
+from docloom.llm.corpus import (
+    map_texts,
+    packed_row,
+    stored_steps,
+    text_bytes,
+    unpack_row,
+    with_fields,
+)
+from docloom.llm.vectors import (
+    batch_portions,
+    code_points,
+    decoded,
+    list_array,
+    mix,
+    offsets_of,
+    sums_between,
+)
+from docloom.operators.joins import salted_join
+from docloom.operators.reshape import union_all
+from docloom.runtime.scratch import Scratch, materialize
 
 UNDETERMINED = "und"
 # An n-gram is one integer with 16 bits per symbol, the last symbol lowest.
@@ -31,6 +53,8 @@ _CALIBRATION_FOLDS = 10
 _MIN_CALIBRATION_TEXTS = 20
 _PORTION_BYTES = 2**21
 _COUNTS_PER_FLUSH = 2**21
+_COST_PER_BIT = 2**24
+_VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
 
 @dataclass(frozen=True)
@@ -90,11 +114,42 @@ def probabilities(models: list[KneserNey], grams: np.ndarray) -> np.ndarray:
     return np.array([model.shares.get(grams, 0.0) for model in models]) + left_over[:, back] * lower
 
 
+@dataclass(frozen=True)
+class StoredModels:
+    """The numbers of `KneserNey` for all languages, as a table that may have any size.
+
+    `common` holds the commonest 4-grams in order, and `common_costs` a row of their costs for each
+    language. Like a dictionary of models, it iterates over the names of its languages.
+    """
+
+    names: list[str]
+    weights: DataFrame
+    common: np.ndarray
+    common_costs: np.ndarray
+
+    @classmethod
+    def fit(
+        cls, counts: DataFrame, max_ngrams: int, store: Callable[[DataFrame], DataFrame]
+    ) -> "StoredModels":
+        """From the count `n` of each `lang` and `gram`. The table is written by `store`."""
+        names = sorted(name for (name,) in counts.select("lang").distinct().collect())
+        with Scratch(counts.sparkSession) as scratch:
+            weights = store(_weights(counts, scratch))
+            common = scratch.materialize(_commonest(counts, max_ngrams // len(names)))
+            known = _costs(common, weights).toArrow()
+        grams = known["gram"].to_numpy().view(np.uint64)
+        costs, order = _by_language(known["costs"].combine_chunks(), len(names)), grams.argsort()
+        return cls(names, weights, grams[order], costs[:, order])
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.names)
+
+
 @dataclass(frozen=True)
 class LanguageModels:
     """A model per language, and the highest cross-entropy at which it still claims a text."""
 
-    models: dict[str, KneserNey]
+    models: dict[str, KneserNey] | StoredModels
     limits: dict[str, float]
 
 
@@ -104,8 +159,8 @@ def fit_language_models(
     """Learn from every row that has a `lang` and a letter in its text.
 
     Limits are set so that about `reject_rate` of a language's unseen texts exceed them; a language
-    with too few texts to tell has none. The models are broadcast, so they share `max_ngrams`
-    4-grams equally: a language with more keeps its most frequent ones and backs off for the rest.
+    with too few texts to tell has none. `max_ngrams` is how many 4-grams, over all languages, may
+    be broadcast. The models always hold every 4-gram, so it has no effect on a cross-entropy.
     """
     calibrating = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = documents.where("lang IS NOT NULL").select(
@@ -117,14 +172,13 @@ def fit_language_models(
             .groupBy("lang", "gram")
             .agg(F.expr("sum(n) AS total"), F.expr("sum(if(calibrating, 0, n)) AS first_fit"))
         )
-        kept = _most_frequent(counts, max_ngrams).toArrow()
-    first_fit = LanguageModels(_fit_each(kept, "first_fit"), {})
-    unseen = with_fields(labelled.where("calibrating"), _verdict(documents, first_fit))
-    own = F.when(F.col("lang") == F.col("lang_pred"), F.col("cross_entropy"))
-    quantile = F.approx_percentile(own, 1 - reject_rate)
-    limit = F.when(F.count(own) >= _MIN_CALIBRATION_TEXTS, quantile)
-    limits = unseen.groupBy("lang").agg(limit.alias("limit")).dropna()
-    return LanguageModels(_fit_each(kept, "total"), dict(limits.collect()))
+        first_fit = _fit(counts, "first_fit", max_ngrams, scratch.materialize)
+        unseen = identify_language(labelled.where("calibrating"), LanguageModels(first_fit, {}))
+        own = F.when(F.col("lang") == F.col("lang_pred"), F.col("cross_entropy"))
+        quantile = F.approx_percentile(own, 1 - reject_rate)
+        limit = F.when(F.count(own) >= _MIN_CALIBRATION_TEXTS, quantile)
+        limits = dict(unseen.groupBy("lang").agg(limit.alias("limit")).dropna().collect())
+        return LanguageModels(_fit(counts, "total", max_ngrams, materialize), limits)
 
 
 def identify_language(documents: DataFrame, languages: LanguageModels) -> DataFrame:
@@ -138,7 +192,13 @@ def identify_language(documents: DataFrame, languages: LanguageModels) -> DataFr
     A text that is null or has no letter, or any text if no language was learned, is `und` with
     score 0, no cross-entropy, and rejected.
     """
-    return with_fields(documents, _verdict(documents, languages))
+    if isinstance(languages.models, StoredModels):
+        return _identify_by_join(documents, languages.models, languages.limits)
+    shared = documents.sparkSession.sparkContext.broadcast(languages)
+    verdict = map_texts(
+        documents, lambda texts: _classify(texts, shared.value), _VERDICT, _PORTION_BYTES
+    )
+    return with_fields(documents, verdict)
 
 
 def character_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -204,59 +264,176 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed(parts)
 
 
-def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """Rank by a histogram of the counts, which is short even where a language has many n-grams.
+def _fit(
+    counts: DataFrame, column: str, max_ngrams: int, store: Callable[[DataFrame], DataFrame]
+) -> dict[str, KneserNey] | StoredModels:
+    seen = counts.select("lang", "gram", F.col(column).alias("n")).where("n > 0")
+    if seen.count() > max_ngrams:
+        return StoredModels.fit(seen, max_ngrams, store)
+    table, models = seen.toArrow(), {}
+    for language in sorted(table["lang"].unique().to_pylist()):
+        own = table.filter(pc.field("lang") == language)
+        grams = own["gram"].to_numpy().view(np.uint64)
+        models[language] = KneserNey.fit(grams, own["n"].to_numpy())
+    return models
+
+
+def _ending(order: int) -> str:
+    """SQL for the last `order` symbols of `gram`."""
+    return "gram" if order == _ORDER else f"gram & {2 ** (_SYMBOL_BITS * order) - 1}"
+
+
+def _weights(counts: DataFrame, scratch: Scratch) -> DataFrame:
+    """`KneserNey.fit` in Spark: a `weight` for each `lang`, `slot` and `key`.
+
+    The shares of an order's n-grams have that order as their slot, and the left-over masses of
+    their contexts its negative.
+    """
+    levels = [counts.withColumn("slot", F.lit(_ORDER))]
+    for order in range(_ORDER - 1, 0, -1):
+        shorter = levels[-1].groupBy("lang", F.expr(_ending(order)).alias("gram"))
+        continuations = shorter.agg(F.count("*").alias("n")).withColumn("slot", F.lit(order))
+        levels.append(scratch.materialize(continuations))
+    grams = union_all(levels).withColumn("context", F.shiftrightunsigned("gram", _SYMBOL_BITS))
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discount = F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5)
+    discounts = grams.groupBy("lang", "slot").agg(discount.alias("discount"))
+    contexts = scratch.materialize(
+        grams.groupBy("lang", "slot", "context")
+        .agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
+        .join(F.broadcast(discounts), ["lang", "slot"])
+    )
+    shares = grams.join(contexts, ["lang", "slot", "context"]).selectExpr(
+        "lang", "slot", "gram AS key", "float((n - discount) / total) AS weight"
+    )
+    left_over = contexts.selectExpr(
+        "lang", "-slot AS slot", "context AS key", "float(discount * followers / total) AS weight"
+    )
+    return shares.unionByName(left_over)
+
+
+def _commonest(counts: DataFrame, how_many: int) -> DataFrame:
+    """At most so many n-grams, found by a histogram of the counts, which is always short."""
+    totals = counts.groupBy("gram").agg(F.sum("n").alias("n"))
+    for n, grams in sorted(totals.groupBy("n").count().collect(), reverse=True):
+        how_many -= grams
+        if how_many < 0:
+            return totals.where(F.col("n") > n).select("gram")
+    return totals.select("gram")
 
-    Only a language that keeps an n-gram has a floor, so there are at most `max_ngrams` floors.
+
+def _costs(grams: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each distinct `gram`, seen or not, its `costs` in the order of the languages' names.
+
+    Every language has a weight for the empty context, so the join misses none of them.
     """
-    allowance = max_ngrams // max(1, counts.select("lang").distinct().count())
-    banded = counts.withColumn("band", F.expr("total * 256 + pmod(xxhash64(gram), 256)"))
-    at_least = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))
-    floors = (
-        banded.groupBy("lang", "band")
-        .count()
-        .withColumn("at_least", at_least)
-        .where(F.col("at_least") <= allowance)
-        .groupBy("lang")
-        .agg(F.min("band").alias("floor"))
+    keys, likely = [], F.lit(2.0**-_SYMBOL_BITS)
+    for order in range(1, _ORDER + 1):
+        context = f"shiftrightunsigned({_ending(order)}, {_SYMBOL_BITS})"
+        keys += [f"{order}, {_ending(order)}", f"{-order}, {context}"]
+        share = F.expr(f"coalesce(double(max(weight) FILTER (WHERE slot = {order})), 0D)")
+        left_over = F.expr(f"coalesce(double(max(weight) FILTER (WHERE slot = {-order})), 1D)")
+        likely = share + left_over * likely
+    wanted = grams.selectExpr("gram", f"stack({len(keys)}, {', '.join(keys)}) AS (slot, key)")
+    return (
+        salted_join(wanted, weights, ["slot", "key"])
+        .groupBy("gram", "lang")
+        .agg(F.rint(-F.log2(likely) * _COST_PER_BIT).cast("bigint").alias("cost"))
+        .groupBy("gram")
+        .agg(F.sort_array(F.collect_list(F.struct("lang", "cost")))["cost"].alias("costs"))
     )
-    kept = banded.join(F.broadcast(floors), "lang").where("band >= floor")
-    return kept.select(*counts.columns)
 
 
-def _fit_each(counts: pa.Table, column: str) -> dict[str, KneserNey]:
-    seen = counts.filter(pc.field(column) > 0)
-    models = {}
-    for language in sorted(seen["lang"].unique().to_pylist()):
-        own = seen.filter(pc.field("lang") == language)
-        grams = own["gram"].to_numpy().view(np.uint64)
-        models[language] = KneserNey.fit(grams, own[column].to_numpy())
-    return models
+def _by_language(costs: pa.Array, languages: int) -> np.ndarray:
+    """Lists with a cost for each language, as a row per language."""
+    return costs.flatten().to_numpy().reshape(-1, languages).T
 
 
-def _verdict(documents: DataFrame, languages: LanguageModels) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast(languages)
-    returns = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return map_texts(
-        documents, lambda texts: _classify(texts, shared.value), returns, _PORTION_BYTES
+def _identify_by_join(
+    documents: DataFrame, models: StoredModels, limits: dict[str, float]
+) -> DataFrame:
+    names = models.names
+
+    @F.arrow_udf(_VERDICT)
+    def judge(costs: pa.Array, lengths: pa.Array) -> pa.Array:
+        return _verdict(_by_language(costs, len(names)), lengths.to_numpy(), names, limits)
+
+    rows = documents.select(packed_row(), F.sha2(text_bytes(), 256).alias("digest"))
+    with stored_steps(documents.sparkSession) as scratch:
+        costs = _text_costs(rows.select("digest", "row.text"), models, scratch)
+        verdicts = materialize(costs.select("digest", judge("costs", "length").alias("verdict")))
+    fields = {name: F.col("verdict")[name] for name in verdicts.schema["verdict"].dataType.names}
+    return unpack_row(salted_join(rows, verdicts, ["digest"], "left"), fields)
+
+
+def _text_costs(texts: DataFrame, models: StoredModels, scratch: Scratch) -> DataFrame:
+    """For each distinct `digest`, the `length` of its text in n-grams and the `costs` of all."""
+    shared = texts.sparkSession.sparkContext.broadcast((models.common, models.common_costs))
+    returns = "length bigint, common_costs array<bigint>, rare array<bigint>"
+    part = map_texts(texts, lambda some: _split(some, *shared.value), returns, _PORTION_BYTES)
+    parts = scratch.materialize(
+        texts.select("digest", part.alias("part"))
+        .dropDuplicates(["digest"])
+        .select("digest", "part.*", F.monotonically_increasing_id().alias("id"))
     )
+    rare = parts.select("id", F.explode("rare").alias("gram"))
+    costs = scratch.materialize(
+        _costs(scratch.materialize(rare.select("gram").distinct()), models.weights)
+    )
+    sums = F.array(*(F.sum(F.col("costs")[place]) for place in range(len(models.names))))
+    rest = salted_join(rare, costs, ["gram"]).groupBy("id").agg(sums.alias("rare_costs"))
+    both = F.coalesce(F.zip_with("common_costs", "rare_costs", lambda a, b: a + b), "common_costs")
+    return parts.join(rest, "id", "left").select("digest", "length", both.alias("costs"))
 
 
-def _classify(texts: pa.Array, languages: LanguageModels) -> pa.Array:
-    names = list(languages.models) or [UNDETERMINED]
+def _distinct_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`character_ngrams` as the distinct n-grams, each occurrence's place in them, and offsets."""
     grams, offsets = character_ngrams(texts)
-    bits = np.zeros((1, len(texts)))
-    if languages.models:
-        coded = pc.dictionary_encode(pa.array(grams))
-        likely = probabilities(list(languages.models.values()), coded.dictionary.to_numpy())
-        places = coded.indices.to_numpy().astype(np.int64)
-        bits = np.array([sums_between(cost.take(places), offsets) for cost in -np.log2(likely)])
+    coded = pc.dictionary_encode(pa.array(grams))
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64), offsets
+
+
+def _summed(costs: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.array([sums_between(cost.take(places), offsets, np.int64) for cost in costs])
+
+
+def _split(texts: pa.Array, common: np.ndarray, common_costs: np.ndarray) -> pa.Array:
+    """For each text, what its common n-grams cost, and all the others."""
+    grams, places, offsets = _distinct_ngrams(texts)
+    found = common.searchsorted(grams)
+    is_common = common.searchsorted(grams, "right") > found
+    costs = np.zeros((len(common_costs), len(grams)), np.int64)
+    costs[:, is_common] = common_costs[:, found[is_common]]
+    sums, is_rare = _summed(costs, places, offsets), ~is_common.take(places)
+    rare_offsets = offsets_of(sums_between(is_rare, offsets, np.int64))
+    parts = {
+        "length": np.diff(offsets),
+        "common_costs": list_array(sums.T.ravel(), np.arange(len(offsets)) * len(sums)),
+        "rare": list_array(grams[places[is_rare]].view(np.int64), rare_offsets),
+    }
+    return pa.record_batch(parts).to_struct_array()
+
+
+def _classify(texts: pa.Array, languages: LanguageModels) -> pa.Array:
+    if not languages.models:
+        return _verdict(np.zeros((1, len(texts))), np.zeros(len(texts)), [UNDETERMINED], {})
+    grams, places, offsets = _distinct_ngrams(texts)
+    likely = probabilities(list(languages.models.values()), grams)
+    costs = _summed(np.rint(-np.log2(likely) * _COST_PER_BIT).astype(np.int64), places, offsets)
+    return _verdict(costs, np.diff(offsets), list(languages.models), languages.limits)
+
+
+def _verdict(
+    costs: np.ndarray, lengths: np.ndarray, names: list[str], limits: dict[str, float]
+) -> pa.Array:
+    """From a row of the texts' costs for each language, and their numbers of n-grams."""
+    bits = costs / _COST_PER_BIT
     best, fewest = bits.argmin(axis=0), bits.min(axis=0)
-    unknown = (np.diff(offsets) == 0) | (not languages.models)
-    cross_entropy = fewest / np.diff(offsets).clip(min=1)
-    limits = np.array([languages.limits.get(name, np.inf) for name in names])
-    excess = (cross_entropy - limits[best]).clip(min=0)
-    score = np.exp2(-excess) / np.exp2(fewest - bits).sum(axis=0)
+    unknown = lengths == 0
+    cross_entropy = fewest / lengths.clip(min=1)
+    highest = np.array([limits.get(name, np.inf) for name in names])
+    excess = (cross_entropy - highest[best]).clip(min=0)
+    score = np.exp2(-excess) / sum(np.exp2(fewest - bits))
     verdict = {
         "lang_pred": np.where(unknown, UNDETERMINED, np.array(names)[best]),
         "score": np.where(unknown, 0.0, score),

@@ -1,5 +1,7 @@
 """The models are proper distributions, accurate on held-out texts, and reject foreign ones."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -30,6 +32,11 @@ def languages(training):
     return fit_language_models(training)
 
 
+@pytest.fixture(scope="module")
+def bounded(training):
+    return fit_language_models(training, max_ngrams=100)
+
+
 def grams_of(text):
     return character_ngrams(pa.array([text.encode()]))[0]
 
@@ -74,9 +81,29 @@ def test_odd_documents(odd, odd_documents, languages):
         assert row.lang_pred in (LEARNED if has_letter else ["und"]) and 0 <= row.score <= 1
 
 
-def test_models_keep_to_their_bound(training):
-    small = fit_language_models(training, max_ngrams=100)
-    assert all(40 < len(model.shares.hashes) <= 50 for model in small.models.values())
+def test_a_tiny_bound_changes_no_verdict(odd, languages, bounded):
+    found = collect_checked(identify_language(odd, bounded))
+    assert Counter(found) == Counter(identify_language(odd, languages).collect())
+    assert bounded.limits == languages.limits
+
+
+def test_rare_symbols_and_ties_with_nothing_broadcast(spark):
+    texts = {"north": "abab abc 한국어 𝐀", "twin": "abab abc 한국어 𝐀", "south": "ña ña ñaq 語語"}
+    taught = frame(spark, [document(0, text, lang) for lang, text in texts.items()])
+    asked = frame(spark, [document(0, text) for text in ("한국", "語", "abc q", "ж", "𝐀", None)])
+    joined = identify_language(asked, fit_language_models(taught, max_ngrams=0)).collect()
+    whole = identify_language(asked, fit_language_models(taught)).collect()
+    assert Counter(joined) == Counter(whole)
+    assert {row.lang_pred for row in joined} == {"north", "south", "und"}
+
+
+def test_the_broadcast_keeps_to_its_bound(bounded):
+    assert tuple(bounded.models) == LEARNED
+    assert all(40 < len(costs) <= 50 for costs in bounded.models.common_costs)
+
+
+def test_no_documents_for_stored_models(empty, bounded):
+    assert collect_checked(identify_language(empty, bounded)) == []
 
 
 def test_no_documents(odd, odd_documents, empty, languages):
