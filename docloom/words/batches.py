@@ -15,6 +15,8 @@ from docloom.runtime.sizes import fits_broadcast
 from docloom.sources.warehouse import Warehouse
 from docloom.words.model import FLAT_ENTRY, NESTED_DOCUMENT, REFUSED_BATCHES, SEQUENCE, WORDS
 
+_REFUSALS = ("unreadable", "bad_region", "no_number", "conflict")
+
 
 def files_as_batches(files: DataFrame) -> DataFrame:
     """Treat each JSON file as a nested batch, identified by a hash of its `file_path`."""
@@ -120,11 +122,31 @@ def offered_words(
         yield accepted_words(verdicts, *carried)
 
 
+@contextmanager
+def offered_together(parts: DataFrame, warehouse: Warehouse) -> Iterator[DataFrame]:
+    """`offered_words` for batches that are parts of one, and so are all accepted or all refused."""
+    with Scratch(warehouse.spark) as scratch:
+        verdicts = scratch.materialize(with_verdicts(parts))
+        verdicts = verdicts.withColumn("verdict", F.lit(_joint_verdict(verdicts)))
+        quarantine_refused(verdicts, warehouse)
+        yield accepted_words(verdicts)
+
+
 def without_accepted_payloads(verdicts: DataFrame) -> DataFrame:
     """Once a payload is shredded, only the quarantine needs it."""
     return verdicts.withColumn("payload", F.when(F.col("verdict") != "accepted", F.col("payload")))
 
 
+def _joint_verdict(verdicts: DataFrame) -> str:
+    """The verdict that one batch with the entries of all these would get."""
+    found = {verdict for (verdict,) in verdicts.select("verdict").distinct().collect()}
+    if refusals := found - {"accepted"}:
+        return min(refusals, key=_REFUSALS.index)
+    differs = (F.min("word") != F.max("word")).alias("differs")
+    disputed = accepted_words(verdicts).groupBy(*WORDS.key).agg(differs).where("differs")
+    return "accepted" if disputed.isEmpty() else "conflict"
+
+
 def _entry_count() -> Column:
     return F.expr("coalesce(array_size(entries), 0L)")
 

@@ -5,6 +5,7 @@ with the last non-null word that was offered for it, so any number of them takes
 one merge.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,12 +15,19 @@ from docloom.functions.text import fold
 from docloom.operators.constraints import enforce, violations
 from docloom.operators.merge import new_rows, upsert
 from docloom.operators.render import to_collections
+from docloom.operators.reshape import to_json
 from docloom.plans.tables import BIGINT, Field
 from docloom.plans.writes import merge_into
 from docloom.sources.json_files import FileOrder, natural_order, place_in, read_json_files
 from docloom.sources.literals import literal_rows
 from docloom.sources.warehouse import Warehouse
-from docloom.words.batches import accepted_words, files_as_batches, offered_words, with_verdicts
+from docloom.words.batches import (
+    accepted_words,
+    files_as_batches,
+    offered_together,
+    offered_words,
+    with_verdicts,
+)
 from docloom.words.model import WORDS
 
 TRACKED_WORDS = WORDS.with_fields(
@@ -65,18 +73,31 @@ def insert_new_words(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
 def merge_json(payload: str, warehouse: Warehouse, region: str | None = None) -> DataFrame:
     """`merge_batches` for one JSON text: a flat collection if it has a `region`, else nested."""
     collection = literal_rows(warehouse.spark, [(payload,)], "payload string")
-    return _merge_collection(collection, warehouse, region)
+    return merge_batches(_as_batches(collection, region), warehouse)
+
 
+def merge_rows(
+    rows: DataFrame, region: str, warehouse: Warehouse, collection_bytes: int = 2**20
+) -> DataFrame:
+    """Upsert rows of `number` and `word` as one flat collection, accepted or refused whole.
 
-def merge_rows(rows: DataFrame, region: str, warehouse: Warehouse) -> DataFrame:
-    """Upsert rows of `number` and `word` as one flat collection, accepted or refused whole."""
-    return _merge_collection(to_collections(rows.select("number", "word")), warehouse, region)
+    If their JSON exceeds `collection_bytes`, the distinct rows are read in parallel, in parts of
+    about that size. All parts share one verdict, and a refused set is quarantined in those parts.
+    """
+    rows = rows.select("number", "word")
+    size = rows.agg(F.sum(F.octet_length(to_json(F.struct("*"))))).first()[0] or 0
+    if size <= collection_bytes:
+        return merge_batches(_as_batches(to_collections(rows), region), warehouse)
+    part = F.pmod(F.xxhash64("number", "word"), F.lit(math.ceil(size / collection_bytes)))
+    parts = to_collections(rows.distinct().withColumn("part", part), ["part"]).drop("part")
+    with offered_together(_as_batches(parts, region), warehouse) as offers:
+        return merge_into(warehouse.open(WORDS), last_words(offers))
 
 
-def _merge_collection(collection: DataFrame, warehouse: Warehouse, region: str | None) -> DataFrame:
+def _as_batches(collections: DataFrame, region: str | None) -> DataFrame:
     shape = "nested" if region is None else "flat"
-    batch = collection.withColumns({"shape": F.lit(shape), "region": F.lit(region).cast("string")})
-    return merge_batches(batch.withColumn("batch_id", F.xxhash64("region", "payload")), warehouse)
+    labels = {"shape": F.lit(shape), "region": F.lit(region).cast("string")}
+    return collections.withColumns(labels).withColumn("batch_id", F.xxhash64("region", "payload"))
 
 
 def merge_backlog(batches: DataFrame, warehouse: Warehouse, through: int | None = None) -> None:

@@ -67,6 +67,27 @@ def test_conflicting_corrections_are_refused_whole(spark, warehouse):
     assert rows(warehouse.read(REFUSED_BATCHES), "verdict") == {("conflict",): 1}
 
 
+def test_many_rows_are_merged_in_parts(spark, warehouse):
+    entries = [*((n, f"word {n}") for n in range(100)), (1, "word 1"), (2, None), (100, "w" * 25)]
+    corrections = literal_rows(spark, [*entries, (100, "w" * 21)], "number long, word string")
+    merges.merge_rows(corrections, "East", warehouse, collection_bytes=200)
+    expected = {(n, "East"): word[:20] for n, word in entries if word is not None}
+    assert stored_words(warehouse) == expected
+
+
+@pytest.mark.parametrize("fault, verdict", [((1, "b"), "conflict"), ((None, "b"), "no_number")])
+def test_one_fault_refuses_all_parts(spark, warehouse, fault, verdict):
+    entries = [*((n, "a") for n in range(100)), fault]
+    corrections = literal_rows(spark, entries, "number long, word string")
+    merges.merge_rows(corrections, "East", warehouse, collection_bytes=200)
+    assert stored_words(warehouse) == {}
+    refused = warehouse.read(REFUSED_BATCHES).collect()
+    assert {row.verdict for row in refused} == {verdict}
+    parts = [[(e.get("number"), e["word"]) for e in json.loads(row.payload)] for row in refused]
+    assert Counter(entry for part in parts for entry in part) == Counter(entries)
+    assert all(len(part) < 30 and not {fault, (1, "a")} <= set(part) for part in parts)
+
+
 def test_one_json_text_is_merged_in_either_shape(warehouse):
     merges.merge_json('[{"number": 1, "word": "a"}]', warehouse, region="East")
     merges.merge_json(nested_batch(0, ("West", [(1, "b")]))["payload"], warehouse)
