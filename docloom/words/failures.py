@@ -7,6 +7,10 @@ Parallel steps settle most batches, including all that hang on one hot key. They
 longer halves the open entries, because what is left then are chains. Those fall into independent
 components, each of which one task walks in order. Only batches that give an open key take part in
 that walk; those that merely depend on it are settled by one more parallel step.
+
+Of a component that is too large for a task, only the earliest batches are walked, as they depend on
+no later one. The rest goes through the parallel steps again and is split anew, so chains that were
+only joined by an open hot key come apart as soon as it is settled.
 """
 
 from collections.abc import Iterator
@@ -19,29 +23,36 @@ from pyspark.sql import functions as F
 
 from docloom.operators.components import connected_components
 from docloom.operators.joins import salted_join
+from docloom.operators.numbering import number_rows
 from docloom.operators.reshape import union_all
 from docloom.runtime.scratch import Scratch, materialize
 from docloom.runtime.session import expose_package
 from docloom.words.model import WORDS
 
 _KEY = list(WORDS.key)
+_TASK_ENTRIES = 500_000
+
 
+def failing_batches(
+    entries: DataFrame, words: DataFrame, task_entries: int = _TASK_ENTRIES
+) -> DataFrame:
+    """The ids of the batches that fail, given their distinct entries and the stored `words`.
 
-def failing_batches(entries: DataFrame, words: DataFrame) -> DataFrame:
-    """The ids of the batches that fail, given their distinct entries and the stored `words`."""
+    `task_entries` is how much of a component one task walks, rounded up to whole batches. It has
+    no effect on the result.
+    """
     entries = entries.select("batch_id", *_KEY, F.col("word").isNotNull().alias("gives"))
     needed = entries.where("NOT gives").select(*_KEY).distinct().join(words, _KEY, "left_anti")
     with Scratch(entries.sparkSession) as scratch:
         events = scratch.materialize(salted_join(entries, needed, _KEY, "left_semi"))
         failed, left = [events.select("batch_id").limit(0)], events.count()
-        before = 2 * left
-        while 0 < 2 * left <= before:
+        while left:
             doomed, events = _settle(events, scratch)
             failed.append(doomed)
             before, left = left, events.count()
-        if left:
-            failed.append(scratch.materialize(_walk_chains(events, scratch)))
-            failed.append(_settle(events.join(failed[-1], "batch_id", "left_anti"), scratch)[0])
+            if 2 * left > before:
+                doomed, events = _walk_chains(events, scratch, task_entries)
+                failed.append(doomed)
         return materialize(union_all(failed))
 
 
@@ -68,34 +79,58 @@ def _settle(events: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     return doomed, scratch.materialize(wanted.join(doomed, "batch_id", "left_anti"))
 
 
-def chains(events: DataFrame, scratch: Scratch) -> DataFrame:
-    """The entries of the batches that give a key, each `chain` in one partition and in order."""
+def chains(events: DataFrame, scratch: Scratch, task_entries: int = _TASK_ENTRIES) -> DataFrame:
+    """The entries of the batches that give a key, each `chain` in one partition and in order.
+
+    Batches that start after a chain's first `task_entries` entries wait for a later walk.
+    """
     givers = events.where("gives").select("batch_id").distinct()
     chained = scratch.materialize(events.join(givers, "batch_id", "left_semi"))
     earliest = chained.groupBy(*_KEY).agg(F.min("batch_id").alias("earliest"))
     links = salted_join(chained, earliest, _KEY).select("batch_id", "earliest")
     components = connected_components(links).toDF("batch_id", "chain")
     labelled = chained.join(components, "batch_id", "left")
-    labelled = labelled.withColumn("chain", F.coalesce("chain", "batch_id"))
-    return labelled.repartition("chain").sortWithinPartitions("chain", "batch_id")
-
-
-def _walk_chains(events: DataFrame, scratch: Scratch) -> DataFrame:
+    labelled = scratch.materialize(labelled.withColumn("chain", F.coalesce("chain", "batch_id")))
+    due = _earliest_batches(labelled, task_entries)
+    return due.repartition("chain").sortWithinPartitions("chain", "batch_id")
+
+
+def _earliest_batches(labelled: DataFrame, task_entries: int) -> DataFrame:
+    large = labelled.groupBy("chain").count().where(F.col("count") > task_entries).select("chain")
+    if large.isEmpty():
+        return labelled
+    crowded = salted_join(labelled.select("chain", "batch_id"), large, ["chain"], "left_semi")
+    placed = number_rows(crowded, "place", ["chain", "batch_id"])
+    last = placed.groupBy("chain").agg((F.min("place") + task_entries - 1).alias("place"))
+    ends = placed.join(last, ["chain", "place"]).selectExpr("chain", "batch_id AS last_due")
+    bounded = salted_join(labelled, ends, ["chain"], "left")
+    return bounded.where("last_due IS NULL OR batch_id <= last_due").drop("last_due")
+
+
+def _walk_chains(
+    events: DataFrame, scratch: Scratch, task_entries: int
+) -> tuple[DataFrame, DataFrame]:
+    """The walked batches that fail, and the entries left. One that succeeds has no more needs."""
     expose_package(events.sparkSession)
-    return chains(events, scratch).mapInArrow(_walk, "batch_id bigint")
+    due = chains(events, scratch, task_entries)
+    walked = scratch.materialize(due.mapInArrow(_walk, "batch_id bigint, fails boolean"))
+    left = events.join(walked, "batch_id", "left").where("fails IS NULL OR (gives AND NOT fails)")
+    return walked.where("fails").select("batch_id"), scratch.materialize(left.drop("fails"))
 
 
 def _walk(record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for record_batch in record_batches for row in record_batch.to_pylist())
-    failing = []
+    walked, fails = [], []
     for _, chain in groupby(rows, itemgetter("chain")):
         given = set()
         for batch_id, batch in groupby(chain, itemgetter("batch_id")):
             needs, gives = set(), set()
             for row in batch:
                 (gives if row["gives"] else needs).add((row["number"], row["region"]))
-            if needs <= given:
+            walked.append(batch_id)
+            fails.append(not needs <= given)
+            if not fails[-1]:
                 given |= gives
-            else:
-                failing.append(batch_id)
-    yield pa.record_batch({"batch_id": pa.array(failing, pa.int64())})
+    yield pa.record_batch(
+        {"batch_id": pa.array(walked, pa.int64()), "fails": pa.array(fails, pa.bool_())}
+    )

@@ -199,6 +199,27 @@ def test_independent_chains_are_walked_by_separate_tasks(spark, as_if_large):
     assert max(Counter(partition for _, partition in placed).values()) < 20
 
 
+def test_chains_on_one_open_key_are_not_walked_as_one(spark, monkeypatch):
+    batches = [([(0, "hub")], (1, "hub")), ([(1, "hub")], (2, "hub")), ([(2, "hub")], (3, "hub"))]
+    for step in range(8):
+        batches += [([(3, "hub"), (step, region)], (step + 1, region)) for region in "abcdef"]
+    entries = [(n, *key, None) for n, (needs, _) in enumerate(batches) for key in needs]
+    entries += [(n, *key, "w") for n, (_, key) in enumerate(batches)]
+    entries = literal_rows(spark, entries, "batch_id long, number long, region string, word string")
+    roots = literal_rows(spark, [(0, "root", region) for region in ("hub", *"abcde")], WORDS.schema)
+    sizes, chains = [], failures.chains
+
+    def watched(*given):
+        due = chains(*given)
+        sizes.extend(rows(due, "chain").values())
+        return due
+
+    monkeypatch.setattr(failures, "chains", watched)
+    failed = failures.failing_batches(entries, roots, task_entries=12)
+    assert rows(failed) == Counter(zip(range(8, 51, 6)))
+    assert len(sizes) > 1 and max(sizes) <= 14
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "dirty_dir"])
 def test_the_cross_tab_of_reloaded_files_is_sorted_and_has_the_last_words(spark, request, folder):
     folder = request.getfixturevalue(folder)
