@@ -6,9 +6,13 @@ one anchor form a segment. Segments are dealt to shards by anchor, which brings
 window into one shard, where they end up adjacent in the suffix array.
 
 Two steps on narrow rows keep the shards small. A segment whose anchor occurs once has no repeated
-window. Identical segments are counted and sorted once, however many copies there are. If an anchor
-still has too many different segments, as at the edges of a very common passage, they are cut again
-by longer anchors, which tell them apart.
+window. Segments with equal 64-bit digests are taken for copies and removed by that digest alone:
+their bytes are never compared, so a collision would remove text that isn't repeated. One of them is
+sorted only if its anchor also has a segment without a copy. So exact copies and the interiors of
+shared passages normally enter no suffix array.
+
+If an anchor still has too many different segments, as at the edges of a very common passage, they
+are cut again by longer anchors, which tell them apart.
 """
 
 import math
