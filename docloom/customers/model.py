@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docloom.customers import documents as doc
 from docloom.customers import tables as t
-from docloom.operators.joins import salted_join
+from docloom.operators.joins import only_looks_small, salted_join
 from docloom.operators.merge import Keep
 from docloom.plans.models import DocumentModel, Feed, Load, Lookup
 
@@ -24,7 +24,8 @@ PHONE_FEED = Feed((doc.PHONES, doc.PHONE_PERIODS), {"no_type_of_phone": "type_of
 def _notes_whose_start_is_taken(offered: DataFrame, notes: DataFrame) -> DataFrame:
     """A shorter text is its own start, so only long ones can lose theirs to another text."""
     is_long = F.length("note") >= t.NOTE_START_LENGTH
-    lost = salted_join(offered.where(is_long), notes.where(is_long), ["note"], "left_anti")
+    offered, known = offered.where(is_long), notes.where(is_long).select("note")
+    lost = salted_join(offered, known, ["note"], "left_anti", shuffle=only_looks_small(known))
     return lost.withColumn("reason", F.lit("start_taken"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from docloom.functions.arrays import string_array
-from docloom.operators.merge import possibly_matching
+from docloom.operators.merge import hashes_fit_broadcast, possibly_matching
 from docloom.operators.reshape import union_all
 from docloom.plans.tables import Table
 from docloom.runtime.sizes import fits_broadcast
@@ -68,7 +68,8 @@ def violations(
     )
     if stored:
         known = union_all(claims.of_stored_rows(name, rows) for name, rows in stored.items())
-        if not fits_broadcast(known) and all(map(fits_broadcast, new.values())):
+        may_narrow = not fits_broadcast(known) and all(map(fits_broadcast, new.values()))
+        if may_narrow and hashes_fit_broadcast(made):
             known = possibly_matching(known, made, ["scope", "key"])
         known = known.select(*key).distinct().withColumn("known", F.lit(1))
         tallies = tallies.join(known, ["key_hash", "scope", "key"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docloom.operators.skew import HotKeys, crowded_keys, find_hot_keys
 from docloom.runtime.scratch import materialize
-from docloom.runtime.sizes import fits_broadcast, shuffle_partitions
+from docloom.runtime.sizes import fits_broadcast, fits_broadcast_unpacked, shuffle_partitions
 
 _SALTABLE = ("inner", "left", "left_semi", "left_anti")
 
@@ -39,6 +39,7 @@ def salted_join(
     how: str = "inner",
     nulls_match: Collection[str] = (),
     like: DataFrame | None = None,
+    shuffle: bool = False,
 ) -> DataFrame:
     """`join_on` for a left side in which one key may hold a large share of the rows.
 
@@ -46,15 +47,22 @@ def salted_join(
     key are cut into pieces and its right rows are copied to every piece; other keys join as usual.
 
     Finding the hot keys evaluates `left`. Where that is costly, `like` can be a cheaper frame with
-    a similar spread of keys.
+    a similar spread of keys. `shuffle` rules out a broadcast, whatever Spark estimates.
     """
     if how not in _SALTABLE:
         raise ValueError(f"a salted join is one of {_SALTABLE}, not {how!r}")
-    hot = None if fits_broadcast(right) else find_hot_keys(left if like is None else like, keys)
-    if not hot:
-        return join_on(left, right, keys, how, nulls_match)
-    left, right = salt_sides(left, right, hot)
-    return join_on(left, right, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    is_broadcast = not shuffle and fits_broadcast(right)
+    hot = None if is_broadcast else find_hot_keys(left if like is None else like, keys)
+    if hot:
+        left, right = salt_sides(left, right, hot)
+        keys = [*keys, "_salt"]
+    joined = join_on(left, right.hint("merge") if shuffle else right, keys, how, nulls_match)
+    return joined.drop("_salt") if hot else joined
+
+
+def only_looks_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows by its estimate, although they are too large."""
+    return fits_broadcast(rows) and not fits_broadcast_unpacked(rows)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:

@@ -6,9 +6,9 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docloom.operators.joins import join_on, salt_sides, salted_join
+from docloom.operators.joins import join_on, only_looks_small, salt_sides, salted_join
 from docloom.operators.skew import find_hot_keys
-from docloom.runtime.sizes import fits_broadcast
+from docloom.runtime.sizes import fits_broadcast, fits_broadcast_unpacked
 
 
 class Keep(Enum):
@@ -74,6 +74,11 @@ def possibly_matching(target: DataFrame, few: DataFrame, keys: Sequence[str]) ->
     return target.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
+def hashes_fit_broadcast(rows: DataFrame) -> bool:
+    """Whether a hash of each row is little enough for `possibly_matching`, by counting them."""
+    return fits_broadcast_unpacked(rows.selectExpr("0L AS _hash"))
+
+
 def relevant_to(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`possibly_matching` for a small, materialised batch and a large target; else the target."""
     if fits_broadcast(batch) and not fits_broadcast(target):
@@ -86,12 +91,14 @@ def resolve_keys(rows: DataFrame, lookup: DataFrame, on: str, id_column: str) ->
 
     A null value gets a null key, and a row with an unknown value is dropped. Many rows share one
     lookup row by design, and a dirty lookup may repeat a value, so both sides can be salted.
+    The lookup is only broadcast if its measured size allows that.
     """
     known, keys = lookup.select(on, id_column).dropna(subset=on), [on]
-    if not fits_broadcast(known) and (repeated := find_hot_keys(known, [on])):
+    shuffle = only_looks_small(known)
+    if (shuffle or not fits_broadcast(known)) and (repeated := find_hot_keys(known, [on])):
         known, rows = salt_sides(known, rows, repeated, "_tile")
         keys.append("_tile")
-    resolved = salted_join(rows, known, keys, "left").drop("_tile")
+    resolved = salted_join(rows, known, keys, "left", shuffle=shuffle).drop("_tile")
     return resolved.where(F.col(id_column).isNotNull() | F.col(on).isNull())
 
 

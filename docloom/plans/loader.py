@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions.text import fold
 from docloom.operators.constraints import enforce, violations
+from docloom.operators.joins import only_looks_small
 from docloom.operators.merge import new_rows, possibly_matching, resolve_keys
 from docloom.operators.numbering import with_unique_ids
 from docloom.operators.reshape import union_all
@@ -178,9 +179,13 @@ class _Import:
         for lookup in load.lookups:
             (on,), folds = _comparable(lookup.table, [lookup.on], lookup.ignore_case)
             known = self._after(lookup.table.name).select("*", *folds)
-            known = self._relevant(known, offers.select(lookup.on, *folds), [on])
+            wanted, id_column = offers.select(lookup.on, *folds), lookup.table.id_column
+            if self._is_small_batch and (
+                not fits_broadcast(known) or only_looks_small(known.select(on, id_column))
+            ):
+                known = possibly_matching(known, wanted, [on])
             rows = resolved if on in resolved.columns else resolved.select("*", *folds)
-            resolved = resolve_keys(rows, known, on, lookup.table.id_column)
+            resolved = resolve_keys(rows, known, on, id_column)
         natural = {lookup.on for lookup in load.lookups}
         return resolved.drop(*natural.difference(load.table.columns))
 

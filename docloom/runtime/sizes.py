@@ -1,6 +1,9 @@
-"""What Spark knows about sizes before it runs anything, for choosing between two exact plans."""
+"""Estimated and measured sizes, for choosing between two exact plans."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_WORD_BYTES = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -13,6 +16,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_broadcast_unpacked(rows: DataFrame) -> bool:
+    """Whether flat rows are within that threshold in memory, which takes a scan of them.
+
+    A row counts as a word, a word for each field, and its texts. The estimate can be a small
+    fraction of that, as it starts from compressed files and takes all texts to be equally long.
+    """
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(_WORD_BYTES * (1 + len(rows.columns))).cast("bigint")
+    size = sum((F.zeroifnull(F.octet_length(f"`{name}`")) for name in texts), fixed)
+    total = rows.agg(F.sum(size)).first()[0] or 0
+    return total <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
