@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
             "spark.driver.defaultJavaOptions": QUICK_COMPILER,
+            # Some tests add up the metrics of their stages, so Spark must not forget any.
+            "spark.ui.retainedStages": "100000",
             # No result may depend on the JVM's default charset or on the session's time zone.
             "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
             "spark.sql.session.timeZone": "America/Los_Angeles",
