@@ -14,6 +14,7 @@ from docloom.llm.corpus import stored_steps, text_bytes
 from docloom.llm.decontamination import drop_contaminated
 from docloom.llm.quality import drop_low_quality, fit_quality_model
 from docloom.llm.simhash import drop_near_duplicates
+from docloom.llm.substring_dedup import find_repeated_passages
 from docloom.llm.suffix_dedup import cut_repeated_spans
 from docloom.llm.tables import read_benchmark, read_documents, read_training_labels
 from docloom.llm.vocabulary import Vocabulary
@@ -31,9 +32,15 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400-byte string that occurs twice, and recount `n_chars`. All rows stay."""
+    """Cut out repeated text, and recount `n_chars`. All rows stay.
+
+    First goes every 400-byte string that occurs twice. Fifty words are often shorter than that, so
+    from what is left, each run of 50 words that a document with a smaller id also has goes too.
+    """
     cut = cut_repeated_spans(docs, min_length=400)
-    return cut.withColumn("n_chars", F.length("text").cast("bigint"))
+    checked = find_repeated_passages(cut, window_words=50, first_length=25)
+    kept = checked.withColumn("text", F.col("kept")).drop("kept", "n_removed")
+    return kept.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

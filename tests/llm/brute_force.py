@@ -99,6 +99,18 @@ def repeated_bytes(documents, length) -> list[list[bool]]:
     return found
 
 
+def without_earlier_passages(texts, length) -> list[str]:
+    """Each text less the windows of words that an earlier one has, and the space after them."""
+    seen, found = set(), []
+    for text in map(utf8, texts):
+        own, pieces = windows(tuple(text.split()), length), re.findall(rb"\S+\s*", text)
+        for start, end in runs(window in seen for window in own):
+            pieces[start : end + length - 1] = [b""] * (end + length - 1 - start)
+        found.append(b"".join([re.match(rb"\s*", text)[0], *pieces]).decode())
+        seen.update(own)
+    return found
+
+
 def repeated_words(documents, length=13) -> list[tuple[list[bytes], int]]:
     """For each document, the words that stay and the number that a smaller id also has."""
     split = [tuple(utf8(each.text).split()) for each in documents]

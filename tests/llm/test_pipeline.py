@@ -9,7 +9,7 @@ import corpus_pipeline
 from docloom.llm.tables import read_documents
 from docloom.runtime.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.samples import Document, collect_checked
+from tests.llm.samples import Document, collect_checked, document, frame
 from tests.support import read_records
 
 
@@ -29,11 +29,11 @@ def test_stages_on_the_sample(spark, data_dir, sample_documents, token_ids):
     groups = brute_force.simhash_groups(good)
     assert distinct == [row for row, (_, first) in zip(good, groups) if row.doc_id == first]
 
-    for before, after, removed in zip(
-        distinct, cut, brute_force.repeated_bytes(distinct, 400), strict=True
-    ):
+    left = []
+    for before, removed in zip(distinct, brute_force.repeated_bytes(distinct, 400), strict=True):
         gaps = brute_force.runs(not gone for gone in removed)
-        text = "".join(before.text.encode()[a:b].decode(errors="ignore") for a, b in gaps)
+        left.append("".join(before.text.encode()[a:b].decode(errors="ignore") for a, b in gaps))
+    for after, text in zip(cut, brute_force.without_earlier_passages(left, 50), strict=True):
         assert (after.text, after.n_chars) == (text, len(text))
 
     items = [(item["item_id"], item["text"]) for item in read_records(data_dir, "benchmark")]
@@ -46,6 +46,30 @@ def test_stages_on_the_sample(spark, data_dir, sample_documents, token_ids):
     ]
 
 
+def test_passages_of_many_short_words_stay_only_once(spark, tmp_path):
+    def words(letter, count):
+        return " ".join(f"{letter}{number}" for number in range(count))
+
+    # Made-up passages: long in words alone, too short either way, and long in bytes.
+    passage, brief, long = words("p", 51), words("b", 49), words("l", 120)
+    assert len(passage) < 400 < len(long)
+    before_and_after = [
+        (f"one {passage} two", f"one {passage} two"),
+        (f"three\n{passage} four", "three\nfour"),
+        (passage.replace(" ", "\n"), ""),
+        (f"five {brief}", f"five {brief}"),
+        (f"six {brief}", f"six {brief}"),
+        (f"({long})", "()"),
+        (f"[{long}]", "[]"),
+        (None, None),
+    ]
+    given, expected = (
+        [document(*each) for each in enumerate(texts)] for texts in zip(*before_and_after)
+    )
+    cut = corpus_pipeline.remove_repeated_spans(spark, frame(spark, given), str(tmp_path))
+    assert sorted(row[:5] for row in collect_checked(cut)) == expected
+
+
 def test_odd_documents_pass_through_every_stage(spark, odd, tmp_path):
     unlabelled = pa.table({"doc_id": [None, 500], "quality": [1, None]})
     pq.write_table(unlabelled, tmp_path / "labels.parquet")
