@@ -79,14 +79,21 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_byte_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur more than once."""
-    return find_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text")).select(
-        "doc_id",
+    """What is left of each document without the 400-byte strings that occur more than once.
+
+    Fifty words are often shorter than that, and stay. So `n_passage_words` counts the words of the
+    input, cut or not, in runs of 50 that a document with a smaller id also has.
+    """
+    cut = find_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text"))
+    figures = F.struct(
         F.length(text_bytes()).cast("bigint").alias("n_bytes"),
         "n_removed",
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    report = cut.select("doc_id", "text", figures.alias("figures"))
+    checked = find_repeated_passages(report, window_words=50, first_length=25)
+    return checked.select("doc_id", "figures.*", F.col("n_removed").alias("n_passage_words"))
 
 
 def most_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 
 from docloom.llm import queries
 from docloom.llm.suffix_dedup import cut_repeated_spans, find_repeated_spans
-from tests.llm.brute_force import repeated_bytes, runs, sha256, utf8, without
+from tests.llm.brute_force import repeated_bytes, repeated_words, runs, sha256, utf8, without
 from tests.llm.samples import collect_checked, document, frame
 from tests.support import rows
 
@@ -20,12 +20,30 @@ def assert_exact(result, documents, min_length):
 
 def test_sample_documents(spark, data_dir, sample_documents):
     expected = Counter()
-    for each, removed in zip(sample_documents, repeated_bytes(sample_documents, 400)):
+    cuts, passages = repeated_bytes(sample_documents, 400), repeated_words(sample_documents, 50)
+    for each, removed, (_, shared) in zip(sample_documents, cuts, passages):
         digest = sha256(bytes(without(utf8(each.text), removed)))
-        expected[each.doc_id, len(removed), sum(removed), len(runs(removed)), digest] += 1
+        expected[each.doc_id, len(removed), sum(removed), len(runs(removed)), digest, shared] += 1
     assert rows(queries.repeated_byte_spans(spark, data_dir)) == expected
 
 
+def test_passages_too_short_to_cut_are_reported(spark, tmp_path):
+    def words(prefix, count):
+        return " ".join(f"{prefix}{number}" for number in range(count))
+
+    few, short, long = words("f", 49), words("s", 55), words("lengthy", 60)
+    assert len(short) < 400 < len(long)
+    texts = [few, few, short, f"before {short} after", long, long, None]
+    frame(spark, [document(*each) for each in enumerate(texts)]).write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
+    found = sorted(queries.repeated_byte_spans(spark, str(tmp_path)).collect())
+    kept = [*texts[:4], "", "", ""]
+    assert [row.kept_sha256 for row in found] == [sha256(utf8(text)) for text in kept]
+    assert [row.n_removed for row in found] == [0, 0, 0, 0, len(long), len(long), 0]
+    assert [row.n_passage_words for row in found] == [0, 0, 0, 55, 0, 60, 0]
+
+
 def test_odd_documents(odd, odd_documents, as_if_large):
     assert_exact(find_repeated_spans(odd), odd_documents, 400)
 
